@@ -30,6 +30,17 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.get(accepted, 0)
 
 
+def parsed_fields(**fields: Column) -> Column:
+    """Fields found by other means, as a struct of the type that `parse_object` gives."""
+    named = (value.alias(name) for name, value in fields.items())
+    return F.struct(*named, F.lit(None).cast("string").alias(_REJECTED))
+
+
+def may_have_field(text: Column, name: str) -> Column:
+    """A cheap test that is false only if a text has no field of that name, even an escaped one."""
+    return text.contains(name) | text.contains("\\")
+
+
 def field_names(text: Column) -> Column:
     """The distinct top-level field names of a well-formed text, or null for a malformed text."""
     # Listing keys tolerates raw control characters in strings, so such texts get a strict check.

@@ -16,8 +16,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     generator, and this one yields exactly one row per row.
     """
     kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def containing(lines: DataFrame, column: str, literal: str) -> DataFrame:

@@ -7,7 +7,7 @@ from scorewire.functions.encoding import base64_text
 from scorewire.functions.text import before_first, birth_year
 from scorewire.functions.times import calendar_date, utc_date
 from scorewire.records.changes import envelopes, first_entry, profiles, with_payload
-from scorewire.schemas import CUSTOMER
+from scorewire.schemas import CUSTOMER, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC
 
 
@@ -24,7 +24,7 @@ def drop_reasons(messages: DataFrame) -> DataFrame:
     )
     key_family = before_first(base64_text(F.col("key")), ":")
     return (
-        with_payload(envelopes(messages), CUSTOMER)
+        with_payload(envelopes(messages, envelope_part("key")), CUSTOMER)
         .groupBy(key_family.alias("key_family"), outcome.alias("outcome"))
         .agg(F.count("*").alias("messages"))
     )

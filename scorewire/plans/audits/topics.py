@@ -8,7 +8,7 @@ from scorewire.functions.times import DAY, MILLISECOND, millis_between, utc_date
 from scorewire.operators.percentiles import percentile, ranked_values
 from scorewire.records.changes import envelopes, payload
 from scorewire.records.risk import message_text, readings
-from scorewire.schemas import CUSTOMER, ENVELOPE, RISK
+from scorewire.schemas import CUSTOMER, ENVELOPE, RISK, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC, read_both_topics
 
 _PARTITION = ("source_table", "msg_partition")
@@ -104,10 +104,11 @@ def field_census(risk_messages: DataFrame, change_messages: DataFrame) -> DataFr
             .withColumn("declared", F.col("field_name").isin(declared))
         )
 
+    elements = envelopes(change_messages, envelope_part())
     return (
         census("risk", risk_messages, message_text(), RISK.names)
         .unionByName(census("envelope", change_messages, message_text(), ENVELOPE.names))
-        .unionByName(census("payload", envelopes(change_messages), payload(), CUSTOMER.names))
+        .unionByName(census("payload", elements, payload(), CUSTOMER.names))
     )
 
 

@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewire.functions.encoding import base64_text, utf8_text
-from scorewire.functions.json_text import parse_object
+from scorewire.functions.json_text import may_have_field, parse_object
 from scorewire.functions.text import birth_year_text, whole_number
 from scorewire.functions.times import EPOCH_MILLIS_DIGITS
 from scorewire.operators.rows import not_null, with_columns_once
-from scorewire.schemas import ACTIVITY, CUSTOMER, ENVELOPE
+from scorewire.schemas import ACTIVITY, CUSTOMER, ENVELOPE, envelope_part
 from scorewire.sources.topics import ARRIVAL_ORDER
 
 
-def envelopes(messages: DataFrame) -> DataFrame:
+def envelopes(messages: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
     """Every message with `well_formed` and the declared envelope fields, still in base64."""
-    parsed = with_columns_once(
-        messages, envelope=parse_object(utf8_text(F.col("msg_value")), ENVELOPE)
-    )
-    return parsed.select(
+    envelope = parse_object(utf8_text(F.col("msg_value")), schema)
+    return with_columns_once(messages, envelope=envelope).select(
         *messages.columns,
         F.col("envelope").isNotNull().alias("well_formed"),
-        *(f"envelope.{name}" for name in ENVELOPE.names),
+        *(f"envelope.{name}" for name in schema.names),
     )
 
 
@@ -51,9 +49,17 @@ def payload_records(envelope_rows: DataFrame, schema: StructType) -> DataFrame:
     return with_payload(envelope_rows, schema).select(*ARRIVAL_ORDER, *fields)
 
 
+def _records_with(messages: DataFrame, schema: StructType, field: str) -> DataFrame:
+    """Like `payload_records`, without parsing the payloads that cannot have a needed field."""
+    decoded = with_columns_once(envelopes(messages, envelope_part()), payload=payload())
+    likely = decoded.where(may_have_field(F.col("payload"), field))
+    parsed = with_columns_once(likely, record=parse_object(F.col("payload"), schema))
+    return parsed.select(*ARRIVAL_ORDER, *(f"record.{name}" for name in schema.names))
+
+
 def decoded_payloads(messages: DataFrame) -> DataFrame:
     """One keyed record per message: the store `key`, still in base64, and the payload as `value`."""
-    return envelopes(messages).select("key", payload().alias("value"))
+    return envelopes(messages, envelope_part("key")).select("key", payload().alias("value"))
 
 
 def profiles_among(customer_records: DataFrame) -> DataFrame:
@@ -65,12 +71,12 @@ def profiles_among(customer_records: DataFrame) -> DataFrame:
 
 def profiles(messages: DataFrame, schema: StructType = CUSTOMER) -> DataFrame:
     """One row per profile, repeated saves included."""
-    return profiles_among(payload_records(envelopes(messages), schema))
+    return profiles_among(_records_with(messages, schema, "birthDay"))
 
 
 def activities(messages: DataFrame) -> DataFrame:
     """The payloads with a `customer` and readable `start_ms` and `stop_ms` epoch times."""
-    records = payload_records(envelopes(messages), ACTIVITY).select(
+    records = _records_with(messages, ACTIVITY, "stopTime").select(
         *ARRIVAL_ORDER,
         "customer",
         whole_number(F.col("startTime"), EPOCH_MILLIS_DIGITS).alias("start_ms"),

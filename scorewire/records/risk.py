@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import utf8_text
-from scorewire.functions.json_text import parse_object
-from scorewire.functions.text import finite_number
+from scorewire.functions.json_text import parse_object, parsed_fields
+from scorewire.functions.text import before_first, finite_number
 from scorewire.functions.times import calendar_date, instant, micros, micros_between
 from scorewire.operators.rows import not_null, with_columns_once
 from scorewire.schemas import RISK
@@ -24,10 +24,34 @@ READING_ORDER = ("risk_time", *POSITION)
 MAX_EARLINESS = timedelta(minutes=5)
 MAX_LATENESS = timedelta(hours=24)
 
+# Most risk JSON is laid out exactly like this: no white space, no escapes, and a score that is
+# already spelled the way the JSON parser would spell it.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_SCORE = r"(?:-?(?:0|[1-9][0-9]{0,5})\.(?:0|[0-9]{0,2}[1-9])|0|-?[1-9][0-9]{0,5})"
+_USUAL_LAYOUT = (
+    rf'\A\{{"customer":{_PLAIN_STRING},"score":{_PLAIN_SCORE},"riskDate":{_PLAIN_STRING}\}}[^"]*+\z'
+)
+
+
+def risk_fields(text: Column) -> Column:
+    """The declared risk fields of a text, exactly as `parse_object` gives them.
+
+    Parsing JSON is the largest cost of most jobs. Cutting the usual layout at its quotes takes
+    half the time, so only the other texts go to the parser.
+    """
+    from_score = F.substring_index(text, '"', -5)
+    cut = parsed_fields(
+        customer=before_first(F.substr(text, F.lit(len('{"customer":"') + 1)), '"'),
+        score=F.substr(before_first(from_score, ","), F.lit(2)),
+        riskDate=before_first(F.substring_index(text, '"', -2), '"'),
+    )
+    return F.when(text.rlike(_USUAL_LAYOUT), cut).otherwise(parse_object(text, RISK))
+
 
 def with_risk(rows: DataFrame, text: Column) -> DataFrame:
     """Add the struct `risk`: the declared risk fields of a text, or null if it is malformed."""
-    return with_columns_once(rows, risk=parse_object(text, RISK))
+    texts = rows.withColumn("_text", text)
+    return with_columns_once(texts, risk=risk_fields(F.col("_text"))).drop("_text")
 
 
 def with_record_columns(rows: DataFrame, text: Column) -> DataFrame:

@@ -23,6 +23,13 @@ ENVELOPE = (
     .add("zSetEntries", ArrayType(text_fields("element", "score")))
 )
 
+
+def envelope_part(*names: str) -> StructType:
+    """Only the entries' elements and the named fields of `ENVELOPE`, which is faster to parse."""
+    part = StructType([ENVELOPE[name] for name in names])
+    return part.add("zSetEntries", ArrayType(text_fields("element")))
+
+
 # The records that the elements of sorted-set entries hold.
 CUSTOMER = text_fields("email", "birthDay")
 CONTACT = text_fields("email", "birthDay", "phone")

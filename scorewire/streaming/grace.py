@@ -12,7 +12,7 @@ from scorewire.operators.asof import asof_join
 from scorewire.operators.rows import last_per_key, not_null
 from scorewire.records.changes import envelopes, payload_records
 from scorewire.records.risk import customer_scores
-from scorewire.schemas import CUSTOMER
+from scorewire.schemas import CUSTOMER, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION, Topic
 from scorewire.storage.outputs import BatchFolder, VersionedTable
@@ -63,7 +63,8 @@ class GraceJoin:
             raise RuntimeError("this join has been finished and takes no more input")
         scores = customer_scores(risk_topic.stream(self._spark))
         # Changes that are no profiles are kept too: they show how far their topic has been read.
-        changes = payload_records(envelopes(change_topic.stream(self._spark)), CUSTOMER).select(
+        opened = envelopes(change_topic.stream(self._spark), envelope_part())
+        changes = payload_records(opened, CUSTOMER).select(
             *ARRIVAL_ORDER,
             F.col("email").alias("customer"),
             birth_year_text(F.col("birthDay")).alias("birthYear"),

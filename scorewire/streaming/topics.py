@@ -12,7 +12,7 @@ from scorewire.records.changes import (
     with_payload,
 )
 from scorewire.records.views import customer_view, risk_scores_by_sql
-from scorewire.schemas import CUSTOMER, text_fields
+from scorewire.schemas import CUSTOMER, envelope_part, text_fields
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION, Topic
 from scorewire.streaming.replay import Replay
@@ -80,7 +80,8 @@ def routed_changes(messages: DataFrame) -> DataFrame:
         .when(F.col("value").isNotNull(), "plain_values")
         .otherwise("other")
     )
-    return with_payload(envelopes(messages), text_fields(*CUSTOMER.names, "startTime")).select(
+    opened = envelopes(messages, envelope_part("key", "value"))
+    return with_payload(opened, text_fields(*CUSTOMER.names, "startTime")).select(
         *ARRIVAL_ORDER,
         "payload",
         "key",
