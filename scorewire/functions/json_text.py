@@ -14,26 +14,28 @@ _REJECTED = "_rejected_text"
 _CONTROL_CHARACTER = r"[\x00-\x1f]"
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of a well-formed text as a struct, or null for a malformed text.
+def parse_leniently(text: Column, schema: StructType) -> Column:
+    """Whatever declared fields Spark can salvage from a text; see `if_well_formed`.
 
     A field that is missing or of the wrong type is null by itself. A JSON number in a text field
     is spelled afresh, so 4.50 reads as '4.5' and 1e1 as '10.0'.
     """
-    # Spark salvages fields both from broken syntax and from around a mistyped field, and flags
-    # the two alike. Text fields accept every type, so reading all fields as text tells them apart.
-    as_text = text_fields(*schema.names)
-    only_mistyped = F.lit(False) if schema == as_text else parse_object(text, as_text).isNotNull()
     flagged = StructType([*schema, StructField(_REJECTED, StringType())])
-    parsed = F.from_json(text, flagged, {"columnNameOfCorruptRecord": _REJECTED})
-    accepted = F.filter(F.array(parsed), lambda fields: fields[_REJECTED].isNull() | only_mistyped)
-    return F.get(accepted, 0)
+    return F.from_json(text, flagged, {"columnNameOfCorruptRecord": _REJECTED})
 
 
-def parsed_fields(**fields: Column) -> Column:
-    """Fields found by other means, as a struct of the type that `parse_object` gives."""
-    named = (value.alias(name) for name, value in fields.items())
-    return F.struct(*named, F.lit(None).cast("string").alias(_REJECTED))
+def _has_broken_syntax(text: Column) -> Column:
+    # A text field accepts a value of any type, so only the syntax can be rejected here.
+    return parse_leniently(text, text_fields("any"))[_REJECTED].isNotNull()
+
+
+def if_well_formed(parsed: Column, schema: StructType) -> Column:
+    """The struct in a column made by `parse_leniently`, or null if its text was malformed."""
+    rejected = parsed[_REJECTED]
+    if all(field.dataType == StringType() for field in schema):
+        return F.when(rejected.isNull(), parsed)
+    # Spark flags a mistyped field in the same way as broken syntax.
+    return F.when(rejected.isNull() | ~_has_broken_syntax(rejected), parsed)
 
 
 def may_have_field(text: Column, name: str) -> Column:
@@ -44,7 +46,7 @@ def may_have_field(text: Column, name: str) -> Column:
 def field_names(text: Column) -> Column:
     """The distinct top-level field names of a well-formed text, or null for a malformed text."""
     # Listing keys tolerates raw control characters in strings, so such texts get a strict check.
-    malformed = text.rlike(_CONTROL_CHARACTER) & parse_object(text, text_fields("_")).isNull()
+    malformed = text.rlike(_CONTROL_CHARACTER) & _has_broken_syntax(text)
     return F.when(~malformed, F.array_distinct(F.json_object_keys(text)))
 
 

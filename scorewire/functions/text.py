@@ -13,18 +13,29 @@ def before_first(text: Column, separator: str) -> Column:
     return F.substring_index(text, separator, 1)
 
 
+def after_last(text: Column, separator: str) -> Column:
+    """The text after the last separator, or all of it if there is none."""
+    return F.substring_index(text, separator, -1)
+
+
 def split_lines(text: Column) -> Column:
     """A file's lines, which end at CRLF, LF or CR. A final ending starts no further line."""
     unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    body = F.regexp_replace(unified, r"\n\z", "")
-    return F.when(text != "", F.split(body, "\n")).otherwise(F.array().cast("array<string>"))
+    pieces = F.split(unified, "\n")
+    ends_empty = (text == "") | text.endswith("\n") | text.endswith("\r")
+    return F.slice(pieces, 1, F.size(pieces) - ends_empty.cast("int"))
+
+
+def number_value(text: Column) -> Column:
+    """The double that a text known to be a number stands for."""
+    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise keep apart.
+    return text.try_cast("double") + 0.0
 
 
 def finite_number(text: Column) -> Column:
     """The value of a text that is exactly a finite JSON number, else null."""
-    value = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
-    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise keep apart.
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    value = number_value(text)
+    return F.when(text.rlike(_JSON_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def whole_number(text: Column, max_digits: int, min_digits: int = 1) -> Column:

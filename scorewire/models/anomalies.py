@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.times import micros_between, utc_date
 from scorewire.records.changes import profiles
-from scorewire.records.risk import is_on_time, is_reading, message_text, with_reading_columns
+from scorewire.records.risk import is_on_time, is_reading, with_reading_columns
 from scorewire.schemas import CONTACT
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.storage.scratch import materialize
@@ -28,7 +28,8 @@ _SCORE_RESOLUTION = 0.01
 
 def account_behaviour(risk_messages: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row per scored customer, with the evidence that accounts are judged by."""
-    parsed = with_reading_columns(risk_messages, message_text()).where(F.col("customer") != "")
+    parsed = with_reading_columns(risk_messages, F.col("msg_value"))
+    parsed = parsed.where(F.col("customer") != "")
     lag_seconds = micros_between(F.col("risk_time"), F.col("msg_ts")) / 1e6
     usable = is_reading()
     scoring = parsed.groupBy("customer").agg(
@@ -112,6 +113,10 @@ def flag_accounts(accounts: DataFrame, threshold: float) -> DataFrame:
 
 
 def risk_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Learn normal scoring behaviour and flag the accounts that depart from it."""
+    """Flag the accounts whose scores should not be taken as one person's real risk.
+
+    One row per scored customer: the `anomaly_score`, whether it exceeds `threshold`, the `reason`
+    if so, and the counts that it was judged by.
+    """
     contacts = profiles(CHANGE_TOPIC.read(spark, data_dir), CONTACT)
     return flag_accounts(account_behaviour(RISK_TOPIC.read(spark, data_dir), contacts), threshold)

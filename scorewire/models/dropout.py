@@ -84,5 +84,9 @@ def dropout_probabilities(risk_readings: DataFrame, cut: datetime) -> DataFrame:
 def customer_dropout_model(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Estimate for each customer the chance of having no score in the two weeks from the cut."""
+    """Rank customers by how likely they are to stop coming, so that they can be reached in time.
+
+    One row per customer scored before the `cut`: the `probability` of no reading in the next two
+    weeks, learned only from earlier messages, and whether they really `dropped` out.
+    """
     return dropout_probabilities(readings(RISK_TOPIC.read(spark, data_dir)), cut)

@@ -123,5 +123,9 @@ def fit_effects(risk_readings: DataFrame, penalty: float, tolerance: float = 1e-
 def risk_customer_day_effects(
     spark: SparkSession, data_dir: str, penalty: float = 10.0
 ) -> DataFrame:
-    """Separate day-to-day drift in on-time scores from who happened to be scored."""
+    """Tell a drift in the scoring itself from a change in who happened to be scored.
+
+    One row per customer and per UTC day, as `factor` and `label`, with its on-time `readings` and
+    its `effect` on the score. `penalty` shrinks the effects that rest on few readings.
+    """
     return fit_effects(on_time_readings(RISK_TOPIC.read(spark, data_dir)), penalty)

@@ -100,8 +100,14 @@ def forecast_scores(
     )
 
 
-def risk_score_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predict the scores that arrive from the cut on, from each customer's history and age."""
+def risk_score_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
+    """Predict each customer's coming scores, as a baseline that surprises can be measured against.
+
+    One row per reading that arrived from the `cut` on, with its true `score` and the one
+    `predicted` from earlier readings and birth years alone. New customers get a forecast too.
+    """
     return forecast_scores(
         readings(RISK_TOPIC.read(spark, data_dir)), CHANGE_TOPIC.read(spark, data_dir), cut
     )

@@ -97,5 +97,9 @@ def segment_customers(risk_readings: DataFrame, count: int, min_readings: int) -
 def customer_risk_segments(
     spark: SparkSession, data_dir: str, count: int = 4, min_readings: int = 5
 ) -> DataFrame:
-    """Cluster customers into four segments by the level and steadiness of their scores."""
+    """Group customers by how high and how steady their scores are, to treat each group alike.
+
+    One row per customer with at least `min_readings`: the mean and the population standard
+    deviation of their scores, and one of `count` segments.
+    """
     return segment_customers(readings(RISK_TOPIC.read(spark, data_dir)), count, min_readings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorewire.operators.joins import lookup_join
 from scorewire.records.logs import RISK_MARKER
-from scorewire.records.risk import with_risk
+from scorewire.records.risk import with_score_texts
 from scorewire.sources.archive import APP_LOG
 from scorewire.storage.scratch import materialize
 
@@ -39,10 +39,10 @@ def line_shapes(log: DataFrame) -> DataFrame:
     for name, pattern in _MASKS.items():
         shape = F.regexp_replace(shape, pattern, name)
     start = F.when(line.contains('"score"'), F.regexp_instr(line, F.lit(_OBJECT_START)))
-    parsed = with_risk(
+    parsed = with_score_texts(
         log.withColumn("start", start), F.when(F.col("start") > 0, F.substr(line, F.col("start")))
     )
-    has_risk = F.col("risk.customer").isNotNull() & F.col("risk.score").isNotNull()
+    has_risk = F.col("customer").isNotNull() & F.col("score").isNotNull()
     is_found = line.contains(RISK_MARKER) & (F.instr(line, "{") == F.col("start"))
     return (
         parsed.withColumn("shape", shape)
@@ -105,5 +105,9 @@ def discover_templates(log: DataFrame, min_variants: int) -> DataFrame:
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str, min_variants: int = 3) -> DataFrame:
-    """Learn the templates in the logs, and count the risk data that the fixed marker misses."""
+    """Learn what kinds of line the logs hold, and which hide scores from the risk marker.
+
+    One row per `template`: its `line_count`, the `risk_lines` among them, the `missed_lines` that
+    the log jobs do not extract, and an `example`.
+    """
     return discover_templates(APP_LOG.read(spark, data_dir), min_variants)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.operators.rows import not_null
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import Latest, scan_in_order
 
 
 def asof_join(
@@ -28,7 +28,7 @@ def asof_join(
     - "both" adds the two, with right rows of equal time counting as earlier only.
 
     The sides are merged into one timeline and scanned, so the cost is that of a sort however
-    many rows a key has on either side.
+    many rows a key has on either side. As for `scan_in_order`, pass stored rows.
     """
     left_side, right_side = (0, 1) if direction == "forward" else (1, 0)
     carried = [name for name in right.columns if name not in (on, *row_id)]
@@ -38,9 +38,10 @@ def asof_join(
     merged = left.withColumn("_side", F.lit(left_side)).unionByName(
         candidates, allowMissingColumns=True
     )
-    timeline = Timeline.of(merged, [on], [time, "_side", *row_id])
+    scans = {}
     if direction != "forward":
-        timeline = timeline.latest(earlier=F.col("_match"))
+        scans["earlier"] = Latest(F.col("_match"))
     if direction != "backward":
-        timeline = timeline.reversed().latest(later=F.col("_match"))
-    return timeline.rows.where(F.col("_side") == left_side).drop("_side", "_match")
+        scans["later"] = Latest(F.col("_match"), backwards=True)
+    matched = scan_in_order(merged, [on], [time, "_side", *row_id], **scans)
+    return matched.where(F.col("_side") == left_side).drop("_side", "_match")

@@ -5,27 +5,41 @@ edges never grow in number, and the steps needed grow with the logarithm of a co
 not with the length of its chains.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewire.operators.joins import lookup_join
+from scorewire.settings import LARGE_GROUP_ROWS
 from scorewire.storage.scratch import materialize
 
+# Adds `least`, the smallest value of a column among the rows with the same key.
+_WithLeast = Callable[[DataFrame, Sequence[str], str], DataFrame]
+
+
+def _least_by_window(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    return rows.withColumn("least", F.min(value).over(Window.partitionBy(*key)))
+
+
+def _least_by_join(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    return lookup_join(rows, rows.groupBy(*key).agg(F.min(value).alias("least")), key, [value])
+
+
+def _least_for(rows: DataFrame) -> _WithLeast:
+    """A window takes fewer jobs than a join, but is safe only if no key can be large."""
+    is_small = rows.count() <= LARGE_GROUP_ROWS.of(rows.sparkSession)
+    return _least_by_window if is_small else _least_by_join
+
 
-def edges_of_shared_links(links: DataFrame, node: str, link: list[str]) -> DataFrame:
+def edges_of_shared_links(links: DataFrame, node: str, link: Sequence[str]) -> DataFrame:
     """Connect the nodes that share a link: each `node` to the `smaller` one that is its least.
 
-    A link shared by n nodes gives n - 1 edges, not all pairs.
+    A link shared by n nodes gives n - 1 edges, not all pairs. Pass stored rows.
     """
-    least = (
-        links.groupBy(*link)
-        .agg(F.min(node).alias("smaller"), F.max(node).alias("greatest"))
-        .where(F.col("smaller") != F.col("greatest"))
-        .drop("greatest")
-    )
     return (
-        lookup_join(links, least, link, [node])
-        .select(F.col(node).alias("node"), "smaller")
+        _least_for(links)(links, link, node)
+        .select(F.col(node).alias("node"), F.col("least").alias("smaller"))
         .where(F.col("node") != F.col("smaller"))
     )
 
@@ -36,38 +50,43 @@ def least_connected(edges: DataFrame) -> DataFrame:
     Every edge leads from a `node` to a `smaller` one.
     """
     edges = materialize(edges.distinct())
+    with_least = _least_for(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_large_star(_small_star(edges, with_least), with_least).distinct())
     return edges.withColumnRenamed("smaller", "least")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("smaller").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the smaller end of each edge on to its own least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "smaller")
-    return lookup_join(edges, onward, ["smaller"], ["node"], "left").select(
-        "node", F.coalesce("least", "smaller").alias("smaller")
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    ends = F.array(
+        F.struct("node", F.col("smaller").alias("neighbour")),
+        F.struct(F.col("smaller").alias("node"), F.col("node").alias("neighbour")),
     )
+    return edges.select(F.inline(ends))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, with_least: _WithLeast) -> DataFrame:
     """Leave each node only its least neighbour, and tie its other smaller ones to that."""
     is_least = F.col("smaller") == F.col("least")
+    return with_least(edges, ["node"], "smaller").select(
+        F.when(is_least, F.col("node")).otherwise(F.col("smaller")).alias("node"),
+        F.col("least").alias("smaller"),
+    )
+
+
+def _large_star(edges: DataFrame, with_least: _WithLeast) -> DataFrame:
+    """Tie the greater neighbours of each node to the least node around it."""
     return (
-        lookup_join(edges, _least_neighbours(edges), ["node"], ["smaller"])
-        .select(
-            F.when(is_least, F.col("node")).otherwise(F.col("smaller")).alias("node"),
-            F.col("least").alias("smaller"),
-        )
-        .distinct()
+        with_least(_from_both_ends(edges), ["node"], "neighbour")
+        .where(F.col("neighbour") > F.col("node"))
+        .select(F.col("neighbour").alias("node"), F.least("node", "least").alias("smaller"))
     )
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "smaller")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return degrees.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
+    nodes = (
+        _from_both_ends(edges)
+        .groupBy("node")
+        .agg(F.bool_or(F.col("neighbour") < F.col("node")).alias("is_leaf"), F.count("*").alias("n"))
+    )
+    return nodes.where(F.col("is_leaf") & (F.col("n") > 1)).isEmpty()

@@ -1,5 +1,6 @@
 """Equi-joins that spread the rows of a hot key over many tasks."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from typing import Literal
@@ -8,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from scorewire.operators.sketches import frequent_values
 from scorewire.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from scorewire.storage.scratch import materialize
 
 # The number of pieces to split a key into, by the hash of the key. Other keys stay whole.
 HotKeys = Mapping[int, int]
 
+# Any further key has under 0.4% of the rows, and is left to Spark's adaptive skew handling.
 _MAX_HOT_KEYS = 256
-_PIECES_PER_PARTITION = 8
+_PIECES_PER_PARTITION = 16
 _PROBE_BITS = 6
 _MIN_SIGHTINGS = 8
 
@@ -24,19 +25,20 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> dict[int, int]:
+def find_hot_keys(
+    rows: DataFrame, on: Sequence[str], row_id: Sequence[str], partitions: int | None = None
+) -> dict[int, int]:
     """The keys that would overload a shuffle partition, and into how many pieces to split each.
 
     Shares are estimated from one row in 64. Those are picked by `row_id`, which lets Spark pick
     them before it parses anything. The answer affects only the balance of a join, not its rows.
     """
     probe = rows.where(F.shiftrightunsigned(F.xxhash64(*row_id), 64 - _PROBE_BITS) == 0)
-    all_pieces = SHUFFLE_PARTITIONS.of(rows.sparkSession) * _PIECES_PER_PARTITION
-    return {
-        key.value: math.ceil(all_pieces * key.estimate / key.total)
-        for key in frequent_values(probe, F.xxhash64(*on), _MAX_HOT_KEYS).collect()
-        if key.estimate >= _MIN_SIGHTINGS and all_pieces * key.estimate > key.total
-    }
+    counts = probe.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    sightings = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    all_pieces = (partitions or SHUFFLE_PARTITIONS.of(rows.sparkSession)) * _PIECES_PER_PARTITION
+    per_piece = max(sightings.pop(None, 0) / all_pieces, _MIN_SIGHTINGS)
+    return {key: math.ceil(seen / per_piece) for key, seen in sightings.items() if seen > per_piece}
 
 
 def salted_sides(
@@ -56,7 +58,8 @@ def salted_sides(
     pieces = F.lit(min_pieces)
     if hot_keys:
         by_hash = F.map_from_arrays(
-            F.lit(list(hot_keys)).cast("array<bigint>"), F.lit(list(hot_keys.values()))
+            F.from_json(F.lit(json.dumps(list(hot_keys))), "array<bigint>"),
+            F.from_json(F.lit(json.dumps(list(hot_keys.values()))), "array<int>"),
         )
         pieces = F.greatest(F.try_element_at(by_hash, F.xxhash64(*on)), pieces)
     return (
@@ -80,15 +83,18 @@ def lookup_join(
     salted. For a stream of facts, `typical_facts` is a batch to find those keys in.
     """
     lookup = materialize(lookup)
-    if measured_bytes(lookup) <= BROADCAST_BYTES.of(lookup.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     hot_keys = find_hot_keys(facts if typical_facts is None else typical_facts, on, row_id)
     facts, lookup = salted_sides(facts, lookup, on, row_id, hot_keys, "_piece")
     return facts.join(lookup.hint("merge"), [*on, "_piece"], how).drop("_piece")
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take in a hash table, counted from the rows themselves."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a hash table of the rows stays within `BROADCAST_BYTES`.
+
+    The rows themselves are measured, since compressed files can be smaller by any factor.
+    """
 
     def variable_bytes(name: str) -> Column:
         data_type = rows.schema[name].dataType
@@ -99,4 +105,5 @@ def measured_bytes(rows: DataFrame) -> int:
         raise TypeError(f"cannot measure the nested column {name}")
 
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    return rows.agg(F.sum(sum(map(variable_bytes, rows.columns), fixed))).first()[0] or 0
+    size = rows.agg(F.sum(sum(map(variable_bytes, rows.columns), fixed))).first()[0] or 0
+    return size <= BROADCAST_BYTES.of(rows.sparkSession)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import RunningTotal, Total, scan_in_order
+from scorewire.storage.scratch import materialize
 
 
 def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -15,12 +16,10 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     last of them and `group_size` counts the group's rows. Values may not be null. Unlike Spark's
     own exact percentile, this never holds a group's values in one task's memory.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
-    return (
-        Timeline.of(counts, group, [value])
-        .running_totals(last_position=F.col("copies"))
-        .totals(group_size=F.col("copies"))
-        .rows
+    counts = materialize(rows.groupBy(*group, value).agg(F.count("*").alias("copies")))
+    copies = F.col("copies")
+    return scan_in_order(
+        counts, group, [value], last_position=RunningTotal(copies), group_size=Total(copies)
     )
 
 

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scorewire.functions.json_text import json_record
+from scorewire.functions.json_text import if_well_formed, json_record, parse_leniently
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,6 +20,12 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the struct `name` with the declared fields of a JSON text, or null if it is malformed."""
+    parsed = rows.withColumn(name, parse_leniently(text, schema))
+    return with_columns_once(parsed, **{name: if_well_formed(F.col(name), schema)})
+
+
 def containing(lines: DataFrame, column: str, literal: str) -> DataFrame:
     """The rows whose column contains a literal, case-sensitively."""
     return lines.where(F.col(column).contains(literal))

@@ -1,4 +1,7 @@
-"""Trailing and exponential averages in time linear in the rows, however dense a history is."""
+"""Trailing and exponential averages in time linear in the rows, however dense a history is.
+
+As for `scan_in_order`, pass stored rows.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,14 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewire.functions.times import micros, period_number
-from scorewire.operators.timeline import Timeline
-from scorewire.storage.scratch import materialize
+from scorewire.operators.timeline import RunningTotal, scan_in_order
 
-# Weights inside a block stay above 10 ** -_BLOCK_DECADES, well within the range of a double.
-_BLOCK_DECADES = 250
-_MAX_BLOCK_ROWS = 50_000
-# After fading by this many powers of ten, even the largest double has no effect left.
+# After fading by this many powers of ten, even the largest double is below 1e-20.
 _FADED_DECADES = 330
+_TERMS_PER_PASS = 8
+_REACHES_PER_BLOCK = 8
 
 
 def trailing_mean(
@@ -23,42 +24,35 @@ def trailing_mean(
 ) -> DataFrame:
     """Add the `count` and `mean` of the key's values with a time in (time - span, time].
 
-    Time is cut into periods as long as the span, so a trailing window is the start of its own
-    period plus the end of the period before. Those are two running sums in opposite directions.
-    Nothing is subtracted, so a huge value leaves no error behind once it is out of the window.
+    Spark's sliding frames add up the whole frame again for every row. Here time is cut into
+    periods as long as the span, so that a row's window is the head of its own period plus the
+    tail of the one before: two running sums in opposite directions. Nothing is subtracted, so a
+    huge value leaves no error behind once it is out of the window.
     """
-    rows = materialize(rows)
-    instants = rows.groupBy(key, time).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-
-    # Each instant is seen from its own period and from the next, at the same offset. There it
-    # sorts before an own instant of equal offset, whose window it has just left.
-    placed = instants.withColumn("is_own", F.explode(F.lit([1, 0]))).withColumns(
+    # Each row also appears in the next period at the same offset. There it sorts before the
+    # period's own rows of that offset, whose window it has just left.
+    placed = rows.withColumn("_own", F.explode(F.lit([1, 0]))).withColumns(
         {
-            "period": period_number(F.col(time), span) + 1 - F.col("is_own"),
-            "offset": F.pmod(F.unix_micros(time), F.lit(micros(span))),
+            "_period": period_number(F.col(time), span) + 1 - F.col("_own"),
+            "_offset": 2 * F.pmod(F.unix_micros(time), F.lit(micros(span))) + F.col("_own"),
         }
     )
-    own = F.col("is_own") == 1
-    sums = (
-        Timeline.of(placed, [key, "period"], ["offset", "is_own"])
-        .running_totals(
-            head_n=F.when(own, F.col("n")).otherwise(0),
-            head_total=F.when(own, F.col("total")).otherwise(0.0),
-        )
-        .reversed()
-        .running_totals(
-            tail_n=F.when(~own, F.col("n")).otherwise(0),
-            tail_total=F.when(~own, F.col("total")).otherwise(0.0),
-        )
+    own = F.col("_offset") % 2
+    sums = scan_in_order(
+        placed.drop("_own"),
+        [key, "_period"],
+        ["_offset"],
+        _head_rows=RunningTotal(own),
+        _head_total=RunningTotal(own * F.col(value)),
+        _tail_rows=RunningTotal(1 - own, backwards=True),
+        _tail_total=RunningTotal((1 - own) * F.col(value), backwards=True),
     )
-    in_window = F.col("head_n") + F.col("tail_n")
-    windows = sums.rows.where(own).select(
-        key,
-        time,
+    in_window = F.col("_head_rows") + F.col("_tail_rows")
+    return sums.where(own == 1).select(
+        *rows.columns,
         in_window.alias(count),
-        ((F.col("head_total") + F.col("tail_total")) / in_window).alias(mean),
+        ((F.col("_head_total") + F.col("_tail_total")) / in_window).alias(mean),
     )
-    return rows.join(windows, [key, time])
 
 
 def exponential_mean(
@@ -66,43 +60,29 @@ def exponential_mean(
 ) -> DataFrame:
     """Add `result`: a key's first value, and then weight * value + (1 - weight) * the one before.
 
-    The recurrence is a weighted sum of all earlier values, so it needs no sequential loop. Rows
-    are numbered and grouped into blocks, short enough for the weights not to underflow. Within a
-    block it is a running sum; each finished block hands its faded total on to later blocks.
+    The recurrence is a sum of all earlier values with fading weights, so it needs no loop over
+    rows. Each pass adds up lagged results of the pass before, which multiplies the rows that a
+    sum covers, until the weights are too small for any double to show. Long histories are
+    handled in blocks that overlap by that reach.
     """
     if not 0 < weight < 1:
         raise ValueError("the weight must lie strictly between 0 and 1")
     keep = 1 - weight
-    decades_per_row = -math.log10(keep)
-    block_rows = min(_MAX_BLOCK_ROWS, int(_BLOCK_DECADES / decades_per_row))
-    blocks_reached = math.ceil(_FADED_DECADES / (decades_per_row * block_rows))
-
-    row_no, step = F.col("_row_no"), F.col("_step")
-    fade_to_block_end = F.pow(keep, block_rows - step)
-    added = F.when(row_no == 1, F.col(value)).otherwise(weight * F.col(value))
-    blocks = (
-        Timeline.of(rows, [key], order)
-        .running_totals(_row_no=F.lit(1))
-        .rows.withColumn("_block", F.call_function("div", row_no - 1, F.lit(block_rows)))
-        .withColumn("_step", row_no - F.col("_block") * block_rows)
-        .withColumn("_at_block_end", added * fade_to_block_end)
+    reach = math.ceil(_FADED_DECADES / -math.log10(keep))
+    row_no = F.col("_row_no")
+    own_block, last_block = (
+        F.floor((row_no + ahead) / (_REACHES_PER_BLOCK * reach)) for ahead in (0, reach)
     )
-    inherited = (
-        blocks.groupBy(key, "_block")
-        .agg(F.sum("_at_block_end").alias("total"), F.max(step).alias("steps"))
-        .where(F.col("steps") == block_rows)
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(blocks_reached - 1))))
-        .groupBy(key, (F.col("_block") + 1 + F.col("skipped")).alias("_block"))
-        .agg(F.sum(F.col("total") * F.pow(keep**block_rows, "skipped")).alias("_inherited"))
-    )
-    so_far = (
-        Window.partitionBy(key, "_block")
-        .orderBy(step)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    from_block = F.sum("_at_block_end").over(so_far) / fade_to_block_end
-    from_earlier = F.zeroifnull("_inherited") * F.pow(keep, step)
-    smoothed = F.when(row_no == 1, F.col(value)).otherwise(from_block + from_earlier)
-    return blocks.join(inherited, [key, "_block"], "left").select(
-        *rows.columns, smoothed.alias(result)
+    sums = (
+        scan_in_order(rows, [key], order, _row_no=RunningTotal(F.lit(1)))
+        .withColumn(result, F.when(row_no == 1, F.col(value)).otherwise(weight * F.col(value)))
+        .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
     )
+    in_block = Window.partitionBy(key, "_block").orderBy(row_no)
+    covered = 1
+    while covered < reach:
+        lags = range(covered, min(covered * _TERMS_PER_PASS, reach), covered)
+        earlier = (keep**lag * F.lag(result, lag, 0.0).over(in_block) for lag in lags)
+        sums = sums.withColumn(result, sum(earlier, F.col(result)))
+        covered *= _TERMS_PER_PASS
+    return sums.where(F.col("_block") == own_block).select(*rows.columns, result)

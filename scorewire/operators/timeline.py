@@ -1,195 +1,143 @@
-"""Ordered scans over each key's rows that never put a large key into one task.
+"""Window functions over each key's rows that never put a large key into one task.
 
-A plain window sorts all rows of a key in a single task. A `Timeline` first cuts the long
-histories into consecutive slices of about equal size. Windows run inside each slice. Every slice
-is also reduced to one summary row, and the summaries of the earlier slices supply what a window
-cannot see. Results are exact wherever the cuts fall; the cuts only decide the balance.
+A plain window sorts all rows of a key in a single task. `scan_in_order` cuts large keys into
+consecutive slices and runs the window inside each. Every slice is also reduced to one summary
+row, and the summaries of the other slices supply what the window cannot see. Without a large
+key, the plan is just the plain window.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
 
-from scorewire.settings import SLICE_ROWS
-from scorewire.storage.scratch import materialize
+from scorewire.operators.slices import SLICE, Cuts, is_on_cut
 
-# Slices grow beyond the configured size rather than exceed this number. That bounds the list of
-# cuts and the broadcast summaries, whatever the size of the input.
-MAX_CUTS = 16_384
-
-_PROBES_PER_SLICE = 16
-_SLICE = "_slice"
-_UNCUT = 0
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class Timeline:
-    """Rows grouped by `key` and ordered by `order`. Each scan adds columns to them."""
+class Scan(ABC):
+    """A window function of `value` that can be pieced together from slices."""
 
-    sliced: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    has_cuts: bool
+    value: Column
     backwards: bool = False
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Compute the rows once and cut the long histories among them.
-
-        The order columns are non-null numbers or timestamps that are unique within a key.
-        """
-        rows = materialize(rows)
-        place = _place(rows, key, order)
-        cuts = _choose_cuts(rows.select(place.alias("place")))
-        slice_no = _slice_number(rows, place, cuts) if cuts else F.lit(_UNCUT)
-        return cls(rows.withColumn(_SLICE, slice_no), tuple(key), tuple(order), bool(cuts))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
-
-    def reversed(self) -> "Timeline":
-        """The same rows, for scans in the opposite direction."""
-        return replace(self, backwards=not self.backwards)
-
-    def previous(self, **values: Column) -> "Timeline":
-        """Add the values of the row just before; null for a key's first. No value may be null."""
-        return self._scan(
-            values,
-            in_slice=lambda value: F.lag(value).over(self._rows_in_order),
-            summarize=self._last_not_null,
-            carry=lambda summary: F.lag(summary).over(self._slices_in_order),
-            combine=F.coalesce,
-        )
+    def window(self, partition: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc if self.backwards else F.asc
+        return Window.partitionBy(*partition).orderBy(*map(direction, order))
 
-    def latest(self, **values: Column) -> "Timeline":
-        """Add the last non-null value up to and including each row."""
-        return self._scan(
-            values,
-            in_slice=lambda value: F.last(value, True).over(self._rows_so_far),
-            summarize=self._last_not_null,
-            carry=lambda summary: F.last(summary, True).over(self._earlier_slices),
-            combine=F.coalesce,
-        )
+    @abstractmethod
+    def in_slice(self, rows: WindowSpec) -> Column:
+        """The result if the slice were all of its key."""
 
-    def running_totals(self, **values: Column) -> "Timeline":
-        """Add the sum up to and including each row. No value may be null."""
-        return self._scan(
-            values,
-            in_slice=lambda value: F.sum(value).over(self._rows_so_far),
-            summarize=F.sum,
-            carry=lambda summary: F.sum(summary).over(self._earlier_slices),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """The aggregate that tells other slices what they need of this one."""
 
-    def totals(self, **values: Column) -> "Timeline":
-        """Add the sum over all rows of each row's key."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        whole_slice = self._rows_in_order.rowsBetween(*everything)
-        all_slices = self._slices_in_order.rowsBetween(*everything)
-        return self._scan(
-            values,
-            in_slice=lambda value: F.sum(value).over(whole_slice),
-            summarize=F.sum,
-            carry=lambda summary: F.sum(summary).over(all_slices),
-            combine=lambda own, carried: F.coalesce(carried, own),
-        )
+    @abstractmethod
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice takes from the summaries of its key."""
 
-    def _scan(
-        self,
-        values: Mapping[str, Column],
-        in_slice: Callable[[Column], Column],
-        summarize: Callable[[Column], Column],
-        carry: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "Timeline":
-        scanned = self.sliced.withColumns({name: in_slice(value) for name, value in values.items()})
-        if not self.has_cuts:
-            return replace(self, sliced=scanned)
-
-        # Comparing structs lets a null key match itself.
-        which_slice = F.struct(*self.key, _SLICE)
-        carried = (
-            self.sliced.where(F.col(_SLICE) != _UNCUT)
-            .groupBy(*self.key, _SLICE)
-            .agg(*(summarize(value).alias(name) for name, value in values.items()))
-            .select(
-                which_slice.alias("_carried_to"),
-                F.struct(*(carry(F.col(name)).alias(name) for name in values)).alias("_carried"),
-            )
-        )
-        completed = (
-            scanned.join(F.broadcast(carried), which_slice == F.col("_carried_to"), "left")
-            .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
-            .drop("_carried_to", "_carried")
-        )
-        return replace(self, sliced=completed)
+    @abstractmethod
+    def combine(self, in_slice: Column, carried: Column) -> Column:
+        """The result. `carried` is null for a key that has not been cut."""
+
+
+class Latest(Scan):
+    """The last value that is not null, up to and including each row. Rows may not tie."""
+
+    def in_slice(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR))
 
-    def _last_not_null(self, value: Column) -> Column:
+    def summary(self, position: Column) -> Column:
         last_by = F.min_by if self.backwards else F.max_by
-        return last_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return last_by(self.value, F.when(self.value.isNotNull(), position))
 
-    def _directed(self, *names: str) -> list[Column]:
-        return [F.desc(name) if self.backwards else F.asc(name) for name in names]
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE))
 
-    @property
-    def _rows_in_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, _SLICE).orderBy(*self._directed(*self.order))
+    def combine(self, in_slice: Column, carried: Column) -> Column:
+        return F.coalesce(in_slice, carried)
 
-    @property
-    def _rows_so_far(self) -> WindowSpec:
-        return self._rows_in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
-    def _slices_in_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.key).orderBy(*self._directed(_SLICE))
+class Previous(Latest):
+    """The value of the row before, or null for a key's first. No value may be null."""
 
-    @property
-    def _earlier_slices(self) -> WindowSpec:
-        return self._slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
+    def in_slice(self, rows: WindowSpec) -> Column:
+        return F.lag(self.value).over(rows)
 
 
-def _place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place as a struct of numbers, which sorts by key hash and then in scan order."""
+class Total(Scan):
+    """The sum over all rows of the key."""
 
-    def as_number(name: str) -> Column:
-        is_time = isinstance(rows.schema[name].dataType, TimestampType)
-        return (F.unix_micros(name) if is_time else F.col(name)).alias(name)
+    def in_slice(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(*_ALL))
 
-    return F.struct(F.xxhash64(*key).alias("key_hash"), *map(as_number, order))
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
 
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(*_ALL))
 
-def _choose_cuts(places: DataFrame) -> list[dict[str, float]]:
-    """Sorted places at which slices begin, from a bounded probe. Short histories get none."""
-    row_count = places.count()
-    slice_rows = max(SLICE_ROWS.of(places.sparkSession), row_count / MAX_CUTS)
-    if row_count <= slice_rows:
-        return []
-    stride = min(_PROBES_PER_SLICE, int(slice_rows))
-    in_key = Window.partitionBy("place.key_hash").orderBy("place")
-    cuts = (
-        places.sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("probe_no", F.row_number().over(in_key))
-        .where(F.col("probe_no") % stride == 0)
-        .select("place.*")
-    )
-    return [cut.asDict() for cut in sorted(cuts.collect())]
+    def combine(self, in_slice: Column, carried: Column) -> Column:
+        return F.coalesce(carried, in_slice)
+
+
+class RunningTotal(Total):
+    """The sum up to each row, including all rows that tie with it. No value may be null."""
+
+    def in_slice(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rangeBetween(*_SO_FAR))
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        so_far, before = (F.sum(summary).over(slices.rowsBetween(*at)) for at in (_SO_FAR, _BEFORE))
+        return F.when(is_on_cut(), so_far).otherwise(before)
 
+    def combine(self, in_slice: Column, carried: Column) -> Column:
+        return F.when(is_on_cut(), carried).otherwise(in_slice + F.zeroifnull(carried))
 
-def _slice_number(rows: DataFrame, place: Column, cuts: list[dict[str, float]]) -> Column:
-    """One more than the number of cuts at or before a place, found by binary search."""
-    place_type = rows.select(place).schema[0].dataType
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
+def scan_in_order(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """Add one column per scan over each key's rows, sorted by non-null numbers or timestamps.
 
-    is_cut = place["key_hash"].isin(sorted({cut["key_hash"] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(strides, F.lit(0), advance) + 1).otherwise(_UNCUT)
+    The rows are read several times, so `materialize` them unless they are cheap to compute.
+    """
+    cuts = Cuts.choose(rows, key, order)
+    if not cuts.places:
+        return rows.withColumns(
+            {name: scan.in_slice(scan.window(key, order)) for name, scan in scans.items()}
+        )
+
+    summaries = (
+        cuts.number_slices(rows.where(cuts.is_large_key()))
+        .groupBy(SLICE, *key)
+        .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
+    )
+    from_others = (
+        scan.carried(F.col(name), scan.window(key, [SLICE])).alias(name)
+        for name, scan in scans.items()
+    )
+    # Comparing structs lets a null key match itself. `MAX_CUTS` bounds the broadcast.
+    slice_id = F.struct(SLICE, *key)
+    carried = summaries.select(slice_id.alias("_to"), F.struct(*from_others).alias("_carried"))
+
+    # Rows on a cut need nothing but the summaries, so a mass of ties is scattered.
+    partition = [*key, SLICE, F.when(is_on_cut(), F.hash(*rows.columns))]
+    in_slice = {name: scan.in_slice(scan.window(partition, order)) for name, scan in scans.items()}
+    combined = {
+        name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+    }
+    return (
+        cuts.number_slices(rows)
+        .withColumns(in_slice)
+        .join(F.broadcast(carried), slice_id == F.col("_to"), "left")
+        .withColumns(combined)
+        .select(*rows.columns, *scans)
+    )

@@ -34,7 +34,11 @@ def join_fanout(scores: DataFrame, saved_profiles: DataFrame) -> DataFrame:
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per email how far repeated saves multiply the risk join, and conflicting years."""
+    """Predict the size of the risk join, and find the customers who inflate or contradict it.
+
+    One row per email on either topic: its `risk_messages`, `profiles` and distinct `birth_years`,
+    and the `joined_rows` that it contributes.
+    """
     return join_fanout(
         customer_scores(RISK_TOPIC.read(spark, data_dir)),
         profiles(CHANGE_TOPIC.read(spark, data_dir)),
@@ -66,7 +70,11 @@ def unmatched_customers(
 
 
 def risk_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scored customers that the risk join loses for lack of a profile."""
+    """List the customers whose scores the risk join drops, and where their profile might be.
+
+    One row per scored customer without a profile: their messages and last arrival, a `near_email`
+    that differs only in case and outer spaces, and whether they are `in_export`.
+    """
     return unmatched_customers(
         customer_scores(RISK_TOPIC.read(spark, data_dir)),
         profiles(CHANGE_TOPIC.read(spark, data_dir)),
@@ -95,7 +103,11 @@ def overdue_customers(risk_messages: DataFrame, known: DataFrame, limit: timedel
 
 
 def customers_overdue(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """List the known customers who have had no risk score for two weeks, or never had one."""
+    """List the customers who should be reminded to get a new score.
+
+    One row per saved or exported email whose last reading arrived more than `days` before the
+    topic's last message, or who has none, with that `last_ts` and their number of `readings`.
+    """
     saved = profiles(CHANGE_TOPIC.read(spark, data_dir)).select("email")
     known = saved.unionByName(CUSTOMER_EXPORT.read(spark, data_dir).select("email"))
     return overdue_customers(RISK_TOPIC.read(spark, data_dir), known, timedelta(days=days))

@@ -31,7 +31,12 @@ def drop_reasons(messages: DataFrame) -> DataFrame:
 
 
 def cdc_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every change message that yields no customer, by key family and reason."""
+    """Explain why so few change messages become customers.
+
+    One row per `key_family` (the store key up to its first colon) and `outcome`: 'malformed',
+    'no_entry', 'bad_base64', 'not_json', 'no_email', 'no_birth_day' or 'profile'. Every message is
+    counted in exactly one row.
+    """
     return drop_reasons(CHANGE_TOPIC.read(spark, data_dir))
 
 
@@ -58,5 +63,9 @@ def birthday_layouts(saved_profiles: DataFrame) -> DataFrame:
 
 
 def birthday_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which birth day layouts occur, and how often they fail to give a year."""
+    """Show how far birth years can be trusted, by how the birth days are written.
+
+    One row per `layout`: 'iso_date', 'future', 'impossible' (ISO digits but no real date),
+    'year_usable', 'unusable' or 'empty', with its profiles, distinct emails and an example.
+    """
     return birthday_layouts(profiles(CHANGE_TOPIC.read(spark, data_dir)))

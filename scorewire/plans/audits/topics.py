@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewire.functions.encoding import utf8_text
 from scorewire.functions.json_text import field_names
 from scorewire.functions.times import DAY, MILLISECOND, millis_between, utc_date
 from scorewire.operators.percentiles import percentile, ranked_values
 from scorewire.records.changes import envelopes, payload
-from scorewire.records.risk import message_text, readings
+from scorewire.records.risk import readings, risk_field_names
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC, read_both_topics
 
@@ -56,7 +57,11 @@ def audit_partitions(messages: DataFrame) -> DataFrame:
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each topic partition for missing offsets, null messages and uneven load."""
+    """Check that an archive is complete and evenly spread before relying on it.
+
+    One row per topic and partition: its messages and range of offsets, the `missing_offsets` in
+    that range and the `gaps` that they form, null values, bytes, and its `load_share` of the topic.
+    """
     return audit_partitions(read_both_topics(spark, data_dir))
 
 
@@ -85,16 +90,20 @@ def delivery_lags(risk_readings: DataFrame) -> DataFrame:
 
 
 def risk_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how late scores reach the topic, to choose how long streams should wait."""
+    """Show how late scores reach the topic, which tells how long streams should wait for them.
+
+    One row per UTC day of arrival: its readings, how many came `early` or `over_a_day` late, and
+    the exact median, 99th percentile and maximum of the lag in milliseconds.
+    """
     return delivery_lags(readings(RISK_TOPIC.read(spark, data_dir)))
 
 
 def field_census(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
     """The top-level JSON fields of each layer: how often, from when to when, and if declared."""
 
-    def census(layer: str, rows: DataFrame, text: Column, declared: list[str]) -> DataFrame:
+    def census(layer: str, rows: DataFrame, names: Column, declared: list[str]) -> DataFrame:
         return (
-            rows.select("msg_ts", F.explode(field_names(text)).alias("field_name"))
+            rows.select("msg_ts", F.explode(names).alias("field_name"))
             .groupBy(F.lit(layer).alias("layer"), "field_name")
             .agg(
                 F.count("*").alias("messages"),
@@ -104,14 +113,19 @@ def field_census(risk_messages: DataFrame, change_messages: DataFrame) -> DataFr
             .withColumn("declared", F.col("field_name").isin(declared))
         )
 
-    elements = envelopes(change_messages, envelope_part())
+    raw, elements = F.col("msg_value"), envelopes(change_messages, envelope_part())
+    envelope_names = field_names(utf8_text(raw))
     return (
-        census("risk", risk_messages, message_text(), RISK.names)
-        .unionByName(census("envelope", change_messages, message_text(), ENVELOPE.names))
-        .unionByName(census("payload", elements, payload(), CUSTOMER.names))
+        census("risk", risk_messages, risk_field_names(raw), RISK.names)
+        .unionByName(census("envelope", change_messages, envelope_names, ENVELOPE.names))
+        .unionByName(census("payload", elements, field_names(payload()), CUSTOMER.names))
     )
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the JSON fields that really arrive, to notice drift from the declared schemas."""
+    """Notice when producers start or stop sending a field.
+
+    One row per `layer` ('risk', 'envelope' or 'payload') and top-level `field_name`: the messages
+    that have it, the first and last of their arrivals, and whether the field is `declared`.
+    """
     return field_census(RISK_TOPIC.read(spark, data_dir), CHANGE_TOPIC.read(spark, data_dir))

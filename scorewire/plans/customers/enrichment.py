@@ -11,27 +11,33 @@ from scorewire.operators.joins import lookup_join
 from scorewire.operators.rows import keyed_json
 from scorewire.records.changes import activities
 from scorewire.records.customers import current_profiles, customer_years
-from scorewire.records.pairs import JoinSpread, scores_with_birth_years
+from scorewire.records.pairs import archived_pairs
 from scorewire.records.risk import customer_scores, readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import POSITION
 from scorewire.storage.outputs import write_table
+from scorewire.storage.scratch import materialize
 
 
 def _all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    risk_messages = RISK_TOPIC.read(spark, data_dir)
-    change_messages = CHANGE_TOPIC.read(spark, data_dir)
-    spread = JoinSpread.measure(risk_messages, change_messages)
-    return scores_with_birth_years(risk_messages, change_messages, spread)
+    return archived_pairs(RISK_TOPIC.read(spark, data_dir), CHANGE_TOPIC.read(spark, data_dir))
 
 
 def risk_join(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Rebuild the table that pairs every risk score with every profile of its customer."""
+    """Rebuild the table of scores with birth years, from which risk is charted against age.
+
+    One row per pair of a risk message and a profile with exactly the same email, as the streaming
+    join gives them: a customer who was saved three times has every score three times, and one who
+    was never saved has none. Each run replaces the table's content.
+    """
     return write_table(_all_pairs(spark, data_dir), table_path)
 
 
 def risk_kafka_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the keyed JSON records with which to backfill the topic of joined scores."""
+    """Backfill the topic that the `stream_risk_join` job publishes to.
+
+    Each row of `risk_join` as a record: the customer as `key` and the row as a JSON `value`.
+    """
     return keyed_json(_all_pairs(spark, data_dir), "customer")
 
 
@@ -43,7 +49,11 @@ def with_current_birth_year(risk_messages: DataFrame, change_messages: DataFrame
 
 
 def risk_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every risk score its customer's current birth year, neither multiplying nor losing."""
+    """Add today's birth year to every score, for reports that must count each score once.
+
+    One row per risk message that names a customer. `birthYear` is that of the customer's last
+    profile, even one saved after the score, or null.
+    """
     return with_current_birth_year(
         RISK_TOPIC.read(spark, data_dir), CHANGE_TOPIC.read(spark, data_dir)
     )
@@ -51,7 +61,8 @@ def risk_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_birth_year_on_record(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
     """Each score once, with the last profile that had arrived by its own arrival, or nulls."""
-    scores, years = customer_scores(risk_messages), customer_years(change_messages)
+    scores = materialize(customer_scores(risk_messages))
+    years = materialize(customer_years(change_messages))
     return asof_join(scores, years, "customer", "msg_ts", POSITION).select(
         *POSITION,
         "customer",
@@ -62,13 +73,19 @@ def with_birth_year_on_record(risk_messages: DataFrame, change_messages: DataFra
 
 
 def risk_join_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every risk score the birth year that was on record when the score arrived."""
+    """Add the birth year as it was known at the time, for audits and for leak-free training data.
+
+    One row per risk message that names a customer, with the `birthYear` and `profile_ts` of the
+    last profile that arrived no later than it, or nulls.
+    """
     return with_birth_year_on_record(
         RISK_TOPIC.read(spark, data_dir), CHANGE_TOPIC.read(spark, data_dir)
     )
 
 
-def with_following_score(finished: DataFrame, risk_readings: DataFrame, wait: timedelta) -> DataFrame:
+def with_following_score(
+    finished: DataFrame, risk_readings: DataFrame, wait: timedelta
+) -> DataFrame:
     """Each activity with the customer's first score taken within `wait` of its end, or nulls."""
     ends = finished.select(
         *POSITION,
@@ -79,7 +96,8 @@ def with_following_score(finished: DataFrame, risk_readings: DataFrame, wait: ti
     scores = risk_readings.select(*POSITION, "customer", F.col("risk_time").alias("time"), "score")
     ended, scored = F.col("time"), F.col("later.time")
     in_time = micros_between(ended, scored) <= micros(wait)
-    return asof_join(ends, scores, "customer", "time", POSITION, "forward").select(
+    sides = materialize(ends), materialize(scores)
+    return asof_join(*sides, "customer", "time", POSITION, "forward").select(
         *POSITION,
         "customer",
         "duration_ms",
@@ -89,7 +107,11 @@ def with_following_score(finished: DataFrame, risk_readings: DataFrame, wait: ti
 
 
 def activity_score_delay(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
-    """Match each activity with the risk score that followed it, exposing those never scored."""
+    """Check that each finished activity led to a score, and how soon.
+
+    One row per activity with its `duration_ms`. `score` and `delay_ms` are those of the customer's
+    first reading within `minutes` of its end, and null if there is none.
+    """
     return with_following_score(
         activities(CHANGE_TOPIC.read(spark, data_dir)),
         readings(RISK_TOPIC.read(spark, data_dir)),

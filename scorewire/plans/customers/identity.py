@@ -38,5 +38,9 @@ def identity_groups(contacts: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the emails that spelling variants or shared phones tie together."""
+    """Find the emails that are probably one person, whose score history is split between them.
+
+    One row per distinct profile email, with the smallest email of its group as `group_email` and
+    the `group_size`. An email without links is a group of one.
+    """
     return identity_groups(profiles(CHANGE_TOPIC.read(spark, data_dir), CONTACT))

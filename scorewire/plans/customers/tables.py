@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.text import birth_year_text
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import Previous, RunningTotal, Total, scan_in_order
 from scorewire.records.changes import profiles
 from scorewire.records.customers import exported_customers
 from scorewire.sources.archive import CHANGE_TOPIC, CUSTOMER_EXPORT
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION
 from scorewire.storage.outputs import VersionedTable, write_table
+from scorewire.storage.scratch import materialize
 
 
 def cdc_birthyear(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Rebuild the table of all saved customer records from the change topic's history."""
+    """Rebuild the table of every customer save, without having to query the store itself.
+
+    One row per profile with its position, `email`, `birthDay` and `birthYear`, all as they were
+    saved. Each run replaces the table's content.
+    """
     saved = profiles(CHANGE_TOPIC.read(spark, data_dir))
     return write_table(saved.select(*POSITION, "email", "birthDay", "birthYear"), table_path)
 
@@ -75,7 +80,12 @@ class CustomerTable:
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Keep a current customer table by upserting the change topic into the exported list."""
+    """Bring the exported customer list up to date with the saves on the change topic.
+
+    One row per email with its current `birthDay` and `birthYear`. `change_kind` tells whether it is
+    'inserted', 'updated' or 'unchanged' compared with the export, and `changed_at` when it was last
+    saved.
+    """
     table = CustomerTable(spark, table_path)
     table.start_from(CUSTOMER_EXPORT.read(spark, data_dir))
     table.upsert(profiles(CHANGE_TOPIC.read(spark, data_dir)))
@@ -84,33 +94,36 @@ def customer_upsert(spark: SparkSession, data_dir: str, table_path: str | None =
 
 def birthday_versions(saved_profiles: DataFrame) -> DataFrame:
     """One row per run of an email's consecutive profiles with the same `birthDay`."""
-    saves = saved_profiles.select("email", "birthDay", *ARRIVAL_ORDER)
-    changed = F.col("birthDay") != F.col("birthDay_before")
-    numbered = (
-        Timeline.of(saves, ["email"], ARRIVAL_ORDER)
-        .previous(birthDay_before=F.col("birthDay"))
-        .running_totals(changes=F.when(changed, 1).otherwise(0))
-        .rows
+    saves = scan_in_order(
+        materialize(saved_profiles.select("email", "birthDay", *ARRIVAL_ORDER)),
+        ["email"],
+        ARRIVAL_ORDER,
+        before=Previous(F.col("birthDay")),
+        save_no=RunningTotal(F.lit(1)),
+        all_saves=Total(F.lit(1)),
     )
-    # A changed profile belongs to its own version and also supplies the end of the one before.
-    roles = F.when(changed, F.lit([True, False])).otherwise(F.lit([True]))
-    belongs = F.col("belongs")
-    version_no = (F.col("changes") + belongs.cast("int")).cast("int")
-    return (
-        numbered.withColumn("belongs", F.explode(roles))
-        .groupBy(
-            "email",
-            version_no.alias("version_no"),
-            F.when(belongs, F.col("birthDay")).otherwise(F.col("birthDay_before")).alias("birthDay"),
-        )
-        .agg(
-            F.min(F.when(belongs, F.col("msg_ts"))).alias("valid_from"),
-            F.min(F.when(~belongs, F.col("msg_ts"))).alias("valid_to"),
-            F.count_if(belongs).alias("saves"),
-        )
+    versions = scan_in_order(
+        materialize(saves.where(~F.col("birthDay").eqNullSafe(F.col("before")))),
+        ["email"],
+        ["save_no"],
+        version_no=RunningTotal(F.lit(1)),
+        following=Previous(F.struct("msg_ts", "save_no"), backwards=True),
+    )
+    end_no = F.coalesce("following.save_no", F.col("all_saves") + 1)
+    return versions.select(
+        "email",
+        F.col("version_no").cast("int"),
+        "birthDay",
+        F.col("msg_ts").alias("valid_from"),
+        F.col("following.msg_ts").alias("valid_to"),
+        (end_no - F.col("save_no")).alias("saves"),
     )
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each customer's history of birth day values with their periods of validity."""
+    """Trace how each customer's birth day was corrected over time.
+
+    One row per run of consecutive saves with the same `birthDay`: its `version_no`, when it was
+    `valid_from` and `valid_to` (null while current), and its number of `saves`.
+    """
     return birthday_versions(profiles(CHANGE_TOPIC.read(spark, data_dir)))

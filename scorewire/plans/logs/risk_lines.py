@@ -24,13 +24,21 @@ def risk_mentions(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def log_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the log lines that mention a customer's risk."""
+    """Count the log lines about a customer's risk, as a quick check that scoring is running.
+
+    One row, `risk_lines`. Any log level counts, whether or not JSON follows.
+    """
     mentions = risk_mentions(APP_LOG.read(spark, data_dir), "line_text")
     return mentions.agg(F.count("*").alias("risk_lines"))
 
 
 def log_risk(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Rebuild the table of risk records found in the logs, each with its file and line."""
+    """Rebuild a table of the risk records in the logs, the only copy of scores the topic lost.
+
+    One row per line with the risk marker: its file and line number, `customer` and `score` as text,
+    and the `riskDate`. A line whose JSON cannot be read keeps its row, with nulls. Each run
+    replaces the table's content.
+    """
     records = logged_risk_records(APP_LOG.read(spark, data_dir), "line_text")
     return write_table(records.select("file_id", "line_no", *RISK.names), table_path)
 
@@ -47,7 +55,11 @@ def split_at_json(log: DataFrame) -> DataFrame:
 
 
 def log_json_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the log lines that embed JSON into their leading text and their JSON tail."""
+    """Cut log lines at their first brace, so that their JSON can be read with any schema later.
+
+    One row per line with a '{'. `lead_text` followed by `json_tail` is the original line; the tail
+    is not checked to be valid JSON.
+    """
     return split_at_json(APP_LOG.read(spark, data_dir))
 
 
@@ -72,5 +84,9 @@ def publish_delays(log: DataFrame) -> DataFrame:
 
 
 def log_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each server takes from scoring a customer to sending the message."""
+    """Show which servers are slow to send the scores that they compute.
+
+    One row per server: its `sends`, and the median, 95th percentile and maximum of the milliseconds
+    from a score's instant to the time at the end of its 'with timestamp' line.
+    """
     return publish_delays(APP_LOG.read(spark, data_dir))

@@ -34,7 +34,11 @@ def log_grep_context(
     literal: str = "WARNING: Risk for customer",
     context: int = 2,
 ) -> DataFrame:
-    """Find the log lines that contain a literal, with some lines of context on each side."""
+    """Search the logs like `grep -F -C`, to see what happened around a message.
+
+    One row per line within `context` line numbers of a match in the same file, however many matches
+    are near it. `is_match` marks the lines that contain the literal themselves.
+    """
     return lines_around(APP_LOG.read(spark, data_dir), literal, context)
 
 
@@ -50,7 +54,9 @@ def count_terms(log: DataFrame, terms: DataFrame) -> DataFrame:
         per_file = _hits_by_scan(log, listed)
     else:
         per_file = _hits_by_join(log, literals)
-    counts = per_file.groupBy("term").agg(F.sum("lines").alias("lines"), F.count("*").alias("files"))
+    counts = per_file.groupBy("term").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("files")
+    )
     return terms.join(counts, "term", "left").select(
         "term_id",
         "term",
@@ -87,10 +93,10 @@ def _hits_by_join(log: DataFrame, literals: DataFrame) -> DataFrame:
         F.lit(sizes).cast("array<int>"),
         lambda size: F.transform(starts, lambda start: F.substr("bytes", start, size)),
     )
-    anchor_hashes = F.array_distinct(F.transform(F.flatten(pieces), lambda piece: F.xxhash64(piece)))
+    hashes = F.array_distinct(F.transform(F.flatten(pieces), lambda piece: F.xxhash64(piece)))
     return (
         log.withColumn("bytes", line)
-        .select("file_id", "line_text", F.explode(anchor_hashes).alias("anchor"))
+        .select("file_id", "line_text", F.explode(hashes).alias("anchor"))
         .join(anchored.withColumn("anchor", F.xxhash64("anchor")), "anchor")
         .where(F.col("line_text").contains(F.col("term")))
         .groupBy("term", "file_id")
@@ -99,5 +105,9 @@ def _hits_by_join(log: DataFrame, literals: DataFrame) -> DataFrame:
 
 
 def log_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the log lines and files that contain each literal of the search term list."""
+    """Show how widespread each term of the hand-kept watch list is in the logs.
+
+    One row per list entry, with the `line_count` and `file_count` that contain it. Terms are
+    case-sensitive literals, not patterns, and those that occur nowhere get zeros.
+    """
     return count_terms(APP_LOG.read(spark, data_dir), SEARCH_TERMS.read(spark, data_dir))

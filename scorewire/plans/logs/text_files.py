@@ -1,6 +1,6 @@
 """Plain text files as lines, and keyword counts over them."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +20,35 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_id", (F.col("index").cast("bigint") + 1).alias("line_no"), "value")
 
 
-def count_keywords(lines: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
-    """One row that counts, under each name, the lines whose `value` contains that keyword.
+def count_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """One row that counts, as `num_KEYWORD`, the lines whose `value` contains each keyword.
 
     All keywords are counted in the same pass, so the lines need no caching.
     """
-    line = F.col("value")
-    return lines.agg(*(F.count_if(line.contains(word)).alias(name) for name, word in keywords.items()))
+    counts = (F.count_if(F.col("value").contains(word)).alias(f"num_{word}") for word in keywords)
+    return lines.agg(*counts)
 
 
 def text_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the text files into a table of numbered lines."""
+    """Split whole text files into lines that can be queried and traced back to their place.
+
+    One row per line: `file_id`, `line_no` from 1, and the `value` without its ending. Empty lines
+    stay, and an empty file has no lines.
+    """
     return numbered_lines(TEXT_FILES.read(spark, data_dir))
 
 
 def line_contains(spark: SparkSession, data_dir: str, keyword: str = "b") -> DataFrame:
-    """List the lines of the text files that contain a keyword."""
+    """List the lines behind a keyword count.
+
+    The rows of `text_scan_lines` whose `value` contains the keyword, case-sensitively.
+    """
     return containing(text_scan_lines(spark, data_dir), "value", keyword)
 
 
 def keyword_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines of the text files that contain 'a', and those that contain 'b'."""
-    keywords = {f"num_{word}": word for word in DEFAULT_KEYWORDS}
-    return count_keywords(text_scan_lines(spark, data_dir), keywords)
+    """Count the lines with an 'a' and those with a 'b', the smoke test for a new cluster.
+
+    One row, `num_a` and `num_b`. A line counts once for each keyword that it contains.
+    """
+    return count_keywords(text_scan_lines(spark, data_dir), DEFAULT_KEYWORDS)

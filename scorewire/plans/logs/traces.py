@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import Latest, scan_in_order
 from scorewire.sources.archive import APP_LOG
+from scorewire.storage.scratch import materialize
 
 # What marks a record as an error, and how the lines begin that continue a record.
 ERROR_MARKER = "SEVERE: "
@@ -29,9 +30,8 @@ def error_traces(log: DataFrame) -> DataFrame:
     )
     head = F.when(~F.col("continues"), F.struct("line_no", line.isNotNull().alias("is_error")))
     records = (
-        Timeline.of(outline, ["file_id"], ["line_no"])
-        .latest(head=head)
-        .rows.where("head.is_error")
+        scan_in_order(materialize(outline), ["file_id"], ["line_no"], head=Latest(head))
+        .where("head.is_error")
         .groupBy("file_id", F.col("head.line_no").alias("first_line_no"))
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
     )
@@ -48,5 +48,10 @@ def error_traces(log: DataFrame) -> DataFrame:
 
 
 def log_error_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble the multi-line error records of the logs and name their root causes."""
+    """Put stack traces back together, so that errors can be counted by what caused them.
+
+    One row per record whose first line holds 'SEVERE: ', with that line's position, the
+    `line_count`, the whole `record_text`, and the text after its last 'Caused by: ' as
+    `root_cause`.
+    """
     return error_traces(APP_LOG.read(spark, data_dir))

@@ -75,7 +75,12 @@ def summarize_cohorts(risk_readings: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def risk_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize risk scores by birth year."""
+    """Show how risk differs between birth years.
+
+    One row per `birth_year`, null for unknown: its customers and readings, and the mean, sample
+    standard deviation and range of the scores. `mean_of_customers` weighs every customer the same,
+    so that busy accounts do not dominate.
+    """
     return summarize_cohorts(*_readings_and_years(spark, data_dir))
 
 
@@ -119,7 +124,11 @@ def cohort_rollup(risk_readings: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def risk_cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate risk by birth decade and week, with subtotals for each and a grand total."""
+    """Feed a pivot table of risk by birth decade and week, subtotals included.
+
+    One row per group at each `grain`: 'decade_week', 'decade', 'week' and 'all', with its readings,
+    exact distinct customers, `negative` scores and mean. Weeks start on Monday in UTC.
+    """
     return cohort_rollup(*_readings_and_years(spark, data_dir))
 
 
@@ -137,7 +146,11 @@ def cohort_percentiles(risk_readings: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def risk_cohort_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the normal range of the risk score for each birth year."""
+    """Give the normal range of scores for each birth year, to compare a customer against.
+
+    One row per `birth_year`, null for unknown, with its readings and exact percentiles from `p05`
+    to `p95`. Each is a score that occurs; nothing is interpolated.
+    """
     return cohort_percentiles(*_readings_and_years(spark, data_dir))
 
 
@@ -156,7 +169,11 @@ def cohort_extremes(risk_readings: DataFrame, years: DataFrame, count: int) -> D
 
 
 def risk_top_customers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the ten customers with the highest and the lowest latest score per birth year."""
+    """Name the customers at both ends of each birth year, by their latest score.
+
+    Per known birth year, the lists 'highest' and 'lowest' of up to `count` customers each, numbered
+    by `rank_no`. Ties go to the smaller email.
+    """
     return cohort_extremes(*_readings_and_years(spark, data_dir), count)
 
 
@@ -176,7 +193,11 @@ def cohort_outliers(risk_readings: DataFrame, years: DataFrame, limit: float) ->
 
 
 def risk_cohort_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
-    """Flag risk scores that lie far from those of customers born in the same year."""
+    """Find the scores that are extreme for the customer's age.
+
+    One row per reading whose `z_score` among all readings of its birth year is beyond `limit` in
+    either direction.
+    """
     return cohort_outliers(*_readings_and_years(spark, data_dir), limit)
 
 
@@ -201,7 +222,11 @@ def cohort_sample(risk_readings: DataFrame, years: DataFrame, count: int, seed:
 def risk_stratified_sample(
     spark: SparkSession, data_dir: str, count: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable sample of equal size per birth year, for charts of risk against age."""
+    """Draw few enough readings for a scatter chart while showing rare birth years as well.
+
+    Up to `count` readings per known birth year, the same ones for the same input and `seed`.
+    `weight` is the number of readings that each stands for.
+    """
     return cohort_sample(*_readings_and_years(spark, data_dir), count, seed)
 
 
@@ -221,5 +246,9 @@ def age_regression(risk_readings: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def risk_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how the risk score depends on birth year, with every customer weighing the same."""
+    """Put a number on how the score changes with the year of birth.
+
+    One row: the `customers` with a known year, and the `slope`, the value at 1950 and the
+    `r_squared` of the line through their mean scores. These are null with fewer than two years.
+    """
     return age_regression(*_readings_and_years(spark, data_dir))

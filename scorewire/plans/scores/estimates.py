@@ -50,7 +50,11 @@ def active_customers(daily_sketches: DataFrame) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate the distinct scored customers from those."""
+    """Count active customers over any period without going back to the messages.
+
+    Stores one fixed-size sketch per day of arrival, and answers from those alone: one row per day,
+    per week and for 'all', with the exact `messages` and the estimated distinct `customers`.
+    """
     sketches = daily_customer_sketches(customer_scores(RISK_TOPIC.read(spark, data_dir)))
     return active_customers(write_table(sketches, table_path))
 
@@ -69,7 +73,11 @@ def daily_score_quantiles(risk_readings: DataFrame) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the daily distribution of risk scores, to watch it for drift."""
+    """Watch the daily distribution of scores for drift, at the cost of a single scan.
+
+    One row per UTC day of arrival and `pct`, with the day's exact `readings` and a `score` whose
+    rank is within 0.05% of that percentile.
+    """
     return daily_score_quantiles(readings(RISK_TOPIC.read(spark, data_dir)))
 
 
@@ -88,7 +96,11 @@ def heavy_customers(scores: DataFrame, share: float) -> DataFrame:
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the accounts that flood the risk topic, with estimated message counts."""
+    """Find the accounts that send a large part of all risk messages.
+
+    One row per such customer, with their estimated `messages` and the exact `total`. Everybody with
+    more than `share` of the total is listed, and nobody with less than half of that.
+    """
     return heavy_customers(customer_scores(RISK_TOPIC.read(spark, data_dir)), share)
 
 
@@ -114,7 +126,11 @@ def customer_overlap(scored: DataFrame, profiled: DataFrame) -> DataFrame:
 
 
 def approx_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many scored customers have a profile, without running the join."""
+    """Tell cheaply whether the risk join would find profiles for most scored customers.
+
+    One row with the estimated distinct customers that are `scored`, `profiled`, `in_either` set and
+    `in_both`.
+    """
     return customer_overlap(
         customer_scores(RISK_TOPIC.read(spark, data_dir)),
         customer_years(CHANGE_TOPIC.read(spark, data_dir)),

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.times import DAY, micros, utc_date
 from scorewire.operators.smoothing import exponential_mean, trailing_mean
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import Previous, RunningTotal, Total, scan_in_order
 from scorewire.records.risk import READING_ORDER, on_time_readings, readings
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.sources.topics import POSITION
+from scorewire.storage.scratch import materialize
 
 
 def _histories(risk_readings: DataFrame) -> DataFrame:
-    return risk_readings.select(*POSITION, "customer", "risk_time", "score")
+    return materialize(risk_readings.select(*POSITION, "customer", "risk_time", "score"))
 
 
 def summarize_customers(risk_readings: DataFrame) -> DataFrame:
@@ -35,12 +36,20 @@ def summarize_customers(risk_readings: DataFrame) -> DataFrame:
 
 
 def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each customer's whole score history in one row."""
+    """Give the overview of each customer that a care team looks at first.
+
+    One row per customer: their `readings` and `active_days`, the time and score of the first and
+    the last reading, and the mean, minimum and maximum score.
+    """
     return summarize_customers(readings(RISK_TOPIC.read(spark, data_dir)))
 
 
 def risk_moving_average(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Give every risk score its customer's average over the trailing seven days."""
+    """Put each score next to the customer's recent average, to tell a bad day from a bad week.
+
+    One row per reading, with the number and the mean of the customer's readings in the `days` up to
+    and including its instant.
+    """
     histories = _histories(readings(RISK_TOPIC.read(spark, data_dir)))
     count, mean = f"readings_{days}d", f"mean_{days}d"
     averaged = trailing_mean(
@@ -50,7 +59,11 @@ def risk_moving_average(spark: SparkSession, data_dir: str, days: int = 7) -> Da
 
 
 def risk_smoothed_score(spark: SparkSession, data_dir: str, weight: float = 0.2) -> DataFrame:
-    """Smooth each customer's scores exponentially, giving `weight` to the newest."""
+    """Take the noise out of each customer's scores with an exponential moving average.
+
+    One row per reading. `smoothed` starts at the customer's first score and then moves towards each
+    new one by `weight` of the distance, however much time has passed.
+    """
     histories = _histories(readings(RISK_TOPIC.read(spark, data_dir)))
     smoothed = exponential_mean(histories, "customer", READING_ORDER, "score", weight, "smoothed")
     return smoothed.drop("risk_time")
@@ -58,16 +71,22 @@ def risk_smoothed_score(spark: SparkSession, data_dir: str, weight: float = 0.2)
 
 def score_jumps(risk_readings: DataFrame, threshold: float) -> DataFrame:
     """The readings that differ by at least `threshold` from the customer's reading before."""
-    return (
-        Timeline.of(_histories(risk_readings), ["customer"], READING_ORDER)
-        .previous(previous_time=F.col("risk_time"), previous_score=F.col("score"))
-        .rows.withColumn("delta", F.col("score") - F.col("previous_score"))
-        .where(F.abs("delta") >= threshold)
-    )
+    steps = scan_in_order(
+        _histories(risk_readings),
+        ["customer"],
+        READING_ORDER,
+        previous_time=Previous(F.col("risk_time")),
+        previous_score=Previous(F.col("score")),
+    ).withColumn("delta", F.col("score") - F.col("previous_score"))
+    return steps.where(F.abs("delta") >= threshold)
 
 
 def risk_score_jumps(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Find sudden changes between a customer's consecutive risk scores."""
+    """Find abrupt changes in a customer's score, which suggest an incident or a faulty device.
+
+    One row per reading that differs by at least `threshold` from the one before, with that
+    reading's time and score and the signed `delta`.
+    """
     return score_jumps(readings(RISK_TOPIC.read(spark, data_dir)), threshold)
 
 
@@ -78,11 +97,15 @@ def negative_streaks(risk_readings: DataFrame, min_readings: int) -> DataFrame:
     run is `ongoing` if that is all the recoveries the customer has had.
     """
     recovery = (F.col("score") >= 0).cast("int")
-    streaks = (
-        Timeline.of(_histories(risk_readings), ["customer"], READING_ORDER)
-        .running_totals(recoveries=recovery)
-        .totals(all_recoveries=recovery)
-        .rows.where(F.col("score") < 0)
+    counted = scan_in_order(
+        _histories(risk_readings),
+        ["customer"],
+        READING_ORDER,
+        recoveries=RunningTotal(recovery),
+        all_recoveries=Total(recovery),
+    )
+    streaks = materialize(
+        counted.where(F.col("score") < 0)
         .groupBy("customer", "recoveries")
         .agg(
             F.min("risk_time").alias("start_time"),
@@ -93,14 +116,20 @@ def negative_streaks(risk_readings: DataFrame, min_readings: int) -> DataFrame:
         )
         .where(F.col("readings") >= min_readings)
     )
-    numbered = Timeline.of(streaks, ["customer"], ["recoveries"]).running_totals(streak_no=F.lit(1))
-    return numbered.rows.select(
+    numbered = scan_in_order(
+        streaks, ["customer"], ["recoveries"], streak_no=RunningTotal(F.lit(1))
+    )
+    return numbered.select(
         "customer", "streak_no", "start_time", "end_time", "readings", "min_score", "ongoing"
     )
 
 
 def risk_negative_streaks(spark: SparkSession, data_dir: str, min_readings: int = 5) -> DataFrame:
-    """Find the periods in which a customer's risk score stayed below zero."""
+    """Find the stretches in which a customer scored below zero again and again.
+
+    One row per run of at least `min_readings` consecutive negative scores, numbered per customer,
+    with its first and last instant, its length and lowest score, and whether it is `ongoing`.
+    """
     return negative_streaks(readings(RISK_TOPIC.read(spark, data_dir)), min_readings)
 
 
@@ -122,5 +151,9 @@ def customer_trends(risk_readings: DataFrame, min_days: int) -> DataFrame:
 
 
 def risk_trend_per_customer(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
-    """Fit a line to each customer's on-time scores, to see whose risk is drifting."""
+    """Show whose risk is slowly rising or falling.
+
+    One row per customer with on-time readings on at least `min_days` UTC dates: their count, their
+    mean, and the least-squares `slope_per_day` of score over time.
+    """
     return customer_trends(on_time_readings(RISK_TOPIC.read(spark, data_dir)), min_days)

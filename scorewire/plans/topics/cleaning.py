@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewire.records.risk import message_text, with_reading_columns, with_record_columns
+from scorewire.records.risk import with_reading_columns, with_record_columns
 from scorewire.schemas import RISK
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION
@@ -32,7 +32,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("risk_time").isNull(), "bad_time")
         .otherwise("valid")
     )
-    return with_reading_columns(messages, message_text()).withColumn("outcome", outcome)
+    return with_reading_columns(messages, F.col("msg_value")).withColumn("outcome", outcome)
 
 
 def load_validated(messages: DataFrame, table_path: str | None = None) -> ValidatedTables:
@@ -59,7 +59,12 @@ def load_validated(messages: DataFrame, table_path: str | None = None) -> Valida
 def risk_validate_quarantine(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Load the valid risk messages as typed rows and quarantine the others with a reason."""
+    """Load the usable risk messages as typed rows, and keep the rest for somebody to look into.
+
+    One row per message with its `outcome`: 'valid', or the first of 'no_value', 'malformed',
+    'no_customer', 'bad_score' and 'bad_time'. Only valid rows have a `customer`, `score` and
+    `risk_time`. The stored quarantine also holds the raw bytes.
+    """
     tables = load_validated(RISK_TOPIC.read(spark, data_dir), table_path)
     return (
         tables.readings.withColumn("outcome", F.lit("valid"))
@@ -78,9 +83,14 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("copies"))
         .select("first.*", "msg_value", "copies")
     )
-    return with_record_columns(firsts, message_text()).select(*POSITION, *RISK.names, "copies")
+    records = with_record_columns(firsts, F.col("msg_value"))
+    return records.select(*POSITION, *RISK.names, "copies")
 
 
 def risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop resent messages from the risk topic's history, keeping each first arrival."""
+    """Drop the messages that producers sent again, which would otherwise count twice.
+
+    One row per distinct non-null message value, compared byte for byte: the position of its first
+    arrival, its risk record, and how many `copies` came in all.
+    """
     return first_arrivals(RISK_TOPIC.read(spark, data_dir))

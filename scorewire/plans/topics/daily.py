@@ -73,7 +73,12 @@ def risk_daily_incremental(
     table_path: str | None = None,
     boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
 ) -> DataFrame:
-    """Build the daily risk table load by load, amending past days when scores arrive late."""
+    """Keep a table of scores per customer and day current without rereading the whole topic.
+
+    Messages are loaded in periods of arrival that end at the `boundaries`. One row per customer and
+    UTC day of the instant, with the count, mean and range of the scores, and the `last_load` that
+    changed it. Loads that the table already has are skipped.
+    """
     messages = RISK_TOPIC.read(spark, data_dir)
     table = DailyRiskTable(spark, table_path)
     periods = zip([None, *boundaries], [*boundaries, None])

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import is_utf8, utf8_text
-from scorewire.functions.json_text import parse_object
-from scorewire.operators.rows import with_columns_once
+from scorewire.operators.rows import with_object
 from scorewire.records.changes import decoded_payloads, entries, envelopes, first_entry, payload
 from scorewire.records.views import customer_view, envelope_view, risk_scores_by_sql, risk_view
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK
@@ -14,7 +13,11 @@ from scorewire.sources.topics import POSITION
 
 
 def topic_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the messages of both topics as text, flagging those that are not valid UTF-8."""
+    """Show what is really on both topics, before any parsing.
+
+    One row per message, with its bytes as the text `value`. Where `valid_utf8` is false, the
+    invalid bytes show as U+FFFD. A null message is null in both.
+    """
     raw = F.col("msg_value")
     return read_both_topics(spark, data_dir).select(
         "source_table", *POSITION, utf8_text(raw).alias("value"), is_utf8(raw).alias("valid_utf8")
@@ -22,22 +25,37 @@ def topic_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every risk message, and offer the records to SQL as the view `risk_records`."""
+    """Read the risk topic with its declared schema and offer it as the SQL view `risk_records`.
+
+    One row per message: `customer` and `score` as unchecked text, and the date that `riskDate`
+    starts with, whatever its zone. What cannot be read is null.
+    """
     return risk_view(RISK_TOPIC.read(spark, data_dir)).select(*POSITION, *RISK.names)
 
 
 def risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the customer and score of every risk message by SQL."""
+    """Backfill the table that the `stream_risk_events` job appends to.
+
+    One row per message, `customer` and `score` as text, selected by SQL from `risk_records`.
+    """
     return risk_scores_by_sql(RISK_TOPIC.read(spark, data_dir))
 
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every change message, and offer the envelopes as the view `change_envelopes`."""
+    """Read the change topic's envelopes and offer them as the SQL view `change_envelopes`.
+
+    One row per message with the eight declared fields, base64 left as it is. A field of the wrong
+    type is null by itself; a malformed message has only nulls.
+    """
     return envelope_view(CHANGE_TOPIC.read(spark, data_dir)).select(*POSITION, *ENVELOPE.names)
 
 
 def cdc_first_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first entry of every change message next to its decoded payload."""
+    """Show each step from an envelope to its payload, for debugging the customer jobs.
+
+    One row per change message: its first entry's base64 `element` and `entry_score`, and the
+    decoded `payload`. All are null if there is no entry.
+    """
     return envelopes(CHANGE_TOPIC.read(spark, data_dir)).select(
         *POSITION,
         first_entry()["element"].alias("element"),
@@ -47,21 +65,24 @@ def cdc_first_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every payload as a customer, and offer the records as the view `customer_records`."""
+    """Read every payload as a customer and offer the result as the SQL view `customer_records`.
+
+    One row per change message. `email` and `birthDay` are null where the payload is something else.
+    """
     return customer_view(CHANGE_TOPIC.read(spark, data_dir)).select(*POSITION, *CUSTOMER.names)
 
 
 def cdc_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the keyed records with which to backfill the topic of decoded payloads."""
+    """Backfill the topic of decoded payloads that the `stream_cdc_republish` job publishes to.
+
+    One record per change message: the store `key` in base64 and the payload as `value`.
+    """
     return decoded_payloads(CHANGE_TOPIC.read(spark, data_dir))
 
 
 def entries_with_customers(messages: DataFrame) -> DataFrame:
     """Every sorted-set entry, decoded, with the customer fields that its element holds."""
-    parsed = with_columns_once(
-        entries(messages), record=parse_object(F.col("element_text"), CUSTOMER)
-    )
-    return parsed.select(
+    return with_object(entries(messages), "record", F.col("element_text"), CUSTOMER).select(
         *POSITION,
         "entry_no",
         "store_key",
@@ -73,5 +94,9 @@ def entries_with_customers(messages: DataFrame) -> DataFrame:
 
 
 def cdc_all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode all entries of every envelope, which recovers the customers after the first."""
+    """Unpack bulk writes, of which the other customer jobs see only the first entry.
+
+    One row per sorted-set entry, numbered from 0 in its message, with the decoded `store_key` and
+    `element_text`, the `entry_score`, and the element's `email` and `birthDay` if it has them.
+    """
     return entries_with_customers(CHANGE_TOPIC.read(spark, data_dir))

@@ -52,7 +52,11 @@ def scorings_table(spark: SparkSession, path: str | None = None) -> VersionedTab
 def risk_sources_merge(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Load the topic's scores into a table, then merge in those from the logs without doubles."""
+    """Build the complete record of scores, filling the topic's losses from the logs.
+
+    One row per scoring, with whether it is `in_topic` and `in_log` and when either source
+    `first_seen` it. Merging a source again, or in another order, changes nothing.
+    """
     return (
         scorings_table(spark, table_path)
         .merge(topic_sightings(RISK_TOPIC.read(spark, data_dir)))
@@ -76,5 +80,9 @@ def reconcile(messages: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def log_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the scores in the logs with those on the topic, day by day."""
+    """Find the days on which scores were logged but never reached the topic.
+
+    One row per UTC day of the instant, counting the scorings `in_both` sources, `topic_only` and
+    `log_only`.
+    """
     return reconcile(RISK_TOPIC.read(spark, data_dir), APP_LOG.read(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import base64_text
+from scorewire.functions.json_text import may_have_field
 from scorewire.functions.text import finite_number, whole_number
 from scorewire.operators.joins import lookup_join
 from scorewire.operators.rows import last_per_key, not_null, with_columns_once
@@ -69,17 +70,21 @@ def replay_sorted_sets(messages: DataFrame) -> DataFrame:
 
 
 def sorted_set_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the store's sorted sets, honouring conditional adds and increments."""
+    """Recover the store's sorted sets from the change topic alone, as after losing the store.
+
+    One row per `store_key` and `member_text` with its final `score`. 'NX' writes apply only to
+    absent members, 'XX' writes only to present ones, and increments add up.
+    """
     return replay_sorted_sets(CHANGE_TOPIC.read(spark, data_dir))
 
 
 def live_values(messages: DataFrame) -> DataFrame:
-    """Each key's last plain value, unless it has expired by the time of the topic's last message."""
-    unit_micros = (
-        F.when(F.col("expiredType") == "SECOND", 1_000_000).when(F.col("expiredType") == "MS", 1_000)
-    )
+    """Each key's last plain value, unless it has expired by the topic's last message."""
+    unit = F.col("expiredType")
+    unit_micros = F.when(unit == "SECOND", 1_000_000).when(unit == "MS", 1_000)
+    likely = messages.where(may_have_field(F.col("msg_value").cast("string"), "value"))
     decoded = with_columns_once(
-        not_null(envelopes(messages), "key", "value"),
+        not_null(envelopes(likely), "key", "value"),
         store_key=base64_text(F.col("key")),
         value_text=base64_text(F.col("value")),
         life_micros=whole_number(F.col("expiredValue"), max_digits=10) * unit_micros,
@@ -101,5 +106,9 @@ def live_values(messages: DataFrame) -> DataFrame:
 
 
 def store_live_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the store's plain values that have not expired."""
+    """Recover the plain values that the store still held when the change topic ends.
+
+    One row per `store_key` with its last `value_text`, when that was written, and when it expires,
+    if ever. A key whose last write has expired is gone, whatever came before.
+    """
     return live_values(CHANGE_TOPIC.read(spark, data_dir))

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewire.functions.encoding import base64_text, utf8_text
-from scorewire.functions.json_text import may_have_field, parse_object
+from scorewire.functions.json_text import may_have_field
 from scorewire.functions.text import birth_year_text, whole_number
 from scorewire.functions.times import EPOCH_MILLIS_DIGITS
-from scorewire.operators.rows import not_null, with_columns_once
+from scorewire.operators.rows import not_null, with_columns_once, with_object
 from scorewire.schemas import ACTIVITY, CUSTOMER, ENVELOPE, envelope_part
 from scorewire.sources.topics import ARRIVAL_ORDER
 
 
 def envelopes(messages: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
     """Every message with `well_formed` and the declared envelope fields, still in base64."""
-    envelope = parse_object(utf8_text(F.col("msg_value")), schema)
-    return with_columns_once(messages, envelope=envelope).select(
+    return with_object(messages, "envelope", utf8_text(F.col("msg_value")), schema).select(
         *messages.columns,
         F.col("envelope").isNotNull().alias("well_formed"),
         *(f"envelope.{name}" for name in schema.names),
@@ -40,7 +39,7 @@ def payload() -> Column:
 def with_payload(envelope_rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the text `payload` and the struct `record` of its fields, null if it is malformed."""
     decoded = envelope_rows.withColumn("payload", payload())
-    return with_columns_once(decoded, record=parse_object(F.col("payload"), schema))
+    return with_object(decoded, "record", F.col("payload"), schema)
 
 
 def payload_records(envelope_rows: DataFrame, schema: StructType) -> DataFrame:
@@ -53,12 +52,12 @@ def _records_with(messages: DataFrame, schema: StructType, field: str) -> DataFr
     """Like `payload_records`, without parsing the payloads that cannot have a needed field."""
     decoded = with_columns_once(envelopes(messages, envelope_part()), payload=payload())
     likely = decoded.where(may_have_field(F.col("payload"), field))
-    parsed = with_columns_once(likely, record=parse_object(F.col("payload"), schema))
+    parsed = with_object(likely, "record", F.col("payload"), schema)
     return parsed.select(*ARRIVAL_ORDER, *(f"record.{name}" for name in schema.names))
 
 
 def decoded_payloads(messages: DataFrame) -> DataFrame:
-    """One keyed record per message: the store `key`, still in base64, and the payload as `value`."""
+    """One record per message: the store `key`, still in base64, and the payload as `value`."""
     return envelopes(messages, envelope_part("key")).select("key", payload().alias("value"))
 
 

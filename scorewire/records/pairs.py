@@ -1,4 +1,8 @@
-"""The risk join: every score paired with every profile of its customer."""
+"""The risk join: every score paired with every profile of its customer.
+
+Emails must be exactly equal. Times play no role and nothing is deduplicated, so m scores and n
+profiles of one customer give m times n pairs.
+"""
 
 import json
 from dataclasses import asdict, dataclass, field
@@ -6,10 +10,11 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewire.operators.joins import HotKeys, find_hot_keys, salted_sides
+from scorewire.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_sides
 from scorewire.records.customers import customer_years
 from scorewire.records.risk import customer_scores
 from scorewire.sources.topics import POSITION
+from scorewire.storage.scratch import materialize
 
 # The columns on which the sides of `JoinSpread.sides` are joined.
 PAIR_KEY = ("customer", "score_piece", "profile_piece")
@@ -17,7 +22,7 @@ PAIR_KEY = ("customer", "score_piece", "profile_piece")
 
 @dataclass(frozen=True)
 class JoinSpread:
-    """How the risk join spreads busy customers over tasks.
+    """How a shuffled join of `customer_scores` and `customer_years` spreads busy customers.
 
     A customer's scores are split into pieces and so are their profiles, and each combination of
     two pieces is joined on its own. `min_pieces` splits everybody's scores, as a guard against
@@ -30,14 +35,11 @@ class JoinSpread:
 
     @classmethod
     def measure(
-        cls, risk_messages: DataFrame, change_messages: DataFrame, min_pieces: int = 1
+        cls, scores: DataFrame, years: DataFrame, partitions: int | None = None, min_pieces: int = 1
     ) -> "JoinSpread":
-        """Find the busy customers in batches of past messages."""
-        return cls(
-            find_hot_keys(customer_scores(risk_messages), ["customer"], POSITION),
-            find_hot_keys(customer_years(change_messages), ["customer"], POSITION),
-            min_pieces,
-        )
+        """Find the busy customers in batches of past scores and birth years."""
+        busy = (find_hot_keys(side, ["customer"], POSITION, partitions) for side in (scores, years))
+        return cls(*busy, min_pieces)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -51,11 +53,8 @@ class JoinSpread:
         )
         return cls(scores, profiles, stored["min_pieces"])
 
-    def sides(
-        self, risk_messages: DataFrame, change_messages: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The scores and the birth years, salted so that joining on `PAIR_KEY` pairs each once."""
-        scores, years = customer_scores(risk_messages), customer_years(change_messages)
+    def sides(self, scores: DataFrame, years: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The two sides, salted so that joining on `PAIR_KEY` gives each pair once."""
         key = ["customer"]
         scores, years = salted_sides(
             scores, years, key, POSITION, self.busy_in_scores, "score_piece", self.min_pieces
@@ -65,16 +64,21 @@ class JoinSpread:
         )
         return scores, years
 
+    def pairs(self, scores: DataFrame, years: DataFrame) -> DataFrame:
+        """The pairs of two batches or of two streams."""
+        scores, years = self.sides(scores, years)
+        return _as_pairs(scores.join(years.hint("merge"), list(PAIR_KEY)))
 
-def scores_with_birth_years(
-    risk_messages: DataFrame, change_messages: DataFrame, spread: JoinSpread
-) -> DataFrame:
-    """`customer`, `score`, `email` and `birthYear` for each pair of a score and a profile.
 
-    Emails must be exactly equal. Times play no role and nothing is deduplicated, so m scores and
-    n profiles of one customer give m times n rows. Works on two batches or two streams.
-    """
-    scores, years = spread.sides(risk_messages, change_messages)
-    return scores.join(years, list(PAIR_KEY)).select(
-        "customer", "score", F.col("customer").alias("email"), "birthYear"
-    )
+def archived_pairs(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
+    """The pairs of two batches of messages. Scores are shuffled only if the profiles are many."""
+    scores = customer_scores(risk_messages)
+    years = materialize(customer_years(change_messages).drop("msg_ts"))
+    narrow = years.drop(*POSITION)
+    if fits_broadcast(narrow):
+        return _as_pairs(scores.join(F.broadcast(narrow), "customer"))
+    return JoinSpread.measure(scores, years).pairs(scores, years)
+
+
+def _as_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select("customer", "score", F.col("customer").alias("email"), "birthYear")

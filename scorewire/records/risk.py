@@ -4,14 +4,15 @@ A *risk record* is whatever a message says, as text and unchecked. A *reading* i
 that can be computed with: it has a non-empty customer, a numeric score and a full instant.
 """
 
+import string
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import utf8_text
-from scorewire.functions.json_text import parse_object, parsed_fields
-from scorewire.functions.text import before_first, finite_number
+from scorewire.functions.json_text import field_names, if_well_formed, parse_leniently
+from scorewire.functions.text import after_last, before_first, finite_number, number_value
 from scorewire.functions.times import calendar_date, instant, micros, micros_between
 from scorewire.operators.rows import not_null, with_columns_once
 from scorewire.schemas import RISK
@@ -24,55 +25,78 @@ READING_ORDER = ("risk_time", *POSITION)
 MAX_EARLINESS = timedelta(minutes=5)
 MAX_LATENESS = timedelta(hours=24)
 
-# Most risk JSON is laid out exactly like this: no white space, no escapes, and a score that is
-# already spelled the way the JSON parser would spell it.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_SCORE = r"(?:-?(?:0|[1-9][0-9]{0,5})\.(?:0|[0-9]{0,2}[1-9])|0|-?[1-9][0-9]{0,5})"
+# The layout in which the application writes risk JSON: no white space, no escapes, and a score
+# that is spelled the way the JSON parser would spell it. The letters are listed one by one
+# because Java matches a list much faster than ranges.
 _USUAL_LAYOUT = (
-    rf'\A\{{"customer":{_PLAIN_STRING},"score":{_PLAIN_SCORE},"riskDate":{_PLAIN_STRING}\}}[^"]*+\z'
+    rf'\A\{{"customer":"[{string.ascii_letters}{string.digits}.@_+\-]*+"'
+    r',"score":-?(?:0|[1-9]\d{0,5})\.(?:0|\d{0,2}[1-9])'
+    r',"riskDate":"[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ"\}\z'
 )
 
 
-def risk_fields(text: Column) -> Column:
-    """The declared risk fields of a text, exactly as `parse_object` gives them.
+def _has_usual_layout(json: Column) -> Column:
+    return json.cast("string").rlike(_USUAL_LAYOUT)
 
-    Parsing JSON is the largest cost of most jobs. Cutting the usual layout at its quotes takes
-    half the time, so only the other texts go to the parser.
+
+def _with_risk_columns(rows: DataFrame, json: Column, **columns: Column) -> DataFrame:
+    """Add columns that are computed from the risk JSON in a column of text or bytes.
+
+    Their expressions can use the declared fields as text, `well_formed` and `is_usual`. Parsing
+    is the largest cost of most jobs, so JSON in the usual layout is just cut at its punctuation.
+    Everything else goes to the JSON parser, which would give the same fields.
     """
-    from_score = F.substring_index(text, '"', -5)
-    cut = parsed_fields(
-        customer=before_first(F.substr(text, F.lit(len('{"customer":"') + 1)), '"'),
-        score=F.substr(before_first(from_score, ","), F.lit(2)),
-        riskDate=before_first(F.substring_index(text, '"', -2), '"'),
+    text, is_usual = F.col("_json").cast("string"), F.col("is_usual")
+    cut = {
+        "customer": after_last(F.substring_index(text, '"', 4), '"'),
+        "score": after_last(F.substring_index(text, ",", 2), ":"),
+        "riskDate": before_first(F.substring_index(text, '"', -2), '"'),
+    }
+    parsed = if_well_formed(F.col("_parsed"), RISK)
+    texts = {name: F.when(is_usual, cut[name]).otherwise(parsed[name]) for name in RISK.names}
+    fields = (
+        rows.withColumn("_json", json)
+        .withColumn("is_usual", _has_usual_layout(text))
+        .withColumn("_parsed", F.when(~is_usual, parse_leniently(utf8_text(text), RISK)))
+        .withColumns({**texts, "well_formed": is_usual | parsed.isNotNull()})
+    )
+    return with_columns_once(fields, **columns).select(*rows.columns, *columns)
+
+
+def risk_field_names(json: Column) -> Column:
+    """The names of all top-level fields in risk JSON, declared or not."""
+    return F.when(_has_usual_layout(json), F.lit(RISK.names)).otherwise(
+        field_names(utf8_text(json))
     )
-    return F.when(text.rlike(_USUAL_LAYOUT), cut).otherwise(parse_object(text, RISK))
 
 
-def with_risk(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the struct `risk`: the declared risk fields of a text, or null if it is malformed."""
-    texts = rows.withColumn("_text", text)
-    return with_columns_once(texts, risk=risk_fields(F.col("_text"))).drop("_text")
+def with_score_texts(rows: DataFrame, json: Column) -> DataFrame:
+    """Add `customer` and `score` as text; each is null if unreadable."""
+    return _with_risk_columns(rows, json, customer=F.col("customer"), score=F.col("score"))
 
 
-def with_record_columns(rows: DataFrame, text: Column) -> DataFrame:
+def with_record_columns(rows: DataFrame, json: Column) -> DataFrame:
     """Add `customer` and `score` as text and `riskDate` as a date; each is null if unreadable."""
-    return with_risk(rows, text).select(
-        *rows.columns,
-        "risk.customer",
-        "risk.score",
-        calendar_date(F.col("risk.riskDate")).alias("riskDate"),
+    return _with_risk_columns(
+        rows,
+        json,
+        customer=F.col("customer"),
+        score=F.col("score"),
+        riskDate=calendar_date(F.col("riskDate")),
     )
 
 
-def with_reading_columns(rows: DataFrame, text: Column) -> DataFrame:
+def with_reading_columns(rows: DataFrame, json: Column) -> DataFrame:
     """Add `well_formed`, `customer`, the number `score` and the instant `risk_time`."""
-    return with_columns_once(
-        with_risk(rows, text),
-        well_formed=F.col("risk").isNotNull(),
-        customer=F.col("risk.customer"),
-        score=finite_number(F.col("risk.score")),
-        risk_time=instant(F.col("risk.riskDate")),
-    ).drop("risk")
+    is_usual, score, time = F.col("is_usual"), F.col("score"), F.col("riskDate")
+    return _with_risk_columns(
+        rows,
+        json,
+        well_formed=F.col("well_formed"),
+        customer=F.col("customer"),
+        score=F.when(is_usual, number_value(score)).otherwise(finite_number(score)),
+        risk_time=F.when(is_usual, time.try_cast("timestamp")).otherwise(instant(time)),
+    )
 
 
 def is_reading() -> Column:
@@ -86,25 +110,21 @@ def is_on_time() -> Column:
     return lag.between(-micros(MAX_EARLINESS), micros(MAX_LATENESS))
 
 
-def message_text() -> Column:
-    """A message's value as text."""
-    return utf8_text(F.col("msg_value"))
-
-
 def risk_records(messages: DataFrame) -> DataFrame:
     """One risk record per message. A malformed message keeps its row, with null fields."""
-    return with_record_columns(messages, message_text()).select(*ARRIVAL_ORDER, *RISK.names)
+    return with_record_columns(messages, F.col("msg_value")).select(*ARRIVAL_ORDER, *RISK.names)
 
 
 def customer_scores(messages: DataFrame) -> DataFrame:
     """The `customer` and `score` texts of the messages that name a customer."""
-    return not_null(risk_records(messages), "customer").drop("riskDate")
+    scores = with_score_texts(messages, F.col("msg_value"))
+    return not_null(scores, "customer").select(*ARRIVAL_ORDER, "customer", "score")
 
 
 def readings(messages: DataFrame) -> DataFrame:
     """The messages that are readings, repeats included."""
     return (
-        with_reading_columns(messages, message_text())
+        with_reading_columns(messages, F.col("msg_value"))
         .where(is_reading())
         .select(*ARRIVAL_ORDER, "customer", "risk_time", "score")
     )

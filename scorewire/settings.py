@@ -1,7 +1,7 @@
 """Tuning knobs, read from the Spark session. None of them changes a job's result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,8 +18,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The history of one key is cut into slices once it is longer than this many rows.
-SLICE_ROWS = Setting("spark.scorewire.sliceRows", 50_000)
+# A key with more rows than this is never sorted in one task.
+LARGE_GROUP_ROWS = Setting("spark.scorewire.largeGroupRows", 50_000)
 
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.scorewire.broadcastBytes", 64 * 2**20)
@@ -27,11 +27,18 @@ BROADCAST_BYTES = Setting("spark.scorewire.broadcastBytes", 64 * 2**20)
 # The stored bytes that each core gets per micro-batch when an archive is replayed as a stream.
 REPLAY_BYTES_PER_CORE = Setting("spark.scorewire.replayBytesPerCore", 256 * 2**20)
 
+# A merge into a stored table rewrites parts below this size rather than leave many small ones.
+SMALL_PART_BYTES = Setting("spark.scorewire.smallPartBytes", 2**20)
+
 # Up to this many search terms are compiled into the scan; longer lists are joined.
 INLINE_TERMS = Setting("spark.scorewire.inlineTerms", 256)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
+# Spark's default for timestamps is a deprecated type that is slow to write and has no statistics
+# to skip files by.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -47,3 +54,9 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager:
+    """Like `session_settings`, for only those settings that the session leaves unset."""
+    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorewire.settings import PARQUET_DEFAULTS, SMALL_PART_BYTES, session_defaults
 from scorewire.storage.files import Location
 from scorewire.storage.scratch import scratch_folder
 
@@ -25,7 +26,7 @@ _PART_NAME = re.compile(r"v([0-9]+)-([0-9]+)")
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _publish(
@@ -37,7 +38,8 @@ def _publish(
 ) -> None:
     pending = root / f"_pending-{uuid.uuid4().hex}"
     try:
-        rows.write.parquet(pending.path, partitionBy=list(partition_by) or None)
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            rows.write.parquet(pending.path, partitionBy=list(partition_by) or None)
         description = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
         (pending / _DESCRIPTION).write_text(json.dumps(description))
         pending.move_to(root / name)
@@ -86,10 +88,9 @@ class VersionedTable:
     grouping that leaves one row per key, such as "latest wins" or "add the counts". The rule
     must give the same rows however its input was combined before.
 
-    A merge rewrites only the newest parts of the table, those that span no more versions than
-    what is being written. After n merges there are at most log2(n) + 1 parts to read and no row
-    has been rewritten more often than that, so frequent small merges into a large table stay
-    cheap.
+    A merge writes a new part of the table, and readers combine the parts. An older part is
+    rewritten into the new one only once the parts after it have outgrown it. So small merges
+    into a large table stay cheap, and the parts stay few.
 
     Earlier versions stay readable until `keep_versions` newer ones exist. The object then
     removes the parts that it wrote itself; `obsolete_paths` lists those of earlier runs. Without
@@ -169,14 +170,10 @@ class VersionedTable:
         version = self._claim(version)
         if version is None:
             return self
-        first, absorbed = version, []
-        for part in _chain(self._parts()):
-            if part.last - part.first > version - first:
-                break
-            first = part.first
-            absorbed.append(part)
-        if absorbed:
-            changes = self._scan(absorbed).unionByName(changes)
+        outgrown = self._outgrown()
+        if outgrown:
+            changes = self._scan(outgrown).unionByName(changes)
+        first = min((part.first for part in outgrown), default=version)
         self._commit(self._combined(changes), _Part(first, version), notes)
         return self
 
@@ -195,6 +192,17 @@ class VersionedTable:
             )
         return version if version > newest else None
 
+    def _outgrown(self) -> list[_Part]:
+        """The newest parts, back to the oldest one that is no larger than all after it."""
+        parts, count = _chain(self._parts()), 0
+        newer_bytes = SMALL_PART_BYTES.of(self._spark)
+        for number, part in enumerate(parts, start=1):
+            size = (self._root / part.name).size()
+            if size <= newer_bytes:
+                count = number
+            newer_bytes += size
+        return parts[:count]
+
     def _commit(
         self,
         rows: DataFrame,
@@ -237,6 +245,11 @@ def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] =
     return VersionedTable(rows.sparkSession, path).replace(rows, partition_by=partition_by).read()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table that `write_table` has written."""
+    return VersionedTable(spark, path).read()
+
+
 def _chain(newest_first: Sequence[_Part], before: int | None = None) -> list[_Part]:
     """The parts that together hold each version before the given one exactly once."""
     chain = []

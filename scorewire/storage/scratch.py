@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewire.settings import PARQUET_DEFAULTS, session_defaults
 from scorewire.storage.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -55,9 +56,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def write_scratch(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+    """Write Parquet that is read only a few times. Dictionaries would double the cost."""
+    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(folder.path, partitionBy=partition_by)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage, and read them back."""
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark) / "rows"
+    write_scratch(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -80,9 +80,8 @@ class GraceJoin:
             return
         self._clocks = {"risk": _ENDED, "change": _ENDED}
         scores = self._waiting.read()
-        years = self._profiles.read(keys=scores.select("customer"), combined=False)
         with scratch_scope():
-            self._settle(scores, years, self._waiting.version() + 1)
+            self._settle(scores, self._stored_years(scores), self._waiting.version() + 1)
 
     def read(self) -> DataFrame:
         """The rows written so far."""
@@ -100,12 +99,15 @@ class GraceJoin:
 
         scores = batch.where(F.col("side") == "risk").drop("side", "birthYear")
         scores = scores.unionByName(self._waiting.read(scores.schema, before=batch_id))
-        new_years = not_null(batch, "customer", "birthYear").drop("side", "score")
-        old_years = self._profiles.read(
-            new_years.schema, before=batch_id, keys=scores.select("customer"), combined=False
-        )
-        self._profiles.merge(new_years, batch_id)
-        self._settle(scores, new_years.unionByName(old_years), batch_id)
+        years = not_null(batch, "customer", "birthYear").drop("side", "score")
+        self._profiles.merge(years, batch_id)
+        if batch_id > 0:
+            years = years.unionByName(self._stored_years(scores, before=batch_id))
+        self._settle(scores, years, batch_id)
+
+    def _stored_years(self, scores: DataFrame, before: int | None = None) -> DataFrame:
+        customers = scores.select("customer")
+        return materialize(self._profiles.read(before=before, keys=customers, combined=False))
 
     def _settle(self, scores: DataFrame, years: DataFrame, batch_id: int) -> None:
         """Write the scores that can be decided, and keep the others waiting."""
@@ -117,12 +119,12 @@ class GraceJoin:
             .when(is_waited, F.unix_micros("later.msg_ts"))
             .otherwise(grace_end)
         )
-        match = F.when(is_known, F.col("earlier")).when(is_waited, F.col("later"))
+        year = F.when(is_known, F.col("earlier")).when(is_waited, F.col("later"))["birthYear"]
         kind = F.when(is_known, "known").when(is_waited, "waited").otherwise("unmatched")
         decided = (
             asof_join(scores, years, "customer", "msg_ts", POSITION, "both")
             .where(self._has_passed("change", decided_at))
-            .select(*scores.columns, match["birthYear"].alias("birthYear"), kind.alias("match_kind"))
+            .select(*scores.columns, year.alias("birthYear"), kind.alias("match_kind"))
         )
         written = self._output.append(decided, batch_id)
 
@@ -143,8 +145,12 @@ class GraceJoin:
 
 
 def stream_risk_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one row per risk message, waiting up to an hour for a late profile."""
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
+    """Enrich each score exactly once, even if a new customer's profile comes just after it.
+
+    One row per risk message that names a customer, with its `birthYear` and `match_kind`; see
+    `GraceJoin`. Messages that are still waiting at the end of the archive are decided then.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True)
     job = GraceJoin(spark, replay.output.path, replay.run)
     for topics in replay.periods():
         job.start(*topics).awaitTermination()

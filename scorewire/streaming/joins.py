@@ -1,17 +1,16 @@
 """Joining the risk stream with birth years."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewire.functions.times import interval, micros, period_number, shifted
+from scorewire.functions.times import micros, period_number, shifted
 from scorewire.operators.joins import lookup_join
 from scorewire.operators.rows import keyed_json
-from scorewire.records.customers import exported_years
-from scorewire.records.pairs import PAIR_KEY, JoinSpread, scores_with_birth_years
+from scorewire.records.customers import customer_years, exported_years
+from scorewire.records.pairs import PAIR_KEY, JoinSpread
 from scorewire.records.risk import customer_scores
 from scorewire.sources.archive import CHANGE_TOPIC, CUSTOMER_EXPORT, RISK_TOPIC
 from scorewire.sources.topics import POSITION, Topic
@@ -25,32 +24,58 @@ RESTART_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 # The most by which adding days in the session's time zone can differ from adding exact time.
 _CLOCK_CHANGE = timedelta(hours=2)
 
+# A live join cannot know who will be busy later, so it splits everybody's scores a little.
+_PIECES_FOR_THE_UNFORESEEN = 8
 
-def checkpointed_spread(
-    spark: SparkSession, risk_topic: Topic, change_topic: Topic, run: RunOptions, min_pieces: int
+
+def _checkpointed_spread(
+    spark: SparkSession,
+    risk_topic: Topic,
+    change_topic: Topic,
+    run: RunOptions,
+    spread: JoinSpread | None,
 ) -> JoinSpread:
     """The spread that a checkpoint's join state is laid out by.
 
-    It is measured on the topics' history at the first start and then kept, because records in
-    the state would not be found under any other.
+    It is fixed at the first start, because records in the state would not be found under any
+    other. Unless it is given, it is measured on what the topics hold at that time.
     """
     stored = Location(spark, run.state_path("join-spread.json"))
     if not stored.exists():
-        histories = risk_topic.history(spark), change_topic.history(spark)
-        stored.publish_text(JoinSpread.measure(*histories, min_pieces).to_json())
+        spread = spread or JoinSpread.measure(
+            customer_scores(risk_topic.history(spark)),
+            customer_years(change_topic.history(spark)),
+            run.partitions,
+            min_pieces=_PIECES_FOR_THE_UNFORESEEN,
+        )
+        stored.publish_text(spread.to_json())
     return JoinSpread.from_json(stored.read_text())
 
 
+def archive_spread(spark: SparkSession, data_dir: str, run: RunOptions) -> JoinSpread:
+    """The spread for replaying an archive, in which all busy customers are known beforehand."""
+    return JoinSpread.measure(
+        customer_scores(RISK_TOPIC.read(spark, data_dir)),
+        customer_years(CHANGE_TOPIC.read(spark, data_dir)),
+        run.partitions,
+    )
+
+
 def joined_stream(
-    spark: SparkSession, risk_topic: Topic, change_topic: Topic, run: RunOptions, min_pieces: int = 1
+    spark: SparkSession,
+    risk_topic: Topic,
+    change_topic: Topic,
+    run: RunOptions,
+    spread: JoinSpread | None = None,
 ) -> DataFrame:
     """Every pair of a score and a profile of its customer, whichever arrives first.
 
     Either may come any time after the other, so the state keeps both topics for good. See
     `start_bounded_join` and `GraceJoin` for joins whose state stays limited.
     """
-    spread = checkpointed_spread(spark, risk_topic, change_topic, run, min_pieces)
-    return scores_with_birth_years(risk_topic.stream(spark), change_topic.stream(spark), spread)
+    return _checkpointed_spread(spark, risk_topic, change_topic, run, spread).pairs(
+        customer_scores(risk_topic.stream(spark)), customer_years(change_topic.stream(spark))
+    )
 
 
 def start_risk_join(
@@ -59,32 +84,39 @@ def start_risk_join(
     change_topic: Topic,
     sink: Sink,
     run: RunOptions,
-    min_pieces: int = 1,
+    spread: JoinSpread | None = None,
 ) -> StreamingQuery:
-    """Publish each pair of `joined_stream` as a JSON record keyed by its customer."""
-    pairs = joined_stream(spark, risk_topic, change_topic, run, min_pieces)
+    """Publish each pair of a score and a profile as a JSON record keyed by its customer."""
+    pairs = joined_stream(spark, risk_topic, change_topic, run, spread)
     return start_appending(keyed_json(pairs, "customer"), sink, run)
 
 
 def stream_risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two streams by email and publish each score with its birth year."""
+    """Publish scores together with birth years, for a live chart of risk against age.
+
+    One record per pair of a risk message and a profile with exactly the same email. Its `key` is
+    the customer, and its `value` is JSON with `customer`, `score`, `email` and `birthYear`.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
-    replay.through(start_risk_join, replay.output)
+    spread = archive_spread(spark, data_dir, replay.run)
+    replay.through(start_risk_join, replay.output, spread=spread)
     return replay.output.read(spark, KEYED_RECORD)
 
 
 def stream_risk_join_restart(
     spark: SparkSession, data_dir: str, stop: datetime = RESTART_TIME
 ) -> DataFrame:
-    """Stop the streaming join and resume it from its checkpoint, noting which run wrote each row.
+    """Rehearse a redeployment: stop the streaming join, then resume it from its checkpoint.
 
-    The second run reads only the messages from `stop` on, and finds the earlier ones in its state.
+    The rows of `risk_join`, each with the `run_no` that wrote it. The second run reads only the
+    messages from `stop` on, and finds the earlier ones in its state.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
-    for run_no, delivered in enumerate(replay.periods([stop]), start=1):
-        topics = (replace(topic, max_batch_bytes=replay.batch_bytes) for topic in delivered)
-        pairs = joined_stream(spark, *topics, replay.run).withColumn("run_no", F.lit(run_no))
-        start_appending(pairs, replay.output, replay.run).awaitTermination()
+    spread = archive_spread(spark, data_dir, replay.run)
+    for run_no, topics in enumerate(replay.periods_between([stop]), start=1):
+        pairs = joined_stream(spark, *topics, replay.run, spread)
+        numbered = pairs.withColumn("run_no", F.lit(run_no))
+        start_appending(numbered, replay.output, replay.run).awaitTermination()
     return replay.output.read(
         spark, "customer string, score string, email string, birthYear string, run_no int"
     )
@@ -98,15 +130,16 @@ def start_bounded_join(
     run: RunOptions,
     before: timedelta = timedelta(hours=1),
     after: timedelta = timedelta(hours=24),
-    min_pieces: int = 1,
+    spread: JoinSpread | None = None,
 ) -> StreamingQuery:
     """Append the pairs whose score arrived from `before` the profile to `after` it, inclusive.
 
     Records are forgotten once the other stream has moved past their reach. The join key includes
     a period as long as that reach, so a record is compared only with those near it in time.
     """
-    spread = checkpointed_spread(spark, risk_topic, change_topic, run, min_pieces)
-    scores, years = spread.sides(risk_topic.stream(spark), change_topic.stream(spark))
+    scores, years = _checkpointed_spread(spark, risk_topic, change_topic, run, spread).sides(
+        customer_scores(risk_topic.stream(spark)), customer_years(change_topic.stream(spark))
+    )
     arrival, reach = F.col("msg_ts"), before + after
     periods_in_reach = F.sequence(
         period_number(shifted(arrival, -before), reach), period_number(shifted(arrival, after), reach)
@@ -117,14 +150,14 @@ def start_bounded_join(
         "score",
         arrival.alias("risk_ts"),
         F.unix_micros(arrival).alias("risk_micros"),
-    ).withWatermark("risk_ts", interval(run.max_skew))
+    ).withWatermark("risk_ts", run.watermark_delay())
     years = years.select(
         *PAIR_KEY,
         F.explode(periods_in_reach).alias("period"),
         "birthYear",
         arrival.alias("profile_ts"),
         F.unix_micros(arrival).alias("profile_micros"),
-    ).withWatermark("profile_ts", interval(run.max_skew))
+    ).withWatermark("profile_ts", run.watermark_delay())
 
     in_reach = (scores.risk_micros - years.profile_micros).between(-micros(before), micros(after))
     # Spark learns when to forget a record only from a condition on the timestamps themselves.
@@ -140,9 +173,14 @@ def start_bounded_join(
 
 
 def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two streams within a time bound, so that the job's state stays limited."""
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
-    replay.through(start_bounded_join, replay.output)
+    """Pair scores with profiles saved around the same time, with state that does not keep growing.
+
+    One row per risk message that arrived from an hour before to a day after a profile with its
+    email: the `customer`, `score` and `birthYear`, and the two arrival times.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True)
+    spread = archive_spread(spark, data_dir, replay.run)
+    replay.through(start_bounded_join, replay.output, spread=spread)
     return replay.output.read(
         spark,
         "customer string, score string, birthYear string, risk_ts timestamp, profile_ts timestamp",
@@ -167,7 +205,11 @@ def start_static_join(
 
 
 def stream_risk_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the risk stream with birth years from the exported list instead of a second stream."""
+    """Add birth years from the exported list, which needs neither the change topic nor any state.
+
+    One row per risk message of an exported customer, with the `birthYear` of their latest export
+    row. Scores of other customers are left out.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC)
     replay.through(start_static_join, replay.output, export=CUSTOMER_EXPORT.read(spark, data_dir))
     return replay.output.read(

@@ -29,7 +29,10 @@ def start_line_archive(lines: DataFrame, sink: Sink, run: RunOptions) -> Streami
 
 
 def stream_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every raw line of a log folder to an archive."""
+    """Archive every line that lands in the log folder, before the servers rotate their files away.
+
+    One row per line, as the unchanged `value`. Empty and repeated lines stay.
+    """
     replay = Replay(spark, data_dir, APP_LOG)
     lines = _restored_log_files(spark, data_dir, replay)
     start_line_archive(lines, replay.output, replay.run).awaitTermination()
@@ -42,7 +45,11 @@ def start_log_risk(lines: DataFrame, sink: Sink, run: RunOptions) -> StreamingQu
 
 
 def stream_log_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the risk records embedded in the lines of a log folder to a table."""
+    """Pick risk scores out of log files as they land, for when the topic is not available.
+
+    One row per line with the risk marker: `customer` and `score` as text, and the `riskDate`. A
+    line whose JSON cannot be read gives a row of nulls.
+    """
     replay = Replay(spark, data_dir, APP_LOG)
     lines = _restored_log_files(spark, data_dir, replay)
     start_log_risk(lines, replay.output, replay.run).awaitTermination()
@@ -74,7 +81,11 @@ def read_level_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running counts of log lines and risk lines per server and level."""
+    """Keep a live tally of what each server logs, to spot one that fails or stops scoring.
+
+    One row per `server_name` and `log_level` ('NONE' for lines without a level), with the
+    `line_count` and the `risk_lines` among them.
+    """
     replay = Replay(spark, data_dir, APP_LOG)
     log = watch_parquet(spark, APP_LOG.path(data_dir), APP_LOG.schema, replay.batch_bytes)
     lines = log.withColumnRenamed("line_text", "value")

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,32 +13,42 @@ from scorewire.settings import REPLAY_BYTES_PER_CORE
 from scorewire.sources.archive import ArchivedTable
 from scorewire.sources.topics import TopicFolder
 from scorewire.storage.outputs import no_rows
-from scorewire.storage.scratch import scratch_folder
+from scorewire.storage.scratch import scratch_folder, write_scratch
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 
 _BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS_PER_CORE = 16
 
 
 class Replay:
     """One pass of archived tables through a job, with a scratch checkpoint and output.
 
-    Topics come in order of arrival. Their history is cut into periods of about one micro-batch
-    each, and the job is resumed from its checkpoint once per period. An archive that fits into
-    one micro-batch is read where it lies.
+    By default the archive's files are read where they lie, a micro-batch of them at a time. A job
+    that forgets old records needs them `in_arrival_order` instead. An archive larger than one
+    micro-batch is then cut into periods, and the job is resumed once per period.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *tables: ArchivedTable):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *tables: ArchivedTable,
+        in_arrival_order: bool = False,
+    ):
         self._spark, self._data_dir, self._tables = spark, data_dir, tables
         self._work = scratch_folder(spark)
-        self._bytes = sum(table.size(spark, data_dir) for table in tables)
+        size = sum(table.size(spark, data_dir) for table in tables)
         cores = spark.sparkContext.defaultParallelism
         self.batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * cores
+        self._period_count = math.ceil(size / self.batch_bytes) if in_arrival_order else 1
         self.output = FolderSink(self.path("output"))
+        partitions = min(size // _BYTES_PER_PARTITION, _MAX_PARTITIONS_PER_CORE * cores)
         self.run = RunOptions(
             self.path("checkpoint"),
             until_end=True,
-            partitions=max(cores, min(16 * cores, self._bytes // _BYTES_PER_PARTITION)),
+            partitions=max(cores, partitions),
+            max_skew=timedelta(0),
         )
 
     def path(self, name: str) -> str:
@@ -50,21 +60,28 @@ class Replay:
         for topics in self.periods():
             start(self._spark, *topics, output, self.run, **options).awaitTermination()
 
-    def periods(self, stops: Sequence[datetime] | None = None) -> Iterator[list[TopicFolder]]:
-        """Deliver the topics period by period, yielding their folders after each delivery.
+    def periods(self) -> Iterator[list[TopicFolder]]:
+        """Deliver the topics period by period, yielding their folders after each delivery."""
+        if self._period_count > 1:
+            # A period's files are in no order, so each period has to be a single micro-batch.
+            yield from self._deliver(self._even_bounds(), max_batch_bytes=None)
+        else:
+            paths = (table.path(self._data_dir) for table in self._tables)
+            yield [TopicFolder(path, self.batch_bytes) for path in paths]
 
-        With `stops`, the periods end just before those times instead of by size.
-        """
-        bounds = self._even_bounds() if stops is None else sorted(map(epoch_micros, stops))
-        if not bounds:
-            yield [TopicFolder(table.path(self._data_dir)) for table in self._tables]
-            return
+    def periods_between(self, stops: Sequence[datetime]) -> Iterator[list[TopicFolder]]:
+        """Like `periods`, with periods that end just before the given arrival times."""
+        return self._deliver(sorted(map(epoch_micros, stops)), self.batch_bytes)
 
-        period = F.size(F.filter(F.lit(bounds), lambda bound: bound <= F.unix_micros("msg_ts")))
+    def _deliver(
+        self, bounds: Sequence[int], max_batch_bytes: int | None
+    ) -> Iterator[list[TopicFolder]]:
+        all_bounds = F.lit(list(bounds)).cast("array<bigint>")
+        period = F.size(F.filter(all_bounds, lambda bound: bound <= F.unix_micros("msg_ts")))
         held, delivered = self._work / "held", self._work / "delivered"
         for table in self._tables:
-            messages = table.read(self._spark, self._data_dir).withColumn("period", period)
-            messages.write.parquet((held / table.name).path, partitionBy="period")
+            messages = self._read(table).withColumn("period", period)
+            write_scratch(messages, held / table.name, partition_by="period")
             (delivered / table.name).make_folder()
         for number in range(len(bounds) + 1):
             for table in self._tables:
@@ -73,17 +90,18 @@ class Replay:
                 if due.exists():
                     due.move_to(target)
                 else:
-                    no_rows(self._spark, table.schema).write.parquet(target.path)
-            yield [TopicFolder((delivered / table.name / "*").path) for table in self._tables]
+                    write_scratch(no_rows(self._spark, table.schema), target)
+            globs = ((delivered / table.name / "*").path for table in self._tables)
+            yield [TopicFolder(glob, max_batch_bytes) for glob in globs]
 
     def _even_bounds(self) -> list[int]:
         """Arrival times, in epoch microseconds, that cut the topics into even periods."""
-        count = math.ceil(self._bytes / self.batch_bytes)
-        if count < 2:
-            return []
         arrivals = no_rows(self._spark, "msg_ts timestamp")
         for table in self._tables:
-            arrivals = arrivals.union(table.read(self._spark, self._data_dir).select("msg_ts"))
-        fractions = [number / count for number in range(1, count)]
+            arrivals = arrivals.union(self._read(table).select("msg_ts"))
+        fractions = [number / self._period_count for number in range(1, self._period_count)]
         bounds = arrivals.agg(F.percentile_approx(F.unix_micros("msg_ts"), fractions)).first()[0]
         return sorted(set(bounds or []))
+
+    def _read(self, table: ArchivedTable) -> DataFrame:
+        return table.read(self._spark, self._data_dir)

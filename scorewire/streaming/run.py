@@ -7,7 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scorewire.settings import SHUFFLE_PARTITIONS, session_settings
+from scorewire.functions.times import interval
+from scorewire.settings import (
+    PARQUET_DEFAULTS,
+    SHUFFLE_PARTITIONS,
+    session_defaults,
+    session_settings,
+)
 from scorewire.storage.outputs import VersionedTable
 from scorewire.storage.scratch import scratch_scope
 from scorewire.streaming.sinks import Sink
@@ -16,6 +22,7 @@ from scorewire.streaming.sinks import Sink
 # heap. No job here emits rows when the watermark moves, so state can wait for the next data to
 # be evicted.
 STREAM_DEFAULTS = {
+    **PARQUET_DEFAULTS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +31,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark also drops the rows exactly at a watermark, so watermarks stay a little further behind.
+_WATERMARK_MARGIN = timedelta(seconds=1)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -34,7 +44,7 @@ class RunOptions:
     interval: the time between micro-batches, such as "1 minute"; by default there is no pause.
     partitions: the shuffle and state partitions. Spark fixes the latter at the first start.
     max_skew: how far, in arrival time, one partition of a topic may be read behind another. Jobs
-        that forget old records remember them this much longer.
+        that forget old records or draw conclusions from silence wait this much longer.
     """
 
     checkpoint: str
@@ -43,14 +53,14 @@ class RunOptions:
     partitions: int | None = None
     max_skew: timedelta = timedelta(hours=1)
 
-    def __post_init__(self) -> None:
-        if self.max_skew < timedelta(seconds=1):
-            raise ValueError("Spark drops rows at the watermark itself: allow at least a second")
-
     def state_path(self, name: str) -> str:
         """A place for what a job itself carries from batch to batch, kept with its checkpoint."""
         return f"{self.checkpoint.rstrip('/')}/carried/{name}"
 
+    def watermark_delay(self, disorder: timedelta = timedelta(0)) -> str:
+        """The delay for a time column that is at most `disorder` out of arrival order."""
+        return interval(disorder + self.max_skew + _WATERMARK_MARGIN)
+
 
 def _start(
     stream: DataFrame,
@@ -64,13 +74,9 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif run.interval:
         writer = writer.trigger(processingTime=run.interval)
-    settings = {
-        key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None
-    }
-    if run.partitions:
-        settings[SHUFFLE_PARTITIONS.key] = str(run.partitions)
+    chosen = {SHUFFLE_PARTITIONS.key: run.partitions} if run.partitions else {}
     # A stream copies the session's settings as it starts, so the caller's stay as they were.
-    with session_settings(spark, settings):
+    with session_defaults(spark, STREAM_DEFAULTS), session_settings(spark, chosen):
         return launch(writer)
 
 
@@ -100,4 +106,12 @@ def start_merging(
     stream: DataFrame, table: VersionedTable, run: RunOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Merge each micro-batch into a table as the version of its number, so it counts only once."""
-    return start_per_batch(stream, table.merge, run, output_mode)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.version() == batch_id:
+            # Spark commits an aggregation's state only when the whole batch has been read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, batch_id)
+
+    return start_per_batch(stream, merge, run, output_mode)

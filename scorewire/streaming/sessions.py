@@ -98,8 +98,12 @@ def read_visits(spark: SparkSession, folder: str, run: RunOptions) -> DataFrame:
 
 
 def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each customer's scores into visits that half an hour of quiet separates."""
-    replay = Replay(spark, data_dir, RISK_TOPIC)
+    """Turn single scores into visits, since customers repeat a test several times in one sitting.
+
+    One row per run of a customer's on-time readings with no pause over 30 minutes, including those
+    still open: its first and last instant, its `readings` and their mean.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_visits, replay.output.path)
     return read_visits(spark, replay.output.path, replay.run)
 
@@ -114,7 +118,7 @@ def start_silence_alerts(
     """Append one alert for each time that a customer's readings stop arriving for over `limit`.
 
     A silence is the end of a session of arrivals. It is reported as soon as anybody's reading
-    shows that the limit has passed, without waiting for the customer to return.
+    shows that the limit and `run.max_skew` have passed, without waiting for the customer to return.
     """
 
     def as_alerts(sessions: DataFrame) -> DataFrame:
@@ -129,14 +133,18 @@ def start_silence_alerts(
         run,
         time="msg_ts",
         gap=limit,
-        lateness=timedelta(0),
+        lateness=run.max_skew,
         measures={},
         describe=as_alerts,
     )
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report whenever a customer's scores stop arriving for three days."""
-    replay = Replay(spark, data_dir, RISK_TOPIC)
+    """Raise an alert when nothing has been heard of a customer for three days.
+
+    One row per silence: the arrival of the customer's last reading before it, `last_ts`, and the
+    `alert_ts` at which the three days were up. Time is that of the messages, not of the clock.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_silence_alerts, replay.output.path)
     return BatchFolder(spark, replay.output.path).read(SILENCES)

@@ -34,7 +34,11 @@ def start_risk_events(
 
 
 def stream_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the customer and score of every risk message to a table."""
+    """Land the risk topic in a table as it arrives.
+
+    One row per message, with `customer` and `score` as unchecked text. A malformed message gives a
+    row of nulls instead of stopping the job.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC)
     replay.through(start_risk_events, replay.output)
     return replay.output.read(spark, "customer string, score string")
@@ -49,7 +53,11 @@ def start_birth_years(
 
 
 def stream_cdc_birthyear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the email and birth year of every saved customer to a table."""
+    """Learn customers' birth years as they are saved, without querying the store.
+
+    One row per profile, repeated saves included: its `email`, and as `birthYear` the birth day's
+    text before the first hyphen.
+    """
     replay = Replay(spark, data_dir, CHANGE_TOPIC)
     replay.through(start_birth_years, replay.output)
     return replay.output.read(spark, "email string, birthYear string")
@@ -63,7 +71,11 @@ def start_republishing(
 
 
 def stream_cdc_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the change topic's payloads as plain text."""
+    """Publish the store's changes in plain text, for consumers that do not know its envelopes.
+
+    One record per change message: the store `key`, still in base64, and the decoded payload as
+    `value`. Either is null if it cannot be read.
+    """
     replay = Replay(spark, data_dir, CHANGE_TOPIC)
     replay.through(start_republishing, replay.output)
     return replay.output.read(spark, KEYED_RECORD)
@@ -104,7 +116,11 @@ def start_routing(
 
 
 def stream_cdc_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the change stream by kind of record, with a dead-letter output for the unreadable."""
+    """Sort the mixed change topic by kind of record, so that each consumer reads only its own.
+
+    One row per message with its decoded `payload` and its `route`: 'customers', 'activities',
+    'plain_values', 'other', or 'dead_letter' if it cannot be decoded.
+    """
     replay = Replay(spark, data_dir, CHANGE_TOPIC)
     replay.through(start_routing, replay.output.path)
     return replay.output.read(spark, ROUTED).select(*POSITION, "route", "payload")
@@ -117,12 +133,15 @@ def start_deduplicating(
 
     A reading is remembered only for as long as a copy of it could still arrive on time.
     """
-    on_time = watermarked_readings(risk_topic.stream(spark), run.max_skew)
+    on_time = watermarked_readings(risk_topic.stream(spark), run)
     return start_appending(on_time.select("customer", "risk_time", "score").distinct(), sink, run)
 
 
 def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each risk score on once, although producers resend messages."""
-    replay = Replay(spark, data_dir, RISK_TOPIC)
+    """Shield consumers from resent scores, with only about a day of readings in state.
+
+    One row per distinct `customer`, `risk_time` and `score` among the on-time readings.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_deduplicating, replay.output)
     return replay.output.read(spark, "customer string, risk_time timestamp, score double")

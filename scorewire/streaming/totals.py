@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewire.functions.json_text import parse_object
 from scorewire.functions.text import finite_number
-from scorewire.operators.rows import not_null, with_columns_once
+from scorewire.operators.rows import not_null, with_object
 from scorewire.records.customers import customer_years
 from scorewire.records.risk import READING_ORDER, on_time_readings
 from scorewire.schemas import JOINED_RISK
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, Topic
 from scorewire.storage.outputs import VersionedTable
-from scorewire.streaming.joins import start_risk_join
+from scorewire.streaming.joins import archive_spread, start_risk_join
 from scorewire.streaming.replay import Replay
 from scorewire.streaming.run import RunOptions, start_merging
 
@@ -36,7 +35,7 @@ def _add_year_totals(totals: DataFrame) -> DataFrame:
 
 def start_year_totals(published: DataFrame, table_path: str, run: RunOptions) -> StreamingQuery:
     """Add a stream of the risk join's keyed JSON records to a table of totals per birth year."""
-    parsed = with_columns_once(published, record=parse_object(F.col("value"), JOINED_RISK))
+    parsed = with_object(published, "record", F.col("value"), JOINED_RISK)
     totals = parsed.select(
         "record.birthYear",
         F.lit(1).alias("records"),
@@ -54,13 +53,17 @@ def read_year_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_birth_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the records that the risk join publishes and keep totals per birth year."""
+    """Keep the numbers behind a live chart of risk by birth year, from the published join.
+
+    One row per `birthYear` text: the published `records`, those `scored` with a number, and the
+    mean of these.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
     table_path = replay.path("totals")
     totals_run = replace(replay.run, checkpoint=replay.path("totals-checkpoint"))
-    for topics in replay.periods():
-        start_risk_join(spark, *topics, replay.output, replay.run).awaitTermination()
-        start_year_totals(replay.output.follow(spark), table_path, totals_run).awaitTermination()
+    spread = archive_spread(spark, data_dir, replay.run)
+    replay.through(start_risk_join, replay.output, spread=spread)
+    start_year_totals(replay.output.follow(spark), table_path, totals_run).awaitTermination()
     return read_year_totals(spark, table_path)
 
 
@@ -94,7 +97,11 @@ def read_customer_risk(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_customer_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one row per customer with the latest score and current birth year, from both streams."""
+    """Keep the table that answers "how is this customer doing now?".
+
+    One row per customer seen on either topic: the `score` and `risk_time` of their latest on-time
+    reading and the `birthYear` of their last profile, each null until there is one.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
     replay.through(start_customer_risk, replay.output.path)
     return read_customer_risk(spark, replay.output.path)

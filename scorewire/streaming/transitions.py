@@ -2,8 +2,8 @@
 
 They rely on each customer's messages being read in order of arrival, as they are when a topic is
 keyed by customer. The last state of each customer is carried in a table beside the checkpoint.
-A micro-batch is compared with it on a `Timeline`, which spreads a busy customer over many tasks
-where per-key state could not.
+A micro-batch is compared with it by `scan_in_order`, which spreads a busy customer over many
+tasks where per-key state could not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.operators.rows import last_per_key, not_null
-from scorewire.operators.timeline import Timeline
+from scorewire.operators.timeline import Previous, scan_in_order
 from scorewire.records.changes import profiles
 from scorewire.records.risk import readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
@@ -52,15 +52,13 @@ def start_transitions(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        history = batch.select("*", this_batch)
+        history = materialize(batch).select("*", this_batch)
         if batch_id > 0:
-            history = materialize(history)
-            known = last_changes.read(before=batch_id, keys=history.select(key))
+            known = materialize(last_changes.read(before=batch_id, keys=history.select(key)))
             history = history.unionByName(known, allowMissingColumns=True)
         changes = (
-            Timeline.of(history, [key], order)
-            .previous(**{previous: F.col(state)})
-            .rows.withColumn(previous, F.coalesce(previous, F.lit(initial)))
+            scan_in_order(history, [key], order, **{previous: Previous(F.col(state))})
+            .withColumn(previous, F.coalesce(previous, F.lit(initial)))
             .where((F.col("batch_id") == batch_id) & ~F.col(state).eqNullSafe(F.col(previous)))
         )
         written = output.append(changes.drop("batch_id"), batch_id)
@@ -102,8 +100,13 @@ def start_alerts(
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert when a customer's score falls to -5, and clear it when it is back at 0."""
-    replay = Replay(spark, data_dir, RISK_TOPIC)
+    """Alert once when a customer's score falls to -5, and once more when it is back at 0.
+
+    One row per reading that changes the customer's `alert_state` to 'raised' or 'cleared', in order
+    of arrival. The distance between the thresholds keeps a wavering score from alerting again and
+    again.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_alerts, replay.output.path)
     return BatchFolder(spark, replay.output.path).read(ALERTS)
 
@@ -119,7 +122,11 @@ def start_year_changes(
 
 
 def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass a profile on only when it is new or changes the birth year."""
-    replay = Replay(spark, data_dir, CHANGE_TOPIC)
+    """Thin out repeated saves, each of which would multiply a customer's rows in the risk join.
+
+    One row per profile that is its email's first or changes its `birthYear`, with the
+    `previous_year`.
+    """
+    replay = Replay(spark, data_dir, CHANGE_TOPIC, in_arrival_order=True)
     replay.through(start_year_changes, replay.output.path)
     return BatchFolder(spark, replay.output.path).read(YEAR_CHANGES)

@@ -1,19 +1,17 @@
 """How long a stream has to remember readings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from scorewire.functions.times import interval
 from scorewire.records.risk import MAX_EARLINESS, MAX_LATENESS, on_time_readings
+from scorewire.streaming.run import RunOptions
 
 
-def watermarked_readings(messages: DataFrame, max_skew: timedelta) -> DataFrame:
+def watermarked_readings(messages: DataFrame, run: RunOptions) -> DataFrame:
     """The on-time readings, with a watermark on `risk_time` that none of them falls behind.
 
     Being on time depends on a reading's own arrival, not on the micro-batch that it lands in. The
-    newest instant seen may be early, the next one late, and its partition read `max_skew` behind
-    the others; the watermark allows for all three at once.
+    newest instant seen may be early, the next one late, and its partition read behind the others;
+    the watermark allows for all three at once.
     """
-    delay = MAX_EARLINESS + MAX_LATENESS + max_skew
-    return on_time_readings(messages).withWatermark("risk_time", interval(delay))
+    delay = run.watermark_delay(MAX_EARLINESS + MAX_LATENESS)
+    return on_time_readings(messages).withWatermark("risk_time", delay)

@@ -72,7 +72,11 @@ def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_risk_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate the risk stream by hour, setting late and future-dated scores aside."""
+    """Keep hourly score statistics that devices with wrong clocks cannot distort.
+
+    One row per UTC hour with on-time readings: their count, mean, minimum and maximum. The other
+    readings go to a side output.
+    """
     replay = Replay(spark, data_dir, RISK_TOPIC)
     replay.through(start_hourly, replay.output.path, set_aside_folder=replay.path("set-aside"))
     return read_hourly(spark, replay.output.path)
@@ -97,17 +101,18 @@ def start_decade_windows(
         "customer", decade(birth_year(F.col("birthYear"))).alias("birth_decade")
     )
     scores = lookup_join(
-        watermarked_readings(risk_topic.stream(spark), run.max_skew),
+        watermarked_readings(risk_topic.stream(spark), run),
         decades,
         ["customer"],
         POSITION,
         "left",
         typical_facts=readings(risk_topic.history(spark)),
     )
+    window_start = F.col("window.start").alias("window_start")
     windows = (
         scores.groupBy(F.window("risk_time", interval(length), interval(slide)), "birth_decade")
         .agg(F.count("*").alias("readings"), F.avg("score").alias("mean_score"))
-        .select(F.col("window.start").alias("window_start"), "birth_decade", "readings", "mean_score")
+        .select(window_start, "birth_decade", "readings", "mean_score")
     )
     return start_merging(windows, VersionedTable(spark, table_path, _keep_fullest), run, "update")
 
@@ -118,8 +123,12 @@ def read_decade_windows(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_birth_decade_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the 24-hour mean risk of each birth decade, refreshed every six hours."""
-    replay = Replay(spark, data_dir, RISK_TOPIC)
+    """Follow each generation's risk over a rolling day.
+
+    One row per 24-hour window, starting every six hours, and exported `birth_decade` (null for
+    unknown), with the count and mean of its on-time readings.
+    """
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     export = CUSTOMER_EXPORT.read(spark, data_dir)
     replay.through(start_decade_windows, replay.output.path, export=export)
     return read_decade_windows(spark, replay.output.path)
