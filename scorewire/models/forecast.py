@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from scorewire.models.backtest import DEFAULT_CUT, days_after, is_training_view, with_both_views
 from scorewire.operators.joins import lookup_join
-from scorewire.records.customers import current_birth_years
+from scorewire.records.customers import MAX_AGE_YEARS, current_birth_years
 from scorewire.records.risk import readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import POSITION
 from scorewire.storage.scratch import materialize
 
 _HALF_LIFE_DAYS = 7
-_MAX_AGE_YEARS = 120
 # With fewer customers to learn from than this, the default weights are used.
 _MIN_EXAMPLES = 50
 _DEFAULT_WEIGHTS = (0.5, 0.5)
@@ -70,7 +69,7 @@ def forecast_scores(
     """Each reading from the cut on, with the score `predicted` from what arrived before the cut."""
     is_before_cut = F.col("msg_ts") < cut
     years = current_birth_years(change_messages.where(is_before_cut)).where(
-        F.col("birth_year").between(cut.year - _MAX_AGE_YEARS, cut.year)
+        F.col("birth_year").between(cut.year - MAX_AGE_YEARS, cut.year)
     )
     levels = _score_levels(risk_readings.where(is_before_cut), cut)
     views = materialize(levels.join(years, "customer", "full").fillna(0, "as_of"))

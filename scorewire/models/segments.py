@@ -82,7 +82,8 @@ def segment_customers(risk_readings: DataFrame, count: int, min_readings: int) -
     Segments are numbered from 0 in order of rising mean score.
     """
     customers = materialize(_score_profiles(risk_readings, min_readings))
-    scales = customers.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    scales = customers.agg(*moments).first()
     if not any(spread for _, spread in scales):
         return customers.withColumn("segment", F.lit(0))
     scaled = (

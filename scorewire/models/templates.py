@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.operators.joins import lookup_join
-from scorewire.records.logs import RISK_MARKER
+from scorewire.records.logs import OBJECT_START, first_object, is_extracted
 from scorewire.records.risk import with_score_texts
 from scorewire.sources.archive import APP_LOG
 from scorewire.storage.scratch import materialize
 
 WILDCARD = "<*>"
 
-_OBJECT_START = r'\{\s*"'
 _MASKS = {
-    "<json>": rf"(?s){_OBJECT_START}(?:.*\}}|.*)",
+    "<json>": rf"(?s){OBJECT_START}(?:.*\}}|.*)",
     "<email>": r"(?<!\S)[^\s@]++@\S++",
     "<time>": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\S*+",
     "<num>": r"\d++(?:\.\d++)?",
@@ -38,19 +37,15 @@ def line_shapes(log: DataFrame) -> DataFrame:
     shape = line
     for name, pattern in _MASKS.items():
         shape = F.regexp_replace(shape, pattern, name)
-    start = F.when(line.contains('"score"'), F.regexp_instr(line, F.lit(_OBJECT_START)))
-    parsed = with_score_texts(
-        log.withColumn("start", start), F.when(F.col("start") > 0, F.substr(line, F.col("start")))
-    )
+    parsed = with_score_texts(log, F.when(line.contains('"score"'), first_object(line)))
     has_risk = F.col("customer").isNotNull() & F.col("score").isNotNull()
-    is_found = line.contains(RISK_MARKER) & (F.instr(line, "{") == F.col("start"))
     return (
         parsed.withColumn("shape", shape)
         .groupBy(F.xxhash64("shape").alias("shape_hash"), "shape")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(has_risk).alias("risk_lines"),
-            F.count_if(has_risk & ~is_found).alias("missed_lines"),
+            F.count_if(has_risk & ~is_extracted(line)).alias("missed_lines"),
             F.min(line).alias("example"),
         )
         .select(F.md5("shape").alias("shape_id"), "shape", *_COUNTS, "example")

@@ -84,9 +84,6 @@ def _large_star(edges: DataFrame, with_least: _WithLeast) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
-    nodes = (
-        _from_both_ends(edges)
-        .groupBy("node")
-        .agg(F.bool_or(F.col("neighbour") < F.col("node")).alias("is_leaf"), F.count("*").alias("n"))
-    )
+    is_leaf = F.bool_or(F.col("neighbour") < F.col("node")).alias("is_leaf")
+    nodes = _from_both_ends(edges).groupBy("node").agg(is_leaf, F.count("*").alias("n"))
     return nodes.where(F.col("is_leaf") & (F.col("n") > 1)).isEmpty()

@@ -60,7 +60,8 @@ class Cuts:
         own, so rows that tie in the order always share a slice.
         """
         place, passed = F.col("_place"), F.col(SLICE)
-        rows = rows.withColumns({"_place": F.when(self.is_large_key(), self.place), SLICE: F.lit(0)})
+        place_if_large = F.when(self.is_large_key(), self.place)
+        rows = rows.withColumns({"_place": place_if_large, SLICE: F.lit(0)})
         # A binary search for the number of cuts up to the place, one bit per step.
         for bit in reversed(range(len(self.places).bit_length())):
             middle = F.get(self._array(self.places[2**bit - 1 :: 2 ** (bit + 1)]), passed)

@@ -16,7 +16,7 @@ from scorewire.operators.timeline import RunningTotal, scan_in_order
 # After fading by this many powers of ten, even the largest double is below 1e-20.
 _FADED_DECADES = 330
 _TERMS_PER_PASS = 8
-_REACHES_PER_BLOCK = 8
+_REACHES_PER_BLOCK = 4
 
 
 def trailing_mean(

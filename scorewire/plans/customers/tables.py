@@ -79,6 +79,11 @@ class CustomerTable:
         )
 
 
+def read_customers(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current customers in the table that `customer_upsert` keeps."""
+    return CustomerTable(spark, table_path).read()
+
+
 def customer_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Bring the exported customer list up to date with the saves on the change topic.
 

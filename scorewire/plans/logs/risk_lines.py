@@ -8,8 +8,14 @@ from scorewire.functions.text import before_first
 from scorewire.functions.times import EPOCH_MILLIS_DIGITS, millis_between
 from scorewire.operators.percentiles import percentile, ranked_values
 from scorewire.operators.rows import containing, not_null
-from scorewire.records.logs import RISK_PHRASE, logged_risk_records
-from scorewire.records.risk import with_reading_columns
+from scorewire.records.logs import (
+    RISK_MARKER,
+    RISK_PHRASE,
+    first_object,
+    is_extracted,
+    logged_risk_records,
+)
+from scorewire.records.risk import is_reading, with_reading_columns
 from scorewire.schemas import RISK
 from scorewire.sources.archive import APP_LOG
 from scorewire.storage.outputs import write_table
@@ -43,6 +49,33 @@ def log_risk(spark: SparkSession, data_dir: str, table_path: str | None = None)
     return write_table(records.select("file_id", "line_no", *RISK.names), table_path)
 
 
+def missed_readings(log: DataFrame) -> DataFrame:
+    """The readings in lines that the risk marker does not lead to, each with the reason."""
+    line = F.col("line_text")
+    reason = (
+        F.when(line.contains(RISK_MARKER), "earlier_brace")
+        .when(F.lower(line).contains("risk for"), "other_marker")
+        .when(line.contains(SENT_AT), "sent_message")
+        .otherwise("unmarked")
+    )
+    missed = containing(log, "line_text", "{").where(~is_extracted(line))
+    return (
+        with_reading_columns(missed, first_object(line))
+        .where(is_reading())
+        .withColumn("missed_because", reason)
+        .select("file_id", "line_no", "customer", "score", "risk_time", "missed_because")
+    )
+
+
+def log_risk_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the scores in the logs that `log_risk` passes over.
+
+    One row per such line, with its `customer`, `score` and `risk_time`. It was `missed_because`
+    of an 'earlier_brace' or an 'other_marker', or is a 'sent_message' or otherwise 'unmarked'.
+    """
+    return missed_readings(APP_LOG.read(spark, data_dir))
+
+
 def split_at_json(log: DataFrame) -> DataFrame:
     """Each line with a brace, cut before the first one into `lead_text` and `json_tail`."""
     line = F.col("line_text")

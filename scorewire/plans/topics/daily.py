@@ -67,6 +67,11 @@ class DailyRiskTable:
         )
 
 
+def read_daily_risk(spark: SparkSession, table_path: str) -> DataFrame:
+    """The scores per customer and day in the table that `risk_daily_incremental` keeps."""
+    return DailyRiskTable(spark, table_path).read()
+
+
 def risk_daily_incremental(
     spark: SparkSession,
     data_dir: str,

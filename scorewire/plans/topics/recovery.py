@@ -49,6 +49,11 @@ def scorings_table(spark: SparkSession, path: str | None = None) -> VersionedTab
     return VersionedTable(spark, path, combine_sightings)
 
 
+def read_scorings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The scorings in the table that `risk_sources_merge` keeps."""
+    return scorings_table(spark, table_path).read()
+
+
 def risk_sources_merge(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,9 @@ from scorewire.operators.rows import last_per_key, not_null
 from scorewire.records.changes import profiles
 from scorewire.sources.topics import ARRIVAL_ORDER
 
+# A birth year that makes somebody older than this is a placeholder or a slip.
+MAX_AGE_YEARS = 120
+
 
 def customer_years(change_messages: DataFrame) -> DataFrame:
     """The `birthYear` text of every profile, with the email as `customer` to join scores on."""

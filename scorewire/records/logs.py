@@ -11,6 +11,9 @@ from scorewire.records.risk import is_reading, with_reading_columns, with_record
 RISK_PHRASE = "Risk for customer"
 RISK_MARKER = "INFO: Risk for customer: "
 
+# Where a JSON object with fields begins, as opposed to any other brace.
+OBJECT_START = r'\{\s*"'
+
 LOG_LEVELS = ("SEVERE", "WARNING", "INFO", "FINE")
 
 
@@ -20,6 +23,16 @@ def log_level(line: Column) -> Column:
     return F.when(found != "", found).otherwise("NONE")
 
 
+def first_object(line: Column) -> Column:
+    """Everything from a line's first JSON object on, skipping other braces; empty without one."""
+    return F.regexp_extract(line, f"(?s){OBJECT_START}.*", 0)
+
+
+def is_extracted(line: Column) -> Column:
+    """Whether `logged_risk_records` reads this line's first JSON object."""
+    return line.contains(RISK_MARKER) & line.rlike(rf"\A[^{{]*+{OBJECT_START}")
+
+
 def logged_risk_records(lines: DataFrame, column: str, marker: str = RISK_MARKER) -> DataFrame:
     """The marked lines with the risk record at their first brace; null fields without one."""
     return with_record_columns(containing(lines, column, marker), json_tail(F.col(column)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import utf8_text
 from scorewire.functions.json_text import field_names, if_well_formed, parse_leniently
-from scorewire.functions.text import after_last, before_first, finite_number, number_value
+from scorewire.functions.text import after_last, finite_number, number_value
 from scorewire.functions.times import calendar_date, instant, micros, micros_between
 from scorewire.operators.rows import not_null, with_columns_once
 from scorewire.schemas import RISK
@@ -39,23 +39,30 @@ def _has_usual_layout(json: Column) -> Column:
     return json.cast("string").rlike(_USUAL_LAYOUT)
 
 
+def _cut_usual_layout(json: Column) -> dict[str, Column]:
+    """The fields of bytes in the usual layout, in which only two parts vary in length."""
+    opening, between, time = '{"customer":"', '","score":', "YYYY-MM-DDThh:mm:ss.sssZ"
+    closing = f',"riskDate":"{time}"}}'
+    start, length = F.lit(len(opening) + 1), F.length(json) - len(opening + closing)
+    score = after_last(F.substr(json, start, length).cast("string"), ":")
+    customer = F.substr(json, start, length - F.octet_length(score) - len(between))
+    risk_date = F.substring(json, -len(time + '"}'), len(time))
+    fields = {"customer": customer, "score": score, "riskDate": risk_date}
+    return {name: field.cast("string") for name, field in fields.items()}
+
+
 def _with_risk_columns(rows: DataFrame, json: Column, **columns: Column) -> DataFrame:
     """Add columns that are computed from the risk JSON in a column of text or bytes.
 
     Their expressions can use the declared fields as text, `well_formed` and `is_usual`. Parsing
-    is the largest cost of most jobs, so JSON in the usual layout is just cut at its punctuation.
+    is the largest cost of most jobs, so JSON in the usual layout is just cut apart.
     Everything else goes to the JSON parser, which would give the same fields.
     """
-    text, is_usual = F.col("_json").cast("string"), F.col("is_usual")
-    cut = {
-        "customer": after_last(F.substring_index(text, '"', 4), '"'),
-        "score": after_last(F.substring_index(text, ",", 2), ":"),
-        "riskDate": before_first(F.substring_index(text, '"', -2), '"'),
-    }
-    parsed = if_well_formed(F.col("_parsed"), RISK)
+    text, is_usual = F.col("_json"), F.col("is_usual")
+    cut, parsed = _cut_usual_layout(text), if_well_formed(F.col("_parsed"), RISK)
     texts = {name: F.when(is_usual, cut[name]).otherwise(parsed[name]) for name in RISK.names}
     fields = (
-        rows.withColumn("_json", json)
+        rows.withColumn("_json", json.cast("binary"))
         .withColumn("is_usual", _has_usual_layout(text))
         .withColumn("_parsed", F.when(~is_usual, parse_leniently(utf8_text(text), RISK)))
         .withColumns({**texts, "well_formed": is_usual | parsed.isNotNull()})

@@ -1,12 +1,13 @@
 """Named SQL views over the records, for batches and streams alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorewire.operators.rows import as_view
 from scorewire.records.changes import envelopes, payload_records
 from scorewire.records.logs import logged_risk_records
 from scorewire.records.risk import risk_records
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK
+from scorewire.sources.archive import APP_LOG, CHANGE_TOPIC, RISK_TOPIC, TABLES
 from scorewire.sources.topics import ARRIVAL_ORDER
 
 RISK_VIEW = "risk_records"
@@ -38,3 +39,17 @@ def envelope_view(messages: DataFrame) -> DataFrame:
 def customer_view(messages: DataFrame) -> DataFrame:
     """Register the envelope view, then register and return its payloads read as customers."""
     return as_view(payload_records(envelope_view(messages), CUSTOMER), CUSTOMER_VIEW)
+
+
+def register_archive(spark: SparkSession, data_dir: str) -> None:
+    """Register the tables that an archive has under their names, and the views over them."""
+    for table in TABLES:
+        if not table.exists(spark, data_dir):
+            continue
+        rows = as_view(table.read(spark, data_dir), table.name)
+        if table is RISK_TOPIC:
+            risk_view(rows)
+        elif table is CHANGE_TOPIC:
+            customer_view(rows)
+        elif table is APP_LOG:
+            logged_risk_view(rows.withColumnRenamed("line_text", "value"))

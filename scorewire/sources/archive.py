@@ -19,6 +19,9 @@ class ArchivedTable:
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return Location(spark, self.path(data_dir)).exists()
+
     def size(self, spark: SparkSession, data_dir: str) -> int:
         """The stored bytes."""
         return Location(spark, self.path(data_dir)).size()

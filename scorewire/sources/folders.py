@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, column: str, folder: str) -> None:
-    """Write a column of lines as text files, from which the readers here get them back unchanged."""
+    """Write a column of lines as text files that the readers here read back unchanged."""
     # Readers drop a byte order mark at the start of a file, so one that is text gets doubled there.
     line = F.col(column)
     task_start = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

@@ -1,6 +1,7 @@
 """Message topics: Kafka, or a Parquet folder that stands in for it."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ class KafkaTopic:
     brokers: str
     name: str
     max_batch_messages: int | None = None
+    extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
         """The source options. A stream that has a checkpoint resumes from there instead."""
@@ -55,6 +57,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            **self.extra_options,
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:

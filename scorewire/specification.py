@@ -61,9 +61,12 @@ _RISK_FIELDS = rf"""
 _MESSAGE_FIELDS = f"""msg_partition, msg_offset, msg_value,
     make_timestamp(epoch_us(msg_ts)) AS msg_ts, {_text("msg_value")} AS msg_text"""
 
+_FROM_FIRST_OBJECT = r"""regexp_extract(line_text, '(?s)[{]\s*".*')"""
+
 DECODED_RELATIONS = rf"""
 risk_messages AS (
-    SELECT *, {_object("msg_text")} AS body FROM (SELECT {_MESSAGE_FIELDS} FROM risk_topic)
+    SELECT *, {_object("msg_text")} AS body
+    FROM (SELECT {_MESSAGE_FIELDS}, {_text("msg_key")} AS key_text FROM risk_topic)
 ), risk_records AS (
     SELECT *, {_RISK_FIELDS} FROM risk_messages
 ), readings AS (
@@ -78,6 +81,8 @@ risk_messages AS (
     FROM (
         SELECT *, {_object("regexp_extract(line_text, '(?s)[{].*')")} AS body FROM app_log
     )
+), log_objects AS (
+    SELECT *, {_RISK_FIELDS} FROM (SELECT *, {_object(_FROM_FIRST_OBJECT)} AS body FROM app_log)
 ), scorings AS (
     SELECT customer, risk_time, score, bool_or(is_message) AS in_topic,
         bool_or(NOT is_message) AS in_log, min(seen) AS first_seen

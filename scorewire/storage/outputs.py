@@ -245,9 +245,9 @@ def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] =
     return VersionedTable(rows.sparkSession, path).replace(rows, partition_by=partition_by).read()
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that `write_table` has written."""
-    return VersionedTable(spark, path).read()
+def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current content of a table that a job replaces on each run."""
+    return VersionedTable(spark, table_path).read()
 
 
 def _chain(newest_first: Sequence[_Part], before: int | None = None) -> list[_Part]:

@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scorewire-"))
     return context.getCheckpointDir()

@@ -25,6 +25,8 @@ ENRICHED = (
     "match_kind string"
 )
 
+DEFAULT_GRACE = timedelta(hours=1)
+
 # A topic's clock is its latest arrival so far, in epoch microseconds.
 _NOT_STARTED = -(2**62)
 _ENDED = 2**62
@@ -48,7 +50,7 @@ class GraceJoin:
         spark: SparkSession,
         folder: str,
         run: RunOptions,
-        grace: timedelta = timedelta(hours=1),
+        grace: timedelta = DEFAULT_GRACE,
     ):
         self._spark, self._run, self._grace = spark, run, micros(grace)
         self._skew = micros(run.max_skew)
@@ -144,6 +146,18 @@ class GraceJoin:
         return time_micros < self._clocks[side] - self._skew
 
 
+def start_grace_join(
+    spark: SparkSession,
+    risk_topic: Topic,
+    change_topic: Topic,
+    folder: str,
+    run: RunOptions,
+    grace: timedelta = DEFAULT_GRACE,
+) -> StreamingQuery:
+    """Append each score once with a birth year, waiting up to `grace` for a first profile."""
+    return GraceJoin(spark, folder, run, grace).start(risk_topic, change_topic)
+
+
 def stream_risk_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each score exactly once, even if a new customer's profile comes just after it.
 

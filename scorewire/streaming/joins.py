@@ -97,7 +97,7 @@ def stream_risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     One record per pair of a risk message and a profile with exactly the same email. Its `key` is
     the customer, and its `value` is JSON with `customer`, `score`, `email` and `birthYear`.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
     spread = archive_spread(spark, data_dir, replay.run)
     replay.through(start_risk_join, replay.output, spread=spread)
     return replay.output.read(spark, KEYED_RECORD)
@@ -111,7 +111,7 @@ def stream_risk_join_restart(
     The rows of `risk_join`, each with the `run_no` that wrote it. The second run reads only the
     messages from `stop` on, and finds the earlier ones in its state.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
     spread = archive_spread(spark, data_dir, replay.run)
     for run_no, topics in enumerate(replay.periods_between([stop]), start=1):
         pairs = joined_stream(spark, *topics, replay.run, spread)
@@ -142,7 +142,8 @@ def start_bounded_join(
     )
     arrival, reach = F.col("msg_ts"), before + after
     periods_in_reach = F.sequence(
-        period_number(shifted(arrival, -before), reach), period_number(shifted(arrival, after), reach)
+        period_number(shifted(arrival, -before), reach),
+        period_number(shifted(arrival, after), reach),
     )
     scores = scores.select(
         *PAIR_KEY,
@@ -178,7 +179,9 @@ def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per risk message that arrived from an hour before to a day after a profile with its
     email: the `customer`, `score` and `birthYear`, and the two arrival times.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True)
+    replay = Replay(
+        spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True, keeps_state=True
+    )
     spread = archive_spread(spark, data_dir, replay.run)
     replay.through(start_bounded_join, replay.output, spread=spread)
     return replay.output.read(

@@ -62,16 +62,16 @@ def _add_level_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def start_level_counts(lines: DataFrame, table_path: str, run: RunOptions) -> StreamingQuery:
+def start_level_counts(server_lines: DataFrame, table_path: str, run: RunOptions) -> StreamingQuery:
     """Add the lines, which have a `value` and a `server_name`, to a table of counts."""
     line = F.col("value")
-    counts = lines.select(
+    counts = server_lines.select(
         "server_name",
         log_level(line).alias("log_level"),
         F.lit(1).alias("line_count"),
         line.contains(RISK_PHRASE).cast("int").alias("risk_lines"),
     )
-    table = VersionedTable(lines.sparkSession, table_path, _add_level_counts)
+    table = VersionedTable(server_lines.sparkSession, table_path, _add_level_counts)
     return start_merging(counts, table, run)
 
 

@@ -14,19 +14,25 @@ from scorewire.sources.archive import ArchivedTable
 from scorewire.sources.topics import TopicFolder
 from scorewire.storage.outputs import no_rows
 from scorewire.storage.scratch import scratch_folder, write_scratch
-from scorewire.streaming.run import RunOptions
+from scorewire.streaming.run import STATE_STORE, RunOptions
 from scorewire.streaming.sinks import FolderSink
 
 _BYTES_PER_PARTITION = 128 * 2**20
 _MAX_PARTITIONS_PER_CORE = 16
 
+# State on the heap is twice as fast as in RocksDB. It is used only if the state of the whole
+# archive would fit into the smallest executor, at a generous size per message.
+_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_HEAP_BYTES_PER_MESSAGE = 2_000
+
 
 class Replay:
     """One pass of archived tables through a job, with a scratch checkpoint and output.
 
     By default the archive's files are read where they lie, a micro-batch of them at a time. A job
     that forgets old records needs them `in_arrival_order` instead. An archive larger than one
-    micro-batch is then cut into periods, and the job is resumed once per period.
+    micro-batch is then cut into periods, and the job is resumed once per period. For a job that
+    `keeps_state` in Spark's state store, the archive is counted to choose the kind of store.
     """
 
     def __init__(
@@ -35,6 +41,7 @@ class Replay:
         data_dir: str,
         *tables: ArchivedTable,
         in_arrival_order: bool = False,
+        keeps_state: bool = False,
     ):
         self._spark, self._data_dir, self._tables = spark, data_dir, tables
         self._work = scratch_folder(spark)
@@ -49,6 +56,7 @@ class Replay:
             until_end=True,
             partitions=max(cores, partitions),
             max_skew=timedelta(0),
+            defaults={STATE_STORE: _HEAP_STORE} if keeps_state and self._fits_heap(size) else {},
         )
 
     def path(self, name: str) -> str:
@@ -103,5 +111,13 @@ class Replay:
         bounds = arrivals.agg(F.percentile_approx(F.unix_micros("msg_ts"), fractions)).first()[0]
         return sorted(set(bounds or []))
 
+    def _fits_heap(self, stored_bytes: int) -> bool:
+        executors = self._spark._jsc.sc().statusTracker().getExecutorInfos()
+        memory = min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
+        if stored_bytes >= memory:
+            return False
+        messages = sum(self._read(table).count() for table in self._tables)
+        return messages * _HEAP_BYTES_PER_MESSAGE < memory
+
     def _read(self, table: ArchivedTable) -> DataFrame:
         return table.read(self._spark, self._data_dir)

@@ -1,7 +1,7 @@
 """Starting streams: checkpoints, triggers and state settings."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,14 @@ from scorewire.storage.outputs import VersionedTable
 from scorewire.storage.scratch import scratch_scope
 from scorewire.streaming.sinks import Sink
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # What a stream starts with, unless the session says otherwise. RocksDB lets state outgrow the
 # heap. No job here emits rows when the watermark moves, so state can wait for the next data to
 # be evicted.
 STREAM_DEFAULTS = {
     **PARQUET_DEFAULTS,
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -45,6 +45,7 @@ class RunOptions:
     partitions: the shuffle and state partitions. Spark fixes the latter at the first start.
     max_skew: how far, in arrival time, one partition of a topic may be read behind another. Jobs
         that forget old records or draw conclusions from silence wait this much longer.
+    defaults: Spark settings that take the place of `STREAM_DEFAULTS` or add to them.
     """
 
     checkpoint: str
@@ -52,6 +53,7 @@ class RunOptions:
     interval: str | None = None
     partitions: int | None = None
     max_skew: timedelta = timedelta(hours=1)
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     def state_path(self, name: str) -> str:
         """A place for what a job itself carries from batch to batch, kept with its checkpoint."""
@@ -75,14 +77,15 @@ def _start(
     elif run.interval:
         writer = writer.trigger(processingTime=run.interval)
     chosen = {SHUFFLE_PARTITIONS.key: run.partitions} if run.partitions else {}
+    defaults = {**STREAM_DEFAULTS, **run.defaults}
     # A stream copies the session's settings as it starts, so the caller's stay as they were.
-    with session_defaults(spark, STREAM_DEFAULTS), session_settings(spark, chosen):
+    with session_defaults(spark, defaults), session_settings(spark, chosen):
         return launch(writer)
 
 
 def start_appending(stream: DataFrame, sink: Sink, run: RunOptions) -> StreamingQuery:
     """Append a stream's rows to a sink."""
-    return _start(stream, run, "append", sink.start)
+    return _start(sink.prepare(stream), run, "append", sink.start)
 
 
 def start_per_batch(

@@ -89,9 +89,9 @@ def start_visits(
     )
 
 
-def read_visits(spark: SparkSession, folder: str, run: RunOptions) -> DataFrame:
+def read_visits(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     """All visits as of the job's last finished batch, those that are still open included."""
-    carried = _open_sessions(spark, run)
+    carried = _open_sessions(spark, RunOptions(checkpoint))
     next_batch = carried.version() + 1
     closed = BatchFolder(spark, folder).read(VISITS, before=next_batch)
     return closed.unionByName(_as_visits(carried.read(before=next_batch))) if next_batch else closed
@@ -105,7 +105,7 @@ def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_visits, replay.output.path)
-    return read_visits(spark, replay.output.path, replay.run)
+    return read_visits(spark, replay.output.path, replay.run.checkpoint)
 
 
 def start_silence_alerts(
@@ -118,7 +118,7 @@ def start_silence_alerts(
     """Append one alert for each time that a customer's readings stop arriving for over `limit`.
 
     A silence is the end of a session of arrivals. It is reported as soon as anybody's reading
-    shows that the limit and `run.max_skew` have passed, without waiting for the customer to return.
+    shows that the limit and `run.max_skew` have passed, not only when the customer returns.
     """
 
     def as_alerts(sessions: DataFrame) -> DataFrame:

@@ -1,29 +1,36 @@
 """Where a stream appends its rows."""
 
-from dataclasses import dataclass
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorewire.functions.encoding import utf8_text
+from scorewire.functions.json_text import json_record
 from scorewire.sources.folders import watch_parquet
 from scorewire.sources.topics import KafkaTopic
 
 KEYED_RECORD = "key string, value string"
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """A destination for an append-mode stream."""
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The rows in the shape that this destination takes."""
+        return rows
+
+    @abstractmethod
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Point a configured writer at this destination and start it."""
 
 
 @dataclass(frozen=True)
-class FolderSink:
-    """A Parquet folder. Readers of the folder see each row exactly once, also after a failure."""
+class FolderSink(Sink):
+    """A Parquet folder. Spark reads each row of it exactly once, also after a failed write."""
 
     path: str
     partition_by: tuple[str, ...] = ()
@@ -41,26 +48,32 @@ class FolderSink:
 
 
 @dataclass(frozen=True)
-class KafkaSink:
-    """A Kafka topic, for rows with a `key` and a `value`. Delivery is at least once."""
+class KafkaSink(Sink):
+    """A Kafka topic, with delivery at least once. Rows without a `value` are sent as JSON."""
 
     brokers: str
     topic: str
+    extra_options: Mapping[str, str] = field(default_factory=dict)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        if "value" in rows.columns:
+            return rows
+        return rows.select(json_record(*rows.columns).alias("value"))
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-        return writer.start(format="kafka", **options)
+        return writer.start(format="kafka", **options, **self.extra_options)
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The keyed records written here, as a stream."""
-        messages = KafkaTopic(self.brokers, self.topic).stream(spark)
-        return messages.select(
+        topic = KafkaTopic(self.brokers, self.topic, extra_options=self.extra_options)
+        return topic.stream(spark).select(
             utf8_text(F.col("msg_key")).alias("key"), utf8_text(F.col("msg_value")).alias("value")
         )
 
 
 @dataclass(frozen=True)
-class TableSink:
+class TableSink(Sink):
     """A table of the session's catalog, which is created if need be."""
 
     name: str
@@ -70,7 +83,7 @@ class TableSink:
 
 
 @dataclass(frozen=True)
-class ConsoleSink:
+class ConsoleSink(Sink):
     """Prints the first rows of each micro-batch, for watching a job at work."""
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:

@@ -142,6 +142,6 @@ def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct `customer`, `risk_time` and `score` among the on-time readings.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True, keeps_state=True)
     replay.through(start_deduplicating, replay.output)
     return replay.output.read(spark, "customer string, risk_time timestamp, score double")

@@ -58,7 +58,7 @@ def stream_birth_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `birthYear` text: the published `records`, those `scored` with a number, and the
     mean of these.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
     table_path = replay.path("totals")
     totals_run = replace(replay.run, checkpoint=replay.path("totals-checkpoint"))
     spread = archive_spread(spark, data_dir, replay.run)

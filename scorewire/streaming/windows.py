@@ -128,7 +128,7 @@ def stream_birth_decade_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     One row per 24-hour window, starting every six hours, and exported `birth_decade` (null for
     unknown), with the count and mean of its on-time readings.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True, keeps_state=True)
     export = CUSTOMER_EXPORT.read(spark, data_dir)
     replay.through(start_decade_windows, replay.output.path, export=export)
     return read_decade_windows(spark, replay.output.path)
