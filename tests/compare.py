@@ -15,7 +15,7 @@ from scorewire.specification import DECODED_RELATIONS
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
     if isinstance(value, list):
@@ -65,9 +65,8 @@ def decoded(data_dir: str, sql: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, f"WITH {DECODED_RELATIONS} {sql}"))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns, the types and the rows of a statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The tables have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):
         assert found.type.id == wanted.type.id, f"{found} is not {wanted}"
