@@ -164,7 +164,6 @@ _PATHS = {
     "table_path": "folder of the stored table",
     "folder": "folder that the job appends to",
     "set_aside_folder": "folder for the readings that are not on time",
-    "checkpoint": "the job's checkpoint folder",
 }
 _CONVERTERS = {int: int, float: float, str: str, datetime: utc_time, timedelta: span}
 

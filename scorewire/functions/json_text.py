@@ -47,7 +47,7 @@ def field_names(text: Column) -> Column:
     """The distinct top-level field names of a well-formed text, or null for a malformed text."""
     # Listing keys tolerates raw control characters in strings, so such texts get a strict check.
     malformed = text.rlike(_CONTROL_CHARACTER) & _has_broken_syntax(text)
-    return F.when(~malformed, F.array_distinct(F.json_object_keys(text)))
+    return F.when(text.contains("{") & ~malformed, F.array_distinct(F.json_object_keys(text)))
 
 
 def json_tail(line: Column) -> Column:

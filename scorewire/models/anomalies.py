@@ -24,6 +24,8 @@ _NORMAL_QUARTILE_RANGE = 1.349
 _MIN_SPREAD = 0.1
 # Scores that vary by less than this count as not varying at all.
 _SCORE_RESOLUTION = 0.01
+# One busy day proves little: volume counts fully only for accounts active well beyond this.
+_DAYS_OF_DOUBT = 3
 
 
 def account_behaviour(risk_messages: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -87,8 +89,9 @@ def _learn_signals(accounts: DataFrame) -> dict[str, Column]:
         spread = max((high - low) / _NORMAL_QUARTILE_RANGE, _MIN_SPREAD)
         return F.zeroifnull((quantities[name] - median) / spread)
 
+    days = F.col("active_days")
     return {
-        "shared_login": deviation("volume"),
+        "shared_login": deviation("volume") * F.sqrt(days / (days + _DAYS_OF_DOUBT)),
         "erratic_scores": deviation("spread"),
         "stuck_scores": -deviation("spread"),
         **{name: _excess(*counts, normal[name]) for name, counts in faults.items()},

@@ -28,7 +28,7 @@ def asof_join(
     - "both" adds the two, with right rows of equal time counting as earlier only.
 
     The sides are merged into one timeline and scanned, so the cost is that of a sort however
-    many rows a key has on either side. As for `scan_in_order`, pass stored rows.
+    many rows a key has on either side.
     """
     left_side, right_side = (0, 1) if direction == "forward" else (1, 0)
     carried = [name for name in right.columns if name not in (on, *row_id)]
@@ -43,5 +43,5 @@ def asof_join(
         scans["earlier"] = Latest(F.col("_match"))
     if direction != "backward":
         scans["later"] = Latest(F.col("_match"), backwards=True)
-    matched = scan_in_order(merged, [on], [time, "_side", *row_id], **scans)
+    matched = scan_in_order(merged, [on], [time, "_side", *row_id], row_id, **scans)
     return matched.where(F.col("_side") == left_side).drop("_side", "_match")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from scorewire.operators.rows import probe
 from scorewire.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from scorewire.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ HotKeys = Mapping[int, int]
 # Any further key has under 0.4% of the rows, and is left to Spark's adaptive skew handling.
 _MAX_HOT_KEYS = 256
 _PIECES_PER_PARTITION = 16
-_PROBE_BITS = 6
+_PROBE_SHARE = 1 / 64
 _MIN_SIGHTINGS = 8
 
 _ROW_OVERHEAD_BYTES = 32
@@ -30,11 +31,10 @@ def find_hot_keys(
 ) -> dict[int, int]:
     """The keys that would overload a shuffle partition, and into how many pieces to split each.
 
-    Shares are estimated from one row in 64. Those are picked by `row_id`, which lets Spark pick
-    them before it parses anything. The answer affects only the balance of a join, not its rows.
+    Shares are estimated from a probe. They affect only the balance of a join, not its rows.
     """
-    probe = rows.where(F.shiftrightunsigned(F.xxhash64(*row_id), 64 - _PROBE_BITS) == 0)
-    counts = probe.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    keys = probe(rows, row_id, _PROBE_SHARE).select(F.xxhash64(*on).alias("key"))
+    counts = keys.rollup("key").count()
     sightings = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
     all_pieces = (partitions or SHUFFLE_PARTITIONS.of(rows.sparkSession)) * _PIECES_PER_PARTITION
     per_piece = max(sightings.pop(None, 0) / all_pieces, _MIN_SIGHTINGS)

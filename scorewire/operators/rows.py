@@ -22,10 +22,21 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct `name` with the declared fields of a JSON text, or null if it is malformed."""
-    parsed = rows.withColumn(name, parse_leniently(text, schema))
+    # The parser rejects a text by throwing an exception, which costs more than parsing one.
+    parsed = rows.withColumn(name, text).withColumn(
+        name, F.when(F.col(name).contains("{"), parse_leniently(F.col(name), schema))
+    )
     return with_columns_once(parsed, **{name: if_well_formed(F.col(name), schema)})
 
 
+def probe(rows: DataFrame, row_id: Sequence[str], share: float) -> DataFrame:
+    """A repeatable random share of the rows, for planning how to spread all of them.
+
+    Rows are picked by `row_id`, which lets Spark pick them before it parses anything.
+    """
+    return rows.where(F.shiftrightunsigned(F.xxhash64(*row_id), 32) < int(share * 2**32))
+
+
 def containing(lines: DataFrame, column: str, literal: str) -> DataFrame:
     """The rows whose column contains a literal, case-sensitively."""
     return lines.where(F.col(column).contains(literal))

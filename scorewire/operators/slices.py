@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, TimestampType
 
-from scorewire.operators.rows import with_columns_once
+from scorewire.operators.rows import probe
 from scorewire.settings import LARGE_GROUP_ROWS, SHUFFLE_PARTITIONS
+from scorewire.storage.scratch import materialize
 
 SLICE = "_slice"
 
@@ -22,8 +23,8 @@ SLICE = "_slice"
 MAX_CUTS = 16_384
 
 _CUTS_PER_PARTITION = 16
-_MIN_CUTS_PER_KEY = 16
 _PROBES_PER_CUT = 16
+_PROBES_PER_LARGE_KEY = 256
 
 
 @dataclass(frozen=True)
@@ -38,16 +39,22 @@ class Cuts:
     places: Sequence[Row]
 
     @classmethod
-    def choose(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Cuts":
-        """Probe the rows. The order columns must be numbers or timestamps, and not null."""
+    def choose(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()
+    ) -> "Cuts":
+        """Probe stored rows, or rows that are yet to be computed and have a `row_id`."""
 
         def as_number(name: str) -> Column:
             is_time = isinstance(rows.schema[name].dataType, TimestampType)
             return (F.unix_micros(name) if is_time else F.col(name)).alias(name)
 
         place = F.struct(F.xxhash64(*key).alias("key_hash"), *map(as_number, order))
-        places = rows.select(place.alias("place"))
-        return cls(place, places.schema[0].dataType, _quantiles_of_large_keys(places))
+        if row_id:
+            share = min(1.0, _PROBES_PER_LARGE_KEY / LARGE_GROUP_ROWS.of(rows.sparkSession))
+            places = materialize(probe(rows, row_id, share).select(place.alias("place")))
+        else:
+            share, places = 1.0, rows.select(place.alias("place"))
+        return cls(place, places.schema[0].dataType, _quantiles_of_large_keys(places, share))
 
     def is_large_key(self) -> Column:
         """Whether a row's key has been cut."""
@@ -60,22 +67,21 @@ class Cuts:
         own, so rows that tie in the order always share a slice.
         """
         place, passed = F.col("_place"), F.col(SLICE)
-        place_if_large = F.when(self.is_large_key(), self.place)
-        rows = rows.withColumns({"_place": place_if_large, SLICE: F.lit(0)})
-        # A binary search for the number of cuts up to the place, one bit per step.
-        for bit in reversed(range(len(self.places).bit_length())):
-            middle = F.get(self._array(self.places[2**bit - 1 :: 2 ** (bit + 1)]), passed)
-            rows = rows.withColumn(SLICE, 2 * passed + F.when(place >= middle, 1).otherwise(0))
-        number = (
-            F.when(place.isNull(), 0)
-            .when(place == F.get(self._array(self.places), passed - 1), 2 * passed)
-            .otherwise(2 * passed + 1)
+        as_json = json.dumps([cut.asDict() for cut in self.places])
+        cuts = F.from_json(F.lit(as_json), ArrayType(self.place_type))
+        strides = F.lit([2**bit for bit in reversed(range(len(self.places).bit_length()))])
+
+        def binary_search_step(count: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, count + stride - 1) <= place, count + stride).otherwise(count)
+
+        cuts_passed = F.aggregate(strides, F.lit(0), binary_search_step)
+        number = 2 * passed + F.when(place == F.get(cuts, passed - 1), 0).otherwise(1)
+        return (
+            rows.withColumn("_place", F.when(self.is_large_key(), self.place))
+            .withColumn(SLICE, F.when(place.isNotNull(), cuts_passed))
+            .withColumn(SLICE, F.zeroifnull(number))
+            .drop("_place")
         )
-        return with_columns_once(rows, **{SLICE: number}).drop("_place")
-
-    def _array(self, places: Sequence[Row]) -> Column:
-        text = json.dumps([place.asDict() for place in places])
-        return F.from_json(F.lit(text), ArrayType(self.place_type))
 
 
 def is_on_cut() -> Column:
@@ -83,14 +89,14 @@ def is_on_cut() -> Column:
     return (F.col(SLICE) > 0) & (F.col(SLICE) % 2 == 0)
 
 
-def _quantiles_of_large_keys(places: DataFrame) -> list[Row]:
+def _quantiles_of_large_keys(places: DataFrame, share: float) -> list[Row]:
+    """The cuts, from the places of a share of the rows. These are thinned to a bounded number."""
     spark = places.sparkSession
-    row_count, large = places.count(), LARGE_GROUP_ROWS.of(spark)
-    if row_count <= large:
+    count, large = places.count(), LARGE_GROUP_ROWS.of(spark) * share
+    if count <= large:
         return []
     most_cuts = min(_CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), MAX_CUTS)
-    rows_per_cut = max(row_count / most_cuts, large / _MIN_CUTS_PER_KEY, _PROBES_PER_CUT)
-    fraction = _PROBES_PER_CUT / rows_per_cut
+    fraction = min(_PROBES_PER_CUT * most_cuts / count, _PROBES_PER_LARGE_KEY / large, 1.0)
     of_key = Window.partitionBy("place.key_hash")
     cuts = (
         places.sample(fraction=fraction, seed=0)

@@ -1,6 +1,6 @@
 """Trailing and exponential averages in time linear in the rows, however dense a history is.
 
-As for `scan_in_order`, pass stored rows.
+For `row_id`, see `scan_in_order`.
 """
 
 import math
@@ -20,7 +20,14 @@ _REACHES_PER_BLOCK = 4
 
 
 def trailing_mean(
-    rows: DataFrame, key: str, time: str, value: str, span: timedelta, count: str, mean: str
+    rows: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    span: timedelta,
+    count: str,
+    mean: str,
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Add the `count` and `mean` of the key's values with a time in (time - span, time].
 
@@ -42,6 +49,7 @@ def trailing_mean(
         placed.drop("_own"),
         [key, "_period"],
         ["_offset"],
+        row_id,
         _head_rows=RunningTotal(own),
         _head_total=RunningTotal(own * F.col(value)),
         _tail_rows=RunningTotal(1 - own, backwards=True),
@@ -56,7 +64,13 @@ def trailing_mean(
 
 
 def exponential_mean(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, weight: float, result: str
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    weight: float,
+    result: str,
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Add `result`: a key's first value, and then weight * value + (1 - weight) * the one before.
 
@@ -74,7 +88,7 @@ def exponential_mean(
         F.floor((row_no + ahead) / (_REACHES_PER_BLOCK * reach)) for ahead in (0, reach)
     )
     sums = (
-        scan_in_order(rows, [key], order, _row_no=RunningTotal(F.lit(1)))
+        scan_in_order(rows, [key], order, row_id, _row_no=RunningTotal(F.lit(1)))
         .withColumn(result, F.when(row_no == 1, F.col(value)).otherwise(weight * F.col(value)))
         .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
     )

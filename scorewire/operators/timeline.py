@@ -7,13 +7,15 @@ key, the plan is just the plain window.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scorewire.operators.rows import with_columns_once
 from scorewire.operators.slices import SLICE, Cuts, is_on_cut
+from scorewire.storage.scratch import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -27,7 +29,7 @@ class Scan(ABC):
     value: Column
     backwards: bool = False
 
-    def window(self, partition: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
+    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.backwards else F.asc
         return Window.partitionBy(*partition).orderBy(*map(direction, order))
 
@@ -103,41 +105,61 @@ class RunningTotal(Total):
 
 
 def scan_in_order(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    row_id: Sequence[str] = (),
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan over each key's rows, sorted by non-null numbers or timestamps.
 
-    The rows are read several times, so `materialize` them unless they are cheap to compute.
+    Large keys are found by a probe. If `row_id` names columns that identify a row at its source,
+    the probe computes only the few rows that it picks. Otherwise all rows are stored first.
     """
-    cuts = Cuts.choose(rows, key, order)
+    if not row_id:
+        rows = materialize(rows)
+    cuts = Cuts.choose(rows, key, order, row_id)
     if not cuts.places:
-        return rows.withColumns(
-            {name: scan.in_slice(scan.window(key, order)) for name, scan in scans.items()}
-        )
-
-    summaries = (
-        cuts.number_slices(rows.where(cuts.is_large_key()))
-        .groupBy(SLICE, *key)
-        .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
-    )
-    from_others = (
-        scan.carried(F.col(name), scan.window(key, [SLICE])).alias(name)
-        for name, scan in scans.items()
-    )
-    # Comparing structs lets a null key match itself. `MAX_CUTS` bounds the broadcast.
-    slice_id = F.struct(SLICE, *key)
-    carried = summaries.select(slice_id.alias("_to"), F.struct(*from_others).alias("_carried"))
+        return rows.withColumns(_in_slices(scans, key, order))
 
     # Rows on a cut need nothing but the summaries, so a mass of ties is scattered.
-    partition = [*key, SLICE, F.when(is_on_cut(), F.hash(*rows.columns))]
-    in_slice = {name: scan.in_slice(scan.window(partition, order)) for name, scan in scans.items()}
+    group = F.xxhash64(*key, SLICE, F.when(is_on_cut(), F.hash(*rows.columns)))
+    shuffled = cuts.number_slices(rows).withColumn("_group", group).repartition("_group")
+    # Spark shares this shuffle between the windows and the summaries only as long as neither
+    # pushes its own filters or choice of columns into it.
+    sliced = with_columns_once(shuffled, **{name: F.col(name) for name in (*rows.columns, SLICE)})
+
+    # Comparing structs lets a null key match itself. `MAX_CUTS` bounds the broadcast.
+    carried = F.broadcast(_carried(sliced, scans, key, order))
     combined = {
         name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
     }
     return (
-        cuts.number_slices(rows)
-        .withColumns(in_slice)
-        .join(F.broadcast(carried), slice_id == F.col("_to"), "left")
+        sliced.withColumns(_in_slices(scans, ["_group", *key, SLICE], order))
+        .join(carried, F.struct(SLICE, *key) == F.col("_to"), "left")
         .withColumns(combined)
         .select(*rows.columns, *scans)
     )
+
+
+def _in_slices(
+    scans: Mapping[str, Scan], partition: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    return {name: scan.in_slice(scan.window(partition, order)) for name, scan in scans.items()}
+
+
+def _carried(
+    sliced: DataFrame, scans: Mapping[str, Scan], key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """One row per slice of a large key: what is `_carried` from the other slices `_to` it."""
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    summaries = (
+        sliced.where(F.col(SLICE) > 0)
+        .groupBy(SLICE, *key)
+        .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+    )
+    values = (
+        scan.carried(F.col(name), scan.window(key, [SLICE])).alias(name)
+        for name, scan in scans.items()
+    )
+    return summaries.select(F.struct(SLICE, *key).alias("_to"), F.struct(*values).alias("_carried"))

@@ -10,7 +10,6 @@ from scorewire.records.customers import exported_customers
 from scorewire.sources.archive import CHANGE_TOPIC, CUSTOMER_EXPORT
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION
 from scorewire.storage.outputs import VersionedTable, write_table
-from scorewire.storage.scratch import materialize
 
 
 def cdc_birthyear(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -100,7 +99,7 @@ def customer_upsert(spark: SparkSession, data_dir: str, table_path: str | None =
 def birthday_versions(saved_profiles: DataFrame) -> DataFrame:
     """One row per run of an email's consecutive profiles with the same `birthDay`."""
     saves = scan_in_order(
-        materialize(saved_profiles.select("email", "birthDay", *ARRIVAL_ORDER)),
+        saved_profiles.select("email", "birthDay", *ARRIVAL_ORDER),
         ["email"],
         ARRIVAL_ORDER,
         before=Previous(F.col("birthDay")),
@@ -108,7 +107,7 @@ def birthday_versions(saved_profiles: DataFrame) -> DataFrame:
         all_saves=Total(F.lit(1)),
     )
     versions = scan_in_order(
-        materialize(saves.where(~F.col("birthDay").eqNullSafe(F.col("before")))),
+        saves.where(~F.col("birthDay").eqNullSafe(F.col("before"))),
         ["email"],
         ["save_no"],
         version_no=RunningTotal(F.lit(1)),

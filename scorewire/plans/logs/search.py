@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from scorewire.operators.joins import lookup_join
 from scorewire.operators.rows import containing, not_null
 from scorewire.settings import INLINE_TERMS
-from scorewire.sources.archive import APP_LOG, SEARCH_TERMS
-
-LINE_ID = ("file_id", "line_no")
+from scorewire.sources.archive import APP_LOG, LINE_ID, SEARCH_TERMS
 
 _ANCHOR_BYTES = (1, 2, 4, 8)
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.operators.timeline import Latest, scan_in_order
-from scorewire.sources.archive import APP_LOG
-from scorewire.storage.scratch import materialize
+from scorewire.sources.archive import APP_LOG, LINE_ID
 
 # What marks a record as an error, and how the lines begin that continue a record.
 ERROR_MARKER = "SEVERE: "
@@ -18,7 +17,7 @@ def error_traces(log: DataFrame) -> DataFrame:
 
     A continuation belongs to the nearest other line before it in its file; continuations at the
     start of a file have none and are dropped. Only the texts of errors and continuations are
-    shuffled.
+    shuffled, and only the lines of a single record, which make one value, are ever gathered.
     """
     line = F.col("line_text")
     continues = line.startswith(FRAME_PREFIX) | line.startswith(CAUSE_PREFIX)
@@ -28,11 +27,18 @@ def error_traces(log: DataFrame) -> DataFrame:
         continues.alias("continues"),
         F.when(continues | line.contains(ERROR_MARKER), line).alias("line_text"),
     )
-    head = F.when(~F.col("continues"), F.struct("line_no", line.isNotNull().alias("is_error")))
+    starts = ~F.col("continues")
+    headed = scan_in_order(
+        outline,
+        ["file_id"],
+        ["line_no"],
+        row_id=LINE_ID,
+        first_line_no=Latest(F.when(starts, F.col("line_no"))),
+        last_error_no=Latest(F.when(starts & line.isNotNull(), F.col("line_no"))),
+    )
     records = (
-        scan_in_order(materialize(outline), ["file_id"], ["line_no"], head=Latest(head))
-        .where("head.is_error")
-        .groupBy("file_id", F.col("head.line_no").alias("first_line_no"))
+        headed.where(F.col("first_line_no") == F.col("last_error_no"))
+        .groupBy("file_id", "first_line_no")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
     )
     texts = F.col("lines.line_text")

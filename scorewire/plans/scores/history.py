@@ -11,11 +11,10 @@ from scorewire.operators.timeline import Previous, RunningTotal, Total, scan_in_
 from scorewire.records.risk import READING_ORDER, on_time_readings, readings
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.sources.topics import POSITION
-from scorewire.storage.scratch import materialize
 
 
 def _histories(risk_readings: DataFrame) -> DataFrame:
-    return materialize(risk_readings.select(*POSITION, "customer", "risk_time", "score"))
+    return risk_readings.select(*POSITION, "customer", "risk_time", "score")
 
 
 def summarize_customers(risk_readings: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def risk_moving_average(spark: SparkSession, data_dir: str, days: int = 7) -> Da
     histories = _histories(readings(RISK_TOPIC.read(spark, data_dir)))
     count, mean = f"readings_{days}d", f"mean_{days}d"
     averaged = trailing_mean(
-        histories, "customer", "risk_time", "score", timedelta(days=days), count, mean
+        histories, "customer", "risk_time", "score", timedelta(days=days), count, mean, POSITION
     )
     return averaged.select(*histories.columns, count, mean)
 
@@ -65,7 +64,9 @@ def risk_smoothed_score(spark: SparkSession, data_dir: str, weight: float = 0.2)
     new one by `weight` of the distance, however much time has passed.
     """
     histories = _histories(readings(RISK_TOPIC.read(spark, data_dir)))
-    smoothed = exponential_mean(histories, "customer", READING_ORDER, "score", weight, "smoothed")
+    smoothed = exponential_mean(
+        histories, "customer", READING_ORDER, "score", weight, "smoothed", POSITION
+    )
     return smoothed.drop("risk_time")
 
 
@@ -75,6 +76,7 @@ def score_jumps(risk_readings: DataFrame, threshold: float) -> DataFrame:
         _histories(risk_readings),
         ["customer"],
         READING_ORDER,
+        row_id=POSITION,
         previous_time=Previous(F.col("risk_time")),
         previous_score=Previous(F.col("score")),
     ).withColumn("delta", F.col("score") - F.col("previous_score"))
@@ -101,10 +103,11 @@ def negative_streaks(risk_readings: DataFrame, min_readings: int) -> DataFrame:
         _histories(risk_readings),
         ["customer"],
         READING_ORDER,
+        row_id=POSITION,
         recoveries=RunningTotal(recovery),
         all_recoveries=Total(recovery),
     )
-    streaks = materialize(
+    streaks = (
         counted.where(F.col("score") < 0)
         .groupBy("customer", "recoveries")
         .agg(

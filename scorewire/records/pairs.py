@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scorewire.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_sides
 from scorewire.records.customers import customer_years
 from scorewire.records.risk import customer_scores
+from scorewire.settings import SHUFFLE_PARTITIONS
 from scorewire.sources.topics import POSITION
 from scorewire.storage.scratch import materialize
 
@@ -65,19 +66,29 @@ class JoinSpread:
         return scores, years
 
     def pairs(self, scores: DataFrame, years: DataFrame) -> DataFrame:
-        """The pairs of two batches or of two streams."""
+        """`customer`, `score`, `email` and `birthYear` for each pair. The sides may be streams."""
         scores, years = self.sides(scores, years)
-        return _as_pairs(scores.join(years.hint("merge"), list(PAIR_KEY)))
+        return _as_pairs(scores.join(years, list(PAIR_KEY)))
 
 
 def archived_pairs(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
-    """The pairs of two batches of messages. Scores are shuffled only if the profiles are many."""
+    """The pairs of two batches of messages.
+
+    The scores stay where they are if the profiles fit a broadcast and nobody has very many.
+    """
     scores = customer_scores(risk_messages)
     years = materialize(customer_years(change_messages).drop("msg_ts"))
+    busy_in_profiles = find_hot_keys(years, ["customer"], POSITION)
     narrow = years.drop(*POSITION)
-    if fits_broadcast(narrow):
+    if not busy_in_profiles and fits_broadcast(narrow):
         return _as_pairs(scores.join(F.broadcast(narrow), "customer"))
-    return JoinSpread.measure(scores, years).pairs(scores, years)
+
+    spread = JoinSpread(find_hot_keys(scores, ["customer"], POSITION), busy_in_profiles)
+    # Left to itself, Spark would merge partitions by their input, however many pairs they give.
+    partitions = SHUFFLE_PARTITIONS.of(scores.sparkSession)
+    sides = spread.sides(scores, years)
+    scores, years = (side.repartition(partitions, *PAIR_KEY) for side in sides)
+    return _as_pairs(scores.join(years.hint("merge"), list(PAIR_KEY)))
 
 
 def _as_pairs(joined: DataFrame) -> DataFrame:

@@ -84,13 +84,8 @@ def with_score_texts(rows: DataFrame, json: Column) -> DataFrame:
 
 def with_record_columns(rows: DataFrame, json: Column) -> DataFrame:
     """Add `customer` and `score` as text and `riskDate` as a date; each is null if unreadable."""
-    return _with_risk_columns(
-        rows,
-        json,
-        customer=F.col("customer"),
-        score=F.col("score"),
-        riskDate=calendar_date(F.col("riskDate")),
-    )
+    texts = _with_risk_columns(rows, json, **{name: F.col(name) for name in RISK.names})
+    return texts.withColumn("riskDate", calendar_date(F.col("riskDate")))
 
 
 def with_reading_columns(rows: DataFrame, json: Column) -> DataFrame:

@@ -36,8 +36,11 @@ INLINE_TERMS = Setting("spark.scorewire.inlineTerms", 256)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 # Spark's default for timestamps is a deprecated type that is slow to write and has no statistics
-# to skip files by.
-PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# to skip files by. With a few files open at once, an output with few partitions needs no sort.
+PARQUET_DEFAULTS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+}
 
 
 @contextmanager

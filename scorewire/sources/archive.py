@@ -42,6 +42,9 @@ CUSTOMER_EXPORT = ArchivedTable(
 )
 SEARCH_TERMS = ArchivedTable("search_terms", "term_id bigint, term string")
 
+# The columns that identify a line of `APP_LOG`.
+LINE_ID = ("file_id", "line_no")
+
 TABLES = (RISK_TOPIC, CHANGE_TOPIC, APP_LOG, TEXT_FILES, CUSTOMER_EXPORT, SEARCH_TERMS)
 
 

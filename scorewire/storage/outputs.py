@@ -57,6 +57,11 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
+        if (self._root / f"batch={batch_id + 1}").exists():
+            raise ValueError(
+                f"{self._root.path} is past batch {batch_id}; "
+                "a stream with a new checkpoint needs a new folder"
+            )
         name = f"batch={batch_id}"
         if not (self._root / name).exists():
             _publish(rows, self._root, name)

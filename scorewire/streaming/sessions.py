@@ -1,7 +1,7 @@
 """Visits and silences: two views of the gaps between a customer's scores.
 
 Spark's own session windows show a session only after it has closed. These jobs keep the open
-sessions in a table beside the checkpoint instead, where they can be read at any time.
+sessions in a table of their own instead, where they can be read at any time.
 """
 
 from collections.abc import Callable
@@ -27,8 +27,9 @@ VISITS = (
 SILENCES = "customer string, last_ts timestamp, alert_ts timestamp"
 
 
-def _open_sessions(spark: SparkSession, run: RunOptions) -> VersionedTable:
-    return VersionedTable(spark, run.state_path("open-sessions"))
+def _open_sessions(spark: SparkSession, folder: str) -> VersionedTable:
+    """They lie in the output folder, under a name that readers of that folder skip."""
+    return VersionedTable(spark, f"{folder.rstrip('/')}/_open")
 
 
 def _start_closing_sessions(
@@ -47,7 +48,7 @@ def _start_closing_sessions(
     session of that arrival is always still open, so the open sessions also carry the clock.
     """
     spark = events.sparkSession
-    output, carried = BatchFolder(spark, folder), _open_sessions(spark, run)
+    output, carried = BatchFolder(spark, folder), _open_sessions(spark, folder)
     measures = {**measures, "msg_ts": F.max}
 
     def process(pieces: DataFrame, batch_id: int) -> None:
@@ -89,9 +90,9 @@ def start_visits(
     )
 
 
-def read_visits(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+def read_visits(spark: SparkSession, folder: str) -> DataFrame:
     """All visits as of the job's last finished batch, those that are still open included."""
-    carried = _open_sessions(spark, RunOptions(checkpoint))
+    carried = _open_sessions(spark, folder)
     next_batch = carried.version() + 1
     closed = BatchFolder(spark, folder).read(VISITS, before=next_batch)
     return closed.unionByName(_as_visits(carried.read(before=next_batch))) if next_batch else closed
@@ -105,7 +106,7 @@ def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
     replay.through(start_visits, replay.output.path)
-    return read_visits(spark, replay.output.path, replay.run.checkpoint)
+    return read_visits(spark, replay.output.path)
 
 
 def start_silence_alerts(

@@ -97,7 +97,6 @@ def test_every_live_job_runs_from_the_command_line(spark, command, archive, tmp_
         "folder": ["--folder", output],
         "table_path": ["--table-path", output],
         "set_aside_folder": ["--set-aside-folder", tmp_path / "aside"],
-        "checkpoint": ["--checkpoint", tmp_path / "checkpoint"],
         "run": ["--checkpoint", tmp_path / "checkpoint", "--until-end", "--partitions", 1],
     }
 

@@ -139,6 +139,8 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
             archive.reading("erratic_scores", round(dice.gauss(0, 20), 2), time)
             archive.risk(risk("wrong_clock", round(dice.gauss(), 2), at(days=-9000)), time)
             archive.reading("garbled_messages", dice.choice(["n/a", round(dice.gauss(), 2)]), time)
+    for no in range(7):
+        archive.reading("keen newcomer", no % 4, at(days=no % 2))
     flagged = anomalies.risk_anomaly_model(spark, archive.write(tmp_path)).where("is_anomaly")
     planted = ["shared_login", "stuck_scores", "erratic_scores", "wrong_clock", "garbled_messages"]
     assert_rows(flagged.select("customer", "reason"), zip(planted, planted))

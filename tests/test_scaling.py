@@ -45,13 +45,13 @@ def skewed(spark) -> DataFrame:
 
 BY_KEY = {
     "previous": lambda rows: scan_in_order(
-        rows, ["key"], ["time", "id"], result=Previous(F.col("value"))
+        rows, ["key"], ["time", "id"], ["id"], result=Previous(F.col("value"))
     ),
     "trailing_mean": lambda rows: trailing_mean(
-        rows, "key", "time", "value", timedelta(days=7), "count", "result"
+        rows, "key", "time", "value", timedelta(days=7), "count", "result", ["id"]
     ),
     "exponential_mean": lambda rows: exponential_mean(
-        rows, "key", ["time", "id"], "value", 0.2, "result"
+        rows, "key", ["time", "id"], "value", 0.2, "result", ["id"]
     ),
     "lookup_join": lambda rows: lookup_join(
         rows, rows.groupBy("key").agg(F.max("value").alias("result")), ["key"], ["id"]
@@ -73,6 +73,13 @@ def test_no_task_gets_much_of_a_hot_key(spark, skewed, operator):
     assert max(loads) < ROWS / 10
 
 
+def test_windows_and_summaries_share_one_scan_and_one_shuffle(skewed, plan_of):
+    scanned = BY_KEY["previous"](skewed).agg(F.max("result"))
+    scanned.collect()
+    executed = plan_of(scanned).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == executed.count("ReusedExchange") == 1
+
+
 def test_the_list_of_cuts_does_not_grow_with_the_rows(spark, skewed, monkeypatch):
     monkeypatch.setattr(slices, "MAX_CUTS", 30)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 100}):

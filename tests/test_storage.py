@@ -82,6 +82,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         folder.append(spark.range(1), batch_id)
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(0, 0), (0, 1)])
+    with pytest.raises(ValueError, match="new checkpoint needs a new folder"):
+        folder.append(spark.range(1), 0)
 
 
 @pytest.mark.parametrize(

@@ -202,7 +202,7 @@ def test_a_late_reading_unites_two_visits(spark, scores, output, run, resume):
     job = partial(sessions.start_visits, spark, scores.source, output.path, run)
     scores.deliver(punctual("ann", 1.0), punctual("ann", 2.0, minutes=60))
     resume(job)
-    assert sessions.read_visits(spark, output.path, run.checkpoint).count() == 2
+    assert sessions.read_visits(spark, output.path).count() == 2
     scores.deliver((risk("ann", 6.0, at(minutes=30)), at(hours=24)), punctual("bob", 0.0, days=3))
     resume(job)
     closed = spark.read.parquet(output.path).drop("batch")
