@@ -115,11 +115,12 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
     )
 }
 
-# The streaming jobs on live input, named like their replays without `stream_`.
+# The streaming jobs on live input. The replay of NAME, if it has one, is `stream_NAME`.
 LIVE_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "text_folder": logs.start_line_archive,
     "log_risk": logs.start_log_risk,
     "log_level_counts": logs.start_level_counts,
+    "topic_archive": topics.start_topic_archive,
     "risk_events": topics.start_risk_events,
     "cdc_birthyear": topics.start_birth_years,
     "cdc_republish": topics.start_republishing,

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewire.catalog import ARCHIVE_JOBS, LIVE_JOBS, STORED_RESULTS
 from scorewire.cli.options import call_with_options, declare_options
+from scorewire.plans.logs.importing import numbered_log_lines
 from scorewire.plans.logs.risk_lines import risk_mentions
 from scorewire.plans.logs.text_files import DEFAULT_KEYWORDS, count_keywords
 from scorewire.records.views import register_archive
+from scorewire.sources.archive import APP_LOG
 from scorewire.sources.folders import read_lines
 
 
@@ -29,6 +31,14 @@ def _count_risk_lines(spark: SparkSession, given: Namespace) -> None:
     mentions.printSchema()
 
 
+def _import_logs(spark: SparkSession, given: Namespace) -> None:
+    """Write a folder of log files, with a subfolder per server, as an archive's table app_log.
+
+    The archive must not have that table yet.
+    """
+    numbered_log_lines(spark, given.path).write.parquet(APP_LOG.path(given.archive))
+
+
 def _run_sql(spark: SparkSession, given: Namespace) -> None:
     """Run SQL on the tables of an archive and on the views of their decoded records.
 
@@ -64,15 +74,17 @@ def _declare_report(parser: ArgumentParser) -> None:
     group.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
 
 
-def _add_command(commands, name: str, described_by: Callable, action: Callable) -> ArgumentParser:
-    description = inspect.getdoc(described_by)
+def _add_command(
+    commands, name: str, action: Callable, function: Callable | None = None
+) -> ArgumentParser:
+    description = inspect.getdoc(function or action)
     parser = commands.add_parser(
         name,
         help=description.splitlines()[0].replace("%", "%%"),
         description=description,
         formatter_class=RawDescriptionHelpFormatter,
     )
-    parser.set_defaults(action=action)
+    parser.set_defaults(action=action, function=function)
     return parser
 
 
@@ -82,8 +94,7 @@ def _add_jobs(
     group = commands.add_parser(name, help=help_text, description=help_text)
     jobs = group.add_subparsers(metavar="JOB", required=True)
     for job_name, function in functions.items():
-        parser = _add_command(jobs, job_name, function, action)
-        parser.set_defaults(function=function)
+        parser = _add_command(jobs, job_name, action, function)
         declare_options(parser, function)
         if action is _run_batch:
             _declare_report(parser)
@@ -99,17 +110,21 @@ def build_parser() -> ArgumentParser:
     _add_jobs(commands, "stream", "Start or resume a job on live input.", LIVE_JOBS, _run_stream)
     _add_jobs(commands, "show", "Read what a job has stored.", STORED_RESULTS, _run_batch)
 
-    sql = _add_command(commands, "sql", _run_sql, _run_sql)
+    sql = _add_command(commands, "sql", _run_sql)
     sql.add_argument("statement")
     sql.add_argument("--archive", required=True, help="folder with the archived tables")
     _declare_report(sql)
 
-    keywords = _add_command(commands, "count-keywords", _count_keywords, _count_keywords)
+    keywords = _add_command(commands, "count-keywords", _count_keywords)
     keywords.add_argument("path", help="a text file, folder or glob")
     keywords.add_argument("-k", "--keyword", action="append", help="repeatable (default: a and b)")
 
-    risk_lines = _add_command(commands, "count-risk-lines", _count_risk_lines, _count_risk_lines)
+    risk_lines = _add_command(commands, "count-risk-lines", _count_risk_lines)
     risk_lines.add_argument("path", help="a log file, folder or glob")
+
+    logs = _add_command(commands, "import-logs", _import_logs)
+    logs.add_argument("path", help="the log folder")
+    logs.add_argument("--archive", required=True, help="folder with the archived tables")
     return parser
 
 

@@ -133,6 +133,10 @@ _PARAMETERS = {
         (_required("--archive", "folder with the archived tables"),),
         lambda spark, given: given.archive,
     ),
+    "topic": _Parameter(
+        (_required("--topic", "topic to read"), _declare_kafka),
+        lambda spark, given: _topic(given.topic, given),
+    ),
     "risk_topic": _Parameter(
         (_required("--risk-topic", "topic of the risk scores"), _declare_kafka),
         lambda spark, given: _topic(given.risk_topic, given),

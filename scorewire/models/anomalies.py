@@ -16,7 +16,7 @@ from scorewire.schemas import CONTACT
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.storage.scratch import materialize
 
-# Quantities are judged, and learned, only for accounts with this many readings.
+# Quantities are compared, and learned, only for accounts with this many readings.
 _MIN_READINGS = 5
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -29,7 +29,7 @@ _DAYS_OF_DOUBT = 3
 
 
 def account_behaviour(risk_messages: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per scored customer, with the evidence that accounts are judged by."""
+    """One row per scored customer, with the evidence on which accounts are flagged."""
     parsed = with_reading_columns(risk_messages, F.col("msg_value"))
     parsed = parsed.where(F.col("customer") != "")
     lag_seconds = micros_between(F.col("risk_time"), F.col("msg_ts")) / 1e6
@@ -119,7 +119,7 @@ def risk_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 4.
     """Flag the accounts whose scores should not be taken as one person's real risk.
 
     One row per scored customer: the `anomaly_score`, whether it exceeds `threshold`, the `reason`
-    if so, and the counts that it was judged by.
+    if so, and the counts behind the score.
     """
     contacts = profiles(CHANGE_TOPIC.read(spark, data_dir), CONTACT)
     return flag_accounts(account_behaviour(RISK_TOPIC.read(spark, data_dir), contacts), threshold)

@@ -72,7 +72,7 @@ def _fit_probability(examples: DataFrame) -> Column:
 def dropout_probabilities(risk_readings: DataFrame, cut: datetime) -> DataFrame:
     """For each customer scored before the cut, the `probability` of no reading in the horizon.
 
-    `dropped` is what then really happened, for judging the model; it is not learned from.
+    `dropped` is what then really happened, for evaluating the model; it is not learned from.
     """
     views = materialize(_attendance(risk_readings, cut))
     probability = _fit_probability(views.where(is_training_view()))

@@ -17,11 +17,14 @@ from scorewire.storage.scratch import materialize
 
 WILDCARD = "<*>"
 
+# Patterns of values and what replaces them, in order. One pattern that looked behind for the start
+# of an email would cost more than all of these together.
 _MASKS = {
-    "<json>": rf"(?s){OBJECT_START}(?:.*\}}|.*)",
-    "<email>": r"(?<!\S)[^\s@]++@\S++",
-    "<time>": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\S*+",
-    "<num>": r"\d++(?:\.\d++)?",
+    rf"(?s){OBJECT_START}(?:.*\}}|.*)": "<json>",
+    r"\A[^\s@]++@\S++": "<email>",
+    r" [^\s@]++@\S++": " <email>",
+    r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\S*+": "<time>",
+    r"\d++(?:\.\d++)?": "<num>",
 }
 _COUNTS = ("line_count", "risk_lines", "missed_lines")
 _SLOT = ("width", "position", "word")
@@ -35,8 +38,8 @@ def line_shapes(log: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     shape = line
-    for name, pattern in _MASKS.items():
-        shape = F.regexp_replace(shape, pattern, name)
+    for pattern, mask in _MASKS.items():
+        shape = F.regexp_replace(shape, pattern, mask)
     parsed = with_score_texts(log, F.when(line.contains('"score"'), first_object(line)))
     has_risk = F.col("customer").isNotNull() & F.col("score").isNotNull()
     return (

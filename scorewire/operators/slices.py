@@ -18,8 +18,8 @@ from scorewire.storage.scratch import materialize
 
 SLICE = "_slice"
 
-# Slices grow with the input rather than exceed this many cuts. That bounds the probe, the list
-# of cuts and any table with a row per slice.
+# Slices grow with the input so that there are at most about this many cuts. That bounds the probe
+# that is sorted, the list of cuts, and any table with a row per slice.
 MAX_CUTS = 16_384
 
 _CUTS_PER_PARTITION = 16
@@ -51,7 +51,8 @@ class Cuts:
         place = F.struct(F.xxhash64(*key).alias("key_hash"), *map(as_number, order))
         if row_id:
             share = min(1.0, _PROBES_PER_LARGE_KEY / LARGE_GROUP_ROWS.of(rows.sparkSession))
-            places = materialize(probe(rows, row_id, share).select(place.alias("place")))
+            picked = probe(rows, row_id, share).select(place.alias("place"))
+            places = materialize(picked.hint("rebalance"))
         else:
             share, places = 1.0, rows.select(place.alias("place"))
         return cls(place, places.schema[0].dataType, _quantiles_of_large_keys(places, share))

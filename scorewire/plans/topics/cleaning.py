@@ -22,7 +22,7 @@ class ValidatedTables(NamedTuple):
     quarantine: DataFrame
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def with_outcome(messages: DataFrame) -> DataFrame:
     """Add each message's typed fields and its `outcome`: its first defect, or 'valid'."""
     outcome = (
         F.when(F.col("msg_value").isNull(), "no_value")
@@ -42,7 +42,7 @@ def load_validated(messages: DataFrame, table_path: str | None = None) -> Valida
     filled in one pass and appear together, so no failure can leave a message in both or neither.
     """
     is_valid = F.col("outcome") == "valid"
-    routed = judge_messages(messages).select(
+    routed = with_outcome(messages).select(
         *ARRIVAL_ORDER,
         "outcome",
         *(F.when(is_valid, F.col(name)).alias(name) for name in _TYPED),

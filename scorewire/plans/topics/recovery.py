@@ -1,4 +1,4 @@
-"""Scores that the topic lost but the logs kept, and the other way round.
+"""Scores that the topic lost but the logs kept, and the reverse.
 
 A *scoring* is a distinct customer, instant and numeric score, however often and in whatever
 spelling it was sent or logged.

@@ -18,7 +18,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is never sorted in one task.
+# A key with more rows than this is cut into slices if it would unbalance a sort.
 LARGE_GROUP_ROWS = Setting("spark.scorewire.largeGroupRows", 50_000)
 
 # A lookup table is broadcast only if its measured size is at most this.
@@ -36,11 +36,8 @@ INLINE_TERMS = Setting("spark.scorewire.inlineTerms", 256)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 # Spark's default for timestamps is a deprecated type that is slow to write and has no statistics
-# to skip files by. With a few files open at once, an output with few partitions needs no sort.
-PARQUET_DEFAULTS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
-}
+# to skip files by.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @contextmanager

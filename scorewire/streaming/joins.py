@@ -160,8 +160,10 @@ def start_bounded_join(
         F.unix_micros(arrival).alias("profile_micros"),
     ).withWatermark("profile_ts", run.watermark_delay())
 
-    in_reach = (scores.risk_micros - years.profile_micros).between(-micros(before), micros(after))
-    # Spark learns when to forget a record only from a condition on the timestamps themselves.
+    # Spark learns when to forget a record from the inequalities, and can read only those on the
+    # timestamps themselves. So these are generous, and the exact test is put as an equality.
+    lag = scores.risk_micros - years.profile_micros
+    in_reach = lag == F.least(F.greatest(lag, F.lit(-micros(before))), F.lit(micros(after)))
     still_needed = scores.risk_ts.between(
         years.profile_ts - F.make_dt_interval(secs=F.lit((before + _CLOCK_CHANGE).total_seconds())),
         years.profile_ts + F.make_dt_interval(secs=F.lit((after + _CLOCK_CHANGE).total_seconds())),

@@ -1,4 +1,4 @@
-"""Jobs that decode, route or thin out a single topic."""
+"""Jobs that archive, decode, route or thin out a single topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ ROUTED = (
 )
 
 
+def start_topic_archive(
+    spark: SparkSession, topic: Topic, folder: str, run: RunOptions
+) -> StreamingQuery:
+    """Append a topic's messages unchanged, such as to `risk_topic.parquet` in an archive."""
+    return start_appending(topic.stream(spark), FolderSink(folder), run)
+
+
 def start_risk_events(
     spark: SparkSession, risk_topic: Topic, sink: Sink, run: RunOptions
 ) -> StreamingQuery:

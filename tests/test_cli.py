@@ -7,6 +7,8 @@ import pytest
 
 from scorewire.catalog import ARCHIVE_JOBS, LIVE_JOBS, STORED_RESULTS
 from scorewire.cli.main import build_parser, main
+from scorewire.settings import session_settings
+from scorewire.sources.archive import APP_LOG
 from tests.compare import assert_rows
 from tests.inputs import Archive, at, profile, risk
 
@@ -79,6 +81,30 @@ def test_a_stream_can_append_to_a_table_of_the_catalog(spark, command, archive,
     assert_rows(spark.table("birth_years"), [("ann", "1950"), ("bob", "1960")])
 
 
+def test_imported_logs_are_numbered_across_the_blocks_of_a_file(
+    spark, command, tmp_path, either_scale
+):
+    expected = []
+    for folder, server, count in [("app-1", "app-1", 3000), ("server_name=app-2", "app-2", 2)]:
+        (tmp_path / "logs" / folder).mkdir(parents=True)
+        lines = [f"line {no}" for no in range(count)]
+        (tmp_path / "logs" / folder / "today.log").write_text("\r\n".join(lines))
+        expected += [(server, no, line) for no, line in enumerate(lines, start=1)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        command("import-logs", tmp_path / "logs", "--archive", tmp_path)
+    log = APP_LOG.read(spark, str(tmp_path))
+    assert_rows(log.select("server_name", "line_no", "line_text"), expected)
+
+
+def test_an_archived_topic_can_be_read_and_replayed(command, archive, tmp_path):
+    command(
+        *("stream", "topic_archive", "--topic", f"{archive}/risk_topic.parquet", "--until-end"),
+        *("--folder", tmp_path / "risk_topic.parquet", "--checkpoint", tmp_path / "checkpoint"),
+    )
+    for job in ("risk_events", "stream_risk_events"):
+        assert command("run", job, "--archive", tmp_path).count("ann") == 2
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_every_live_job_runs_from_the_command_line(spark, command, archive, tmp_path, name):
     log = tmp_path / "logs" / "server_name=app-1" / "today.log"
@@ -87,6 +113,7 @@ def test_every_live_job_runs_from_the_command_line(spark, command, archive, tmp_
     joined, output = tmp_path / "joined", tmp_path / "output"
     spark.sql("""SELECT 'ann' key, '{"birthYear":"1950"}' value""").write.parquet(str(joined))
     options = {
+        "topic": ["--topic", f"{archive}/risk_topic.parquet"],
         "risk_topic": ["--risk-topic", f"{archive}/risk_topic.parquet"],
         "change_topic": ["--change-topic", f"{archive}/change_topic.parquet"],
         "export": ["--export", f"{archive}/customer_export.parquet"],

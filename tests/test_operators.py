@@ -141,7 +141,7 @@ def test_lookup_join_equals_a_plain_join(stored, dice, either_scale, how):
     assert_rows(lookup_join(facts, lookup, ["key"], ["no"], how), expected)
 
 
-def test_broadcast_is_judged_by_the_rows_and_not_by_their_files(spark):
+def test_broadcast_is_decided_by_the_rows_and_not_by_their_files(spark):
     compressible = materialize(spark.range(1000).select(F.repeat(F.lit("x"), 5000).alias("text")))
     with session_settings(spark, {BROADCAST_BYTES.key: 1_000_000}):
         assert not fits_broadcast(compressible)
