@@ -13,11 +13,6 @@ def before_first(text: Column, separator: str) -> Column:
     return F.substring_index(text, separator, 1)
 
 
-def after_last(text: Column, separator: str) -> Column:
-    """The text after the last separator, or all of it if there is none."""
-    return F.substring_index(text, separator, -1)
-
-
 def split_lines(text: Column) -> Column:
     """A file's lines, which end at CRLF, LF or CR. A final ending starts no further line."""
     unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))

@@ -4,7 +4,6 @@ A *risk record* is whatever a message says, as text and unchecked. A *reading* i
 that can be computed with: it has a non-empty customer, a numeric score and a full instant.
 """
 
-import string
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.encoding import utf8_text
 from scorewire.functions.json_text import field_names, if_well_formed, parse_leniently
-from scorewire.functions.text import after_last, finite_number, number_value
+from scorewire.functions.text import finite_number, number_value
 from scorewire.functions.times import calendar_date, instant, micros, micros_between
 from scorewire.operators.rows import not_null, with_columns_once
+from scorewire.records.usual_layout import cut_fields, has_usual_layout
 from scorewire.schemas import RISK
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION
 
@@ -25,45 +25,19 @@ READING_ORDER = ("risk_time", *POSITION)
 MAX_EARLINESS = timedelta(minutes=5)
 MAX_LATENESS = timedelta(hours=24)
 
-# The layout in which the application writes risk JSON: no white space, no escapes, and a score
-# that is spelled the way the JSON parser would spell it. The letters are listed one by one
-# because Java matches a list much faster than ranges.
-_USUAL_LAYOUT = (
-    rf'\A\{{"customer":"[{string.ascii_letters}{string.digits}.@_+\-]*+"'
-    r',"score":-?(?:0|[1-9]\d{0,5})\.(?:0|\d{0,2}[1-9])'
-    r',"riskDate":"[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ"\}\z'
-)
-
-
-def _has_usual_layout(json: Column) -> Column:
-    return json.cast("string").rlike(_USUAL_LAYOUT)
-
-
-def _cut_usual_layout(json: Column) -> dict[str, Column]:
-    """The fields of bytes in the usual layout, in which only two parts vary in length."""
-    opening, between, time = '{"customer":"', '","score":', "YYYY-MM-DDThh:mm:ss.sssZ"
-    closing = f',"riskDate":"{time}"}}'
-    start, length = F.lit(len(opening) + 1), F.length(json) - len(opening + closing)
-    score = after_last(F.substr(json, start, length).cast("string"), ":")
-    customer = F.substr(json, start, length - F.octet_length(score) - len(between))
-    risk_date = F.substring(json, -len(time + '"}'), len(time))
-    fields = {"customer": customer, "score": score, "riskDate": risk_date}
-    return {name: field.cast("string") for name, field in fields.items()}
-
 
 def _with_risk_columns(rows: DataFrame, json: Column, **columns: Column) -> DataFrame:
     """Add columns that are computed from the risk JSON in a column of text or bytes.
 
-    Their expressions can use the declared fields as text, `well_formed` and `is_usual`. Parsing
-    is the largest cost of most jobs, so JSON in the usual layout is just cut apart.
-    Everything else goes to the JSON parser, which would give the same fields.
+    Their expressions can use the fields of `RISK` as text, `well_formed`, and `is_usual` for JSON
+    in the `usual_layout`, whose score and time need no further check of their shape.
     """
     text, is_usual = F.col("_json"), F.col("is_usual")
-    cut, parsed = _cut_usual_layout(text), if_well_formed(F.col("_parsed"), RISK)
+    cut, parsed = cut_fields(text), if_well_formed(F.col("_parsed"), RISK)
     texts = {name: F.when(is_usual, cut[name]).otherwise(parsed[name]) for name in RISK.names}
     fields = (
         rows.withColumn("_json", json.cast("binary"))
-        .withColumn("is_usual", _has_usual_layout(text))
+        .withColumn("is_usual", has_usual_layout(text))
         .withColumn("_parsed", F.when(~is_usual, parse_leniently(utf8_text(text), RISK)))
         .withColumns({**texts, "well_formed": is_usual | parsed.isNotNull()})
     )
@@ -72,9 +46,7 @@ def _with_risk_columns(rows: DataFrame, json: Column, **columns: Column) -> Data
 
 def risk_field_names(json: Column) -> Column:
     """The names of all top-level fields in risk JSON, declared or not."""
-    return F.when(_has_usual_layout(json), F.lit(RISK.names)).otherwise(
-        field_names(utf8_text(json))
-    )
+    return F.when(has_usual_layout(json), F.lit(RISK.names)).otherwise(field_names(utf8_text(json)))
 
 
 def with_score_texts(rows: DataFrame, json: Column) -> DataFrame:

@@ -1,0 +1,36 @@
+"""A shortcut past the JSON parser for risk JSON exactly as the application writes it.
+
+Parsing is the largest cost of most jobs, and most messages look alike: the three declared fields in
+order, no white space, no escapes, and a score spelled the way the parser would spell it. Cutting
+those apart gives the same fields as parsing them. If producers change the layout, jobs get slower
+but stay right.
+"""
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The letters are listed one by one because Java matches a list much faster than ranges.
+_PATTERN = (
+    rf'\A\{{"customer":"[{string.ascii_letters}{string.digits}.@_+\-]*+"'
+    r',"score":-?(?:0|[1-9]\d{0,5})\.(?:0|\d{0,2}[1-9])'
+    r',"riskDate":"[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ"\}\z'
+)
+
+
+def has_usual_layout(json: Column) -> Column:
+    """Whether the bytes may be passed to `cut_fields`."""
+    return json.cast("string").rlike(_PATTERN)
+
+
+def cut_fields(json: Column) -> dict[str, Column]:
+    """The fields of bytes in the usual layout, in which only two parts vary in length."""
+    opening, between, time = '{"customer":"', '","score":', "YYYY-MM-DDThh:mm:ss.sssZ"
+    closing = f',"riskDate":"{time}"}}'
+    start, length = F.lit(len(opening) + 1), F.length(json) - len(opening + closing)
+    score = F.substring_index(F.substr(json, start, length).cast("string"), ":", -1)
+    customer = F.substr(json, start, length - F.octet_length(score) - len(between))
+    risk_date = F.substring(json, -len(time + '"}'), len(time))
+    fields = {"customer": customer, "score": score, "riskDate": risk_date}
+    return {name: field.cast("string") for name, field in fields.items()}

@@ -55,15 +55,18 @@ class BatchFolder:
         self._spark = spark
         self._root = Location(spark, path)
 
+    def has(self, batch_id: int) -> bool:
+        return (self._root / f"batch={batch_id}").exists()
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
-        if (self._root / f"batch={batch_id + 1}").exists():
+        if self.has(batch_id + 1):
             raise ValueError(
                 f"{self._root.path} is past batch {batch_id}; "
                 "a stream with a new checkpoint needs a new folder"
             )
         name = f"batch={batch_id}"
-        if not (self._root / name).exists():
+        if not self.has(batch_id):
             _publish(rows, self._root, name)
         return rows.sparkSession.read.schema(rows.schema).parquet((self._root / name).path)
 

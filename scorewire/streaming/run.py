@@ -14,7 +14,7 @@ from scorewire.settings import (
     session_defaults,
     session_settings,
 )
-from scorewire.storage.outputs import VersionedTable
+from scorewire.storage.outputs import BatchFolder, VersionedTable
 from scorewire.storage.scratch import scratch_scope
 from scorewire.streaming.sinks import Sink
 
@@ -105,6 +105,23 @@ def start_per_batch(
     )
 
 
+def _read_through(batch: DataFrame) -> None:
+    """Spark commits an aggregation's state only when the batch is read, even a repeated one."""
+    batch.write.format("noop").mode("append").save()
+
+
+def start_appending_updates(aggregated: DataFrame, folder: str, run: RunOptions) -> StreamingQuery:
+    """Append to a `BatchFolder` the rows of an aggregation that each micro-batch changes."""
+    output = BatchFolder(aggregated.sparkSession, folder)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if output.has(batch_id):
+            _read_through(batch)
+        output.append(batch, batch_id)
+
+    return start_per_batch(aggregated, append, run, "update")
+
+
 def start_merging(
     stream: DataFrame, table: VersionedTable, run: RunOptions, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -112,8 +129,7 @@ def start_merging(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.version() == batch_id:
-            # Spark commits an aggregation's state only when the whole batch has been read.
-            batch.write.format("noop").mode("append").save()
+            _read_through(batch)
         else:
             table.merge(batch, batch_id)
 

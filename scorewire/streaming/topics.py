@@ -15,11 +15,13 @@ from scorewire.records.views import customer_view, risk_scores_by_sql
 from scorewire.schemas import CUSTOMER, envelope_part, text_fields
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION, Topic
+from scorewire.storage.outputs import BatchFolder
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_appending
+from scorewire.streaming.run import RunOptions, start_appending, start_appending_updates
 from scorewire.streaming.sinks import KEYED_RECORD, FolderSink, Sink
 from scorewire.streaming.watermarks import watermarked_readings
 
+DISTINCT_READINGS = "customer string, risk_time timestamp, score double"
 ROUTED = (
     "msg_ts timestamp, msg_partition bigint, msg_offset bigint, payload string, key string, "
     "value string, raw_message binary, route string"
@@ -134,14 +136,24 @@ def stream_cdc_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_deduplicating(
-    spark: SparkSession, risk_topic: Topic, sink: Sink, run: RunOptions
+    spark: SparkSession, risk_topic: Topic, folder: str, run: RunOptions
 ) -> StreamingQuery:
     """Append each distinct on-time customer, instant and score once.
 
     A reading is remembered only for as long as a copy of it could still arrive on time.
     """
-    on_time = watermarked_readings(risk_topic.stream(spark), run)
-    return start_appending(on_time.select("customer", "risk_time", "score").distinct(), sink, run)
+    # `dropDuplicates` would send a flood of copies to a single task; an aggregation merges them
+    # before the shuffle. A reading is new if one micro-batch is all that has ever had it. In a
+    # stream the current time names the micro-batch, and stays the same if that is repeated.
+    reading = ("customer", "risk_time", "score")
+    new_readings = (
+        watermarked_readings(risk_topic.stream(spark), run)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*reading)
+        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+        .where(F.col("first_batch") == F.col("last_batch"))
+    )
+    return start_appending_updates(new_readings.select(*reading), folder, run)
 
 
 def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +162,5 @@ def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per distinct `customer`, `risk_time` and `score` among the on-time readings.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True, keeps_state=True)
-    replay.through(start_deduplicating, replay.output)
-    return replay.output.read(spark, "customer string, risk_time timestamp, score double")
+    replay.through(start_deduplicating, replay.output.path)
+    return BatchFolder(spark, replay.output.path).read(DISTINCT_READINGS)

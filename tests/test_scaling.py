@@ -15,7 +15,9 @@ from scorewire.records.risk import on_time_readings
 from scorewire.settings import BROADCAST_BYTES, session_settings
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.storage.scratch import materialize
-from tests.inputs import START
+from scorewire.streaming.run import RunOptions
+from scorewire.streaming.topics import start_deduplicating
+from tests.inputs import START, LiveTopic, risk
 
 ROWS = 900_000
 
@@ -80,6 +82,16 @@ def test_windows_and_summaries_share_one_scan_and_one_shuffle(skewed, plan_of):
     assert executed.count("Scan parquet") == executed.count("ReusedExchange") == 1
 
 
+def test_streamed_copies_are_merged_before_the_shuffle(spark, tmp_path, capsys):
+    topic = LiveTopic(tmp_path / "scores")
+    topic.deliver(*[(risk("ann", 1.0), START)] * 1000)
+    run = RunOptions(str(tmp_path / "checkpoint"), until_end=True, partitions=2)
+    query = start_deduplicating(spark, topic.source, str(tmp_path / "output"), run)
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_the_list_of_cuts_does_not_grow_with_the_rows(spark, skewed, monkeypatch):
     monkeypatch.setattr(slices, "MAX_CUTS", 30)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 100}):

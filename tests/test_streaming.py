@@ -126,7 +126,7 @@ def test_the_bounded_join_forgets_only_what_cannot_match(spark, scores, changes,
 
 
 def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, output, run):
-    job = partial(topics.start_deduplicating, spark, scores.source, output, run)
+    job = partial(topics.start_deduplicating, spark, scores.source, output.path, run)
     early = risk("bob", 0.0, at(hours=24, minutes=5)), at(hours=24)
     for messages in (
         [punctual("ann", 1.0), early],
@@ -137,7 +137,8 @@ def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, outp
     ):
         scores.deliver(*messages)
         job().awaitTermination()
-    assert_rows(output.read(spark, "score double"), [(0.0,), (1.0,), (2.0,), (3.0,)])
+    written = spark.read.parquet(output.path).select("batch", "score")
+    assert_rows(written, [(0, 0.0), (0, 1.0), (2, 2.0), (3, 3.0)])
     assert state_of(spark, run).count() == 1
 
 
