@@ -1,8 +1,9 @@
 """Parquet outputs that a failed or repeated write cannot damage.
 
-Rows are written to a hidden folder, which is renamed into place once it is complete. Nothing is
-ever overwritten. Like Spark's streaming checkpoints, this needs one writer at a time and a file
-system with atomic renames.
+Plain Spark has no MERGE for Parquet, and its overwrite deletes the old rows before the new ones
+exist. So rows are written to a hidden folder, which is renamed into place once it is complete. Like
+Spark's streaming checkpoints, this needs one writer at a time and a file system with atomic
+renames.
 """
 
 import json

@@ -135,7 +135,8 @@ def start_bounded_join(
     """Append the pairs whose score arrived from `before` the profile to `after` it, inclusive.
 
     Records are forgotten once the other stream has moved past their reach. The join key includes
-    a period as long as that reach, so a record is compared only with those near it in time.
+    a period as long as that reach, so a record is compared only with those near it in time. Other
+    bounds therefore need a new checkpoint.
     """
     scores, years = _checkpointed_spread(spark, risk_topic, change_topic, run, spread).sides(
         customer_scores(risk_topic.stream(spark)), customer_years(change_topic.stream(spark))

@@ -1,5 +1,7 @@
 """Jobs that watch a folder of log files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +11,25 @@ from scorewire.records.views import logged_risk_view
 from scorewire.sources.archive import APP_LOG
 from scorewire.sources.folders import watch_lines, watch_parquet, write_lines
 from scorewire.storage.outputs import VersionedTable
+from scorewire.storage.scratch import scratch_folder, scratch_scope
 from scorewire.streaming.replay import Replay
 from scorewire.streaming.run import RunOptions, start_appending, start_merging
-from scorewire.streaming.sinks import Sink
+from scorewire.streaming.sinks import FolderSink, Sink
 
 LEVEL_COUNTS = "server_name string, log_level string, line_count bigint, risk_lines bigint"
 
 
-def _restored_log_files(spark: SparkSession, data_dir: str, replay: Replay) -> DataFrame:
-    """Turn the archived log back into a folder of text files, and watch that."""
-    folder = replay.path("logs")
-    write_lines(APP_LOG.read(spark, data_dir), "line_text", folder)
-    return watch_lines(spark, folder, replay.batch_bytes)
+def _replay_log_files(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]
+) -> FolderSink:
+    """Run a job on the archived log's lines in text files, as they once landed; give its output."""
+    replay = Replay(spark, data_dir, APP_LOG)
+    with scratch_scope():
+        folder = (scratch_folder(spark) / "logs").path
+        write_lines(APP_LOG.read(spark, data_dir), "line_text", folder)
+        lines = watch_lines(spark, folder, replay.batch_bytes)
+        start(lines, replay.output, replay.run).awaitTermination()
+    return replay.output
 
 
 def start_line_archive(lines: DataFrame, sink: Sink, run: RunOptions) -> StreamingQuery:
@@ -33,10 +42,7 @@ def stream_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per line, as the unchanged `value`. Empty and repeated lines stay.
     """
-    replay = Replay(spark, data_dir, APP_LOG)
-    lines = _restored_log_files(spark, data_dir, replay)
-    start_line_archive(lines, replay.output, replay.run).awaitTermination()
-    return replay.output.read(spark, "value string")
+    return _replay_log_files(spark, data_dir, start_line_archive).read(spark, "value string")
 
 
 def start_log_risk(lines: DataFrame, sink: Sink, run: RunOptions) -> StreamingQuery:
@@ -50,10 +56,8 @@ def stream_log_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per line with the risk marker: `customer` and `score` as text, and the `riskDate`. A
     line whose JSON cannot be read gives a row of nulls.
     """
-    replay = Replay(spark, data_dir, APP_LOG)
-    lines = _restored_log_files(spark, data_dir, replay)
-    start_log_risk(lines, replay.output, replay.run).awaitTermination()
-    return replay.output.read(spark, "customer string, score string, riskDate date")
+    output = _replay_log_files(spark, data_dir, start_log_risk)
+    return output.read(spark, "customer string, score string, riskDate date")
 
 
 def _add_level_counts(counts: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ class Replay:
     ) -> Iterator[list[TopicFolder]]:
         all_bounds = F.lit(list(bounds)).cast("array<bigint>")
         period = F.size(F.filter(all_bounds, lambda bound: bound <= F.unix_micros("msg_ts")))
-        held, delivered = self._work / "held", self._work / "delivered"
+        copy = scratch_folder(self._spark)
+        held, delivered = copy / "held", copy / "delivered"
         for table in self._tables:
             messages = self._read(table).withColumn("period", period)
             write_scratch(messages, held / table.name, partition_by="period")
@@ -101,6 +102,7 @@ class Replay:
                     write_scratch(no_rows(self._spark, table.schema), target)
             globs = ((delivered / table.name / "*").path for table in self._tables)
             yield [TopicFolder(glob, max_batch_bytes) for glob in globs]
+        copy.remove()
 
     def _even_bounds(self) -> list[int]:
         """Arrival times, in epoch microseconds, that cut the topics into even periods."""

@@ -1,6 +1,7 @@
 """How archives are fed to streams."""
 
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,7 @@ def test_a_large_archive_is_delivered_whole_and_in_order_of_arrival(spark, messy
     assert len(periods) >= 3
     assert all(max(earlier) < min(later) for earlier, later in pairwise(periods))
     assert len(delivered) == table.read(spark, messy_dir).count()
+    assert not Path(topic.path).parent.exists()
 
 
 def test_a_job_that_needs_no_order_reads_the_archive_in_place(spark, messy_dir):
