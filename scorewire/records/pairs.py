@@ -74,19 +74,20 @@ class JoinSpread:
 def archived_pairs(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
     """The pairs of two batches of messages.
 
-    The scores stay where they are if the profiles fit a broadcast and nobody has very many.
+    The scores stay where they are if the profiles fit a broadcast and nobody is busy in both.
     """
     scores = customer_scores(risk_messages)
     years = materialize(customer_years(change_messages).drop("msg_ts"))
-    busy_in_profiles = find_hot_keys(years, ["customer"], POSITION)
     narrow = years.drop(*POSITION)
-    if not busy_in_profiles and fits_broadcast(narrow):
+    fits, busy_in_profiles = fits_broadcast(narrow), find_hot_keys(years, ["customer"], POSITION)
+    may_shuffle = busy_in_profiles or not fits
+    busy_in_scores = find_hot_keys(scores, ["customer"], POSITION) if may_shuffle else {}
+    if fits and busy_in_scores.keys().isdisjoint(busy_in_profiles):
         return _as_pairs(scores.join(F.broadcast(narrow), "customer"))
 
-    spread = JoinSpread(find_hot_keys(scores, ["customer"], POSITION), busy_in_profiles)
     # Left to itself, Spark would merge partitions by their input, however many pairs they give.
     partitions = SHUFFLE_PARTITIONS.of(scores.sparkSession)
-    sides = spread.sides(scores, years)
+    sides = JoinSpread(busy_in_scores, busy_in_profiles).sides(scores, years)
     scores, years = (side.repartition(partitions, *PAIR_KEY) for side in sides)
     return _as_pairs(scores.join(years.hint("merge"), list(PAIR_KEY)))
 

@@ -17,7 +17,8 @@ from scorewire.storage.scratch import scratch_folder, write_scratch
 from scorewire.streaming.run import STATE_STORE, RunOptions
 from scorewire.streaming.sinks import FolderSink
 
-_BYTES_PER_PARTITION = 128 * 2**20
+# Stored bytes. State is several times larger, and small state stores are faster.
+_BYTES_PER_PARTITION = 8 * 2**20
 _MAX_PARTITIONS_PER_CORE = 16
 
 # State on the heap is twice as fast as in RocksDB. It is used only if the state of the whole
@@ -50,11 +51,11 @@ class Replay:
         self.batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * cores
         self._period_count = math.ceil(size / self.batch_bytes) if in_arrival_order else 1
         self.output = FolderSink(self.path("output"))
-        partitions = min(size // _BYTES_PER_PARTITION, _MAX_PARTITIONS_PER_CORE * cores)
+        per_core = min(size // (cores * _BYTES_PER_PARTITION), _MAX_PARTITIONS_PER_CORE)
         self.run = RunOptions(
             self.path("checkpoint"),
             until_end=True,
-            partitions=max(cores, partitions),
+            partitions=cores * max(per_core, 1),
             max_skew=timedelta(0),
             defaults={STATE_STORE: _HEAP_STORE} if keeps_state and self._fits_heap(size) else {},
         )

@@ -11,13 +11,14 @@ from scorewire.operators import slices
 from scorewire.operators.joins import lookup_join
 from scorewire.operators.smoothing import exponential_mean, trailing_mean
 from scorewire.operators.timeline import Previous, scan_in_order
+from scorewire.records.pairs import archived_pairs
 from scorewire.records.risk import on_time_readings
 from scorewire.settings import BROADCAST_BYTES, session_settings
-from scorewire.sources.archive import RISK_TOPIC
+from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.topics import start_deduplicating
-from tests.inputs import START, LiveTopic, risk
+from tests.inputs import START, Archive, LiveTopic, profile, risk
 
 ROWS = 900_000
 
@@ -75,6 +76,17 @@ def test_no_task_gets_much_of_a_hot_key(spark, skewed, operator):
     assert max(loads) < ROWS / 10
 
 
+def test_the_pairs_of_a_customer_busy_on_both_topics_are_spread(spark, tmp_path):
+    archive = Archive()
+    for _ in range(2000):
+        archive.reading("ann", 1.0).change(profile("ann", "1950"))
+    data_dir = archive.write(tmp_path)
+    pairs = archived_pairs(RISK_TOPIC.read(spark, data_dir), CHANGE_TOPIC.read(spark, data_dir))
+    loads = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000**2
+    assert max(loads) < sum(loads) / 3
+
+
 def test_windows_and_summaries_share_one_scan_and_one_shuffle(skewed, plan_of):
     scanned = BY_KEY["previous"](skewed).agg(F.max("result"))
     scanned.collect()
