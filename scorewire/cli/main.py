@@ -21,13 +21,13 @@ def _count_keywords(spark: SparkSession, given: Namespace) -> None:
     keywords = given.keyword or DEFAULT_KEYWORDS
     counts = count_keywords(read_lines(spark, given.path), keywords).first()
     for keyword, count in zip(keywords, counts):
-        print(f"{count} lines contain {keyword!r}")
+        print(f"lines containing {keyword!r}: {count}")
 
 
 def _count_risk_lines(spark: SparkSession, given: Namespace) -> None:
     """Count the lines of log files that mention a customer's risk, and show their schema."""
     mentions = risk_mentions(read_lines(spark, given.path))
-    print(f"{mentions.count()} lines mention a customer's risk")
+    print(f"lines about a customer's risk: {mentions.count()}")
     mentions.printSchema()
 
 

@@ -180,7 +180,9 @@ def declare_options(parser: ArgumentParser, function: Callable) -> None:
         if name in _PARAMETERS:
             declarations.update(dict.fromkeys(_PARAMETERS[name].declarations))
         elif name in _PATHS:
-            parser.add_argument(flag, required=default is parameter.empty, help=_PATHS[name])
+            required = default is parameter.empty
+            otherwise = "" if required else " (default: a scratch folder that ends with the run)"
+            parser.add_argument(flag, required=required, help=_PATHS[name] + otherwise)
         elif isinstance(default, tuple):
             convert, shown = _CONVERTERS[type(default[0])], ", ".join(map(str, default))
             parser.add_argument(

@@ -15,7 +15,7 @@ from scorewire.storage.scratch import materialize
 FEATURES = ("mean_score", "stddev_score")
 
 # K-means can settle on a poor split, so it is started this many times and the best is kept.
-_STARTS = 4
+_STARTS = 8
 
 Centre = list[float]
 

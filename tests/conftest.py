@@ -53,3 +53,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return messy_archive(seed=1).write(tmp_path_factory.mktemp("messy"), files=3)
+
+
+@pytest.fixture(params=["small_dir", "messy_dir"])
+def data_dir(request) -> str:
+    """Runs a test once on a sample archive and once on the messy one."""
+    return request.getfixturevalue(request.param)

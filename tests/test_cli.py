@@ -39,16 +39,18 @@ def archive(tmp_path) -> str:
 
 def test_count_keywords(command, tmp_path):
     (tmp_path / "notes.txt").write_bytes(b"a banana\r\nApple\rpear\n\nplum")
-    assert command("count-keywords", tmp_path) == "2 lines contain 'a'\n1 lines contain 'b'\n"
+    assert command("count-keywords", tmp_path) == (
+        "lines containing 'a': 2\nlines containing 'b': 1\n"
+    )
     assert command("count-keywords", tmp_path, "-k", "pl", "-k", ".") == (
-        "2 lines contain 'pl'\n0 lines contain '.'\n"
+        "lines containing 'pl': 2\nlines containing '.': 0\n"
     )
 
 
 def test_count_risk_lines_reports_the_count_and_the_schema(command, tmp_path):
     (tmp_path / "app.log").write_text("WARNING: Risk for customer x\nrisk for customer y\n")
     printed = command("count-risk-lines", tmp_path / "app.log")
-    assert printed.startswith("1 lines mention") and "value: string" in printed
+    assert printed.startswith("lines about a customer's risk: 1\n") and "value: string" in printed
 
 
 def test_run_passes_options_to_the_job(spark, command, archive, tmp_path):

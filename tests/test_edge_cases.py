@@ -12,8 +12,9 @@ from scorewire.plans.logs.duplicates import log_duplicate_files
 from scorewire.plans.logs.search import log_term_counts
 from scorewire.plans.logs.traces import log_error_traces
 from scorewire.plans.scores.cohorts import risk_age_regression, risk_cohort_outliers
+from scorewire.plans.scores.history import risk_smoothed_score
 from scorewire.plans.topics.store import sorted_set_state, store_live_values
-from tests.compare import assert_rows
+from tests.compare import assert_rows, decoded
 from tests.inputs import START, Archive, at, b64, compact, envelope, profile
 
 
@@ -32,6 +33,16 @@ def test_sorted_sets_equal_a_replay_of_one_command_after_another(spark, tmp_path
     assert_rows(sorted_set_state(spark, archive.write(tmp_path)), expected)
 
 
+def test_smoothed_scores_equal_a_loop_over_each_history(spark, messy_dir, either_scale):
+    sql = """SELECT msg_partition, msg_offset, customer, score FROM readings
+        ORDER BY risk_time, msg_partition, msg_offset"""
+    levels, expected = {}, []
+    for *position, customer, score in decoded(messy_dir, sql):
+        levels[customer] = 0.2 * score + 0.8 * levels.get(customer, score)
+        expected.append((*position, customer, score, levels[customer]))
+    assert_rows(risk_smoothed_score(spark, messy_dir), expected)
+
+
 def test_an_expired_value_does_not_revive_an_earlier_one(spark, tmp_path):
     def write(key: str, **expiry) -> str:
         return compact(key=b64(key), value=b64("v"), **expiry)

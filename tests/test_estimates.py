@@ -17,16 +17,16 @@ def about(exact: int):
     return pytest.approx(exact, rel=0.04, abs=1)
 
 
-def test_active_customers(spark, small_dir):
+def test_active_customers(spark, data_dir):
     exact = decoded(
-        small_dir,
+        data_dir,
         """SELECT grain, start, count(*), count(DISTINCT customer) FROM (
             SELECT customer, unnest(['day', 'week', 'all']) AS grain,
                 unnest([msg_ts::DATE, date_trunc('week', msg_ts)::DATE, NULL]) AS start
             FROM risk_records WHERE customer IS NOT NULL
         ) GROUP BY ALL""",
     )
-    found = rows_of(estimates.approx_active_customers(spark, small_dir))
+    found = rows_of(estimates.approx_active_customers(spark, data_dir))
     assert {row[:3]: row[3] for row in found} == {row[:3]: about(row[3]) for row in exact}
 
 
@@ -41,10 +41,10 @@ def test_daily_sketches_stay_small_and_accurate_for_many_customers(spark):
     assert (overall.messages, overall.customers) == (900_000, about(400_000))
 
 
-def test_score_quantiles_are_scores_of_about_the_right_rank(spark, small_dir):
+def test_score_quantiles_are_scores_of_about_the_right_rank(spark, data_dir):
     sql = "SELECT msg_ts::DATE, list(score ORDER BY score) FROM readings GROUP BY ALL"
-    days = dict(decoded(small_dir, sql))
-    found = rows_of(estimates.approx_score_quantiles(spark, small_dir))
+    days = dict(decoded(data_dir, sql))
+    found = rows_of(estimates.approx_score_quantiles(spark, data_dir))
     assert len(found) == len(days) * len(estimates.QUANTILE_PERCENTS)
     for day, percent, count, score in found:
         first, last = bisect_left(days[day], score) + 1, bisect_right(days[day], score)
@@ -53,6 +53,18 @@ def test_score_quantiles_are_scores_of_about_the_right_rank(spark, small_dir):
         assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_heavy_customers_against_exact_counts(spark, data_dir):
+    sql = "SELECT customer, count(*) FROM risk_records WHERE customer IS NOT NULL GROUP BY ALL"
+    counts = dict(decoded(data_dir, sql))
+    total = sum(counts.values())
+
+    def above(share: float) -> set[tuple]:
+        return {(name, count, total) for name, count in counts.items() if count > share * total}
+
+    found = set(rows_of(estimates.approx_heavy_customers(spark, data_dir)))
+    assert set() < above(0.01) <= found <= above(0.005)
+
+
 def test_heavy_customers_among_very_many_light_ones(spark):
     ticket = F.col("id") % 10_000
     customer = (
@@ -82,11 +94,11 @@ def test_join_coverage(spark, messy_dir):
     assert estimate == tuple(map(about, (500_000, 400_000, 600_000, 300_000)))
 
 
-def test_the_sample_is_even_repeatable_and_representative(spark, small_dir):
+def test_the_sample_is_even_repeatable_and_representative(spark, data_dir):
     sql = """SELECT birth_year, list(struct_pack(msg_partition, msg_offset, customer, score))
         FROM cohort_readings WHERE birth_year IS NOT NULL GROUP BY ALL"""
-    years = dict(decoded(small_dir, sql))
-    sample = rows_of(cohorts.risk_stratified_sample(spark, small_dir))
+    years = dict(decoded(data_dir, sql))
+    sample = rows_of(cohorts.risk_stratified_sample(spark, data_dir))
     assert {row[0] for row in sample} == set(years)
     for year, members in years.items():
         drawn, size = sorted(row for row in sample if row[0] == year), min(100, len(members))
@@ -96,6 +108,6 @@ def test_the_sample_is_even_repeatable_and_representative(spark, small_dir):
         scores = [member[3] for member in members]
         assert abs(fmean(row[5] for row in drawn) - fmean(scores)) <= 0.4 * pstdev(scores) + 1e-9
 
-    shuffled = readings(RISK_TOPIC.read(spark, small_dir).repartition(5))
-    birth_years = current_birth_years(CHANGE_TOPIC.read(spark, small_dir))
+    shuffled = readings(RISK_TOPIC.read(spark, data_dir).repartition(5))
+    birth_years = current_birth_years(CHANGE_TOPIC.read(spark, data_dir))
     assert_rows(cohorts.cohort_sample(shuffled, birth_years, 100, seed=0), sample)

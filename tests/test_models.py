@@ -12,12 +12,17 @@ from scorewire.models.backtest import DEFAULT_CUT
 from scorewire.records.risk import readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from tests.compare import assert_rows, decoded, rows_of
-from tests.inputs import Archive, at, risk
+from tests.inputs import Archive, at, profile, risk
 
 
-@pytest.mark.parametrize("archive", ["small_dir", "messy_dir"])
-def test_effects_solve_the_ridge_regression(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def with_odd_rows(archive: Archive) -> Archive:
+    """Adds made-up broken messages on both sides of the cut, none of which is a reading."""
+    for value in (None, "{", risk("", 1.0), risk("user0", "NaN"), risk("user1", 99.0, "soon")):
+        archive.risk(value, at(days=40)).risk(value, at(days=45))
+    return archive
+
+
+def test_effects_solve_the_ridge_regression(spark, data_dir):
     sql = "SELECT customer, risk_time::DATE::VARCHAR, score FROM on_time_readings"
     rows = [(("customer", who), ("day", day), score) for who, day, score in decoded(data_dir, sql)]
     counts = Counter(label for row in rows for label in row[:2])
@@ -88,6 +93,19 @@ def test_the_forecast_is_as_good_as_each_customers_mean(spark, small_dir):
     assert np.sqrt(np.mean(errors**2)) <= baseline
 
 
+def test_new_customers_are_forecast_from_their_birth_year(spark, tmp_path):
+    archive = with_odd_rows(Archive())
+    for no in range(61):
+        archive.change(profile(f"user{no}", f"{1930 + no}-01-01"))
+        for day in (50,) if no % 10 == 0 else (1, 30, 50):
+            archive.reading(f"user{no}", no / 10, at(days=day))
+    archive.change(profile("placeholder", "0001-01-01")).reading("placeholder", 3.0, at(days=50))
+    archive.reading("stranger", 3.0, DEFAULT_CUT)
+    found = rows_of(forecast.risk_score_forecast(spark, archive.write(tmp_path)))
+    assert len(found) == 63
+    assert [row[4] for row in found] == pytest.approx([row[3] for row in found], abs=1e-6)
+
+
 def test_the_forecast_does_not_look_past_the_cut(spark, small_dir):
     true_readings = readings(RISK_TOPIC.read(spark, small_dir))
     changes, is_past = CHANGE_TOPIC.read(spark, small_dir), F.col("msg_ts") < DEFAULT_CUT
@@ -116,6 +134,17 @@ def test_dropout_is_ranked_about_as_well_as_by_quiet_time(spark, small_dir):
     assert model >= baseline - 0.01
 
 
+def test_a_quiet_regular_is_more_at_risk_than_a_quiet_occasional_customer(spark, tmp_path):
+    archive = with_odd_rows(Archive())
+    for no in range(90):
+        days = [range(23), range(37), range(no % 10, 56, 10)][no % 3]
+        for day in days:
+            archive.reading(f"user{no}", 1.0, at(days=day))
+    found = rows_of(dropout.customer_dropout_model(spark, archive.write(tmp_path)))
+    assert {row[:2] for row in found} == {(f"user{no}", no % 3 < 2) for no in range(90)}
+    assert area_under_curve([row[1:] for row in found]) == 1
+
+
 def test_dropout_does_not_look_past_the_cut(spark, small_dir):
     everything = readings(RISK_TOPIC.read(spark, small_dir))
     first, second = (
@@ -126,7 +155,7 @@ def test_dropout_does_not_look_past_the_cut(spark, small_dir):
 
 
 def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
-    dice, archive = random.Random(0), Archive()
+    dice, archive = random.Random(0), with_odd_rows(Archive())
     for day in range(30):
         time = at(days=day)
         for no in range(100):
