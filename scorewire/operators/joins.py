@@ -1,7 +1,7 @@
 """Equi-joins that spread the rows of a hot key over many tasks."""
 
-import json
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -16,8 +16,6 @@ from scorewire.storage.scratch import materialize
 # The number of pieces to split a key into, by the hash of the key. Other keys stay whole.
 HotKeys = Mapping[int, int]
 
-# Any further key has under 0.4% of the rows, and is left to Spark's adaptive skew handling.
-_MAX_HOT_KEYS = 256
 _PIECES_PER_PARTITION = 16
 _PROBE_SHARE = 1 / 64
 _MIN_SIGHTINGS = 8
@@ -31,14 +29,33 @@ def find_hot_keys(
 ) -> dict[int, int]:
     """The keys that would overload a shuffle partition, and into how many pieces to split each.
 
-    Shares are estimated from a probe. They affect only the balance of a join, not its rows.
+    Every key with more than a sixteenth of an average partition is found, so there are at most 16
+    per partition. Shares are estimated from a probe. They affect only the balance of a join, not
+    its rows.
     """
-    keys = probe(rows, row_id, _PROBE_SHARE).select(F.xxhash64(*on).alias("key"))
-    counts = keys.rollup("key").count()
-    sightings = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
     all_pieces = (partitions or SHUFFLE_PARTITIONS.of(rows.sparkSession)) * _PIECES_PER_PARTITION
+    keys = probe(rows, row_id, _PROBE_SHARE).select(F.xxhash64(*on).alias("key"))
+    counts = keys.rollup("key").count().where(F.col("count") > _MIN_SIGHTINGS)
+    sightings = dict(counts.orderBy(F.desc("count"), "key").take(all_pieces + 1))
     per_piece = max(sightings.pop(None, 0) / all_pieces, _MIN_SIGHTINGS)
-    return {key: math.ceil(seen / per_piece) for key, seen in sightings.items() if seen > per_piece}
+    return {
+        key: 2 ** math.ceil(math.log2(seen / per_piece))
+        for key, seen in sightings.items()
+        if seen > per_piece
+    }
+
+
+def _pieces_of_key(on: Sequence[str], hot_keys: HotKeys, min_pieces: int) -> Column:
+    """Looks a key up in one hash set per number of pieces, so that long lists cost no more."""
+    keys_by_pieces = defaultdict(list)
+    for key, pieces in hot_keys.items():
+        keys_by_pieces[max(pieces, min_pieces)].append(f"{key}L")
+    key_hash = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+    if_hot = (
+        F.when(F.expr(f"{key_hash} IN ({', '.join(keys)})"), pieces)
+        for pieces, keys in keys_by_pieces.items()
+    )
+    return F.coalesce(*if_hot, F.lit(min_pieces))
 
 
 def salted_sides(
@@ -55,19 +72,27 @@ def salted_sides(
     Each row of `split` goes to one of its key's pieces, chosen by `row_id` so that a retried task
     chooses the same. Each row of `copied` goes to all of them, so every pair still meets once.
     """
-    pieces = F.lit(min_pieces)
-    if hot_keys:
-        by_hash = F.map_from_arrays(
-            F.from_json(F.lit(json.dumps(list(hot_keys))), "array<bigint>"),
-            F.from_json(F.lit(json.dumps(list(hot_keys.values()))), "array<int>"),
-        )
-        pieces = F.greatest(F.try_element_at(by_hash, F.xxhash64(*on)), pieces)
+    pieces = _pieces_of_key(on, hot_keys, min_pieces)
     return (
         split.withColumn(salt, F.pmod(F.hash(*row_id), pieces)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    row_id: Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+    typical_facts: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle in which the facts' hot keys are salted. The facts are read twice."""
+    hot_keys = find_hot_keys(facts if typical_facts is None else typical_facts, on, row_id)
+    facts, lookup = salted_sides(facts, lookup, on, row_id, hot_keys, "_piece")
+    return facts.join(lookup.hint("merge"), [*on, "_piece"], how).drop("_piece")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -85,9 +110,7 @@ def lookup_join(
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot_keys = find_hot_keys(facts if typical_facts is None else typical_facts, on, row_id)
-    facts, lookup = salted_sides(facts, lookup, on, row_id, hot_keys, "_piece")
-    return facts.join(lookup.hint("merge"), [*on, "_piece"], how).drop("_piece")
+    return salted_join(facts, lookup, on, row_id, how, typical_facts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
