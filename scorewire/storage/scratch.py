@@ -6,7 +6,7 @@ when the application ends, or earlier at the end of the `scratch_scope` that it
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,10 @@ from scorewire.storage.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nothing needs the shuffles behind a table once it is written. Spark would keep their files until
+# its next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -58,14 +62,20 @@ def scratch_scope() -> Iterator[None]:
 
 def write_scratch(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
     """Write Parquet that is read only a few times. Dictionaries would double the cost."""
-    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS | _FREE_SHUFFLES):
         writer = rows.write.option("parquet.enable.dictionary", False)
         writer.parquet(folder.path, partitionBy=partition_by)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage, and read them back."""
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize`, then remove the scratch tables that `compute` made on the way."""
     folder = scratch_folder(spark) / "rows"
-    write_scratch(rows, folder)
+    with scratch_scope():
+        rows = compute()
+        write_scratch(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
