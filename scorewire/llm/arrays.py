@@ -32,8 +32,8 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
-def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each list and drop its repeats. Returns the remaining values and their counts."""
+def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each list's distinct values in order, how many those are, and how often each was there."""
     values, bounds = values.copy(), bounds_of(counts)
     for start, stop in pairwise(bounds.tolist()):
         values[start:stop].sort()
@@ -41,7 +41,7 @@ def sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[bounds] = True
     kept = np.flatnonzero(is_new[:-1])
-    return values[kept], np.diff(np.searchsorted(kept, bounds))
+    return values[kept], np.diff(np.searchsorted(kept, bounds)), np.diff(kept, append=len(values))
 
 
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,8 @@ from scorewire.llm.arrays import bounds_of
 _MAX_SWEEPS = 60
 _TOLERANCE = 1e-3
 
-# Keeps weights finite where a feature separates the examples perfectly.
-_RIDGE = 0.01
+# Shares the weight out among features that come together, so that each also counts alone.
+_RIDGE = 0.3
 
 
 @dataclass(frozen=True)

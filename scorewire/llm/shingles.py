@@ -52,7 +52,7 @@ class Similarity:
         lengths = np.minimum(words.counts, self.words)
         counts = np.where(words.counts > 0, words.counts - lengths + 1, 0)
         hashes = words.run_hashes(ranges(words.bounds[:-1], counts), np.repeat(lengths, counts))
-        return sorted_sets(hashes, counts)
+        return sorted_sets(hashes, counts)[:2]
 
     def is_reached(self, overlap: Column) -> Column:
         """Whether so many common shingles make a pair of `size` and `other_size` similar."""

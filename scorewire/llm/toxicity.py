@@ -4,8 +4,9 @@ Abuse often names a group, so a plain classifier learns to distrust the name its
 labelled sentence with an identity term is rewritten with the other terms of its kind, and the
 model pays for any change of score between the two.
 
-Features are the words of a text and their first 4 to 8 bytes, which stand in for stems. Each
-counts once and can only raise the score, so harmless padding does not hide abuse.
+Features are the words of a text and their first 4 to 8 bytes, which stand in for stems. The
+first three uses of each are features of their own, since one stray word says less than several. A
+feature can only raise the score, so harmless padding does not hide abuse.
 """
 
 import json
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewire.llm.arrays import HashSet, as_lists, bounds_of, owners, sorted_sets
+from scorewire.llm.arrays import HashSet, as_lists, bounds_of, owners, ranges, sorted_sets
 from scorewire.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from scorewire.llm.tasks import Columns, Shared, chunks_of_task, utf8, with_computed
 from scorewire.llm.words import Words, letters_only
@@ -42,6 +43,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
+_COUNTED_USES = 3
 _SENTENCE_END = r"[.!?\n]+"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -155,17 +157,22 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words and stems of each text, with repeats, and how many each has."""
+    """The hashes of the distinct features of each text, and how many each has."""
     words = Words(letters_only(texts))
     hashes = np.column_stack([words.hashes, *map(words.stem_hashes, _STEM_BYTES)])
-    return hashes.ravel(), words.counts * hashes.shape[1]
+    exists = words.lengths[:, None] >= (1, *_STEM_BYTES)
+    per_text = np.diff(bounds_of(exists.sum(axis=1))[words.bounds])
+    distinct, counts, uses = sorted_sets(hashes[exists], per_text)
+    uses = np.minimum(uses, _COUNTED_USES)
+    features = ranges(distinct.view(np.int64), uses).view(np.uint64)
+    return features, np.diff(bounds_of(uses)[bounds_of(counts)])
 
 
 def _known_features(features: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the distinct features that each text has, and how many those are."""
+    """The numbers of the given features that each text has, and how many those are."""
     hashes, counts = _features(texts)
     positions, found = features.find(hashes)
-    return sorted_sets(found, np.diff(np.searchsorted(positions, bounds_of(counts))))
+    return found, np.diff(np.searchsorted(positions, bounds_of(counts)))
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> tuple[HashSet, np.ndarray]:
@@ -177,7 +184,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[HashSet,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, toxic in chunks_of_task(batches):
             for label in (False, True):
-                hashes, _ = sorted_sets(*_features(texts.filter(pc.equal(toxic, label))))
+                hashes, _ = _features(texts.filter(pc.equal(toxic, label)))
                 seen, holders = np.unique(hashes.view(np.int64), return_counts=True)
                 yield pa.record_batch({"feature": seen, "all": holders, "toxic": holders * label})
 

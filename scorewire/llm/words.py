@@ -76,8 +76,8 @@ class Words:
         return mix(sums)
 
     def stem_hashes(self, length: int) -> np.ndarray:
-        """A hash of each word's first `length` bytes, at most 8. A shorter word has its own."""
-        return np.where(self.lengths < length, self.hashes, mix(self._heads & _LOW_BYTES[length]))
+        """A hash of each word's first `length` bytes, at most 8."""
+        return mix(self._heads & _LOW_BYTES[length])
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `length` words within one text."""
