@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need only NumPy and PyArrow.
+# Tasks carry the code that they run, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

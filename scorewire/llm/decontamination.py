@@ -156,12 +156,10 @@ class BenchmarkIndex:
         once_each = np.unique(candidate[common] * len(self.members) + member)
         candidate, member = np.divmod(once_each, len(self.members))
         weights = np.bincount(candidate, self.member_weights[member], len(items))
-        fields = (docs.row_of_word[starts], items, starts, stops, weights / self.item_weights[items])
         found = np.empty(len(items), _MATCH)
-        for name, values in zip(_MATCH.names, fields):
-            found[name] = values
-        for name in ("start", "stop"):
-            found[name] -= docs.words.bounds[found["row"]]
+        found["row"], found["item"] = docs.row_of_word[starts], items
+        found["start"], found["stop"] = (starts, stops) - docs.words.bounds[found["row"]]
+        found["similarity"] = weights / self.item_weights[items]
         return found[found["similarity"] >= self.overlap.similarity]
 
 
@@ -215,4 +213,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which `find_benchmark_items` finds nothing, with their own columns."""
     packed = docs.select(F.struct("*").alias("doc"), "text")
-    return find_benchmark_items(packed, benchmark, overlap).where("NOT contaminated").select("doc.*")
+    searched = find_benchmark_items(packed, benchmark, overlap)
+    return searched.where("NOT contaminated").select("doc.*")

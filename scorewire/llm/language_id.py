@@ -136,9 +136,9 @@ def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
     """No gram is more frequent than its suffix, so what remains is still a tree."""
     histogram = materialize(grams.groupBy("lang", "count").agg(F.count("*").alias("n_grams")))
     share = max_grams // max(histogram.select("lang").distinct().count(), 1)
-    at_least_as_frequent = F.sum("n_grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"))
     floors = (
-        histogram.withColumn("n_grams", at_least_as_frequent)
+        histogram.withColumn("n_grams", F.sum("n_grams").over(commonest_first))
         .where(F.col("n_grams") <= share)
         .groupBy("lang")
         .agg(F.min("count").alias("floor"))

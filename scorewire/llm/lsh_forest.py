@@ -73,7 +73,7 @@ class Forest:
 
     def _pairs(self, roots: np.ndarray, branches: np.ndarray) -> np.ndarray:
         def common_depth(gap: int) -> np.ndarray:
-            """How far below the root each path agrees with the one `gap` later; -1 if not at all."""
+            """How far below the root each path agrees with the one `gap` later, or else -1."""
             differing = np.searchsorted(_BYTE_LIMITS, branches[:-gap] ^ branches[gap:], "right")
             return np.where(roots[:-gap] == roots[gap:], _BRANCH_DEPTH - differing, -1)
 

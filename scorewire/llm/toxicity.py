@@ -141,8 +141,8 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
         F.lit(json.dumps({term: sorted(found) for term, found in others.items()})),
         "map<string, array<string>>",
     )
-    term = F.col("term")
-    swapped = F.transform("words", lambda word: F.when(word == term, F.col("other")).otherwise(word))
+    term, other = F.col("term"), F.col("other")
+    swapped = F.transform("words", lambda word: F.when(word == term, other).otherwise(word))
     return (
         texts.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("sentence"))
         .select(F.split("sentence", _BETWEEN_WORDS).alias("words"))
