@@ -18,9 +18,6 @@ from scorewire.records.risk import readings
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.storage.scratch import materialize
 
-# With fewer examples of either outcome than this, nothing is fitted.
-_MIN_EXAMPLES = 10
-
 
 def _attendance(risk_readings: DataFrame, cut: datetime) -> DataFrame:
     """Per customer and view: how they attended until then, and whether they `dropped` out next."""
@@ -54,9 +51,12 @@ def _features() -> list[Column]:
 
 
 def _fit_probability(examples: DataFrame) -> Column:
-    """A logistic regression as an expression, or a curve in quiet time if there is too little."""
-    outcomes = examples.agg(F.count_if("dropped"), F.count_if(~F.col("dropped"))).first()
-    if min(outcomes) < _MIN_EXAMPLES:
+    """A logistic regression as an expression.
+
+    It takes an example of each outcome for the fit to be defined. Without one, the probability
+    rises with the time that a customer has been quiet, and is a half after one horizon.
+    """
+    if not all(examples.agg(F.count_if("dropped"), F.count_if(~F.col("dropped"))).first()):
         return F.col("quiet_days") / (F.col("quiet_days") + HORIZON_DAYS)
     features = _features()
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(

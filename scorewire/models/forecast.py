@@ -7,8 +7,7 @@ each direction is learned from how customers fared in the horizon before the cut
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +20,9 @@ from scorewire.sources.topics import POSITION
 from scorewire.storage.scratch import materialize
 
 _HALF_LIFE_DAYS = 7
-# With fewer customers to learn from than this, the default weights are used.
-_MIN_EXAMPLES = 50
-_DEFAULT_WEIGHTS = (0.5, 0.5)
+
+# Each pull is expected to count by half, as firmly as a few customers could show otherwise.
+_PRIOR_WEIGHT, _PRIOR_STRENGTH = 0.5, 10.0
 
 
 def _score_levels(past_readings: DataFrame, cut: datetime) -> DataFrame:
@@ -50,17 +49,19 @@ def _is_example() -> Column:
 
 
 def _fit_weights(views: DataFrame, pulls: list[Column]) -> list[float]:
-    """How much of each pull explains the step from a customer's mean to their next scores."""
+    """How much of each pull explains the step from a customer's mean to their next scores.
+
+    A ridge regression towards the prior weights, which is defined for any number of examples, and
+    without any gives those weights.
+    """
     # The weight levels off, so that a few very busy accounts do not decide the fit.
-    examples = views.where(_is_example()).select(
-        array_to_vector(F.array(*pulls)).alias("features"),
-        (F.col("next_mean") - F.col("mean")).alias("label"),
-        F.log1p("next_readings").alias("weight"),
-    )
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
-    )
-    return regression.fit(examples).coefficients.toArray().tolist()
+    weight, step = F.log1p("next_readings"), F.col("next_mean") - F.col("mean")
+    sums = (F.zeroifnull(F.sum(weight * one * other)) for one in pulls for other in [*pulls, step])
+    equations = np.reshape(views.where(_is_example()).agg(*sums).first(), (len(pulls), -1))
+    return np.linalg.solve(
+        equations[:, :-1] + _PRIOR_STRENGTH * np.eye(len(pulls)),
+        equations[:, -1] + _PRIOR_STRENGTH * _PRIOR_WEIGHT,
+    ).tolist()
 
 
 def forecast_scores(
@@ -76,18 +77,17 @@ def forecast_scores(
 
     mean, year = F.col("mean"), F.col("birth_year")
     current_mean = F.when(~is_training_view(), mean)
-    overall, intercept, slope, examples = views.agg(
+    overall, intercept, slope = views.agg(
         F.zeroifnull(F.avg(current_mean)),
         F.regr_intercept(current_mean, year),
         F.regr_slope(current_mean, year),
-        F.count_if(_is_example() & (F.col("next_mean") != mean)),
     ).first()
     usual = F.coalesce(F.lit(intercept) + F.lit(slope) * year, F.lit(overall))
     pulls = [
         (usual - mean) / (F.col("readings") + 1),
         (F.col("recent_total") - mean * F.col("recent_readings")) / (F.col("recent_readings") + 1),
     ]
-    weights = _fit_weights(views, pulls) if examples >= _MIN_EXAMPLES else _DEFAULT_WEIGHTS
+    weights = _fit_weights(views, pulls)
 
     own_level = sum((weight * pull for weight, pull in zip(weights, pulls)), mean)
     forecasts = views.where(~is_training_view()).select(

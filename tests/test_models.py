@@ -154,6 +154,17 @@ def test_dropout_does_not_look_past_the_cut(spark, small_dir):
     assert_rows(second, rows_of(first))
 
 
+def test_a_handful_of_customers_is_enough_to_fit_the_dropout_model(spark, tmp_path):
+    # Here, against the usual, those who had long been quiet came back and the others did not.
+    archive = Archive()
+    for name, days in {"a": (1, 30), "b": (2, 41), "c": (27,), "d": (26,)}.items():
+        for day in days:
+            archive.reading(name, 1.0, at(days=day))
+    found = dropout.customer_dropout_model(spark, archive.write(tmp_path))
+    probability = dict(rows_of(found.select("customer", "probability")))
+    assert probability["b"] > probability["a"]
+
+
 def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
     dice, archive = random.Random(0), with_odd_rows(Archive())
     for day in range(30):
@@ -168,10 +179,16 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark, tmp_path):
             archive.reading("erratic_scores", round(dice.gauss(0, 20), 2), time)
             archive.risk(risk("wrong_clock", round(dice.gauss(), 2), at(days=-9000)), time)
             archive.reading("garbled_messages", dice.choice(["n/a", round(dice.gauss(), 2)]), time)
+            archive.risk(risk("lagging_clock", round(dice.gauss(), 2), at(days=day - 0.1)), time)
+            archive.reading("changing_identity", round(dice.gauss(), 2), time)
+        archive.change(profile("changing_identity", f"{1940 + day}-01-01"), time)
+        for _ in range(3):
+            archive.change(profile(f"user{day}", "1950-01-01"), time)
     for no in range(7):
         archive.reading("keen newcomer", no % 4, at(days=no % 2))
     flagged = anomalies.risk_anomaly_model(spark, archive.write(tmp_path)).where("is_anomaly")
     planted = ["shared_login", "stuck_scores", "erratic_scores", "wrong_clock", "garbled_messages"]
+    planted += ["lagging_clock", "changing_identity"]
     assert_rows(flagged.select("customer", "reason"), zip(planted, planted))
 
 
