@@ -6,7 +6,9 @@ WITH mentions AS (
     SELECT email, birth_day, make_timestamp(epoch_us(exported_at)), NULL, false FROM customer_export
 ), years AS (
     SELECT *,
-        try_cast(regexp_extract(birth_day, '(?:^|\D)(\d{4})(?:\D|$)', 1) AS INTEGER) AS birth_year,
+        try_cast(regexp_extract(birth_day,
+            '(?:^|\D)(\d{4})(?:(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01]))?(?:\D|$)', 1) AS INTEGER)
+            AS birth_year,
         translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
             AS spelling
     FROM mentions

@@ -15,11 +15,12 @@ from scorewire.sources.topics import ARRIVAL_ORDER
 from scorewire.storage.scratch import materialize
 
 _ENTRY_ORDER = (*ARRIVAL_ORDER, "entry_no")
+_YEAR = r"(?<![0-9])([0-9]{4})(?:(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01]))?(?![0-9])"
 
 
 def plausible_year(birth_day: Column, recorded_at: Column) -> Column:
-    """The first four-digit number in a birth day, if someone alive then could be born in it."""
-    year = F.regexp_extract(birth_day, r"(?<![0-9])[0-9]{4}(?![0-9])", 0).try_cast("int")
+    """The first YYYY or YYYYMMDD in a birth day, if someone alive then could be born that year."""
+    year = F.regexp_extract(birth_day, _YEAR, 1).try_cast("int")
     age = F.year(utc_date(recorded_at)) - year
     return F.when(age.between(0, MAX_AGE_YEARS), year)
 

@@ -153,8 +153,10 @@ def test_birth_years_are_repaired_from_the_best_source(spark, tmp_path):
         .exported("ann", "1999-01-01")
         .exported("bob", "14-03-1960")
         .exported("eve", "1900-01-01")
+        .exported("joe", "19680611")
+        .exported("kim", "19681399")
     )
-    for customer in ("ann", "bob", " ANN", "eve"):
+    for customer in ("ann", "bob", " ANN", "eve", "joe", "kim"):
         archive.reading(customer, 1.0)
     assert_rows(
         birth_year_repair(spark, archive.write(tmp_path)),
@@ -163,6 +165,8 @@ def test_birth_years_are_repaired_from_the_best_source(spark, tmp_path):
             ("bob", 1960, "export"),
             (" ANN", 1950, "similar_email"),
             ("eve", None, None),
+            ("joe", 1968, "export"),
+            ("kim", None, None),
         ],
     )
 
