@@ -21,15 +21,10 @@ def split_lines(text: Column) -> Column:
     return F.slice(pieces, 1, F.size(pieces) - ends_empty.cast("int"))
 
 
-def number_value(text: Column) -> Column:
-    """The double that a text known to be a number stands for."""
-    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise keep apart.
-    return text.try_cast("double") + 0.0
-
-
 def finite_number(text: Column) -> Column:
     """The value of a text that is exactly a finite JSON number, else null."""
-    value = number_value(text)
+    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise keep apart.
+    value = text.try_cast("double") + 0.0
     return F.when(text.rlike(_JSON_NUMBER) & (F.abs(value) < float("inf")), value)
 
 

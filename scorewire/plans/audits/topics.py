@@ -8,7 +8,7 @@ from scorewire.functions.json_text import field_names
 from scorewire.functions.times import DAY, MILLISECOND, millis_between, utc_date
 from scorewire.operators.percentiles import percentile, ranked_values
 from scorewire.records.changes import envelopes, payload
-from scorewire.records.risk import readings, risk_field_names
+from scorewire.records.risk import readings
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC, read_both_topics
 
@@ -113,11 +113,11 @@ def field_census(risk_messages: DataFrame, change_messages: DataFrame) -> DataFr
             .withColumn("declared", F.col("field_name").isin(declared))
         )
 
-    raw, elements = F.col("msg_value"), envelopes(change_messages, envelope_part())
-    envelope_names = field_names(utf8_text(raw))
+    elements = envelopes(change_messages, envelope_part())
+    names = field_names(utf8_text(F.col("msg_value")))
     return (
-        census("risk", risk_messages, risk_field_names(raw), RISK.names)
-        .unionByName(census("envelope", change_messages, envelope_names, ENVELOPE.names))
+        census("risk", risk_messages, names, RISK.names)
+        .unionByName(census("envelope", change_messages, names, ENVELOPE.names))
         .unionByName(census("payload", elements, field_names(payload()), CUSTOMER.names))
     )
 

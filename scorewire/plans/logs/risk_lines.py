@@ -24,41 +24,43 @@ from scorewire.storage.outputs import write_table
 SENT_AT = " with timestamp: "
 
 
-def risk_mentions(lines: DataFrame, column: str = "value") -> DataFrame:
+def risk_mentions(lines: DataFrame, column: str = "value", marker: str = RISK_PHRASE) -> DataFrame:
     """The lines that mention a customer's risk, at any level and with or without JSON."""
-    return containing(lines, column, RISK_PHRASE)
+    return containing(lines, column, marker)
 
 
-def log_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_risk_count(spark: SparkSession, data_dir: str, marker: str = RISK_PHRASE) -> DataFrame:
     """Count the log lines about a customer's risk, as a quick check that scoring is running.
 
     One row, `risk_lines`. Any log level counts, whether or not JSON follows.
     """
-    mentions = risk_mentions(APP_LOG.read(spark, data_dir), "line_text")
+    mentions = risk_mentions(APP_LOG.read(spark, data_dir), "line_text", marker)
     return mentions.agg(F.count("*").alias("risk_lines"))
 
 
-def log_risk(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def log_risk(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, marker: str = RISK_MARKER
+) -> DataFrame:
     """Rebuild a table of the risk records in the logs, the only copy of scores the topic lost.
 
     One row per line with the risk marker: its file and line number, `customer` and `score` as text,
     and the `riskDate`. A line whose JSON cannot be read keeps its row, with nulls. Each run
     replaces the table's content.
     """
-    records = logged_risk_records(APP_LOG.read(spark, data_dir), "line_text")
+    records = logged_risk_records(APP_LOG.read(spark, data_dir), "line_text", marker)
     return write_table(records.select("file_id", "line_no", *RISK.names), table_path)
 
 
-def missed_readings(log: DataFrame) -> DataFrame:
+def missed_readings(log: DataFrame, marker: str = RISK_MARKER) -> DataFrame:
     """The readings in lines that the risk marker does not lead to, each with the reason."""
     line = F.col("line_text")
     reason = (
-        F.when(line.contains(RISK_MARKER), "earlier_brace")
+        F.when(line.contains(marker), "earlier_brace")
         .when(F.lower(line).contains("risk for"), "other_marker")
         .when(line.contains(SENT_AT), "sent_message")
         .otherwise("unmarked")
     )
-    missed = containing(log, "line_text", "{").where(~is_extracted(line))
+    missed = containing(log, "line_text", "{").where(~is_extracted(line, marker))
     return (
         with_reading_columns(missed, first_object(line))
         .where(is_reading())
@@ -67,13 +69,13 @@ def missed_readings(log: DataFrame) -> DataFrame:
     )
 
 
-def log_risk_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_risk_recovered(spark: SparkSession, data_dir: str, marker: str = RISK_MARKER) -> DataFrame:
     """Recover the scores in the logs that `log_risk` passes over.
 
     One row per such line, with its `customer`, `score` and `risk_time`. It was `missed_because`
     of an 'earlier_brace' or an 'other_marker', or is a 'sent_message' or otherwise 'unmarked'.
     """
-    return missed_readings(APP_LOG.read(spark, data_dir))
+    return missed_readings(APP_LOG.read(spark, data_dir), marker)
 
 
 def split_at_json(log: DataFrame) -> DataFrame:

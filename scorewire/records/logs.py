@@ -28,14 +28,17 @@ def first_object(line: Column) -> Column:
     return F.regexp_extract(line, f"(?s){OBJECT_START}.*", 0)
 
 
-def is_extracted(line: Column) -> Column:
+def is_extracted(line: Column, marker: str = RISK_MARKER) -> Column:
     """Whether `logged_risk_records` reads this line's first JSON object."""
-    return line.contains(RISK_MARKER) & line.rlike(rf"\A[^{{]*+{OBJECT_START}")
+    return line.contains(marker) & line.rlike(rf"\A[^{{]*+{OBJECT_START}")
 
 
-def logged_risk_records(lines: DataFrame, column: str, marker: str = RISK_MARKER) -> DataFrame:
+def logged_risk_records(
+    lines: DataFrame, column: str, marker: str = RISK_MARKER, drop_malformed: bool = False
+) -> DataFrame:
     """The marked lines with the risk record at their first brace; null fields without one."""
-    return with_record_columns(containing(lines, column, marker), json_tail(F.col(column)))
+    marked = containing(lines, column, marker)
+    return with_record_columns(marked, json_tail(F.col(column)), drop_malformed)
 
 
 def logged_readings(lines: DataFrame, column: str, marker: str = RISK_MARKER) -> DataFrame:

@@ -8,13 +8,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorewire.functions.encoding import utf8_text
-from scorewire.functions.json_text import field_names, if_well_formed, parse_leniently
-from scorewire.functions.text import finite_number, number_value
+from scorewire.functions.text import finite_number
 from scorewire.functions.times import calendar_date, instant, micros, micros_between
-from scorewire.operators.rows import not_null, with_columns_once
-from scorewire.records.usual_layout import cut_fields, has_usual_layout
+from scorewire.operators.rows import not_null, with_columns_once, with_object
 from scorewire.schemas import RISK
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION
 
@@ -26,51 +25,32 @@ MAX_EARLINESS = timedelta(minutes=5)
 MAX_LATENESS = timedelta(hours=24)
 
 
-def _with_risk_columns(rows: DataFrame, json: Column, **columns: Column) -> DataFrame:
-    """Add columns that are computed from the risk JSON in a column of text or bytes.
-
-    Their expressions can use the fields of `RISK` as text, `well_formed`, and `is_usual` for JSON
-    in the `usual_layout`, whose score and time need no further check of their shape.
-    """
-    text, is_usual = F.col("_json"), F.col("is_usual")
-    cut, parsed = cut_fields(text), if_well_formed(F.col("_parsed"), RISK)
-    texts = {name: F.when(is_usual, cut[name]).otherwise(parsed[name]) for name in RISK.names}
-    fields = (
-        rows.withColumn("_json", json.cast("binary"))
-        .withColumn("is_usual", has_usual_layout(text))
-        .withColumn("_parsed", F.when(~is_usual, parse_leniently(utf8_text(text), RISK)))
-        .withColumns({**texts, "well_formed": is_usual | parsed.isNotNull()})
-    )
-    return with_columns_once(fields, **columns).select(*rows.columns, *columns)
-
-
-def risk_field_names(json: Column) -> Column:
-    """The names of all top-level fields in risk JSON, declared or not."""
-    return F.when(has_usual_layout(json), F.lit(RISK.names)).otherwise(field_names(utf8_text(json)))
+def _with_fields(rows: DataFrame, json: Column, *names: str) -> DataFrame:
+    """Add `well_formed` and the named fields of `RISK`, from JSON in a column of text or bytes."""
+    parsed = with_object(rows, "_risk", utf8_text(json), StructType([RISK[name] for name in names]))
+    fields = {name: F.col("_risk")[name] for name in names}
+    return parsed.withColumns({"well_formed": F.isnotnull("_risk"), **fields}).drop("_risk")
 
 
 def with_score_texts(rows: DataFrame, json: Column) -> DataFrame:
     """Add `customer` and `score` as text; each is null if unreadable."""
-    return _with_risk_columns(rows, json, customer=F.col("customer"), score=F.col("score"))
+    return _with_fields(rows, json, "customer", "score").drop("well_formed")
 
 
-def with_record_columns(rows: DataFrame, json: Column) -> DataFrame:
+def with_record_columns(rows: DataFrame, json: Column, drop_malformed: bool = False) -> DataFrame:
     """Add `customer` and `score` as text and `riskDate` as a date; each is null if unreadable."""
-    texts = _with_risk_columns(rows, json, **{name: F.col(name) for name in RISK.names})
-    return texts.withColumn("riskDate", calendar_date(F.col("riskDate")))
+    texts = _with_fields(rows, json, *RISK.names)
+    kept = texts.where("well_formed") if drop_malformed else texts
+    return kept.drop("well_formed").withColumn("riskDate", calendar_date(F.col("riskDate")))
 
 
 def with_reading_columns(rows: DataFrame, json: Column) -> DataFrame:
     """Add `well_formed`, `customer`, the number `score` and the instant `risk_time`."""
-    is_usual, score, time = F.col("is_usual"), F.col("score"), F.col("riskDate")
-    return _with_risk_columns(
-        rows,
-        json,
-        well_formed=F.col("well_formed"),
-        customer=F.col("customer"),
-        score=F.when(is_usual, number_value(score)).otherwise(finite_number(score)),
-        risk_time=F.when(is_usual, time.try_cast("timestamp")).otherwise(instant(time)),
-    )
+    return with_columns_once(
+        _with_fields(rows, json, *RISK.names),
+        score=finite_number(F.col("score")),
+        risk_time=instant(F.col("riskDate")),
+    ).drop("riskDate")
 
 
 def is_reading() -> Column:
@@ -84,9 +64,10 @@ def is_on_time() -> Column:
     return lag.between(-micros(MAX_EARLINESS), micros(MAX_LATENESS))
 
 
-def risk_records(messages: DataFrame) -> DataFrame:
-    """One risk record per message. A malformed message keeps its row, with null fields."""
-    return with_record_columns(messages, F.col("msg_value")).select(*ARRIVAL_ORDER, *RISK.names)
+def risk_records(messages: DataFrame, drop_malformed: bool = False) -> DataFrame:
+    """One risk record per message. By default a malformed one keeps its row, with null fields."""
+    records = with_record_columns(messages, F.col("msg_value"), drop_malformed)
+    return records.select(*ARRIVAL_ORDER, *RISK.names)
 
 
 def customer_scores(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewire.operators.rows import as_view
 from scorewire.records.changes import envelopes, payload_records
-from scorewire.records.logs import logged_risk_records
+from scorewire.records.logs import RISK_MARKER, logged_risk_records
 from scorewire.records.risk import risk_records
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK
 from scorewire.sources.archive import APP_LOG, CHANGE_TOPIC, RISK_TOPIC, TABLES
@@ -16,19 +16,23 @@ ENVELOPE_VIEW = "change_envelopes"
 CUSTOMER_VIEW = "customer_records"
 
 
-def risk_view(messages: DataFrame) -> DataFrame:
+def risk_view(messages: DataFrame, drop_malformed: bool = False) -> DataFrame:
     """Register and return the view of one risk record per message."""
-    return as_view(risk_records(messages), RISK_VIEW)
+    return as_view(risk_records(messages, drop_malformed), RISK_VIEW)
 
 
-def risk_scores_by_sql(messages: DataFrame) -> DataFrame:
+def risk_scores_by_sql(messages: DataFrame, drop_malformed: bool = False) -> DataFrame:
     """The `customer` and `score` of every message, selected from the risk view."""
-    return risk_view(messages).sparkSession.sql(f"SELECT customer, score FROM {RISK_VIEW}")
+    spark = risk_view(messages, drop_malformed).sparkSession
+    return spark.sql(f"SELECT customer, score FROM {RISK_VIEW}")
 
 
-def logged_risk_view(lines: DataFrame) -> DataFrame:
+def logged_risk_view(
+    lines: DataFrame, marker: str = RISK_MARKER, drop_malformed: bool = False
+) -> DataFrame:
     """Register and return the view of one risk record per marked line `value`."""
-    return as_view(logged_risk_records(lines, "value").select(*RISK.names), LOGGED_RISK_VIEW)
+    records = logged_risk_records(lines, "value", marker, drop_malformed)
+    return as_view(records.select(*RISK.names), LOGGED_RISK_VIEW)
 
 
 def envelope_view(messages: DataFrame) -> DataFrame:

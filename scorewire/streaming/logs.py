@@ -1,12 +1,13 @@
 """Jobs that watch a folder of log files."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewire.records.logs import RISK_PHRASE, log_level
+from scorewire.records.logs import RISK_MARKER, RISK_PHRASE, log_level
 from scorewire.records.views import logged_risk_view
 from scorewire.sources.archive import APP_LOG
 from scorewire.sources.folders import watch_lines, watch_parquet, write_lines
@@ -45,18 +46,24 @@ def stream_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_log_files(spark, data_dir, start_line_archive).read(spark, "value string")
 
 
-def start_log_risk(lines: DataFrame, sink: Sink, run: RunOptions) -> StreamingQuery:
-    """Append the risk record of every marked line; one of nulls if it cannot be read."""
-    return start_appending(logged_risk_view(lines), sink, run)
+def start_log_risk(
+    lines: DataFrame,
+    sink: Sink,
+    run: RunOptions,
+    marker: str = RISK_MARKER,
+    drop_malformed: bool = False,
+) -> StreamingQuery:
+    """Append the risk record of every marked line; by default, nulls if it cannot be read."""
+    return start_appending(logged_risk_view(lines, marker, drop_malformed), sink, run)
 
 
-def stream_log_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_risk(spark: SparkSession, data_dir: str, marker: str = RISK_MARKER) -> DataFrame:
     """Pick risk scores out of log files as they land, for when the topic is not available.
 
     One row per line with the risk marker: `customer` and `score` as text, and the `riskDate`. A
     line whose JSON cannot be read gives a row of nulls.
     """
-    output = _replay_log_files(spark, data_dir, start_log_risk)
+    output = _replay_log_files(spark, data_dir, partial(start_log_risk, marker=marker))
     return output.read(spark, "customer string, score string, riskDate date")
 
 

@@ -1,20 +1,13 @@
 """From messages and lines to records. The corrupted inputs are made up for the tests."""
 
-import random
 from datetime import date
 
-from pyspark.sql import functions as F
-
-from scorewire.functions.encoding import utf8_text
-from scorewire.functions.text import finite_number
-from scorewire.functions.times import calendar_date, instant
-from scorewire.operators.rows import keyed_json, with_object
+from scorewire.operators.rows import keyed_json
 from scorewire.plans.logs.risk_lines import log_risk
 from scorewire.plans.topics.decoding import parse_envelope, parse_risk
 from scorewire.records.changes import profiles
-from scorewire.records.risk import with_reading_columns, with_record_columns
-from scorewire.schemas import RISK
-from scorewire.sources.archive import CHANGE_TOPIC
+from scorewire.records.risk import risk_records
+from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from tests.compare import assert_rows, rows_of
 from tests.inputs import Archive, at, b64, compact, envelope, profile, risk
 
@@ -44,26 +37,10 @@ def test_risk_fields_are_text_and_fail_one_by_one(spark, tmp_path):
     assert_rows(spark.sql("SELECT customer, score, riskDate FROM risk_records"), expected.values())
 
 
-def test_cutting_the_usual_layout_agrees_with_the_json_parser(spark):
-    dice = random.Random(0)
-    texts = []
-    for _ in range(20_000):
-        score = round(dice.uniform(-1, 1) * 10 ** dice.randrange(-2, 9), dice.randrange(5))
-        time = at(milliseconds=dice.randrange(10**10))
-        text = risk("Ann.Lee+7@a-b.example"[: dice.randrange(22)], score, time).encode()
-        if dice.random() < 0.6:
-            spot = dice.randrange(len(text) + 1)
-            noise = bytes(dice.choices(b'"\\,:{}0 9-.e\n\xff', k=dice.randrange(2)))
-            text = text[:spot] + noise + text[spot + dice.randrange(2) :]
-        texts.append((text,))
-    rows, raw = spark.createDataFrame(texts, "raw binary"), F.col("raw")
-    parsed = with_object(rows, "risk", utf8_text(raw), RISK)
-    customer, score, time = (F.col("risk")[name] for name in RISK.names)
-
-    records = parsed.select(raw, customer, score, calendar_date(time))
-    assert_rows(with_record_columns(rows, raw), rows_of(records))
-    typed = parsed.select(raw, F.isnotnull("risk"), customer, finite_number(score), instant(time))
-    assert_rows(with_reading_columns(rows, raw), rows_of(typed))
+def test_malformed_messages_can_be_dropped(spark, tmp_path):
+    archive = Archive().risk("{}").risk("{").risk(None).reading("ann", 1.0).write(tmp_path)
+    records = risk_records(RISK_TOPIC.read(spark, archive), drop_malformed=True)
+    assert_rows(records.select("msg_offset", "customer"), [(0, None), (3, "ann")])
 
 
 def test_a_mistyped_envelope_field_spoils_nothing_else(spark, tmp_path):
