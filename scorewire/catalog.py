@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.models import anomalies, dropout, effects, forecast, segments, templates
-from scorewire.plans.audits import coverage, producers, profiles
+from scorewire.plans.audits import coverage, join_state, producers, profiles
 from scorewire.plans.audits import topics as topic_audits
-from scorewire.plans.customers import enrichment, identity, repair, tables
+from scorewire.plans.customers import activity, enrichment, identity, repair, retention, tables
 from scorewire.plans.logs import duplicates, risk_lines, search, text_files, traces
 from scorewire.plans.scores import cohorts, estimates, history
-from scorewire.plans.topics import cleaning, daily, decoding, recovery, store
+from scorewire.plans.topics import cleaning, daily, decoding, recovery, republishing, store
 from scorewire.storage.outputs import read_table
-from scorewire.streaming import grace, joins, logs, sessions, topics, totals, transitions, windows
+from scorewire.streaming import (
+    alert_feed,
+    archiving,
+    grace,
+    handover,
+    joins,
+    logs,
+    sessions,
+    topics,
+    totals,
+    transitions,
+    windows,
+)
 
 # Functions of a session and an archive folder. Those named `stream_...` replay the archive
 # through a streaming job.
@@ -45,6 +57,7 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
         daily.risk_daily_incremental,
         recovery.risk_sources_merge,
         recovery.log_topic_reconcile,
+        republishing.lost_scores_republish,
         store.sorted_set_state,
         store.store_live_values,
         tables.cdc_birthyear,
@@ -57,9 +70,13 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
         enrichment.risk_join_latest,
         enrichment.risk_join_asof,
         enrichment.activity_score_delay,
+        activity.activity_step_stats,
+        activity.customer_return_cohorts,
+        retention.inactive_customer_purge,
         coverage.join_fanout_audit,
         coverage.risk_unmatched_customers,
         coverage.customers_overdue,
+        join_state.join_state_sizing,
         profiles.cdc_drop_reasons,
         profiles.birthday_format_audit,
         topic_audits.topic_partition_audit,
@@ -94,6 +111,7 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
         logs.stream_text_folder,
         logs.stream_log_risk,
         logs.stream_log_level_counts,
+        archiving.stream_topic_archive,
         topics.stream_risk_events,
         topics.stream_cdc_birthyear,
         topics.stream_cdc_republish,
@@ -101,6 +119,7 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
         topics.stream_risk_dedup,
         joins.stream_risk_join,
         joins.stream_risk_join_restart,
+        handover.risk_join_handover,
         joins.stream_risk_join_bounded,
         joins.stream_risk_static_join,
         grace.stream_risk_join_grace,
@@ -112,6 +131,7 @@ ARCHIVE_JOBS: dict[str, Callable[..., DataFrame]] = {
         windows.stream_birth_decade_sliding,
         sessions.stream_risk_sessions,
         sessions.stream_silence_alerts,
+        alert_feed.stream_alert_publish,
     )
 }
 
@@ -120,13 +140,15 @@ LIVE_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "text_folder": logs.start_line_archive,
     "log_risk": logs.start_log_risk,
     "log_level_counts": logs.start_level_counts,
-    "topic_archive": topics.start_topic_archive,
+    "topic_archive": archiving.start_topic_archive,
     "risk_events": topics.start_risk_events,
     "cdc_birthyear": topics.start_birth_years,
     "cdc_republish": topics.start_republishing,
     "cdc_router": topics.start_routing,
     "risk_dedup": topics.start_deduplicating,
     "risk_join": joins.start_risk_join,
+    "risk_join_handover": handover.start_handover,
+    "risk_join_respread": handover.start_respread_join,
     "risk_join_bounded": joins.start_bounded_join,
     "risk_static_join": joins.start_static_join,
     "risk_join_grace": grace.start_grace_join,
@@ -138,11 +160,13 @@ LIVE_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "birth_decade_sliding": windows.start_decade_windows,
     "risk_sessions": sessions.start_visits,
     "silence_alerts": sessions.start_silence_alerts,
+    "alert_publish": alert_feed.start_alert_feed,
 }
 
 # Readers for the results that are more than a plain Parquet folder.
 STORED_RESULTS: dict[str, Callable[..., DataFrame]] = {
     "table": read_table,
+    "archive_manifest": archiving.archive_manifest,
     "customer_upsert": tables.read_customers,
     "risk_daily_incremental": daily.read_daily_risk,
     "risk_sources_merge": recovery.read_scorings,

@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,12 @@ from scorewire.cli.options import call_with_options, declare_options
 from scorewire.plans.logs.importing import numbered_log_lines
 from scorewire.plans.logs.risk_lines import risk_mentions
 from scorewire.plans.logs.text_files import DEFAULT_KEYWORDS, count_keywords
+from scorewire.records.logs import RISK_PHRASE
 from scorewire.records.views import register_archive
 from scorewire.sources.archive import APP_LOG
 from scorewire.sources.folders import read_lines
+from scorewire.storage.daily_archive import DailyArchive
+from scorewire.storage.outputs import VersionedTable
 
 
 def _count_keywords(spark: SparkSession, given: Namespace) -> None:
@@ -26,7 +30,7 @@ def _count_keywords(spark: SparkSession, given: Namespace) -> None:
 
 def _count_risk_lines(spark: SparkSession, given: Namespace) -> None:
     """Count the lines of log files that mention a customer's risk, and show their schema."""
-    mentions = risk_mentions(read_lines(spark, given.path))
+    mentions = risk_mentions(read_lines(spark, given.path), marker=given.marker)
     print(f"lines about a customer's risk: {mentions.count()}")
     mentions.printSchema()
 
@@ -39,6 +43,28 @@ def _import_logs(spark: SparkSession, given: Namespace) -> None:
     numbered_log_lines(spark, given.path).write.parquet(APP_LOG.path(given.archive))
 
 
+def _table_paths(spark: SparkSession, given: Namespace) -> None:
+    """Print the Parquet folders of a stored table's newest version, for other readers.
+
+    With --obsolete, print the folders that can be deleted instead.
+    """
+    table = VersionedTable(spark, given.table_path, keep_versions=given.keep_versions)
+    for path in table.obsolete_paths() if given.obsolete else table.current_paths():
+        print(path)
+
+
+def _compact_archive(spark: SparkSession, given: Namespace) -> None:
+    """Merge the small files of a topic's archived days, and print the folders that can be deleted.
+
+    Stop the job that appends to the folder first.
+    """
+    archive = DailyArchive(spark, given.folder)
+    for day in given.day or archive.days():
+        archive.compact(day)
+    for path in archive.replaced_paths():
+        print(path)
+
+
 def _run_sql(spark: SparkSession, given: Namespace) -> None:
     """Run SQL on the tables of an archive and on the views of their decoded records.
 
@@ -121,6 +147,16 @@ def build_parser() -> ArgumentParser:
 
     risk_lines = _add_command(commands, "count-risk-lines", _count_risk_lines)
     risk_lines.add_argument("path", help="a log file, folder or glob")
+    risk_lines.add_argument("--marker", default=RISK_PHRASE, help="default: %(default)s")
+
+    paths = _add_command(commands, "table-paths", _table_paths)
+    paths.add_argument("table_path", help="folder of the stored table")
+    paths.add_argument("--obsolete", action="store_true")
+    paths.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
+
+    compact = _add_command(commands, "compact-archive", _compact_archive)
+    compact.add_argument("folder", help="folder that the topic_archive job appends to")
+    compact.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
 
     logs = _add_command(commands, "import-logs", _import_logs)
     logs.add_argument("path", help="the log folder")

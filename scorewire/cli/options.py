@@ -1,7 +1,7 @@
 """Command line options for the parameters of a job function.
 
 Jobs name their sources, sinks and folders alike, so each such parameter is declared once here.
-Any other parameter whose default is a number, text, time or span becomes an option of its name.
+Any other parameter whose default is a flag, number, text, time or span is an option of its name.
 """
 
 import inspect
@@ -9,13 +9,16 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewire.records.pairs import JoinSpread
 from scorewire.sources.archive import CUSTOMER_EXPORT
 from scorewire.sources.folders import watch_lines, watch_server_lines
 from scorewire.sources.topics import KafkaTopic, Topic, TopicFolder
+from scorewire.streaming.joins import LIVE_SPREAD
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import ConsoleSink, FolderSink, KafkaSink, Sink, TableSink
 
@@ -36,6 +39,12 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError(f"{text} is not positive")
+    return int(text)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -56,9 +65,9 @@ def _declare_kafka(parser: ArgumentParser) -> None:
     )
 
 
-def _declare_sink(parser: ArgumentParser) -> None:
+def _declare_sink(parser: ArgumentParser, required: bool = True) -> None:
     group = parser.add_argument_group("output")
-    choice = group.add_mutually_exclusive_group(required=True)
+    choice = group.add_mutually_exclusive_group(required=required)
     choice.add_argument("--output-folder", help="append to a Parquet folder")
     choice.add_argument("--output-table", help="append to a table of the catalog")
     choice.add_argument("--output-topic", help="publish to a Kafka topic")
@@ -80,6 +89,19 @@ def _declare_run(parser: ArgumentParser) -> None:
         default=RunOptions.max_skew,
         help="how far one partition may be read behind another (default: %(default)s)",
     )
+    group.add_argument("--late-folder", help="for later messages (default: in the checkpoint)")
+
+
+def _declare_spread(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group(
+        "spread", "Fixed at the first start, when the customers who are busy by then are split too."
+    )
+    for flag, side, default in (
+        ("--spread", "scores", LIVE_SPREAD.min_pieces),
+        ("--profile-spread", "profiles", LIVE_SPREAD.min_profile_pieces),
+    ):
+        help_text = f"tasks for every customer's {side} (default: %(default)s)"
+        group.add_argument(flag, type=_positive, default=default, help=help_text)
 
 
 def _topic(name: str, given: Namespace) -> Topic:
@@ -90,17 +112,20 @@ def _topic(name: str, given: Namespace) -> Topic:
 
 def _published(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.brokers:
-        return KafkaSink(given.brokers, given.joined_topic, dict(given.kafka_option)).follow(spark)
-    return FolderSink(given.joined_topic).follow(spark)
+        topic = KafkaSink(given.brokers, given.joined_topic, dict(given.kafka_option))
+        return topic.follow(spark, given.max_batch_messages)
+    return FolderSink(given.joined_topic).follow(spark, given.max_batch_bytes)
 
 
-def _sink(spark: SparkSession, given: Namespace) -> Sink:
+def _sink(spark: SparkSession, given: Namespace) -> Sink | None:
     if given.output_folder:
         return FolderSink(given.output_folder)
     if given.output_table:
         return TableSink(given.output_table)
     if given.console:
         return ConsoleSink()
+    if not given.output_topic:
+        return None
     brokers = given.output_brokers or given.brokers
     if not brokers:
         raise SystemExit("--output-topic needs --brokers or --output-brokers")
@@ -109,7 +134,12 @@ def _sink(spark: SparkSession, given: Namespace) -> Sink:
 
 def _run(spark: SparkSession, given: Namespace) -> RunOptions:
     return RunOptions(
-        given.checkpoint, given.until_end, given.interval, given.partitions, given.max_skew
+        given.checkpoint,
+        given.until_end,
+        given.interval,
+        given.partitions,
+        given.max_skew,
+        given.late_folder,
     )
 
 
@@ -161,6 +191,11 @@ _PARAMETERS = {
         lambda spark, given: spark.read.schema(CUSTOMER_EXPORT.schema).parquet(given.export),
     ),
     "sink": _Parameter((_declare_sink, _declare_kafka), _sink),
+    "publish_to": _Parameter((partial(_declare_sink, required=False), _declare_kafka), _sink),
+    "spread": _Parameter(
+        (_declare_spread,),
+        lambda spark, given: JoinSpread({}, {}, given.spread, given.profile_spread),
+    ),
     "run": _Parameter((_declare_run,), _run),
 }
 
@@ -168,6 +203,7 @@ _PATHS = {
     "table_path": "folder of the stored table",
     "folder": "folder that the job appends to",
     "set_aside_folder": "folder for the readings that are not on time",
+    "old_checkpoint": "checkpoint of the stopped join whose state is taken over",
 }
 _CONVERTERS = {int: int, float: float, str: str, datetime: utc_time, timedelta: span}
 
@@ -183,6 +219,8 @@ def declare_options(parser: ArgumentParser, function: Callable) -> None:
             required = default is parameter.empty
             otherwise = "" if required else " (default: a scratch folder that ends with the run)"
             parser.add_argument(flag, required=required, help=_PATHS[name] + otherwise)
+        elif default is False:
+            parser.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
             convert, shown = _CONVERTERS[type(default[0])], ", ".join(map(str, default))
             parser.add_argument(

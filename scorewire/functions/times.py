@@ -81,6 +81,15 @@ def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_text(time: Column, digits: int) -> Column:
+    """A time in ISO 8601 with a final Z, rounded down to some digits of a second."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    on_a_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
+    fraction = F.lpad(F.pmod(F.unix_micros(time), F.lit(10**6)).cast("string"), 6, "0")
+    seconds = F.translate(F.substring_index(on_a_utc_clock.cast("string"), ".", 1), " ", "T")
+    return F.concat(seconds, F.lit("."), F.substring(fraction, 1, digits), F.lit("Z"))
+
+
 def week_start(date: Column) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(date, F.weekday(date))

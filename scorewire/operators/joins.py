@@ -1,6 +1,7 @@
 """Equi-joins that spread the rows of a hot key over many tasks."""
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal
@@ -11,7 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from scorewire.operators.rows import probe
 from scorewire.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from scorewire.storage.scratch import materialize
+from scorewire.storage.scratch import materialize, scratch_folder
 
 # The number of pieces to split a key into, by the hash of the key. Other keys stay whole.
 HotKeys = Mapping[int, int]
@@ -87,7 +88,10 @@ def salted_join(
     how: Literal["inner", "left", "left_semi"] = "inner",
     typical_facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join by a shuffle in which the facts' hot keys are salted. The facts are read twice."""
+    """Join by a shuffle in which the facts' hot keys are salted.
+
+    Those are found by reading the facts once more, or `typical_facts` if that is cheaper.
+    """
     hot_keys = find_hot_keys(facts if typical_facts is None else typical_facts, on, row_id)
     facts, lookup = salted_sides(facts, lookup, on, row_id, hot_keys, "_piece")
     return facts.join(lookup.hint("merge"), [*on, "_piece"], how).drop("_piece")
@@ -99,18 +103,57 @@ def lookup_join(
     on: Sequence[str],
     row_id: Sequence[str],
     how: Literal["inner", "left", "left_semi"] = "inner",
-    typical_facts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed facts to a lookup table with one row per key.
 
     The lookup table is computed once and measured. A small one is broadcast, and the facts are
-    not shuffled at all. A large one is joined by a shuffle in which the facts' hot keys are
-    salted. For a stream of facts, `typical_facts` is a batch to find those keys in.
+    not shuffled at all. A large one is joined by a shuffle in which the facts' hot keys are salted.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, row_id, how, typical_facts)
+    return salted_join(facts, lookup, on, row_id, how)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. If these are measured to be few, no row is shuffled."""
+    keys = materialize(keys.distinct())
+    hint = "broadcast" if fits_broadcast(keys) else "shuffle_hash"
+    return rows.join(keys.hint(hint), keys.columns, "left_semi")
+
+
+class StoredLookup:
+    """A lookup table for `lookup_join` with one micro-batch after another.
+
+    A table too large for a broadcast is stored in buckets once, and never shuffled again. Each
+    batch sends its distinct keys there, and is joined with just the rows that these find.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], buckets: int | None = None):
+        spark = rows.sparkSession
+        self._on, self._buckets = list(on), buckets or SHUFFLE_PARTITIONS.of(spark)
+        self._rows = materialize(rows)
+        self._is_small = fits_broadcast(self._rows)
+        if not self._is_small:
+            name = f"scorewire_lookup_{uuid.uuid4().hex}"
+            writer = self._rows.repartition(self._buckets, *on).write.bucketBy(self._buckets, *on)
+            writer.saveAsTable(name, "parquet", path=(scratch_folder(spark) / "rows").path)
+            self._rows = spark.table(name)
+            # Buckets can only be declared in the catalog. The frame keeps them without the entry.
+            spark.sql(f"DROP TABLE {name}")
+
+    def rows_for(self, facts: DataFrame) -> DataFrame:
+        """The rows with the keys of the facts."""
+        keys = facts.select(*self._on).distinct().repartition(self._buckets, *self._on)
+        return self._rows.join(keys.hint("shuffle_hash"), self._on, "left_semi")
+
+    def join(
+        self, facts: DataFrame, row_id: Sequence[str], how: Literal["inner", "left"] = "inner"
+    ) -> DataFrame:
+        if self._is_small:
+            return facts.join(F.broadcast(self._rows), self._on, how)
+        facts = materialize(facts)
+        return lookup_join(facts, self.rows_for(facts), self._on, row_id, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -16,6 +16,7 @@ from scorewire.records.risk import customer_scores, readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import POSITION
 from scorewire.storage.outputs import write_table
+from scorewire.streaming.sinks import Sink, published
 
 
 def _all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,14 @@ def risk_join(spark: SparkSession, data_dir: str, table_path: str | None = None)
     return write_table(_all_pairs(spark, data_dir), table_path)
 
 
-def risk_kafka_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_kafka_payload(
+    spark: SparkSession, data_dir: str, publish_to: Sink | None = None
+) -> DataFrame:
     """Backfill the topic that the `stream_risk_join` job publishes to.
 
     Each row of `risk_join` as a record: the customer as `key` and the row as a JSON `value`.
     """
-    return keyed_json(_all_pairs(spark, data_dir), "customer")
+    return published(keyed_json(_all_pairs(spark, data_dir), "customer"), publish_to)
 
 
 def with_current_birth_year(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:

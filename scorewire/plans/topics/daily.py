@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorewire.functions.times import utc_date
 from scorewire.records.risk import readings
 from scorewire.sources.archive import RISK_TOPIC
+from scorewire.sources.progress import Progress
 from scorewire.storage.outputs import VersionedTable
 
 # The arrival times at which the archived history passes from one load to the next.
@@ -32,28 +33,36 @@ class DailyRiskTable:
     """Scores per customer and UTC day of their instant.
 
     The table stores sums rather than means, so a late score amends its day without any earlier
-    message being read again. The list of finished loads is committed together with the rows.
+    message being read again. How far each partition has been read is committed together with the
+    rows, so a load can be repeated, also after its period or the whole topic has grown.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._table = VersionedTable(spark, path, _combine_days)
 
     def finished_loads(self) -> list[int]:
+        """The numbers of the loads that have changed the table, in their order."""
         return self._table.notes().get("loads", [])
 
     def load(self, messages: DataFrame, load_no: int) -> None:
-        """Merge the messages of one load into the table, unless that load has finished before."""
-        finished = self.finished_loads()
-        if load_no in finished:
+        """Merge those of the messages into the table that no load has read before."""
+        notes = self._table.notes()
+        if notes and "progress" not in notes:
+            raise ValueError("this table does not tell how far it has read; load into a new one")
+        before = Progress.from_notes(notes.get("progress", []))
+        unread = messages.where(~before.covers())
+        after = before.extended_by(unread)
+        if notes and after == before:
             return
-        days = readings(messages).select(
+        days = readings(unread.where(after.covers())).select(
             "customer",
             utc_date(F.col("risk_time")).alias("risk_day"),
             F.lit(1).cast("bigint").alias("readings"),
             *(F.col("score").alias(name) for name in ("score_total", "min_score", "max_score")),
             F.lit(load_no).alias("last_load"),
         )
-        self._table.merge(days, notes={"loads": [*finished, load_no]})
+        loads = [*self.finished_loads(), load_no]
+        self._table.merge(days, notes={"loads": loads, "progress": after.to_notes()})
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -82,12 +91,10 @@ def risk_daily_incremental(
 
     Messages are loaded in periods of arrival that end at the `boundaries`. One row per customer and
     UTC day of the instant, with the count, mean and range of the scores, and the `last_load` that
-    changed it. Loads that the table already has are skipped.
+    changed it. A later run, with the same boundaries or others, takes only the new messages.
     """
     messages = RISK_TOPIC.read(spark, data_dir)
     table = DailyRiskTable(spark, table_path)
-    periods = zip([None, *boundaries], [*boundaries, None])
-    for load_no, (start, end) in enumerate(periods, start=1):
-        load = messages if start is None else messages.where(F.col("msg_ts") >= start)
-        table.load(load if end is None else load.where(F.col("msg_ts") < end), load_no)
+    for load_no, end in enumerate([*sorted(boundaries), None], start=1):
+        table.load(messages if end is None else messages.where(F.col("msg_ts") < end), load_no)
     return table.read()

@@ -10,6 +10,7 @@ from scorewire.records.views import customer_view, envelope_view, risk_scores_by
 from scorewire.schemas import CUSTOMER, ENVELOPE, RISK
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC, read_both_topics
 from scorewire.sources.topics import POSITION
+from scorewire.streaming.sinks import Sink, published
 
 
 def topic_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +73,12 @@ def parse_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_view(CHANGE_TOPIC.read(spark, data_dir)).select(*POSITION, *CUSTOMER.names)
 
 
-def cdc_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_republish(spark: SparkSession, data_dir: str, publish_to: Sink | None = None) -> DataFrame:
     """Backfill the topic of decoded payloads that the `stream_cdc_republish` job publishes to.
 
     One record per change message: the store `key` in base64 and the payload as `value`.
     """
-    return decoded_payloads(CHANGE_TOPIC.read(spark, data_dir))
+    return published(decoded_payloads(CHANGE_TOPIC.read(spark, data_dir)), publish_to)
 
 
 def entries_with_customers(messages: DataFrame) -> DataFrame:

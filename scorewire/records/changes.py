@@ -13,7 +13,7 @@ from scorewire.functions.json_text import may_have_field
 from scorewire.functions.text import birth_year_text, whole_number
 from scorewire.functions.times import EPOCH_MILLIS_DIGITS
 from scorewire.operators.rows import not_null, with_columns_once, with_object
-from scorewire.schemas import ACTIVITY, CUSTOMER, ENVELOPE, envelope_part
+from scorewire.schemas import ACTIVITY, CUSTOMER, ENVELOPE, STEPS, envelope_part
 from scorewire.sources.topics import ARRIVAL_ORDER
 
 
@@ -84,6 +84,13 @@ def activities(messages: DataFrame) -> DataFrame:
     return not_null(records, "customer", "start_ms", "stop_ms")
 
 
+def step_timings(messages: DataFrame) -> DataFrame:
+    """The payloads with a `customer`, a `startTime` text, and `steps` of up to nine digits each."""
+    records = _records_with(messages, STEPS, "stepMillis").withColumnRenamed("stepMillis", "steps")
+    are_valid = F.forall("steps", lambda millis: millis.between(0, 10**9 - 1))
+    return not_null(records, "customer", "startTime").where(are_valid & (F.size("steps") > 0))
+
+
 def entries(messages: DataFrame) -> DataFrame:
     """One row per sorted-set entry, with the key and the element decoded and the write's flags."""
     keyed = envelopes(messages).withColumn("store_key", base64_text(F.col("key")))

@@ -5,14 +5,17 @@ profiles of one customer give m times n pairs.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewire.functions.json_text import json_record
 from scorewire.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_sides
 from scorewire.records.customers import customer_years
 from scorewire.records.risk import customer_scores
+from scorewire.schemas import JOINED_RISK
 from scorewire.settings import SHUFFLE_PARTITIONS
 from scorewire.sources.topics import POSITION
 from scorewire.storage.scratch import materialize
@@ -20,27 +23,33 @@ from scorewire.storage.scratch import materialize
 # The columns on which the sides of `JoinSpread.sides` are joined.
 PAIR_KEY = ("customer", "score_piece", "profile_piece")
 
+# The columns that identify a pair, by the positions of its two messages.
+RISK_POSITION = ("risk_partition", "risk_offset")
+PROFILE_POSITION = ("profile_partition", "profile_offset")
+
 
 @dataclass(frozen=True)
 class JoinSpread:
     """How a shuffled join of `customer_scores` and `customer_years` spreads busy customers.
 
     A customer's scores are split into pieces and so are their profiles, and each combination of
-    two pieces is joined on its own. `min_pieces` splits everybody's scores, as a guard against
-    accounts that become busy only after a stream has started.
+    two pieces is joined on its own. `min_pieces` splits everybody's scores and
+    `min_profile_pieces` their profiles, as a guard against accounts that become busy only after a
+    stream has started. The other side is stored once for each piece.
     """
 
     busy_in_scores: HotKeys = field(default_factory=dict)
     busy_in_profiles: HotKeys = field(default_factory=dict)
     min_pieces: int = 1
+    min_profile_pieces: int = 1
 
     @classmethod
     def measure(
-        cls, scores: DataFrame, years: DataFrame, partitions: int | None = None, min_pieces: int = 1
+        cls, scores: DataFrame, years: DataFrame, partitions: int | None = None
     ) -> "JoinSpread":
         """Find the busy customers in batches of past scores and birth years."""
         busy = (find_hot_keys(side, ["customer"], POSITION, partitions) for side in (scores, years))
-        return cls(*busy, min_pieces)
+        return cls(*busy)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -52,7 +61,7 @@ class JoinSpread:
             {int(key): pieces for key, pieces in stored[side].items()}
             for side in ("busy_in_scores", "busy_in_profiles")
         )
-        return cls(scores, profiles, stored["min_pieces"])
+        return cls(scores, profiles, stored["min_pieces"], stored["min_profile_pieces"])
 
     def sides(self, scores: DataFrame, years: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The two sides, salted so that joining on `PAIR_KEY` gives each pair once."""
@@ -61,36 +70,52 @@ class JoinSpread:
             scores, years, key, POSITION, self.busy_in_scores, "score_piece", self.min_pieces
         )
         years, scores = salted_sides(
-            years, scores, key, POSITION, self.busy_in_profiles, "profile_piece"
+            years,
+            scores,
+            key,
+            POSITION,
+            self.busy_in_profiles,
+            "profile_piece",
+            self.min_profile_pieces,
         )
         return scores, years
 
     def pairs(self, scores: DataFrame, years: DataFrame) -> DataFrame:
-        """`customer`, `score`, `email` and `birthYear` for each pair. The sides may be streams."""
-        scores, years = self.sides(scores, years)
-        return _as_pairs(scores.join(years, list(PAIR_KEY)))
+        """The fields of `JOINED_RISK` and both positions of each pair, also from streams."""
+        return _paired(*self.sides(scores, years), PAIR_KEY)
+
+
+def published_records(pairs: DataFrame) -> DataFrame:
+    """Pairs as JSON records keyed by customer, with the positions by which to tell redeliveries."""
+    value = json_record(*JOINED_RISK.names).alias("value")
+    return pairs.select(*RISK_POSITION, *PROFILE_POSITION, F.col("customer").alias("key"), value)
 
 
 def archived_pairs(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
-    """The pairs of two batches of messages.
+    """The fields of `JOINED_RISK` for the pairs of two batches of messages."""
+    years = materialize(customer_years(change_messages).drop("msg_ts"))
+    return batch_pairs(customer_scores(risk_messages), years).select(*JOINED_RISK.names)
+
+
+def batch_pairs(scores: DataFrame, years: DataFrame) -> DataFrame:
+    """Like `JoinSpread.pairs` for a batch of scores and stored birth years.
 
     The scores stay where they are if the profiles fit a broadcast and nobody is busy in both.
     """
-    scores = customer_scores(risk_messages)
-    years = materialize(customer_years(change_messages).drop("msg_ts"))
-    narrow = years.drop(*POSITION)
-    fits, busy_in_profiles = fits_broadcast(narrow), find_hot_keys(years, ["customer"], POSITION)
+    fits, busy_in_profiles = fits_broadcast(years), find_hot_keys(years, ["customer"], POSITION)
     may_shuffle = busy_in_profiles or not fits
     busy_in_scores = find_hot_keys(scores, ["customer"], POSITION) if may_shuffle else {}
     if fits and busy_in_scores.keys().isdisjoint(busy_in_profiles):
-        return _as_pairs(scores.join(F.broadcast(narrow), "customer"))
+        return _paired(scores, F.broadcast(years), ["customer"])
 
     # Left to itself, Spark would merge partitions by their input, however many pairs they give.
     partitions = SHUFFLE_PARTITIONS.of(scores.sparkSession)
     sides = JoinSpread(busy_in_scores, busy_in_profiles).sides(scores, years)
     scores, years = (side.repartition(partitions, *PAIR_KEY) for side in sides)
-    return _as_pairs(scores.join(years.hint("merge"), list(PAIR_KEY)))
+    return _paired(scores, years.hint("merge"), PAIR_KEY)
 
 
-def _as_pairs(joined: DataFrame) -> DataFrame:
-    return joined.select("customer", "score", F.col("customer").alias("email"), "birthYear")
+def _paired(scores: DataFrame, years: DataFrame, on: Sequence[str]) -> DataFrame:
+    scores = scores.drop("msg_ts").withColumnsRenamed(dict(zip(POSITION, RISK_POSITION)))
+    years = years.drop("msg_ts").withColumnsRenamed(dict(zip(POSITION, PROFILE_POSITION)))
+    return scores.join(years, list(on)).withColumn("email", F.col("customer"))

@@ -4,7 +4,7 @@ Scalar fields are declared as text, so that a value of the wrong type spoils not
 itself. `scorewire.functions` turns the texts into numbers, dates and instants.
 """
 
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 
 def text_fields(*names: str) -> StructType:
@@ -34,6 +34,7 @@ def envelope_part(*names: str) -> StructType:
 CUSTOMER = text_fields("email", "birthDay")
 CONTACT = text_fields("email", "birthDay", "phone")
 ACTIVITY = text_fields("customer", "startTime", "stopTime")
+STEPS = text_fields("customer", "startTime").add("stepMillis", ArrayType(LongType()))
 
 # A score with its customer's birth year, as the risk join publishes it.
 JOINED_RISK = text_fields("customer", "score", "email", "birthYear")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewire.sources.folders import read_parquet
 from scorewire.sources.topics import MESSAGE_SCHEMA
 from scorewire.storage.files import Location
 
@@ -27,7 +28,7 @@ class ArchivedTable:
         return Location(spark, self.path(data_dir)).size()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return read_parquet(spark, self.path(data_dir), self.schema)
 
 
 RISK_TOPIC = ArchivedTable("risk_topic", MESSAGE_SCHEMA)

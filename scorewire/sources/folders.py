@@ -4,15 +4,17 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorewire.storage.files import Location
 
 _BYTE_ORDER_MARK = "\ufeff"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
-# By default Spark skips a new file that is a week older than the newest one it has seen, which
-# would lose files that are copied in late with their modification time kept.
-_MAX_FILE_AGE = "366d"
+# By default Spark skips a new file that is a week older than the newest one it has seen, so a late
+# copy or one wrong clock would lose files. In exchange for this age, which no file has, Spark
+# remembers the path of every file that a stream has read.
+_MAX_FILE_AGE = f"{100_000 * 365}d"
 
 
 def _watch_options(max_batch_bytes: int | None) -> dict[str, str]:
@@ -27,6 +29,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Just the declared columns of a Parquet file or folder, whatever it is partitioned by."""
+    columns = StructType.fromDDL(schema)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
 def write_lines(rows: DataFrame, column: str, folder: str) -> None:
     """Write a column of lines as text files that the readers here read back unchanged."""
     # Readers drop a byte order mark at the start of a file, so one that is text gets doubled there.
@@ -62,4 +70,5 @@ def watch_parquet(
         # Spark watches only folders and globs, so a file is named by a glob with one match.
         literal = _GLOB_CHARACTER.sub(r"\\\g<0>", path[:-1])
         path = f"{literal}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**_watch_options(max_batch_bytes)).parquet(path)
+    reader = spark.readStream.schema(schema).options(**_watch_options(max_batch_bytes))
+    return reader.parquet(path, recursiveFileLookup=True)

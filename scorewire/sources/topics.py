@@ -1,13 +1,15 @@
 """Message topics: Kafka, or a Parquet folder that stands in for it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewire.sources.folders import watch_parquet
+from scorewire.functions.times import epoch_micros
+from scorewire.sources.folders import read_parquet, watch_parquet
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition bigint, topic string, msg_key binary, msg_value binary, "
@@ -28,6 +30,12 @@ class Topic(Protocol):
     def history(self, spark: SparkSession) -> DataFrame:
         """The messages that have arrived so far, as a batch."""
 
+    def limits_batches(self) -> bool:
+        """Whether a micro-batch may end before the newest message."""
+
+    def since(self, time: datetime) -> "Topic":
+        """The topic, from whose stream earlier arrivals may be missing."""
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of `MESSAGE_SCHEMA`."""
@@ -69,6 +77,17 @@ class KafkaTopic:
     def history(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.options()).load())
 
+    def limits_batches(self) -> bool:
+        is_paced = any(name.lower().endswith("pertrigger") for name in self.extra_options)
+        return is_paced or self.max_batch_messages is not None
+
+    def since(self, time: datetime) -> "KafkaTopic":
+        start = {
+            "startingTimestamp": str(epoch_micros(time) // 1000),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return replace(self, extra_options={**self.extra_options, **start})
+
 
 @dataclass(frozen=True)
 class TopicFolder:
@@ -81,4 +100,10 @@ class TopicFolder:
         return watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.max_batch_bytes)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return read_parquet(spark, self.path, MESSAGE_SCHEMA)
+
+    def limits_batches(self) -> bool:
+        return self.max_batch_bytes is not None
+
+    def since(self, time: datetime) -> "TopicFolder":
+        return self

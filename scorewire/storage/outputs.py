@@ -30,13 +30,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _publish(
+def publish(
     rows: DataFrame,
     root: Location,
     name: str,
     notes: Mapping[str, Any] | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
+    """Write rows as a new folder below `root`, which appears whole or not at all."""
     pending = root / f"_pending-{uuid.uuid4().hex}"
     try:
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
@@ -59,7 +60,7 @@ class BatchFolder:
     def has(self, batch_id: int) -> bool:
         return (self._root / f"batch={batch_id}").exists()
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
         if self.has(batch_id + 1):
             raise ValueError(
@@ -68,7 +69,7 @@ class BatchFolder:
             )
         name = f"batch={batch_id}"
         if not self.has(batch_id):
-            _publish(rows, self._root, name)
+            publish(rows, self._root, name, partition_by=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet((self._root / name).path)
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:
@@ -186,6 +187,18 @@ class VersionedTable:
         self._commit(self._combined(changes), _Part(first, version), notes)
         return self
 
+    def current_paths(self) -> list[str]:
+        """The Parquet folders of the newest version. After `replace`, that is a single one."""
+        return [(self._root / part.name).path for part in _chain(self._parts())]
+
+    def forget_history(self) -> list[str]:
+        """Remove the earlier versions that this object wrote, and list what other runs left."""
+        for part in self._written.difference(_chain(self._parts())):
+            (self._root / part.name).remove()
+            self._written.remove(part)
+        everything = {(self._root / name).path for name in self._root.names()}
+        return sorted(everything.difference(self.current_paths()))
+
     def obsolete_paths(self) -> list[str]:
         """The folders that no kept version needs, for whoever tidies up after earlier runs."""
         return [(self._root / part.name).path for part in sorted(self._obsolete())]
@@ -219,7 +232,7 @@ class VersionedTable:
         notes: Mapping[str, Any] | None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        _publish(rows, self._root, part.name, notes, partition_by)
+        publish(rows, self._root, part.name, notes, partition_by)
         self._written.add(part)
         for obsolete in self._obsolete() & self._written:
             (self._root / obsolete.name).remove()

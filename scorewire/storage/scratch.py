@@ -6,7 +6,7 @@ when the application ends, or earlier at the end of the `scratch_scope` that it
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,7 @@ from scorewire.settings import PARQUET_DEFAULTS, session_defaults
 from scorewire.storage.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_LOCAL_ROOT = "spark.scorewire.localScratchRoot"
 
 # Nothing needs the shuffles behind a table once it is written. Spark would keep their files until
 # its next garbage collection.
@@ -28,12 +29,14 @@ def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if configured:
-        return configured
+    if root := configured or spark.conf.get(_LOCAL_ROOT, None):
+        return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scorewire-"))
-    return context.getCheckpointDir()
+    made = Location(spark, "file:" + tempfile.mkdtemp(prefix="scorewire-"))
+    made.remove_at_exit()
+    spark.conf.set(_LOCAL_ROOT, made.path)
+    return made.path
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -60,11 +63,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_scratch(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+def write_scratch(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet that is read only a few times. Dictionaries would double the cost."""
     with session_defaults(rows.sparkSession, PARQUET_DEFAULTS | _FREE_SHUFFLES):
         writer = rows.write.option("parquet.enable.dictionary", False)
-        writer.parquet(folder.path, partitionBy=partition_by)
+        writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

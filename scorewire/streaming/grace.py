@@ -1,6 +1,7 @@
 """One enriched row per risk message, with a grace period for profiles that come late."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from scorewire.records.risk import customer_scores
 from scorewire.schemas import CUSTOMER, envelope_part
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION, Topic
-from scorewire.storage.outputs import BatchFolder, VersionedTable
+from scorewire.storage.outputs import VersionedTable
 from scorewire.storage.scratch import materialize, scratch_scope
 from scorewire.streaming.replay import Replay
 from scorewire.streaming.run import RunOptions, start_per_batch
+from scorewire.streaming.sinks import Sink
 
 ENRICHED = (
     "msg_partition bigint, msg_offset bigint, customer string, score string, birthYear string, "
@@ -27,6 +29,8 @@ ENRICHED = (
 
 DEFAULT_GRACE = timedelta(hours=1)
 
+_PROFILE = (*ARRIVAL_ORDER, "customer", "birthYear")
+
 # A topic's clock is its latest arrival so far, in epoch microseconds.
 _NOT_STARTED = -(2**62)
 _ENDED = 2**62
@@ -40,30 +44,33 @@ class GraceJoin:
     - 'unmatched': there is neither, and the birth year is null.
 
     A row is never corrected, so a message waits until the change topic has been read far enough
-    to decide it. The job carries the waiting messages and the profiles that can still be needed
-    in two tables beside its checkpoint, and matches them with an as-of join, which spreads a busy
+    to decide it. A change topic that has nothing more to give counts as read up to the newest risk
+    message. The job carries the waiting messages and the profiles that can still be needed in two
+    tables beside its checkpoint, and matches them with an as-of join, which spreads a busy
     customer over many tasks where per-key state could not.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        run: RunOptions,
-        grace: timedelta = DEFAULT_GRACE,
+        self, spark: SparkSession, sink: Sink, run: RunOptions, grace: timedelta = DEFAULT_GRACE
     ):
-        self._spark, self._run, self._grace = spark, run, micros(grace)
-        self._skew = micros(run.max_skew)
-        self._output = BatchFolder(spark, folder)
+        self._spark, self._sink, self._run = spark, sink, run
+        self._grace, self._skew = micros(grace), micros(run.max_skew)
         self._waiting = VersionedTable(spark, run.state_path("waiting"))
         self._profiles = VersionedTable(spark, run.state_path("profiles"), self._needed_profiles)
         self._clocks = {"risk": _NOT_STARTED, "change": _NOT_STARTED}
 
-    def start(self, risk_topic: Topic, change_topic: Topic) -> StreamingQuery:
-        """Start or resume the job. Stopping it leaves undecided messages waiting."""
+    def start(
+        self, risk_topic: Topic, change_topic: Topic, end_of_input: bool = False
+    ) -> StreamingQuery:
+        """Start or resume the job. Stopping it leaves undecided messages waiting.
+
+        With `end_of_input`, this reads what the topics hold, calls `finish`, and only then returns.
+        """
+        if end_of_input and not self._run.until_end:
+            raise ValueError("only a run until the end can reach the end of the input")
         if self._is_finished():
             raise RuntimeError("this join has been finished and takes no more input")
-        scores = customer_scores(risk_topic.stream(self._spark))
+        scores = self._parse(risk_topic.stream(self._spark))
         # Changes that are no profiles are kept too: they show how far their topic has been read.
         opened = envelopes(change_topic.stream(self._spark), envelope_part())
         changes = payload_records(opened, CUSTOMER).select(
@@ -74,7 +81,12 @@ class GraceJoin:
         both = scores.withColumn("side", F.lit("risk")).unionByName(
             changes.withColumn("side", F.lit("change")), allowMissingColumns=True
         )
-        return start_per_batch(both, self._process, self._run)
+        process = partial(self._process, is_limited=change_topic.limits_batches())
+        query = start_per_batch(both, process, self._run)
+        if end_of_input:
+            query.awaitTermination()
+            self.finish()
+        return query
 
     def finish(self) -> None:
         """Decide all waiting messages, once the job has read its input to the very end."""
@@ -85,23 +97,34 @@ class GraceJoin:
         with scratch_scope():
             self._settle(scores, self._stored_years(scores), self._waiting.version() + 1)
 
-    def read(self) -> DataFrame:
-        """The rows written so far."""
-        return self._output.read(ENRICHED)
+    def _parse(self, risk_messages: DataFrame) -> DataFrame:
+        """What the job reads of the risk topic."""
+        return customer_scores(risk_messages)
+
+    def _events(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """What needs a birth year: rows with a `customer`, a time `msg_ts` and a position."""
+        return parsed
+
+    def _records(self, decided: DataFrame) -> DataFrame:
+        """What the sink gets of the events with their `birthYear` and `match_kind`."""
+        return decided
 
     def _is_finished(self) -> bool:
         return self._waiting.notes().get("change") == _ENDED
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, is_limited: bool) -> None:
         batch = materialize(batch)
         self._clocks = {"risk": _NOT_STARTED, "change": _NOT_STARTED}
         self._clocks.update(self._waiting.notes(before=batch_id))
-        for side, latest in batch.groupBy("side").agg(F.max(F.unix_micros("msg_ts"))).collect():
+        arrivals = dict(batch.groupBy("side").agg(F.max(F.unix_micros("msg_ts"))).collect())
+        for side, latest in arrivals.items():
             self._clocks[side] = max(self._clocks[side], latest)
+        if not (is_limited and "change" in arrivals):
+            self._clocks["change"] = max(self._clocks.values())
 
-        scores = batch.where(F.col("side") == "risk").drop("side", "birthYear")
+        scores = self._events(batch.where("side = 'risk'").drop("side", "birthYear"), batch_id)
         scores = scores.unionByName(self._waiting.read(scores.schema, before=batch_id))
-        years = not_null(batch, "customer", "birthYear").drop("side", "score")
+        years = not_null(batch, "customer", "birthYear").select(*_PROFILE)
         self._profiles.merge(years, batch_id)
         if batch_id > 0:
             years = years.unionByName(self._stored_years(scores, before=batch_id))
@@ -123,15 +146,15 @@ class GraceJoin:
         )
         year = F.when(is_known, F.col("earlier")).when(is_waited, F.col("later"))["birthYear"]
         kind = F.when(is_known, "known").when(is_waited, "waited").otherwise("unmatched")
-        decided = (
-            asof_join(scores, years, "customer", "msg_ts", POSITION, "both")
-            .where(self._has_passed("change", decided_at))
-            .select(*scores.columns, year.alias("birthYear"), kind.alias("match_kind"))
+        matched = materialize(
+            asof_join(scores, years, "customer", "msg_ts", POSITION, "both").select(
+                *scores.columns,
+                year.alias("birthYear"),
+                F.when(self._has_passed("change", decided_at), kind).alias("match_kind"),
+            )
         )
-        written = self._output.append(decided, batch_id)
-
-        in_grace = ~self._has_passed("change", grace_end)
-        waiting = scores.where(in_grace).join(written.where(in_grace), list(POSITION), "left_anti")
+        self._sink.append(self._records(not_null(matched, "match_kind")), batch_id)
+        waiting = matched.where(F.isnull("match_kind")).select(*scores.columns)
         self._waiting.replace(waiting, batch_id, notes=self._clocks)
 
     def _needed_profiles(self, years: DataFrame) -> DataFrame:
@@ -150,12 +173,16 @@ def start_grace_join(
     spark: SparkSession,
     risk_topic: Topic,
     change_topic: Topic,
-    folder: str,
+    sink: Sink,
     run: RunOptions,
     grace: timedelta = DEFAULT_GRACE,
+    end_of_input: bool = False,
 ) -> StreamingQuery:
-    """Append each score once with a birth year, waiting up to `grace` for a first profile."""
-    return GraceJoin(spark, folder, run, grace).start(risk_topic, change_topic)
+    """Append each score once with a birth year, waiting up to `grace` for a first profile.
+
+    `end_of_input` declares that no more messages will come, so that no score is left waiting.
+    """
+    return GraceJoin(spark, sink, run, grace).start(risk_topic, change_topic, end_of_input)
 
 
 def stream_risk_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +192,8 @@ def stream_risk_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     `GraceJoin`. Messages that are still waiting at the end of the archive are decided then.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True)
-    job = GraceJoin(spark, replay.output.path, replay.run)
+    job = GraceJoin(spark, replay.output, replay.run)
     for topics in replay.periods():
         job.start(*topics).awaitTermination()
     job.finish()
-    return job.read()
+    return replay.output.read(spark, ENRICHED)

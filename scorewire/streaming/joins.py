@@ -1,5 +1,6 @@
 """Joining the risk stream with birth years."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.functions.times import micros, period_number, shifted
-from scorewire.operators.joins import lookup_join
-from scorewire.operators.rows import keyed_json
+from scorewire.operators.joins import StoredLookup
 from scorewire.records.customers import customer_years, exported_years
-from scorewire.records.pairs import PAIR_KEY, JoinSpread
+from scorewire.records.pairs import PAIR_KEY, JoinSpread, published_records
 from scorewire.records.risk import customer_scores
+from scorewire.schemas import JOINED_RISK
 from scorewire.sources.archive import CHANGE_TOPIC, CUSTOMER_EXPORT, RISK_TOPIC
 from scorewire.sources.topics import POSITION, Topic
 from scorewire.storage.files import Location
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_appending
+from scorewire.streaming.run import RunOptions, start_appending, start_per_batch
 from scorewire.streaming.sinks import KEYED_RECORD, Sink
+from scorewire.streaming.watermarks import start_keeping_late
 
 RESTART_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -25,35 +27,39 @@ RESTART_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 _CLOCK_CHANGE = timedelta(hours=2)
 
 # A live join cannot know who will be busy later, so it splits everybody's scores a little.
-_PIECES_FOR_THE_UNFORESEEN = 8
+LIVE_SPREAD = JoinSpread(min_pieces=8)
 
 
-def _checkpointed_spread(
-    spark: SparkSession,
-    risk_topic: Topic,
-    change_topic: Topic,
-    run: RunOptions,
-    spread: JoinSpread | None,
+def checkpointed_spread(
+    past_scores: DataFrame, past_years: DataFrame, run: RunOptions, least: JoinSpread
 ) -> JoinSpread:
     """The spread that a checkpoint's join state is laid out by.
 
     It is fixed at the first start, because records in the state would not be found under any
-    other. Unless it is given, it is measured on what the topics hold at that time.
+    other: the `least` one, and the customers that are busy in the past records at that time.
+    `handover.start_respread_join` moves the state to a new spread.
     """
-    stored = Location(spark, run.state_path("join-spread.json"))
+    stored = Location(past_scores.sparkSession, run.state_path("join-spread.json"))
     if not stored.exists():
-        spread = spread or JoinSpread.measure(
-            customer_scores(risk_topic.history(spark)),
-            customer_years(change_topic.history(spark)),
-            run.partitions,
-            min_pieces=_PIECES_FOR_THE_UNFORESEEN,
+        measured = JoinSpread.measure(past_scores, past_years, run.partitions)
+        spread = replace(
+            least,
+            busy_in_scores={**measured.busy_in_scores, **least.busy_in_scores},
+            busy_in_profiles={**measured.busy_in_profiles, **least.busy_in_profiles},
         )
         stored.publish_text(spread.to_json())
     return JoinSpread.from_json(stored.read_text())
 
 
+def _spread_of_topics(
+    spark: SparkSession, risk_topic: Topic, change_topic: Topic, run: RunOptions, least: JoinSpread
+) -> JoinSpread:
+    past = customer_scores(risk_topic.history(spark)), customer_years(change_topic.history(spark))
+    return checkpointed_spread(*past, run, least)
+
+
 def archive_spread(spark: SparkSession, data_dir: str, run: RunOptions) -> JoinSpread:
-    """The spread for replaying an archive, in which all busy customers are known beforehand."""
+    """The spread for a replay in several periods, whose busy customers are all known beforehand."""
     return JoinSpread.measure(
         customer_scores(RISK_TOPIC.read(spark, data_dir)),
         customer_years(CHANGE_TOPIC.read(spark, data_dir)),
@@ -66,14 +72,14 @@ def joined_stream(
     risk_topic: Topic,
     change_topic: Topic,
     run: RunOptions,
-    spread: JoinSpread | None = None,
+    spread: JoinSpread = LIVE_SPREAD,
 ) -> DataFrame:
     """Every pair of a score and a profile of its customer, whichever arrives first.
 
     Either may come any time after the other, so the state keeps both topics for good. See
     `start_bounded_join` and `GraceJoin` for joins whose state stays limited.
     """
-    return _checkpointed_spread(spark, risk_topic, change_topic, run, spread).pairs(
+    return _spread_of_topics(spark, risk_topic, change_topic, run, spread).pairs(
         customer_scores(risk_topic.stream(spark)), customer_years(change_topic.stream(spark))
     )
 
@@ -84,11 +90,14 @@ def start_risk_join(
     change_topic: Topic,
     sink: Sink,
     run: RunOptions,
-    spread: JoinSpread | None = None,
+    spread: JoinSpread = LIVE_SPREAD,
 ) -> StreamingQuery:
-    """Publish each pair of a score and a profile as a JSON record keyed by its customer."""
+    """Publish each pair of a score and a profile as a JSON record keyed by its customer.
+
+    The positions of both messages go with the record, as columns or as Kafka headers.
+    """
     pairs = joined_stream(spark, risk_topic, change_topic, run, spread)
-    return start_appending(keyed_json(pairs, "customer"), sink, run)
+    return start_appending(published_records(pairs), sink, run)
 
 
 def stream_risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +106,8 @@ def stream_risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     One record per pair of a risk message and a profile with exactly the same email. Its `key` is
     the customer, and its `value` is JSON with `customer`, `score`, `email` and `birthYear`.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
-    spread = archive_spread(spark, data_dir, replay.run)
-    replay.through(start_risk_join, replay.output, spread=spread)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
+    replay.through(start_risk_join, replay.output, spread=JoinSpread())
     return replay.output.read(spark, KEYED_RECORD)
 
 
@@ -111,11 +119,11 @@ def stream_risk_join_restart(
     The rows of `risk_join`, each with the `run_no` that wrote it. The second run reads only the
     messages from `stop` on, and finds the earlier ones in its state.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
     spread = archive_spread(spark, data_dir, replay.run)
     for run_no, topics in enumerate(replay.periods_between([stop]), start=1):
         pairs = joined_stream(spark, *topics, replay.run, spread)
-        numbered = pairs.withColumn("run_no", F.lit(run_no))
+        numbered = pairs.select(*JOINED_RISK.names, F.lit(run_no).alias("run_no"))
         start_appending(numbered, replay.output, replay.run).awaitTermination()
     return replay.output.read(
         spark, "customer string, score string, email string, birthYear string, run_no int"
@@ -130,16 +138,18 @@ def start_bounded_join(
     run: RunOptions,
     before: timedelta = timedelta(hours=1),
     after: timedelta = timedelta(hours=24),
-    spread: JoinSpread | None = None,
+    spread: JoinSpread = LIVE_SPREAD,
 ) -> StreamingQuery:
     """Append the pairs whose score arrived from `before` the profile to `after` it, inclusive.
 
     Records are forgotten once the other stream has moved past their reach. The join key includes
     a period as long as that reach, so a record is compared only with those near it in time. Other
-    bounds therefore need a new checkpoint.
+    bounds therefore need a new checkpoint. A message that is read more than `run.max_skew` behind
+    both topics is not joined but kept in the run's late folder.
     """
-    scores, years = _checkpointed_spread(spark, risk_topic, change_topic, run, spread).sides(
-        customer_scores(risk_topic.stream(spark)), customer_years(change_topic.stream(spark))
+    risk_messages, change_messages = risk_topic.stream(spark), change_topic.stream(spark)
+    scores, years = _spread_of_topics(spark, risk_topic, change_topic, run, spread).sides(
+        customer_scores(risk_messages), customer_years(change_messages)
     )
     arrival, reach = F.col("msg_ts"), before + after
     periods_in_reach = F.sequence(
@@ -173,7 +183,8 @@ def start_bounded_join(
     pairs = scores.join(years, [*same_key, in_reach, still_needed]).select(
         scores.customer, "score", "birthYear", "risk_ts", "profile_ts"
     )
-    return start_appending(pairs, sink, run)
+    topics = {RISK_TOPIC.name: risk_messages, CHANGE_TOPIC.name: change_messages}
+    return start_keeping_late(pairs, topics, sink, run)
 
 
 def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +193,7 @@ def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per risk message that arrived from an hour before to a day after a profile with its
     email: the `customer`, `score` and `birthYear`, and the two arrival times.
     """
-    replay = Replay(
-        spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True, keeps_state=True
-    )
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, in_arrival_order=True)
     spread = archive_spread(spark, data_dir, replay.run)
     replay.through(start_bounded_join, replay.output, spread=spread)
     return replay.output.read(
@@ -200,14 +209,13 @@ def start_static_join(
 
     The export is read when the job starts; restart the job to take in a newer one.
     """
-    enriched = lookup_join(
-        customer_scores(risk_topic.stream(spark)),
-        exported_years(export),
-        ["customer"],
-        POSITION,
-        typical_facts=customer_scores(risk_topic.history(spark)),
-    )
-    return start_appending(enriched.select(*POSITION, "customer", "score", "birthYear"), sink, run)
+    years = StoredLookup(exported_years(export), ["customer"], run.partitions)
+
+    def enrich(scores: DataFrame, batch_id: int) -> None:
+        enriched = years.join(scores, POSITION).select(*POSITION, "customer", "score", "birthYear")
+        sink.append(enriched, batch_id)
+
+    return start_per_batch(customer_scores(risk_topic.stream(spark)).drop("msg_ts"), enrich, run)
 
 
 def stream_risk_static_join(spark: SparkSession, data_dir: str) -> DataFrame:

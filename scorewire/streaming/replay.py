@@ -3,37 +3,31 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewire.functions.times import epoch_micros
 from scorewire.settings import REPLAY_BYTES_PER_CORE
 from scorewire.sources.archive import ArchivedTable
-from scorewire.sources.topics import TopicFolder
+from scorewire.sources.topics import ARRIVAL_ORDER, TopicFolder
 from scorewire.storage.outputs import no_rows
 from scorewire.storage.scratch import scratch_folder, write_scratch
-from scorewire.streaming.run import STATE_STORE, RunOptions
+from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 
 # Stored bytes. State is several times larger, and small state stores are faster.
 _BYTES_PER_PARTITION = 8 * 2**20
 _MAX_PARTITIONS_PER_CORE = 16
 
-# State on the heap is twice as fast as in RocksDB. It is used only if the state of the whole
-# archive would fit into the smallest executor, at a generous size per message.
-_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-_HEAP_BYTES_PER_MESSAGE = 2_000
-
 
 class Replay:
     """One pass of archived tables through a job, with a scratch checkpoint and output.
 
     By default the archive's files are read where they lie, a micro-batch of them at a time. A job
     that forgets old records needs them `in_arrival_order` instead. An archive larger than one
-    micro-batch is then cut into periods, and the job is resumed once per period. For a job that
-    `keeps_state` in Spark's state store, the archive is counted to choose the kind of store.
+    micro-batch is then cut into periods, and the job is resumed once per period.
     """
 
     def __init__(
@@ -42,14 +36,14 @@ class Replay:
         data_dir: str,
         *tables: ArchivedTable,
         in_arrival_order: bool = False,
-        keeps_state: bool = False,
     ):
         self._spark, self._data_dir, self._tables = spark, data_dir, tables
         self._work = scratch_folder(spark)
         size = sum(table.size(spark, data_dir) for table in tables)
-        cores = spark.sparkContext.defaultParallelism
+        self._cores = cores = spark.sparkContext.defaultParallelism
         self.batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * cores
-        self._period_count = math.ceil(size / self.batch_bytes) if in_arrival_order else 1
+        self._batches = max(math.ceil(size / self.batch_bytes), 1)
+        self._in_arrival_order = in_arrival_order
         self.output = FolderSink(self.path("output"))
         per_core = min(size // (cores * _BYTES_PER_PARTITION), _MAX_PARTITIONS_PER_CORE)
         self.run = RunOptions(
@@ -57,7 +51,6 @@ class Replay:
             until_end=True,
             partitions=cores * max(per_core, 1),
             max_skew=timedelta(0),
-            defaults={STATE_STORE: _HEAP_STORE} if keeps_state and self._fits_heap(size) else {},
         )
 
     def path(self, name: str) -> str:
@@ -71,32 +64,30 @@ class Replay:
 
     def periods(self) -> Iterator[list[TopicFolder]]:
         """Deliver the topics period by period, yielding their folders after each delivery."""
-        if self._period_count > 1:
-            # A period's files are in no order, so each period has to be a single micro-batch.
-            yield from self._deliver(self._even_bounds(), max_batch_bytes=None)
+        if self._in_arrival_order and self._batches > 1:
+            # A period's files are read in no order, so each period has to be a single micro-batch.
+            period = F.floor(F.spark_partition_id() / self._cores)
+            yield from self._deliver(self._batches, period, max_batch_bytes=None)
         else:
             paths = (table.path(self._data_dir) for table in self._tables)
             yield [TopicFolder(path, self.batch_bytes) for path in paths]
 
     def periods_between(self, stops: Sequence[datetime]) -> Iterator[list[TopicFolder]]:
         """Like `periods`, with periods that end just before the given arrival times."""
-        return self._deliver(sorted(map(epoch_micros, stops)), self.batch_bytes)
+        period = sum(((F.col("msg_ts") >= stop).cast("int") for stop in stops), F.lit(0))
+        return self._deliver(len(stops) + 1, period, self.batch_bytes)
 
     def _deliver(
-        self, bounds: Sequence[int], max_batch_bytes: int | None
+        self, count: int, period: Column, max_batch_bytes: int | None
     ) -> Iterator[list[TopicFolder]]:
-        all_bounds = F.lit(list(bounds)).cast("array<bigint>")
-        period = F.size(F.filter(all_bounds, lambda bound: bound <= F.unix_micros("msg_ts")))
         copy = scratch_folder(self._spark)
         held, delivered = copy / "held", copy / "delivered"
-        for table in self._tables:
-            messages = self._read(table).withColumn("period", period)
-            write_scratch(messages, held / table.name, partition_by="period")
-            (delivered / table.name).make_folder()
-        for number in range(len(bounds) + 1):
+        write_scratch(self._in_ranges().withColumn("period", period), held, ["table", "period"])
+        for number in range(count):
             for table in self._tables:
-                due = held / table.name / f"period={number}"
+                due = held / f"table={table.name}" / f"period={number}"
                 target = delivered / table.name / f"period-{number}"
+                (delivered / table.name).make_folder()
                 if due.exists():
                     due.move_to(target)
                 else:
@@ -105,22 +96,16 @@ class Replay:
             yield [TopicFolder(glob, max_batch_bytes) for glob in globs]
         copy.remove()
 
-    def _even_bounds(self) -> list[int]:
-        """Arrival times, in epoch microseconds, that cut the topics into even periods."""
-        arrivals = no_rows(self._spark, "msg_ts timestamp")
-        for table in self._tables:
-            arrivals = arrivals.union(self._read(table).select("msg_ts"))
-        fractions = [number / self._period_count for number in range(1, self._period_count)]
-        bounds = arrivals.agg(F.percentile_approx(F.unix_micros("msg_ts"), fractions)).first()[0]
-        return sorted(set(bounds or []))
-
-    def _fits_heap(self, stored_bytes: int) -> bool:
-        executors = self._spark._jsc.sc().statusTracker().getExecutorInfos()
-        memory = min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
-        if stored_bytes >= memory:
-            return False
-        messages = sum(self._read(table).count() for table in self._tables)
-        return messages * _HEAP_BYTES_PER_MESSAGE < memory
+    def _in_ranges(self) -> DataFrame:
+        """What jobs need of all messages, in one range of arrival for each core and micro-batch.
 
-    def _read(self, table: ArchivedTable) -> DataFrame:
-        return table.read(self._spark, self._data_dir)
+        A task thus writes to one period, or two, so files grow with the bytes of the archive.
+        """
+        topics = (
+            table.read(self._spark, self._data_dir).select(
+                *ARRIVAL_ORDER, "msg_value", F.lit(table.name).alias("table")
+            )
+            for table in self._tables
+        )
+        ranges = self._batches * self._cores
+        return reduce(DataFrame.union, topics).repartitionByRange(ranges, *ARRIVAL_ORDER)

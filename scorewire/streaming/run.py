@@ -1,7 +1,7 @@
 """Starting streams: checkpoints, triggers and state settings."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from scorewire.settings import (
     session_defaults,
     session_settings,
 )
-from scorewire.storage.outputs import BatchFolder, VersionedTable
+from scorewire.storage.outputs import VersionedTable
 from scorewire.storage.scratch import scratch_scope
 from scorewire.streaming.sinks import Sink
 
@@ -45,7 +45,8 @@ class RunOptions:
     partitions: the shuffle and state partitions. Spark fixes the latter at the first start.
     max_skew: how far, in arrival time, one partition of a topic may be read behind another. Jobs
         that forget old records or draw conclusions from silence wait this much longer.
-    defaults: Spark settings that take the place of `STREAM_DEFAULTS` or add to them.
+    late_folder: where jobs with a watermark keep the messages that are read further behind than
+        that; by default with the checkpoint.
     """
 
     checkpoint: str
@@ -53,12 +54,16 @@ class RunOptions:
     interval: str | None = None
     partitions: int | None = None
     max_skew: timedelta = timedelta(hours=1)
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    late_folder: str | None = None
 
     def state_path(self, name: str) -> str:
         """A place for what a job itself carries from batch to batch, kept with its checkpoint."""
         return f"{self.checkpoint.rstrip('/')}/carried/{name}"
 
+    def late_path(self, topic: str) -> str:
+        """The folder for the messages of a topic that came too late to be processed."""
+        return f"{(self.late_folder or self.state_path('late')).rstrip('/')}/{topic}.parquet"
+
     def watermark_delay(self, disorder: timedelta = timedelta(0)) -> str:
         """The delay for a time column that is at most `disorder` out of arrival order."""
         return interval(disorder + self.max_skew + _WATERMARK_MARGIN)
@@ -77,9 +82,8 @@ def _start(
     elif run.interval:
         writer = writer.trigger(processingTime=run.interval)
     chosen = {SHUFFLE_PARTITIONS.key: run.partitions} if run.partitions else {}
-    defaults = {**STREAM_DEFAULTS, **run.defaults}
     # A stream copies the session's settings as it starts, so the caller's stay as they were.
-    with session_defaults(spark, defaults), session_settings(spark, chosen):
+    with session_defaults(spark, STREAM_DEFAULTS), session_settings(spark, chosen):
         return launch(writer)
 
 
@@ -105,32 +109,13 @@ def start_per_batch(
     )
 
 
-def _read_through(batch: DataFrame) -> None:
-    """Spark commits an aggregation's state only when the batch is read, even a repeated one."""
-    batch.write.format("noop").mode("append").save()
-
-
-def start_appending_updates(aggregated: DataFrame, folder: str, run: RunOptions) -> StreamingQuery:
-    """Append to a `BatchFolder` the rows of an aggregation that each micro-batch changes."""
-    output = BatchFolder(aggregated.sparkSession, folder)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if output.has(batch_id):
-            _read_through(batch)
-        output.append(batch, batch_id)
-
-    return start_per_batch(aggregated, append, run, "update")
-
-
-def start_merging(
-    stream: DataFrame, table: VersionedTable, run: RunOptions, output_mode: str = "append"
+def start_appending_batches(
+    stream: DataFrame, step: Callable[[DataFrame, int], DataFrame], sink: Sink, run: RunOptions
 ) -> StreamingQuery:
-    """Merge each micro-batch into a table as the version of its number, so it counts only once."""
+    """Append to a sink what `step` makes of each micro-batch and its number."""
+    return start_per_batch(stream, lambda rows, no: sink.append(step(rows, no), no), run)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.version() == batch_id:
-            _read_through(batch)
-        else:
-            table.merge(batch, batch_id)
 
-    return start_per_batch(stream, merge, run, output_mode)
+def start_merging(stream: DataFrame, table: VersionedTable, run: RunOptions) -> StreamingQuery:
+    """Merge each micro-batch into a table as the version of its number, so it counts only once."""
+    return start_per_batch(stream, table.merge, run)

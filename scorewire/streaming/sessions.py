@@ -4,14 +4,14 @@ Spark's own session windows show a session only after it has closed. These jobs
 sessions in a table of their own instead, where they can be read at any time.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewire.functions.times import shifted
+from scorewire.functions.times import micros, shifted
+from scorewire.operators.joins import with_keys
 from scorewire.operators.sessions import Measures, merge_sessions
 from scorewire.records.risk import MAX_LATENESS, on_time_readings, readings
 from scorewire.sources.archive import RISK_TOPIC
@@ -19,47 +19,81 @@ from scorewire.sources.topics import Topic
 from scorewire.storage.outputs import BatchFolder, VersionedTable
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_per_batch
+from scorewire.streaming.run import RunOptions, start_appending_batches
+from scorewire.streaming.sinks import FolderSink, Sink
 
 VISITS = (
     "customer string, start_time timestamp, end_time timestamp, readings bigint, mean_score double"
 )
 SILENCES = "customer string, last_ts timestamp, alert_ts timestamp"
 
+SILENCE_LIMIT = timedelta(hours=72)
 
-def _open_sessions(spark: SparkSession, folder: str) -> VersionedTable:
-    """They lie in the output folder, under a name that readers of that folder skip."""
-    return VersionedTable(spark, f"{folder.rstrip('/')}/_open")
+# A time before all arrivals, in epoch microseconds.
+_NOT_STARTED = -(2**55)
 
 
-def _start_closing_sessions(
-    events: DataFrame,
-    folder: str,
-    run: RunOptions,
-    time: str,
-    gap: timedelta,
-    lateness: timedelta,
-    measures: Measures,
-    describe: Callable[[DataFrame], DataFrame],
-) -> StreamingQuery:
-    """Append each customer's sessions by `time`, as `describe` shapes them, once they close.
+def _still_open(horizon: int) -> Column:
+    return F.col("end_time") >= F.timestamp_micros(F.lit(horizon))
 
-    A session closes when the latest arrival is more than `gap` and `lateness` past its end. The
-    session of that arrival is always still open, so the open sessions also carry the clock.
-    """
-    spark = events.sparkSession
-    output, carried = BatchFolder(spark, folder), _open_sessions(spark, folder)
-    measures = {**measures, "msg_ts": F.max}
 
-    def process(pieces: DataFrame, batch_id: int) -> None:
-        pieces = pieces.unionByName(carried.read(pieces.schema, before=batch_id))
-        sessions = materialize(merge_sessions(pieces, "customer", gap, measures))
-        horizon = sessions.agg(shifted(F.max("msg_ts"), -gap - lateness)).scalar()
-        output.append(describe(sessions.where(F.col("end_time") < horizon)), batch_id)
-        carried.replace(sessions.where(F.col("end_time") >= horizon), batch_id)
+def _newest_versions(sessions: DataFrame) -> DataFrame:
+    """A batch that stores one of a customer's open sessions stores them all, which are few."""
+    newest = F.max("batch_id").over(Window.partitionBy("customer"))
+    return sessions.withColumn("newest", newest).where("batch_id = newest").drop("newest")
+
 
-    bounds = (F.col(time).alias(name) for name in ("start_time", "end_time"))
-    return start_per_batch(events.select("customer", *bounds, *measures), process, run)
+class OpenSessions:
+    """Each customer's open sessions by the column `time`, carried from batch to batch at `path`.
+
+    A session closes when the *horizon*, `gap` and `lateness` before the latest arrival, passes its
+    end. A batch shuffles and stores only the sessions of the customers who are in it or have a
+    session closing. Stored rows behind the horizon count as gone, and go when their part is merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        time: str,
+        gap: timedelta,
+        lateness: timedelta,
+        measures: Measures,
+    ):
+        self._time, self._gap, self._measures = time, gap, measures
+        self._delay, self._horizon = micros(gap + lateness), _NOT_STARTED
+        self._table = VersionedTable(spark, path, self._compacted)
+
+    def advance(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Add a micro-batch, and return the sessions that close; the same if it is repeated."""
+        bounds = (F.col(self._time).alias(name) for name in ("start_time", "end_time"))
+        pieces = events.select("customer", *bounds, *self._measures, "msg_ts")
+        with_arrival = {**self._measures, "msg_ts": F.max}
+        sessions = materialize(merge_sessions(pieces, "customer", self._gap, with_arrival))
+        reached = sessions.agg(F.max(F.unix_micros("msg_ts")) - self._delay).first()[0]
+        earlier = self._table.notes(before=batch_id).get("horizon", _NOT_STARTED)
+        self._horizon = earlier if reached is None else max(earlier, reached)
+
+        sessions, is_open = sessions.drop("msg_ts"), _still_open(self._horizon)
+        if batch_id > 0:
+            stored = self._table.read(before=batch_id, combined=False).where(_still_open(earlier))
+            customers = sessions.select("customer").union(stored.where(~is_open).select("customer"))
+            theirs = _newest_versions(with_keys(stored, customers))
+            pieces = sessions.unionByName(theirs.drop("batch_id"))
+            sessions = materialize(merge_sessions(pieces, "customer", self._gap, self._measures))
+        still_open = sessions.where(is_open).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._table.merge(still_open, batch_id, notes={"horizon": self._horizon})
+        return sessions.where(~is_open)
+
+    def _compacted(self, sessions: DataFrame) -> DataFrame:
+        """In order of their ends, so that the search for closing sessions skips the others."""
+        current = _newest_versions(sessions.where(_still_open(self._horizon)))
+        return current.sortWithinPartitions("end_time")
+
+
+def _open_visits_path(folder: str) -> str:
+    """They lie in the output folder, under a name that readers of that folder skip."""
+    return f"{folder.rstrip('/')}/_open"
 
 
 def _as_visits(sessions: DataFrame) -> DataFrame:
@@ -70,32 +104,43 @@ def _as_visits(sessions: DataFrame) -> DataFrame:
 def start_visits(
     spark: SparkSession,
     risk_topic: Topic,
-    folder: str,
+    sink: Sink,
     run: RunOptions,
     gap: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
     """Append each run of a customer's on-time readings whose instants are at most `gap` apart.
 
-    A visit is written once no on-time reading can extend it or unite it with another.
+    A visit is written once no on-time reading can extend it or unite it with another. If the sink
+    is a folder, `read_visits` shows the open ones as well.
     """
-    return _start_closing_sessions(
-        on_time_readings(risk_topic.stream(spark)).withColumn("readings", F.lit(1)),
-        folder,
-        run,
+    in_folder = isinstance(sink, FolderSink)
+    visits = OpenSessions(
+        spark,
+        _open_visits_path(sink.path) if in_folder else run.state_path("visits"),
         time="risk_time",
         gap=gap,
         lateness=MAX_LATENESS + run.max_skew,
         measures={"readings": F.sum, "score": F.sum},
-        describe=_as_visits,
     )
 
+    def closed_visits(events: DataFrame, batch_id: int) -> DataFrame:
+        return _as_visits(visits.advance(events.withColumn("readings", F.lit(1)), batch_id))
+
+    events = on_time_readings(risk_topic.stream(spark))
+    return start_appending_batches(events, closed_visits, sink, run)
+
 
 def read_visits(spark: SparkSession, folder: str) -> DataFrame:
     """All visits as of the job's last finished batch, those that are still open included."""
-    carried = _open_sessions(spark, folder)
-    next_batch = carried.version() + 1
-    closed = BatchFolder(spark, folder).read(VISITS, before=next_batch)
-    return closed.unionByName(_as_visits(carried.read(before=next_batch))) if next_batch else closed
+    carried, output = VersionedTable(spark, _open_visits_path(folder)), BatchFolder(spark, folder)
+    newest = carried.version()
+    next_batch = newest + 1 if output.has(newest) else max(newest, 0)
+    closed = output.read(VISITS, before=next_batch)
+    if not next_batch:
+        return closed
+    is_open = _still_open(carried.notes(before=next_batch)["horizon"])
+    stored = carried.read(before=next_batch, combined=False)
+    return closed.unionByName(_as_visits(_newest_versions(stored.where(is_open))))
 
 
 def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,39 +150,40 @@ def stream_risk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     still open: its first and last instant, its `readings` and their mean.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
-    replay.through(start_visits, replay.output.path)
+    replay.through(start_visits, replay.output)
     return read_visits(spark, replay.output.path)
 
 
+class Silences:
+    """Finds the times that a customer's readings stop arriving for over `limit`."""
+
+    def __init__(self, spark: SparkSession, run: RunOptions, limit: timedelta):
+        path = run.state_path("arrivals")
+        self._arrivals = OpenSessions(spark, path, "msg_ts", limit, run.max_skew, measures={})
+        self._limit = limit
+
+    def advance(self, risk_readings: DataFrame, batch_id: int) -> DataFrame:
+        """The `customer`, `last_ts` and `alert_ts` of each silence that a micro-batch reveals."""
+        last = F.col("end_time")
+        return self._arrivals.advance(risk_readings, batch_id).select(
+            "customer", last.alias("last_ts"), shifted(last, self._limit).alias("alert_ts")
+        )
+
+
 def start_silence_alerts(
     spark: SparkSession,
     risk_topic: Topic,
-    folder: str,
+    sink: Sink,
     run: RunOptions,
-    limit: timedelta = timedelta(hours=72),
+    limit: timedelta = SILENCE_LIMIT,
 ) -> StreamingQuery:
     """Append one alert for each time that a customer's readings stop arriving for over `limit`.
 
     A silence is the end of a session of arrivals. It is reported as soon as anybody's reading
     shows that the limit and `run.max_skew` have passed, not only when the customer returns.
     """
-
-    def as_alerts(sessions: DataFrame) -> DataFrame:
-        last = F.col("end_time")
-        return sessions.select(
-            "customer", last.alias("last_ts"), shifted(last, limit).alias("alert_ts")
-        )
-
-    return _start_closing_sessions(
-        readings(risk_topic.stream(spark)),
-        folder,
-        run,
-        time="msg_ts",
-        gap=limit,
-        lateness=run.max_skew,
-        measures={},
-        describe=as_alerts,
-    )
+    silences = Silences(spark, run, limit)
+    return start_appending_batches(readings(risk_topic.stream(spark)), silences.advance, sink, run)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +193,5 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     `alert_ts` at which the three days were up. Time is that of the messages, not of the clock.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
-    replay.through(start_silence_alerts, replay.output.path)
-    return BatchFolder(spark, replay.output.path).read(SILENCES)
+    replay.through(start_silence_alerts, replay.output)
+    return replay.output.read(spark, SILENCES)

@@ -1,4 +1,4 @@
-"""Where a stream appends its rows."""
+"""Where a job appends its rows."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -10,14 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorewire.functions.encoding import utf8_text
 from scorewire.functions.json_text import json_record
-from scorewire.sources.folders import watch_parquet
+from scorewire.sources.folders import read_parquet, watch_parquet
 from scorewire.sources.topics import KafkaTopic
+from scorewire.storage.outputs import BatchFolder
+from scorewire.storage.scratch import materialize
 
 KEYED_RECORD = "key string, value string"
 
 
 class Sink(ABC):
-    """A destination for an append-mode stream."""
+    """A destination for an append-mode stream, or for a job's numbered batches."""
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The rows in the shape that this destination takes."""
@@ -27,6 +29,10 @@ class Sink(ABC):
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Point a configured writer at this destination and start it."""
 
+    @abstractmethod
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch. The numbers rise from 0, and after a failure the last may come again."""
+
 
 @dataclass(frozen=True)
 class FolderSink(Sink):
@@ -38,35 +44,51 @@ class FolderSink(Sink):
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start(self.path, "parquet", partitionBy=list(self.partition_by) or None)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        BatchFolder(rows.sparkSession, self.path).append(rows, batch_id, self.partition_by)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows written so far."""
-        return spark.read.schema(schema).parquet(self.path)
+        return read_parquet(spark, self.path, schema)
 
-    def follow(self, spark: SparkSession) -> DataFrame:
+    def follow(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """The keyed records written here, as a stream."""
-        return watch_parquet(spark, self.path, KEYED_RECORD)
+        return watch_parquet(spark, self.path, KEYED_RECORD, max_batch_bytes)
 
 
 @dataclass(frozen=True)
 class KafkaSink(Sink):
-    """A Kafka topic, with delivery at least once. Rows without a `value` are sent as JSON."""
+    """A Kafka topic, with delivery at least once.
+
+    Columns beside a `key` and a `value` are sent as headers. Rows without a `value` are sent as
+    JSON, keyed by their `customer` if they have one.
+    """
 
     brokers: str
     topic: str
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        if "value" in rows.columns:
-            return rows
-        return rows.select(json_record(*rows.columns).alias("value"))
+        if "value" not in rows.columns:
+            key = [F.col("customer").alias("key")] if "customer" in rows.columns else []
+            return rows.select(*key, json_record(*rows.columns).alias("value"))
+        others = rows.drop("key", "value").columns
+        texts = {name: rows[name].cast("string").cast("binary").alias("value") for name in others}
+        headers = (F.struct(F.lit(name).alias("key"), text) for name, text in texts.items())
+        return rows.withColumn("headers", F.array(*headers)).drop(*others) if others else rows
+
+    def _options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.topic, **self.extra_options}
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-        return writer.start(format="kafka", **options, **self.extra_options)
+        return writer.start(format="kafka", **self._options())
 
-    def follow(self, spark: SparkSession) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self.prepare(rows).write.save(format="kafka", **self._options())
+
+    def follow(self, spark: SparkSession, max_batch_messages: int | None = None) -> DataFrame:
         """The keyed records written here, as a stream."""
-        topic = KafkaTopic(self.brokers, self.topic, extra_options=self.extra_options)
+        topic = KafkaTopic(self.brokers, self.topic, max_batch_messages, self.extra_options)
         return topic.stream(spark).select(
             utf8_text(F.col("msg_key")).alias("key"), utf8_text(F.col("msg_value")).alias("value")
         )
@@ -81,6 +103,17 @@ class TableSink(Sink):
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.toTable(self.name)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        spark, newest = rows.sparkSession, None
+        if spark.catalog.tableExists(self.name):
+            from_here_on = spark.table(self.name).where(F.col("batch") >= batch_id)
+            newest = from_here_on.agg(F.max("batch")).first()[0]
+        if newest is None:
+            numbered = rows.withColumn("batch", F.lit(batch_id))
+            numbered.write.saveAsTable(self.name, mode="append", partitionBy="batch")
+        elif newest > batch_id:
+            raise ValueError(f"{self.name} is past batch {batch_id}; a new job needs a new table")
+
 
 @dataclass(frozen=True)
 class ConsoleSink(Sink):
@@ -88,3 +121,15 @@ class ConsoleSink(Sink):
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start(format="console", truncate=False)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        rows.show(truncate=False)
+
+
+def published(records: DataFrame, sink: Sink | None) -> DataFrame:
+    """The records of a backfill, after sending them to any given sink as its only batch."""
+    if sink is not None:
+        records = materialize(records)
+        sink.append(records, 0)
+    return records

@@ -1,4 +1,4 @@
-"""Jobs that archive, decode, route or thin out a single topic."""
+"""Jobs that decode, route or thin out a single topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,10 @@ from scorewire.records.views import customer_view, risk_scores_by_sql
 from scorewire.schemas import CUSTOMER, envelope_part, text_fields
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, POSITION, Topic
-from scorewire.storage.outputs import BatchFolder
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_appending, start_appending_updates
+from scorewire.streaming.run import RunOptions, start_appending
 from scorewire.streaming.sinks import KEYED_RECORD, FolderSink, Sink
-from scorewire.streaming.watermarks import watermarked_readings
+from scorewire.streaming.watermarks import READING_INSTANT, start_keeping_late, watermarked_readings
 
 DISTINCT_READINGS = "customer string, risk_time timestamp, score double"
 ROUTED = (
@@ -28,18 +27,15 @@ ROUTED = (
 )
 
 
-def start_topic_archive(
-    spark: SparkSession, topic: Topic, folder: str, run: RunOptions
-) -> StreamingQuery:
-    """Append a topic's messages unchanged, such as to `risk_topic.parquet` in an archive."""
-    return start_appending(topic.stream(spark), FolderSink(folder), run)
-
-
 def start_risk_events(
-    spark: SparkSession, risk_topic: Topic, sink: Sink, run: RunOptions
+    spark: SparkSession,
+    risk_topic: Topic,
+    sink: Sink,
+    run: RunOptions,
+    drop_malformed: bool = False,
 ) -> StreamingQuery:
-    """Append each message's `customer` and `score` as text; nulls if it cannot be read."""
-    return start_appending(risk_scores_by_sql(risk_topic.stream(spark)), sink, run)
+    """Append each message's `customer` and `score` as text; by default, nulls if unreadable."""
+    return start_appending(risk_scores_by_sql(risk_topic.stream(spark), drop_malformed), sink, run)
 
 
 def stream_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,24 +132,27 @@ def stream_cdc_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_deduplicating(
-    spark: SparkSession, risk_topic: Topic, folder: str, run: RunOptions
+    spark: SparkSession, risk_topic: Topic, sink: Sink, run: RunOptions
 ) -> StreamingQuery:
     """Append each distinct on-time customer, instant and score once.
 
-    A reading is remembered only for as long as a copy of it could still arrive on time.
+    A reading is remembered only for as long as a copy of it could still arrive on time. One that
+    is read even later than `run.max_skew` allows for is kept in the run's late folder instead.
     """
     # `dropDuplicates` would send a flood of copies to a single task; an aggregation merges them
-    # before the shuffle. A reading is new if one micro-batch is all that has ever had it. In a
-    # stream the current time names the micro-batch, and stays the same if that is repeated.
-    reading = ("customer", "risk_time", "score")
-    new_readings = (
-        watermarked_readings(risk_topic.stream(spark), run)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*reading)
-        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-        .where(F.col("first_batch") == F.col("last_batch"))
+    # before the shuffle. A reading is new if the first message seen with it is in this batch.
+    messages = risk_topic.stream(spark)
+    updated = (
+        watermarked_readings(messages, run)
+        .groupBy("customer", "risk_time", "score")
+        .agg(*(F.first(name).alias(name) for name in POSITION))
     )
-    return start_appending_updates(new_readings.select(*reading), folder, run)
+
+    def only_new(readings: DataFrame, positions: DataFrame) -> DataFrame:
+        return readings.join(positions, list(POSITION), "left_semi").drop(*POSITION)
+
+    topics = {RISK_TOPIC.name: messages}
+    return start_keeping_late(updated, topics, sink, run, READING_INSTANT, only_new, "update")
 
 
 def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +160,6 @@ def stream_risk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distinct `customer`, `risk_time` and `score` among the on-time readings.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True, keeps_state=True)
-    replay.through(start_deduplicating, replay.output.path)
-    return BatchFolder(spark, replay.output.path).read(DISTINCT_READINGS)
+    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
+    replay.through(start_deduplicating, replay.output)
+    return replay.output.read(spark, DISTINCT_READINGS)

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewire.functions.text import finite_number
 from scorewire.operators.rows import not_null, with_object
 from scorewire.records.customers import customer_years
+from scorewire.records.pairs import JoinSpread
 from scorewire.records.risk import READING_ORDER, on_time_readings
 from scorewire.schemas import JOINED_RISK
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, Topic
 from scorewire.storage.outputs import VersionedTable
-from scorewire.streaming.joins import archive_spread, start_risk_join
+from scorewire.streaming.joins import start_risk_join
 from scorewire.streaming.replay import Replay
 from scorewire.streaming.run import RunOptions, start_merging
 
@@ -58,12 +59,12 @@ def stream_birth_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per `birthYear` text: the published `records`, those `scored` with a number, and the
     mean of these.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC, keeps_state=True)
+    replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
     table_path = replay.path("totals")
     totals_run = replace(replay.run, checkpoint=replay.path("totals-checkpoint"))
-    spread = archive_spread(spark, data_dir, replay.run)
-    replay.through(start_risk_join, replay.output, spread=spread)
-    start_year_totals(replay.output.follow(spark), table_path, totals_run).awaitTermination()
+    replay.through(start_risk_join, replay.output, spread=JoinSpread())
+    published = replay.output.follow(spark, replay.batch_bytes)
+    start_year_totals(published, table_path, totals_run).awaitTermination()
     return read_year_totals(spark, table_path)
 
 

@@ -6,6 +6,8 @@ A micro-batch is compared with it by `scan_in_order`, which spreads a busy custo
 tasks where per-key state could not.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +18,13 @@ from scorewire.records.changes import profiles
 from scorewire.records.risk import readings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.topics import ARRIVAL_ORDER, Topic
-from scorewire.storage.outputs import BatchFolder, VersionedTable
+from scorewire.storage.outputs import VersionedTable
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_per_batch
+from scorewire.streaming.run import RunOptions, start_appending_batches
+from scorewire.streaming.sinks import Sink
+
+RAISE_AT, CLEAR_AT = -5.0, 0.0
 
 ALERTS = (
     "msg_partition bigint, msg_offset bigint, customer string, msg_ts timestamp, score double, "
@@ -30,74 +35,71 @@ YEAR_CHANGES = (
 )
 
 
-def start_transitions(
-    events: DataFrame,
-    folder: str,
-    run: RunOptions,
-    key: str,
-    state: str,
-    previous: str,
-    initial: str | None = None,
-) -> StreamingQuery:
-    """Append the events whose `state` differs from that of the key's event before, `previous`.
+class Transitions:
+    """Finds the events whose `state` differs from that of the key's event before, `previous`.
 
     A key's first event is compared with `initial`.
     """
-    spark = events.sparkSession
-    order = ("batch_id", *ARRIVAL_ORDER)
-    output = BatchFolder(spark, folder)
-    last_changes = VersionedTable(
-        spark, run.state_path("last-changes"), lambda rows: last_per_key(rows, [key], order)
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
+
+    _ORDER = ("batch_id", *ARRIVAL_ORDER)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        run: RunOptions,
+        key: str,
+        state: str,
+        previous: str,
+        initial: str | None = None,
+    ):
+        self._key, self._state, self._previous, self._initial = key, state, previous, initial
+        keep_last = partial(last_per_key, key=[key], order=self._ORDER)
+        self._last_changes = VersionedTable(spark, run.state_path("last-changes"), keep_last)
+
+    def advance(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The changes in a micro-batch; the same again if it is repeated."""
+        key, state, previous = self._key, self._state, self._previous
         this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        history = batch.select("*", this_batch)
+        history = events.select("*", this_batch)
         if batch_id > 0:
             history = materialize(history)
-            known = last_changes.read(before=batch_id, keys=history.select(key))
+            known = self._last_changes.read(before=batch_id, keys=history.select(key))
             history = history.unionByName(known, allowMissingColumns=True)
-        changes = (
-            scan_in_order(history, [key], order, **{previous: Previous(F.col(state))})
-            .withColumn(previous, F.coalesce(previous, F.lit(initial)))
+        changes = materialize(
+            scan_in_order(history, [key], self._ORDER, **{previous: Previous(F.col(state))})
+            .withColumn(previous, F.coalesce(previous, F.lit(self._initial)))
             .where((F.col("batch_id") == batch_id) & ~F.col(state).eqNullSafe(F.col(previous)))
         )
-        written = output.append(changes.drop("batch_id"), batch_id)
-        last_changes.merge(written.select(key, state, this_batch, *ARRIVAL_ORDER), batch_id)
+        self._last_changes.merge(changes.select(key, state, *self._ORDER), batch_id)
+        return changes.drop("batch_id")
+
+
+def alert_signals(risk_readings: DataFrame, raise_at: float, clear_at: float) -> DataFrame:
+    """The readings that call for an `alert_state`. Scores in between change nothing."""
+    if raise_at >= clear_at:
+        raise ValueError("alerts must clear at a higher score than they are raised at")
+    score = F.col("score")
+    state = F.when(score <= raise_at, "raised").when(score >= clear_at, "cleared")
+    signals = risk_readings.select(*ARRIVAL_ORDER, "customer", "score", state.alias("alert_state"))
+    return not_null(signals, "alert_state")
 
-    return start_per_batch(events, process, run)
+
+def alert_transitions(spark: SparkSession, run: RunOptions) -> Transitions:
+    """Turns `alert_signals` into alerts."""
+    return Transitions(spark, run, "customer", "alert_state", "previous_state", initial="cleared")
 
 
 def start_alerts(
     spark: SparkSession,
     risk_topic: Topic,
-    folder: str,
+    sink: Sink,
     run: RunOptions,
-    raise_at: float = -5.0,
-    clear_at: float = 0.0,
+    raise_at: float = RAISE_AT,
+    clear_at: float = CLEAR_AT,
 ) -> StreamingQuery:
-    """Append a row when a score falls to `raise_at`, and another when it recovers to `clear_at`.
-
-    Scores in between change nothing, so they are dropped before any shuffle.
-    """
-    if raise_at >= clear_at:
-        raise ValueError("alerts must clear at a higher score than they are raised at")
-    score = F.col("score")
-    signals = readings(risk_topic.stream(spark)).select(
-        *ARRIVAL_ORDER,
-        "customer",
-        "score",
-        F.when(score <= raise_at, "raised").when(score >= clear_at, "cleared").alias("alert_state"),
-    )
-    return start_transitions(
-        not_null(signals, "alert_state"),
-        folder,
-        run,
-        key="customer",
-        state="alert_state",
-        previous="previous_state",
-        initial="cleared",
-    )
+    """Append a row when a score falls to `raise_at`, and another when it recovers to `clear_at`."""
+    signals = alert_signals(readings(risk_topic.stream(spark)), raise_at, clear_at)
+    return start_appending_batches(signals, alert_transitions(spark, run).advance, sink, run)
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +110,17 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     again.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True)
-    replay.through(start_alerts, replay.output.path)
-    return BatchFolder(spark, replay.output.path).read(ALERTS)
+    replay.through(start_alerts, replay.output)
+    return replay.output.read(spark, ALERTS)
 
 
 def start_year_changes(
-    spark: SparkSession, change_topic: Topic, folder: str, run: RunOptions
+    spark: SparkSession, change_topic: Topic, sink: Sink, run: RunOptions
 ) -> StreamingQuery:
     """Append each email's first profile, and every later one that changes its birth year."""
     saved = profiles(change_topic.stream(spark)).select(*ARRIVAL_ORDER, "email", "birthYear")
-    return start_transitions(
-        saved, folder, run, key="email", state="birthYear", previous="previous_year"
-    )
+    changes = Transitions(spark, run, key="email", state="birthYear", previous="previous_year")
+    return start_appending_batches(saved, changes.advance, sink, run)
 
 
 def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +130,5 @@ def stream_cdc_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     `previous_year`.
     """
     replay = Replay(spark, data_dir, CHANGE_TOPIC, in_arrival_order=True)
-    replay.through(start_year_changes, replay.output.path)
-    return BatchFolder(spark, replay.output.path).read(YEAR_CHANGES)
+    replay.through(start_year_changes, replay.output)
+    return replay.output.read(spark, YEAR_CHANGES)

@@ -1,9 +1,53 @@
-"""How long a stream has to remember readings."""
+"""How long a stream remembers records, and what becomes of those that it reads even later."""
 
-from pyspark.sql import DataFrame
+import json
+import logging
+from collections.abc import Callable, Mapping
+from datetime import timedelta
+from functools import reduce
+from typing import NamedTuple
 
-from scorewire.records.risk import MAX_EARLINESS, MAX_LATENESS, on_time_readings
-from scorewire.streaming.run import RunOptions
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from scorewire.functions.times import shifted
+from scorewire.records.risk import (
+    MAX_EARLINESS,
+    MAX_LATENESS,
+    is_on_time,
+    is_reading,
+    on_time_readings,
+    with_reading_columns,
+)
+from scorewire.sources.topics import POSITION
+from scorewire.storage.files import Location
+from scorewire.storage.outputs import BatchFolder
+from scorewire.storage.scratch import materialize
+from scorewire.streaming.run import RunOptions, start_per_batch
+from scorewire.streaming.sinks import Sink
+
+_LOG = logging.getLogger(__name__)
+
+
+class EventTime(NamedTuple):
+    """The time that a watermark is on, which is at most `lag` before a message's arrival.
+
+    `behind` selects the messages that a given watermark drops.
+    """
+
+    lag: timedelta
+    behind: Callable[[DataFrame, Column], DataFrame]
+
+
+def _readings_behind(messages: DataFrame, watermark: Column) -> DataFrame:
+    parsed = with_reading_columns(messages, F.col("msg_value"))
+    is_dropped = is_reading() & is_on_time() & (F.col("risk_time") <= watermark)
+    return parsed.where(is_dropped).select(*messages.columns)
+
+
+ARRIVAL = EventTime(timedelta(0), lambda messages, mark: messages.where(F.col("msg_ts") <= mark))
+READING_INSTANT = EventTime(MAX_LATENESS, _readings_behind)
 
 
 def watermarked_readings(messages: DataFrame, run: RunOptions) -> DataFrame:
@@ -15,3 +59,55 @@ def watermarked_readings(messages: DataFrame, run: RunOptions) -> DataFrame:
     """
     delay = run.watermark_delay(MAX_EARLINESS + MAX_LATENESS)
     return on_time_readings(messages).withWatermark("risk_time", delay)
+
+
+def start_keeping_late(
+    results: DataFrame,
+    topics: Mapping[str, DataFrame],
+    sink: Sink,
+    run: RunOptions,
+    event_time: EventTime = ARRIVAL,
+    finish: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, positions: rows,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Append the results of a stream with a watermark, and keep the messages that it drops.
+
+    Spark would drop those without a trace. So the `topics` that the results come from also pass
+    by the stateful step, unparsed, and what lies behind the watermark is logged and appended to
+    `run.late_path`. `finish` gets each batch's results and the positions of all its messages.
+    """
+    passing_by = (
+        messages.select(F.lit(name).alias("source"), F.struct("*").alias("message"))
+        for name, messages in topics.items()
+    )
+    everything = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        passing_by,
+        results.select(F.struct("*").alias("result")),
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        watermark = _watermark_for_late_rows(spark, run, batch_id)
+        may_be_late = F.col("message.msg_ts") <= shifted(watermark, event_time.lag)
+        position = (f"message.{name}" for name in POSITION)
+        suspect = F.when(may_be_late, F.col("message")).alias("suspect")
+        batch = materialize(batch.select("result", "source", *position, suspect))
+        for name in topics:
+            suspects = batch.where((F.col("source") == name) & F.isnotnull("suspect"))
+            late = event_time.behind(suspects.select("suspect.*"), watermark)
+            if not late.isEmpty():
+                count = BatchFolder(spark, run.late_path(name)).append(late, batch_id).count()
+                _LOG.warning("%d messages came too late; see %s", count, run.late_path(name))
+        rows = batch.where(F.isnull("source")).select("result.*")
+        sink.append(finish(rows, batch.where(F.isnotnull("source")).select(*POSITION)), batch_id)
+
+    return start_per_batch(everything, process, run, output_mode)
+
+
+def _watermark_for_late_rows(spark: SparkSession, run: RunOptions, batch_id: int) -> Column:
+    """Spark drops rows by the watermark of the batch before, as its checkpoint records it."""
+    if batch_id == 0:
+        return F.timestamp_millis(F.lit(0))
+    entry = (Location(spark, run.checkpoint) / "offsets" / str(batch_id - 1)).read_text()
+    return F.timestamp_millis(F.lit(json.loads(entry.splitlines()[1])["batchWatermarkMs"]))

@@ -8,26 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.functions.text import birth_year, decade
 from scorewire.functions.times import interval, period_start
-from scorewire.operators.joins import lookup_join
-from scorewire.operators.rows import last_per_key
+from scorewire.operators.joins import StoredLookup
 from scorewire.records.customers import exported_years
-from scorewire.records.risk import is_on_time, readings
+from scorewire.records.risk import is_on_time, on_time_readings, readings
 from scorewire.sources.archive import CUSTOMER_EXPORT, RISK_TOPIC
 from scorewire.sources.topics import POSITION, Topic
 from scorewire.storage.outputs import BatchFolder, VersionedTable
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.replay import Replay
-from scorewire.streaming.run import RunOptions, start_merging, start_per_batch
-from scorewire.streaming.watermarks import watermarked_readings
+from scorewire.streaming.run import RunOptions, start_per_batch
 
-DECADE_WINDOWS = "window_start timestamp, birth_decade int, readings bigint, mean_score double"
+_DECADE_WINDOWS = "window_start timestamp, birth_decade int, readings bigint, score_total double"
 _HOURS = (
     "hour_start timestamp, readings bigint, score_total double, min_score double, max_score double"
 )
 
 
-def _add_hours(hours: DataFrame) -> DataFrame:
-    return hours.groupBy("hour_start").agg(
+def _add_hours(hours: DataFrame, *kept_apart: str) -> DataFrame:
+    return hours.groupBy("hour_start", *kept_apart).agg(
         F.sum("readings").alias("readings"),
         F.sum("score_total").alias("score_total"),
         F.min("min_score").alias("min_score"),
@@ -47,18 +45,14 @@ def start_hourly(
     set_aside = BatchFolder(spark, set_aside_folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        on_time = batch.where(F.col("mistimed").isNull()).select(
-            "hour_start",
-            F.lit(1).alias("readings"),
-            *(F.col("score").alias(name) for name in ("score_total", "min_score", "max_score")),
-        )
-        set_aside.append(batch.where(F.col("mistimed").isNotNull()).select("mistimed.*"), batch_id)
-        hours.merge(on_time, batch_id)
+        summed = materialize(_add_hours(batch, "mistimed"))
+        set_aside.append(summed.where(F.isnotnull("mistimed")).select("mistimed.*"), batch_id)
+        hours.merge(summed.where(F.isnull("mistimed")).drop("mistimed"), batch_id)
 
     sorted_out = readings(risk_topic.stream(spark)).select(
         period_start(F.col("risk_time"), timedelta(hours=1)).alias("hour_start"),
-        "score",
+        F.lit(1).alias("readings"),
+        *(F.col("score").alias(name) for name in ("score_total", "min_score", "max_score")),
         F.when(~is_on_time(), F.struct("*")).alias("mistimed"),
     )
     return start_per_batch(sorted_out, process, run)
@@ -82,9 +76,9 @@ def stream_risk_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly(spark, replay.output.path)
 
 
-def _keep_fullest(windows: DataFrame) -> DataFrame:
-    """A window only ever gains readings, so its fullest row is its newest."""
-    return last_per_key(windows, ["window_start", "birth_decade"], ["readings"])
+def _add_windows(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("readings", "score_total"))
+    return windows.groupBy("window_start", "birth_decade").agg(*sums)
 
 
 def start_decade_windows(
@@ -96,30 +90,32 @@ def start_decade_windows(
     length: timedelta = timedelta(hours=24),
     slide: timedelta = timedelta(hours=6),
 ) -> StreamingQuery:
-    """Upsert the mean on-time score per sliding window and exported birth decade into a table."""
-    decades = exported_years(export).select(
-        "customer", decade(birth_year(F.col("birthYear"))).alias("birth_decade")
-    )
-    scores = lookup_join(
-        watermarked_readings(risk_topic.stream(spark), run),
-        decades,
-        ["customer"],
-        POSITION,
-        "left",
-        typical_facts=readings(risk_topic.history(spark)),
-    )
-    window_start = F.col("window.start").alias("window_start")
-    windows = (
-        scores.groupBy(F.window("risk_time", interval(length), interval(slide)), "birth_decade")
-        .agg(F.count("*").alias("readings"), F.avg("score").alias("mean_score"))
-        .select(window_start, "birth_decade", "readings", "mean_score")
-    )
-    return start_merging(windows, VersionedTable(spark, table_path, _keep_fullest), run, "update")
+    """Add on-time readings to a table of sliding windows and exported birth decades.
+
+    The table itself is the state and has no watermark, so no reading is ever read too late.
+    """
+    birth_decade = decade(birth_year(F.col("birthYear"))).alias("birth_decade")
+    exported = exported_years(export).select("customer", birth_decade)
+    decades = StoredLookup(exported, ["customer"], run.partitions)
+    windows = VersionedTable(spark, table_path, _add_windows)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        in_windows = decades.join(batch, POSITION, "left").select(
+            F.window("risk_time", interval(length), interval(slide))["start"].alias("window_start"),
+            "birth_decade",
+            F.lit(1).alias("readings"),
+            F.col("score").alias("score_total"),
+        )
+        windows.merge(in_windows, batch_id)
+
+    return start_per_batch(on_time_readings(risk_topic.stream(spark)), process, run)
 
 
 def read_decade_windows(spark: SparkSession, table_path: str) -> DataFrame:
     """The readings and mean score per window and birth decade so far."""
-    return VersionedTable(spark, table_path, _keep_fullest).read(DECADE_WINDOWS)
+    windows = VersionedTable(spark, table_path, _add_windows).read(_DECADE_WINDOWS)
+    mean_score = (F.col("score_total") / F.col("readings")).alias("mean_score")
+    return windows.select("window_start", "birth_decade", "readings", mean_score)
 
 
 def stream_birth_decade_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +124,7 @@ def stream_birth_decade_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     One row per 24-hour window, starting every six hours, and exported `birth_decade` (null for
     unknown), with the count and mean of its on-time readings.
     """
-    replay = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True, keeps_state=True)
+    replay = Replay(spark, data_dir, RISK_TOPIC)
     export = CUSTOMER_EXPORT.read(spark, data_dir)
     replay.through(start_decade_windows, replay.output.path, export=export)
     return read_decade_windows(spark, replay.output.path)

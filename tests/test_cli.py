@@ -10,7 +10,7 @@ from scorewire.cli.main import build_parser, main
 from scorewire.settings import session_settings
 from scorewire.sources.archive import APP_LOG
 from tests.compare import assert_rows
-from tests.inputs import Archive, at, profile, risk
+from tests.inputs import Archive, at, lose_last_commit, profile, risk
 
 
 @pytest.fixture
@@ -83,6 +83,53 @@ def test_a_stream_can_append_to_a_table_of_the_catalog(spark, command, archive,
     assert_rows(spark.table("birth_years"), [("ann", "1950"), ("bob", "1960")])
 
 
+def test_alerts_can_go_to_the_console_or_a_table(spark, command, archive, tmp_path):
+    topic = f"{archive}/risk_topic.parquet"
+    alerts = ["stream", "risk_alerts", "--risk-topic", topic, "--until-end"]
+    assert "raised" in command(*alerts, "--console", "--checkpoint", tmp_path / "first")
+    for _ in range(2):
+        lose_last_commit(tmp_path / "second")
+        command(*alerts, "--output-table", "alerts", "--checkpoint", tmp_path / "second")
+    assert_rows(spark.table("alerts").select("customer", "alert_state"), [("ann", "raised")])
+
+
+def test_the_grace_join_can_be_told_that_the_input_has_ended(spark, command, tmp_path):
+    archive = Archive().reading("ann", 1.0).write(tmp_path / "archive")
+    command(
+        *("stream", "risk_join_grace", "--until-end", "--end-of-input"),
+        *("--risk-topic", f"{archive}/risk_topic.parquet"),
+        *("--change-topic", f"{archive}/change_topic.parquet"),
+        *("--output-folder", tmp_path / "output", "--checkpoint", tmp_path / "checkpoint"),
+    )
+    assert_rows(spark.read.parquet(str(tmp_path / "output")).select("match_kind"), [("unmatched",)])
+
+
+def test_year_totals_keep_to_the_batch_limit(spark, command, tmp_path):
+    records = spark.range(3, numPartitions=3).selectExpr("""'{"birthYear":"1950"}' AS value""")
+    records.write.parquet(str(tmp_path / "joined"))
+    command(
+        *("stream", "birth_year_totals", "--joined-topic", tmp_path / "joined", "--until-end"),
+        *("--table-path", tmp_path / "totals", "--checkpoint", tmp_path / "checkpoint"),
+        *("--max-batch-bytes", 1),
+    )
+    assert (tmp_path / "checkpoint" / "commits" / "2").exists()
+
+
+def test_the_marker_is_an_option(command, tmp_path):
+    archive = Archive().log_file(1, [f"FINE: Scored {risk('ann', 1.0)}"]).write(tmp_path)
+    assert "ann" not in command("run", "log_risk", "--archive", archive)
+    for job in ("log_risk", "stream_log_risk"):
+        assert "ann" in command("run", job, "--archive", archive, "--marker", "Scored")
+
+
+def test_a_stored_table_tells_its_current_and_obsolete_folders(spark, command, archive, tmp_path):
+    for _ in range(3):
+        command("run", "cdc_birthyear", "--archive", archive, "--table-path", tmp_path / "table")
+    (current,) = command("table-paths", tmp_path / "table").split()
+    (obsolete,) = command("table-paths", tmp_path / "table", "--obsolete").split()
+    assert spark.read.parquet(current).count() == 2 and obsolete < current
+
+
 def test_imported_logs_are_numbered_across_the_blocks_of_a_file(
     spark, command, tmp_path, either_scale
 ):
@@ -126,6 +173,7 @@ def test_every_live_job_runs_from_the_command_line(spark, command, archive, tmp_
         "folder": ["--folder", output],
         "table_path": ["--table-path", output],
         "set_aside_folder": ["--set-aside-folder", tmp_path / "aside"],
+        "old_checkpoint": ["--old-checkpoint", tmp_path / "old"],
         "run": ["--checkpoint", tmp_path / "checkpoint", "--until-end", "--partitions", 1],
     }
 
@@ -133,6 +181,12 @@ def test_every_live_job_runs_from_the_command_line(spark, command, archive, tmp_
         parameters = inspect.signature(function).parameters
         return [word for parameter in parameters for word in options.get(parameter, [])]
 
+    if name == "risk_join_respread":
+        (tmp_path / "quiet").mkdir()
+        command(
+            *("stream", "risk_join", *options["risk_topic"], "--change-topic", tmp_path / "quiet"),
+            *("--console", "--checkpoint", tmp_path / "old", "--until-end", "--partitions", 1),
+        )
     command("stream", name, *options_of(LIVE_JOBS[name]))
     if name in STORED_RESULTS:
         output = tmp_path / "shown"

@@ -2,14 +2,16 @@
 
 from unittest.mock import MagicMock
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from scorewire.cli.main import build_parser
+from scorewire.cli.main import build_parser, main
 from scorewire.cli.options import call_with_options
 from scorewire.sources.topics import MESSAGE_SCHEMA, KafkaTopic, from_kafka_records
 from scorewire.streaming.sinks import KafkaSink
 from tests.compare import assert_rows
-from tests.inputs import START
+from tests.inputs import START, Archive, b64, profile
 
 KAFKA_RECORD = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -55,6 +57,47 @@ def test_rows_without_a_value_are_published_as_json(spark):
     assert_rows(sink.prepare(rows.toDF("key", "value")), [("ann", "1950")])
 
 
+def test_further_columns_are_published_as_headers(spark):
+    rows = spark.createDataFrame([(7, "ann", "{}")], "risk_offset int, key string, value string")
+    prepared = KafkaSink("broker.example:9092", "joined").prepare(rows)
+    assert_rows(prepared, [("ann", "{}", [("risk_offset", b"7")])])
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [("risk_kafka_payload", "ann"), ("cdc_republish", b64("Customer")), (None, "ann")],
+)
+def test_backfills_and_alerts_publish_to_a_topic(spark, tmp_path, monkeypatch, job, key):
+    sent = []
+    archive = Archive().reading("ann", -6.0).change(profile("ann", "1950")).write(tmp_path)
+
+    def send(writer: DataFrameWriter, **options: str) -> None:
+        rows = writer._df
+        sent.append((options["format"], options["topic"], rows.columns, rows.first().key))
+
+    monkeypatch.setattr(DataFrameWriter, "save", send)
+    alerts = f"stream risk_alerts --risk-topic {archive}/risk_topic.parquet --until-end"
+    words = f"run {job} --archive {archive}" if job else f"{alerts} --checkpoint {tmp_path}/c"
+    main(f"--log-level ERROR {words} --output-brokers out.example:9092 --output-topic t".split())
+    assert sent == [("kafka", "t", ["key", "value"], key)]
+
+
+def test_a_published_topic_is_followed_in_limited_batches(spark):
+    session = MagicMock()
+    given = build_parser().parse_args(
+        "stream birth_year_totals --brokers in.example:9092 --joined-topic joined "
+        "--table-path /shared/totals --checkpoint /shared/c --max-batch-messages 9".split()
+    )
+    call_with_options(lambda published: None, session, given)
+    reader = session.readStream.format.return_value.options.return_value
+    reader.option.assert_called_once_with("maxOffsetsPerTrigger", 9)
+
+
+def test_a_topic_can_be_read_from_a_time_on():
+    options = KafkaTopic("broker.example:9092", "scores").since(START).options()
+    assert options["startingTimestamp"] == "1709510400000"
+
+
 def test_brokers_and_topics_are_command_line_arguments():
     given = build_parser().parse_args(
         "stream risk_join --brokers in.example:9092 --risk-topic scores --change-topic changes "

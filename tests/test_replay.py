@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from scorewire.settings import session_settings
+from scorewire.settings import REPLAY_BYTES_PER_CORE, session_settings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
+from scorewire.sources.topics import ARRIVAL_ORDER
 from scorewire.streaming.replay import Replay
 from scorewire.streaming.topics import start_risk_events
 from tests.compare import rows_of
+from tests.inputs import Archive, at
 from tests.messy import LARGE_SCALE_SETTINGS
 
 
@@ -19,8 +21,8 @@ def test_a_large_archive_is_delivered_whole_and_in_order_of_arrival(spark, messy
         replay = Replay(spark, messy_dir, table, in_arrival_order=True)
     delivered, periods = set(), []
     for (topic,) in replay.periods():
-        so_far = set(rows_of(topic.history(spark).select("msg_ts", "msg_offset")))
-        periods.append([arrival for arrival, _ in so_far - delivered])
+        so_far = set(rows_of(topic.history(spark).select(*ARRIVAL_ORDER)))
+        periods.append(so_far - delivered)
         delivered = so_far
     assert len(periods) >= 3
     assert all(max(earlier) < min(later) for earlier, later in pairwise(periods))
@@ -28,6 +30,19 @@ def test_a_large_archive_is_delivered_whole_and_in_order_of_arrival(spark, messy
     assert not Path(topic.path).parent.exists()
 
 
+def test_a_shuffled_archive_gives_one_file_per_core_and_period(spark, tmp_path):
+    archive = Archive()
+    for no in range(4000):
+        archive.reading("ann", 1.0, at(minutes=no))
+    data_dir, cores = archive.write(tmp_path, files=20), spark.sparkContext.defaultParallelism
+    per_core = RISK_TOPIC.size(spark, data_dir) // (20 * cores) + 1
+    settings = {REPLAY_BYTES_PER_CORE.key: per_core, "spark.sql.files.maxPartitionBytes": "64k"}
+    with session_settings(spark, settings):
+        periods = Replay(spark, data_dir, RISK_TOPIC, in_arrival_order=True).periods()
+        files = [len(topic.history(spark).inputFiles()) for (topic,) in periods]
+    assert files == [cores * number for number in range(1, 21)]
+
+
 def test_a_job_that_needs_no_order_reads_the_archive_in_place(spark, messy_dir):
     with session_settings(spark, LARGE_SCALE_SETTINGS):
         replay = Replay(spark, messy_dir, RISK_TOPIC)

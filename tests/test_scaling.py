@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorewire.catalog import ARCHIVE_JOBS
 from scorewire.operators import slices
-from scorewire.operators.joins import lookup_join
+from scorewire.operators.joins import StoredLookup, find_hot_keys, lookup_join
 from scorewire.operators.smoothing import exponential_mean, trailing_mean
 from scorewire.operators.timeline import Previous, scan_in_order
 from scorewire.records.pairs import archived_pairs
@@ -17,6 +17,7 @@ from scorewire.settings import BROADCAST_BYTES, session_settings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.run import RunOptions
+from scorewire.streaming.sinks import FolderSink
 from scorewire.streaming.topics import start_deduplicating
 from tests.inputs import START, Archive, LiveTopic, profile, risk
 
@@ -87,6 +88,21 @@ def test_the_pairs_of_a_customer_busy_on_both_topics_are_spread(spark, tmp_path)
     assert max(loads) < sum(loads) / 3
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(2_000_000).withColumn("key", F.col("id") % 600)
+    assert len(find_hot_keys(rows, ["key"], ["id"], partitions=2000)) == 600
+
+
+def test_a_stored_lookup_shuffles_only_the_keys_of_a_batch(spark, plan_of):
+    with session_settings(spark, {BROADCAST_BYTES.key: 0}):
+        lookup = StoredLookup(spark.range(1000).withColumn("year", F.lit(1950)), ["id"], buckets=3)
+    found = lookup.rows_for(spark.range(995, 1005))
+    plan = plan_of(found)
+    exchanges = [step for step in plan.split("\n\n") if ") Exchange" in step]
+    assert "Bucketed: true" in plan and not any("year" in step for step in exchanges)
+    assert found.count() == 5
+
+
 def test_windows_and_summaries_share_one_scan_and_one_shuffle(skewed, plan_of):
     scanned = BY_KEY["previous"](skewed).agg(F.max("result"))
     scanned.collect()
@@ -98,10 +114,10 @@ def test_streamed_copies_are_merged_before_the_shuffle(spark, tmp_path, capsys):
     topic = LiveTopic(tmp_path / "scores")
     topic.deliver(*[(risk("ann", 1.0), START)] * 1000)
     run = RunOptions(str(tmp_path / "checkpoint"), until_end=True, partitions=2)
-    query = start_deduplicating(spark, topic.source, str(tmp_path / "output"), run)
+    query = start_deduplicating(spark, topic.source, FolderSink(str(tmp_path / "output")), run)
     query.awaitTermination()
     query.explain()
-    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    assert "partial_first" in capsys.readouterr().out.partition("Exchange")[2]
 
 
 def test_the_list_of_cuts_does_not_grow_with_the_rows(spark, skewed, monkeypatch):

@@ -4,20 +4,26 @@ from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewire.catalog import ARCHIVE_JOBS, STORED_RESULTS
+from scorewire.plans.customers.retention import inactive_customer_purge
 from scorewire.plans.topics.cleaning import load_validated
-from scorewire.plans.topics.daily import DailyRiskTable
+from scorewire.plans.topics.daily import DailyRiskTable, risk_daily_incremental
+from scorewire.plans.topics.republishing import lost_scores_republish
 from scorewire.settings import SMALL_PART_BYTES, session_settings
 from scorewire.sources.archive import RISK_TOPIC
+from scorewire.storage.daily_archive import DailyArchive
+from scorewire.storage.files import Location
 from scorewire.storage.outputs import BatchFolder, VersionedTable, read_table
 from scorewire.storage.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
+from scorewire.streaming.sinks import FolderSink
 from tests.compare import assert_rows, rows_of
-from tests.inputs import START, Archive
+from tests.inputs import START, Archive, at, profile, risk
 
 
 def add_up(rows: DataFrame) -> DataFrame:
@@ -108,17 +114,100 @@ def test_a_rerun_leaves_the_same_table(spark, tiny_dir, tmp_path, name):
 
 
 def test_an_interrupted_load_can_be_repeated(spark, tmp_path):
-    messages = RISK_TOPIC.read(spark, Archive().reading("ann", 2.0).write(tmp_path))
-    table = DailyRiskTable(spark)
-    table.load(messages, 1)
+    archive = Archive().reading("ann", 2.0).reading("ann", 2.0)
+    messages, table = RISK_TOPIC.read(spark, archive.write(tmp_path)), DailyRiskTable(spark)
+    table.load(messages.where("msg_offset = 0"), 1)
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.load(failing(messages), 2)
+        table.load(messages.withColumn("msg_value", F.raise_error("disk on fire")), 2)
     assert table.finished_loads() == [1]
     for load_no in (2, 1, 2):
         table.load(messages, load_no)
     assert_rows(table.read(), [("ann", START.date(), 2, 2.0, 2.0, 2.0, 2)])
 
 
+def test_daily_loads_follow_a_growing_archive_and_new_boundaries(spark, tmp_path):
+    archive, table_path = Archive(), str(tmp_path / "table")
+    # The new arrivals of each run as (day, partition), some out of order, and its boundaries.
+    runs = [
+        ([(1, 0), (2, 0)], [5, 10]),
+        ([(12, 0), (3, 0), (7, 0), (0, 1)], [5, 10]),
+        ([(12, 0), (11, 0), (1, 0), (30, 1)], [5, 10]),
+        ([], [5, 10, 20]),
+    ]
+    for no, (arrivals, days) in enumerate(runs):
+        for day, partition in arrivals:
+            archive.risk(risk("ann", day, at(days=day % 2)), at(days=day), partition=partition)
+        data_dir, boundaries = archive.write(tmp_path / str(no)), [at(days=day) for day in days]
+        at_once = risk_daily_incremental(spark, data_dir, boundaries=[]).drop("last_load")
+        loaded = risk_daily_incremental(spark, data_dir, table_path, boundaries)
+        assert_rows(loaded.drop("last_load"), rows_of(at_once))
+    assert_rows(loaded.agg(F.sum("readings")), [(10,)])
+
+
+def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    archive, folder = Archive(), tmp_path / "daily"
+    for no in range(12):
+        archive.reading("ann", no, at(days=no % 2))
+    messages = RISK_TOPIC.read(spark, archive.write(tmp_path))
+    batches = [messages.where(F.floor(F.col("msg_offset") / 4) == no) for no in range(3)]
+    first_run, move = DailyArchive(spark, str(folder)), Location.move_to
+    for no in (0, 1, 1):
+        first_run.append(batches[no], no)
+    other_day = set((folder / "arrival_day=2024-03-05").iterdir())
+
+    def fail_between_the_renames(source: Location, target: Location) -> None:
+        if "_compacted/arrival_day" in source.path:
+            raise OSError("power cut")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", fail_between_the_renames)
+        first_run.compact(START.date())
+    second_run = DailyArchive(spark, str(folder))
+    for no in (1, 2):
+        second_run.append(batches[no], no)
+    second_run.compact(START.date())
+    second_run.remove_replaced()
+    assert_rows(pq.read_table(folder).drop_columns("arrival_day"), rows_of(messages))
+    assert len(list((folder / "arrival_day=2024-03-04").glob("*.parquet"))) == 1
+    assert other_day < set((folder / "arrival_day=2024-03-05").iterdir())
+    assert len(second_run.replaced_paths()) == 2
+
+
+def test_a_purge_leaves_no_file_with_an_erased_row(spark, tmp_path):
+    data_dir = (
+        Archive()
+        .reading(" ANN", 1.0)
+        .reading("bob", 1.0, at(days=28, microseconds=-1))
+        .reading("", 1.0)
+        .change(profile("ann", "1950"), at(days=28))
+        .exported("Bob", "1960")
+        .write(tmp_path / "archive")
+    )
+    purge = partial(inactive_customer_purge, spark, data_dir, str(tmp_path / "tables"))
+    expected = [("parse_risk", 3, 1, 2, 1, 1), ("log_risk", 0, 0, 0, 0, 0)]
+    expected += [("cdc_birthyear", 1, 0, 1, 0, 1), ("customer_export", 1, 1, 0, 1, 0)]
+    assert_rows(purge(), expected)
+    files = (tmp_path / "tables").rglob("*.parquet")
+    assert "bob" not in str([pq.read_table(file).to_pylist() for file in files]).lower()
+    assert_rows(purge().agg(F.sum("rows_erased"), F.sum("rows_after")), [(0, 3)])
+
+
+def test_lost_scores_are_published_once_even_after_a_failure(spark, tmp_path):
+    lines = [f"INFO: Risk for customer: x {risk(name, 4.5)}" for name in ("ann", "ann", "bob")]
+    archive = Archive().log_file(1, [*lines, f"FINE: {risk('eve', 1e9)}"]).reading("bob", "4.50")
+    data_dir, sink = archive.write(tmp_path / "archive"), FolderSink(str(tmp_path / "topic"))
+    repair = partial(lost_scores_republish, spark, data_dir, table_path=str(tmp_path / "sent"))
+    with pytest.raises(OSError, match="broker down"):
+        repair(Mock(append=Mock(side_effect=OSError("broker down"))))
+    assert_rows(repair(sink).drop("value"), [("ann", START, 4.5), ("eve", START, 1e9)])
+    assert repair(sink).isEmpty()
+    for (value,) in rows_of(sink.read(spark, "value string")):
+        archive.risk(value)
+    assert len(archive.rows["risk_topic"]) == 3
+    assert lost_scores_republish(spark, archive.write(tmp_path / "repaired")).isEmpty()
+
+
 def test_the_quarantine_keeps_the_raw_bytes(spark, tmp_path):
     # The broken bytes are made up for the test.
     archive = Archive().reading("ann", 2.0).risk(b"\xff{", key="k").write(tmp_path)

@@ -1,18 +1,24 @@
 """Live jobs, stopped and resumed between deliveries: what they write, and when."""
 
+import os
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.records.pairs import JoinSpread
+from scorewire.settings import SMALL_PART_BYTES, session_settings
 from scorewire.sources.folders import watch_lines, watch_server_lines
 from scorewire.streaming import grace, joins, logs, sessions, topics, totals, transitions, windows
+from scorewire.streaming.alert_feed import start_alert_feed
+from scorewire.streaming.handover import start_handover, start_respread_join
 from scorewire.streaming.run import STATE_STORE, RunOptions
 from scorewire.streaming.sinks import KEYED_RECORD, FolderSink
 from tests.compare import assert_rows
@@ -70,6 +76,26 @@ def test_log_files_are_picked_up_as_they_land(spark, tmp_path, output, run, resu
     assert_rows(output.read(spark, "value string"), [(" one\t",), ("",), ("två",)])
 
 
+@pytest.mark.parametrize("job", ["text_folder", "log_risk", "level_counts"])
+def test_no_log_file_is_skipped_for_its_age(spark, tmp_path, output, run, resume, job):
+    folder = tmp_path / "logs" / "server_name=app"
+    folder.mkdir(parents=True)
+    lines = watch_server_lines(spark, str(folder.parent))
+    start = {
+        "text_folder": partial(logs.start_line_archive, lines, output, run),
+        "log_risk": partial(logs.start_log_risk, lines, output, run),
+        "level_counts": partial(logs.start_level_counts, lines, output.path, run),
+    }[job]
+    for no, years in enumerate([0, -20, 50, 0]):
+        (folder / f"{no}.log").write_text(f"INFO: Risk for customer: ann {risk('ann', no)}")
+        os.utime(folder / f"{no}.log", (time.time() + years * 365 * 86_400,) * 2)
+        resume(start)
+    if job == "level_counts":
+        assert_rows(logs.read_level_counts(spark, output.path), [("app", "INFO", 4, 4)])
+    else:
+        assert spark.read.parquet(output.path).count() == 4
+
+
 def test_level_counts_grow_with_each_file(spark, tmp_path, output, run, resume):
     folder = tmp_path / "logs" / "server_name=007"
     folder.mkdir(parents=True)
@@ -125,8 +151,76 @@ def test_the_bounded_join_forgets_only_what_cannot_match(spark, scores, changes,
     assert_rows(state_of(spark, run, joinSide="left").select("value.score"), [("100",), ("101",)])
 
 
+def test_the_bounded_join_keeps_what_a_lagging_partition_brings_too_late(
+    spark, scores, changes, output, run, caplog
+):
+    patient = replace(run, max_skew=timedelta(hours=1))
+    sources = scores.source, changes.source
+    job = partial(joins.start_bounded_join, spark, *sources, output, patient, spread=JoinSpread())
+    changes.deliver((profile("ann", "1950"), START), (profile("bob", "1960"), at(hours=10)))
+    for seconds in ([36_000], [36_001], [25_200, 32_399, 32_400]):
+        scores.deliver(*(punctual("ann", second, seconds=second) for second in seconds))
+        job().awaitTermination()
+    assert_rows(output.read(spark, "score string"), [("36000",), ("36001",), ("32400",)])
+    late = spark.read.parquet(patient.late_path("risk_topic"))
+    assert_rows(late.select("msg_ts"), [(at(seconds=25_200),), (at(seconds=32_399),)])
+    assert "2 messages came too late" in caplog.text
+
+
+def test_deduplication_keeps_what_it_reads_too_late(spark, scores, output, run):
+    stale = [punctual("bob", 2.0, days=1), (risk("mistimed", 2.0), at(days=2)), (None, START)]
+    newest = [punctual("ann", 1.0, days=9)]
+    for messages in (newest, newest, [*stale, punctual("eve", 3.0, days=8)]):
+        scores.deliver(*messages)
+        topics.start_deduplicating(spark, scores.source, output, run).awaitTermination()
+    assert_rows(output.read(spark, "customer string"), [("ann",), ("eve",)])
+    assert_rows(spark.read.parquet(run.late_path("risk_topic")).select("msg_offset"), [(2,)])
+
+
+def test_customers_who_turn_busy_are_spread_without_publishing_again(
+    spark, tmp_path, scores, changes, output, run
+):
+    sources, spread = (scores.source, changes.source), JoinSpread({}, {}, 2, 2)
+    for busy in (1, 3000):
+        scores.deliver(*[punctual("ann", 1.0)] * busy, punctual("bob", 1.0))
+        changes.deliver((profile("ann", "1950"), START), *[(profile("bob", "1960"), START)] * busy)
+        joins.start_risk_join(spark, *sources, output, run, spread).awaitTermination()
+
+    new_run = replace(run, checkpoint=str(tmp_path / "new-checkpoint"), partitions=3)
+    new_output = FolderSink(str(tmp_path / "new-output"))
+    scores.deliver(punctual("bob", 2.0))
+    changes.deliver((profile("ann", "1951"), START))
+    start_respread_join(
+        spark, *sources, new_output, new_run, run.checkpoint, JoinSpread()
+    ).awaitTermination()
+
+    published = spark.read.parquet(output.path).union(spark.read.parquet(new_output.path))
+    assert published.count() == published.distinct().count() == 2 * 3 * 3001
+    for side, name, piece in (("left", "ann", "score_piece"), ("right", "bob", "profile_piece")):
+        held = state_of(spark, new_run, joinSide=side).where(f"value.customer = '{name}'")
+        assert held.select(f"value.{piece}").distinct().count() >= 4
+
+
+def test_the_live_join_takes_over_from_a_backfill_published_once(
+    spark, scores, changes, output, run, resume
+):
+    sink = Mock(wraps=output)
+    job = partial(start_handover, spark, scores.source, changes.source, sink, run, at(days=5))
+    scores.deliver(*(punctual("ann", 1.0, days=day) for day in (6, 4, 5)))
+    changes.deliver((profile("ann", "1950"), START))
+    resume(job)
+    changes.deliver((profile("ann", "1951"), at(days=9)))
+    resume(job)
+    assert_rows(
+        output.read(spark, "risk_offset bigint, profile_offset bigint, phase string"),
+        [(0, 0, "backfill"), (1, 0, "backfill"), (2, 0, "live")]
+        + [(offset, 1, "live") for offset in range(3)],
+    )
+    assert [call.args[1] for call in sink.append.call_args_list] == [0, 1, 1, 2]
+
+
 def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, output, run):
-    job = partial(topics.start_deduplicating, spark, scores.source, output.path, run)
+    job = partial(topics.start_deduplicating, spark, scores.source, output, run)
     early = risk("bob", 0.0, at(hours=24, minutes=5)), at(hours=24)
     for messages in (
         [punctual("ann", 1.0), early],
@@ -143,11 +237,11 @@ def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, outp
 
 
 def test_a_score_waits_an_hour_for_its_profile(spark, scores, changes, output, run, resume):
-    job = grace.GraceJoin(spark, output.path, run)
+    job = grace.GraceJoin(spark, output, run)
     start = partial(job.start, scores.source, changes.source)
 
     def written() -> DataFrame:
-        return job.read().select("customer", "birthYear", "match_kind")
+        return output.read(spark, grace.ENRICHED).select("customer", "birthYear", "match_kind")
 
     changes.deliver((profile("ann", "1950"), at(minutes=0)), (None, at(minutes=30)))
     scores.deliver(*(punctual(name, 1.0) for name in ("ann", "bob", "eve")))
@@ -170,16 +264,53 @@ def test_a_score_waits_an_hour_for_its_profile(spark, scores, changes, output, r
         start()
 
 
+@pytest.mark.parametrize("max_batch_bytes", [None, 1])
+def test_scores_come_out_while_the_change_topic_is_quiet(
+    spark, scores, changes, output, run, max_batch_bytes
+):
+    change_topic = replace(changes.source, max_batch_bytes=max_batch_bytes)
+    changes.deliver((profile("ann", "1950"), START))
+    for day in (1, 2):
+        scores.deliver(punctual("ann", day, days=day))
+        grace.start_grace_join(spark, scores.source, change_topic, output, run).awaitTermination()
+    assert_rows(output.read(spark, "score string, match_kind string"), [("1", "known")])
+
+
+def test_the_alert_feed_needs_no_news_from_the_change_topic(
+    spark, scores, changes, output, run, resume
+):
+    job = partial(start_alert_feed, spark, scores.source, changes.source, output, run)
+    changes.deliver((profile("ann", "1950"), at(hours=1)))
+    for message in (punctual("ann", -5.0, microseconds=1999), punctual("bob", 1.0, days=4)):
+        scores.deliver(message, (None, START))
+        resume(job)
+    raised = compact(customer="ann", kind="raised", alertTime="2024-03-04T00:00:00.001Z")
+    silent = compact(
+        customer="ann", kind="silent", alertTime="2024-03-07T00:00:00.001Z", birthYear="1950"
+    )
+    assert_rows(output.read(spark, KEYED_RECORD), [("ann", raised), ("ann", silent)])
+
+
+def test_a_batch_stores_only_the_sessions_of_its_own_customers(spark, scores, output, run):
+    with session_settings(spark, {SMALL_PART_BYTES.key: 0}):
+        for customers in (range(2000), [7]):
+            scores.deliver(*(punctual(f"user{no}", 1.0) for no in customers))
+            sessions.start_visits(spark, scores.source, output, run).awaitTermination()
+    newest_part = max((Path(output.path) / "_open").glob("v*"))
+    assert_rows(spark.read.parquet(str(newest_part)).select("customer", "readings"), [("user7", 2)])
+    assert sessions.read_visits(spark, output.path).count() == 2000
+
+
 def test_an_open_alert_survives_a_restart(spark, scores, output, run, resume):
     for minute, score in enumerate([3.0, -5.0, -9.0, -0.1, 0.0]):
         scores.deliver(punctual("ann", score, minutes=minute))
-        resume(partial(transitions.start_alerts, spark, scores.source, output.path, run))
+        resume(partial(transitions.start_alerts, spark, scores.source, output, run))
     alerts = spark.read.parquet(output.path).select("score", "alert_state")
     assert_rows(alerts, [(-5.0, "raised"), (0.0, "cleared")])
 
 
 def test_a_silence_is_reported_before_the_customer_returns(spark, scores, output, run, resume):
-    job = partial(sessions.start_silence_alerts, spark, scores.source, output.path, run)
+    job = partial(sessions.start_silence_alerts, spark, scores.source, output, run)
     scores.deliver(punctual("ann", 1.0), punctual("bob", 1.0, hours=72))
     resume(job)
     assert spark.read.parquet(output.path).isEmpty()
@@ -191,7 +322,7 @@ def test_a_silence_is_reported_before_the_customer_returns(spark, scores, output
 
 def test_a_lagging_partition_raises_no_false_silence(spark, scores, output, run, resume):
     patient = replace(run, max_skew=timedelta(hours=1))
-    job = partial(sessions.start_silence_alerts, spark, scores.source, output.path, patient)
+    job = partial(sessions.start_silence_alerts, spark, scores.source, output, patient)
     scores.deliver(punctual("ann", 1.0), punctual("bob", 1.0, hours=72.5))
     resume(job)
     scores.deliver(punctual("ann", 1.0, hours=71.9), punctual("bob", 1.0, hours=80))
@@ -200,7 +331,7 @@ def test_a_lagging_partition_raises_no_false_silence(spark, scores, output, run,
 
 
 def test_a_late_reading_unites_two_visits(spark, scores, output, run, resume):
-    job = partial(sessions.start_visits, spark, scores.source, output.path, run)
+    job = partial(sessions.start_visits, spark, scores.source, output, run)
     scores.deliver(punctual("ann", 1.0), punctual("ann", 2.0, minutes=60))
     resume(job)
     assert sessions.read_visits(spark, output.path).count() == 2
