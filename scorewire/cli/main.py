@@ -114,10 +114,10 @@ def _add_command(
     return parser
 
 
-def _add_jobs(
-    commands, name: str, help_text: str, functions: Mapping[str, Callable], action: Callable
+def declare_jobs(
+    group: ArgumentParser, functions: Mapping[str, Callable], action: Callable = _run_batch
 ) -> None:
-    group = commands.add_parser(name, help=help_text, description=help_text)
+    """Give a parser one command per job, with the job's parameters as options."""
     jobs = group.add_subparsers(metavar="JOB", required=True)
     for job_name, function in functions.items():
         parser = _add_command(jobs, job_name, action, function)
@@ -129,12 +129,14 @@ def _add_jobs(
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Their help texts are the docstrings of their functions."""
     parser = ArgumentParser(prog="scorewire", description=__doc__)
-    parser.add_argument("--log-level", default="WARN", help="Spark's log level (default: WARN)")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    _add_jobs(commands, "run", "Run a job on an archive.", ARCHIVE_JOBS, _run_batch)
-    _add_jobs(commands, "stream", "Start or resume a job on live input.", LIVE_JOBS, _run_stream)
-    _add_jobs(commands, "show", "Read what a job has stored.", STORED_RESULTS, _run_batch)
+    for name, help_text, jobs, action in (
+        ("run", "Run a job on an archive.", ARCHIVE_JOBS, _run_batch),
+        ("stream", "Start or resume a job on live input.", LIVE_JOBS, _run_stream),
+        ("show", "Read what a job has stored.", STORED_RESULTS, _run_batch),
+    ):
+        declare_jobs(commands.add_parser(name, help=help_text, description=help_text), jobs, action)
 
     sql = _add_command(commands, "sql", _run_sql)
     sql.add_argument("statement")
@@ -164,9 +166,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
     """Run one command. The master and all Spark settings come from `spark-submit`."""
-    given = build_parser().parse_args(arguments)
+    parser = parser or build_parser()
+    parser.add_argument("--log-level", default="WARN", help="Spark's log level (default: WARN)")
+    given = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("scorewire").getOrCreate()
     spark.sparkContext.setLogLevel(given.log_level)
     given.action(spark, given)
