@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorewire.operators.joins import with_keys
 from scorewire.settings import PARQUET_DEFAULTS, SMALL_PART_BYTES, session_defaults
 from scorewire.storage.files import Location
 from scorewire.storage.scratch import scratch_folder
@@ -154,7 +155,7 @@ class VersionedTable:
             return no_rows(self._spark, schema)
         rows = self._scan(parts)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = with_keys(rows, keys)
         return self._combined(rows) if combined and len(parts) > 1 else rows
 
     def replace(
