@@ -29,6 +29,7 @@ _ODD_BIRTH_DAYS = ["", "03/14/1950", "14-03-1950", " 1950-01-02", "1950-02-30",
 _SCORES = [-7.5, -5.0, -4.99, -2.0, -1.25, -0.0, 0.0, 0.5, 3, 5.0]
 _ODD_SCORES = ["4.50", "NaN", "4,5", "", "1e999", " 1", "01", True, None, 250.0, [1]]
 _ODD_TIMES = ["2024-03-05", "2024-03-05 10:00:00", "2024-02-30T00:00:00.000Z", "soon", 17, None]
+_STEPS = [[500], [480, 520, 480], [0, 999_999_999], [510, 510, 490, 700], [], [1, "2"], [10**9]]
 _LAGS = [
     timedelta(0),
     timedelta(seconds=2),
@@ -86,7 +87,10 @@ class _Dice(random.Random):
         phone = self.mostly([None, "", f"+0{email}"], [f"+0{self.randrange(12)}"])
         saved = compact(email=email.replace("user7", "User7"), birthDay=birth_day, phone=phone)
         activity = compact(
-            startTime=stop - 9000, stopTime=self.mostly([stop], [-1, "x", 10**14]), customer=email
+            startTime=stop - 9000,
+            stopTime=self.mostly([stop], [-1, "x", 10**14]),
+            customer=email,
+            stepMillis=_STEPS[len(saved) % len(_STEPS)],
         )
         escaped = saved.replace("birthDay", "birth\\u0044ay")
         odd = [compact(email=email), saved[:-1], escaped, b"\xff", ""]
