@@ -23,6 +23,7 @@ from scorewire.llm.arrays import HashSet, as_lists, bounds_of, owners, ranges, s
 from scorewire.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from scorewire.llm.tasks import Columns, Shared, chunks_of_task, utf8, with_computed
 from scorewire.llm.words import Words, letters_only
+from scorewire.operators.rows import probe
 from scorewire.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
@@ -85,17 +86,10 @@ def train_toxicity_model(
     Repeated rows count once, and a null text as empty. Without toxic examples, or without any
     examples, every text scores below the threshold.
     """
-    chosen = (
-        labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
-        .groupBy("doc_id")
-        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.max_examples)
-    )
     with scratch_scope():
         examples = materialize(
             docs.select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id")
+            .join(F.broadcast(_chosen_labels(labels, training.max_examples)), "doc_id")
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
         )
@@ -156,6 +150,17 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
     )
 
 
+def _chosen_labels(labels: DataFrame, count: int) -> DataFrame:
+    """The `count` labelled ids with the lowest hashes. Only about twice as many are sorted."""
+    labelled = (
+        labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
+        .groupBy("doc_id")
+        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    )
+    lowest = probe(labelled, ["doc_id"], 2 * count / max(labelled.count(), 2 * count, 1))
+    return lowest.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 1), "doc_id").limit(count)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct features of each text, and how many each has."""
     words = Words(letters_only(texts))
