@@ -6,6 +6,8 @@ Where DuckDB's SQL can state a result, it stands below the query, and the tests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewire.llm.chat_layouts import canonical_turns
+from scorewire.llm.chat_template import format_turns
 from scorewire.llm.decontamination import find_benchmark_items
 from scorewire.llm.documents import WHITE_SPACE, fold
 from scorewire.llm.exact_dedup import exact_duplicates
@@ -15,7 +17,7 @@ from scorewire.llm.pieces import Vocabulary, encode_documents
 from scorewire.llm.sharding import SHARD_BYTES, write_shards
 from scorewire.llm.shingles import Similarity
 from scorewire.llm.substring_dedup import remove_repeated_passages
-from scorewire.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from scorewire.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES
 from scorewire.llm.toxicity import score_toxicity, train_toxicity_model
 from scorewire.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from scorewire.storage.scratch import scratch_folder
@@ -48,10 +50,10 @@ WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id
 
 
 def document_shards(
-    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int = SHARD_BYTES
+    spark: SparkSession, data_dir: str, table_path: str | None = None, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Write the documents as shards of a bounded size, and tell which shard holds each."""
-    folder = folder or (scratch_folder(spark) / "shards").path
+    folder = table_path or (scratch_folder(spark) / "shards").path
     written = write_shards(DOCUMENTS.read(spark, data_dir), folder, max_bytes)
     return written.select("doc_id", "shard", "depth", "doc_bytes")
 
@@ -122,6 +124,14 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each conversation as training text, with a loss mask over the assistant's words."""
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record")
+    position = F.col("turn").alias("position")
+    records = CONVERSATIONS.read(spark, data_dir).select("conv_id", position, record)
+    return format_turns(canonical_turns(records))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, holding a quarter of the documents out of training."""
     docs = DOCUMENTS.read(spark, data_dir)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from scorewire.llm import queries
+from scorewire.llm.__main__ import main
 from scorewire.llm.tables import TEXT_TABLES
 from tests.compare import assert_rows, assert_same_table, rows_of
 
@@ -48,3 +49,11 @@ def test_documents_that_quote_an_item_leak_and_those_without_its_middle_do_not(s
     leaks = queries.benchmark_leaks(spark, small_dir).where("contaminated").select("doc_id")
     whole, middle = holding("lower(b.text)"), holding("lower(b.text)[20:50]")
     assert whole and whole <= set(rows_of(leaks)) <= middle
+
+
+def test_the_command_line_writes_every_conversation(spark, small_dir, tmp_path):
+    output = str(tmp_path / "chats")
+    main(["--log-level", "ERROR", "formatted_chats", "--archive", small_dir, "--output", output])
+    sql = "SELECT conv_id, count(*) FILTER (role = 'assistant') FROM conversations GROUP BY ALL"
+    spans = spark.read.parquet(output).selectExpr("conv_id", "size(loss_spans)")
+    assert_rows(spans, rows_of(run_sql(small_dir, sql)))
