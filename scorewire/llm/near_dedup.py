@@ -28,7 +28,7 @@ from scorewire.storage.scratch import materialize, materialize_result
 
 _SET_DIGEST = ("set_hash", "set_check")
 _FIRST_TRIES = 2
-_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_SHARE = 1_000_000
 
 
 def near_duplicates(
@@ -164,15 +164,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Connected components. Each task first contracts its share of the links, which saves steps."""
+    """Connected components. Tasks first contract bounded shares of the links, which saves steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(np.array(batch.columns))
+            count += len(batch)
+            if count >= _LINKS_PER_SHARE:
+                yield _contracted(np.hstack(held))
+                held, count = [], 0
+        if held:
+            yield _contracted(np.hstack(held))
+
     links = materialize(links)
-    shares = links.repartition(math.ceil(links.count() / _LINKS_PER_TASK) or 1, *links.columns)
-    return least_connected(shares.mapInArrow(_contracted, "node bigint, smaller bigint"))
+    shares = links.coalesce(math.ceil(links.count() / _LINKS_PER_SHARE) or 1)
+    return least_connected(shares.mapInArrow(contract, "node bigint, smaller bigint"))
 
 
-def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contracted(links: np.ndarray) -> pa.RecordBatch:
     """Replace links by ones from each node to the least node that they connect it with."""
-    links = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
     nodes, ends = np.unique(links, return_inverse=True)
     least, ends = np.arange(len(nodes)), ends.reshape(links.shape)
     while ends.size:
@@ -182,7 +193,7 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = least[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = nodes != nodes[least]
-    yield pa.record_batch({"node": nodes[moved], "smaller": nodes[least][moved]})
+    return pa.record_batch({"node": nodes[moved], "smaller": nodes[least][moved]})
 
 
 def _named_groups(sketches: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
