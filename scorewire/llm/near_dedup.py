@@ -4,7 +4,8 @@ Documents with equal shingle sets become one *node*. Neighbours in the forest ar
 every link is confirmed on full sets. Two candidates per node are tried first, which joins up a
 dense group at the cost of its size; of the others, only those between different components are.
 Where the forest had to go deeper to keep regions small, an exact search covers the pairs that it
-passed over, so crowds do not lower recall.
+passed over, so crowds do not lower recall. In a huge crowd it first tries growing samples of
+partners, so that only the nodes which those leave unlinked meet all the others.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from scorewire.llm.arrays import as_lists, bounds_of, mix
 from scorewire.llm.documents import doc_key, keep_documents
 from scorewire.llm.lsh_forest import PATHS_TYPE, Forest
-from scorewire.llm.prefix_filter import possible_links
+from scorewire.llm.prefix_filter import contested, possible_links, prefix_postings
 from scorewire.llm.shingles import Similarity, as_other, parity_bitmaps
 from scorewire.llm.tasks import Columns, utf8, with_computed
 from scorewire.operators.components import least_connected
@@ -28,6 +29,7 @@ from scorewire.storage.scratch import materialize, materialize_result
 
 _SET_DIGEST = ("set_hash", "set_check")
 _FIRST_TRIES = 2
+_FIRST_PARTNERS, _PARTNER_GROWTH = 2048, 32
 _LINKS_PER_SHARE = 1_000_000
 
 
@@ -109,25 +111,38 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Fo
     )
     sets = materialize(_full_sets(texts, neighbours, similarity))
     candidates = neighbours.where("node != other_node").select("node", "other_node")
+    linked = _components(_confirmed(_first_tries(candidates), sets, similarity))
 
-    both_ways = candidates.union(candidates.select("other_node", "node"))
-    by_lot = [F.xxhash64("node", "other_node")]
-    first_tries = first_per_group(both_ways, ["node"], by_lot, _FIRST_TRIES, "try_no")
-    linked = _components(_confirmed(first_tries, sets, similarity))
+    unsettled = materialize(_with_component(sets.where("unsettled"), linked))
+    postings = contested(prefix_postings(unsettled, similarity), sets, similarity)
+    partners = _FIRST_PARTNERS
+    while not postings.where(F.col("listed") > partners).isEmpty():
+        tries = _first_tries(possible_links(postings, similarity, partners))
+        linked = _components(_confirmed(tries, sets, similarity).union(linked))
+        postings = contested(_with_component(postings, linked), sets, similarity)
+        partners *= _PARTNER_GROWTH
 
     still_apart = (
-        candidates.join(linked, "node", "left")
+        _with_component(candidates, linked)
         .join(as_other(linked), "other_node", "left")
-        .where(F.coalesce("least", "node") != F.coalesce("other_least", "other_node"))
+        .where(F.col("component") != F.coalesce("other_least", "other_node"))
         .select("node", "other_node")
     )
-    unsettled = materialize(
-        sets.where("unsettled")
-        .join(linked.hint("shuffle_hash"), "node", "left")
-        .withColumn("component", F.coalesce("least", "node"))
-    )
-    links = _confirmed(still_apart.union(possible_links(unsettled, similarity)), sets, similarity)
-    return _components(links.union(linked))
+    all_the_rest = still_apart.union(possible_links(postings, similarity, partners))
+    return _components(_confirmed(all_the_rest, sets, similarity).union(linked))
+
+
+def _with_component(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    joined = rows.join(linked.hint("shuffle_hash"), "node", "left")
+    return joined.withColumn("component", F.coalesce("least", "node")).drop("least")
+
+
+def _first_tries(pairs: DataFrame) -> DataFrame:
+    """A few of the pairs of each node, by lot. In a dense group, those nearly always connect it."""
+    swapped = F.struct(F.col("other_node").alias("node"), F.col("node").alias("other_node"))
+    both_ways = pairs.select(F.inline(F.array(F.struct("node", "other_node"), swapped))).distinct()
+    by_lot = [F.xxhash64("node", "other_node")]
+    return first_per_group(both_ways, ["node"], by_lot, _FIRST_TRIES, "try_no")
 
 
 def _full_sets(texts: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,11 +212,8 @@ def _contracted(links: np.ndarray) -> pa.RecordBatch:
 
 
 def _named_groups(sketches: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
-    members = materialize(
-        nodes.join(linked.hint("shuffle_hash"), "node", "left").select(
-            *_SET_DIGEST, "doc_key.doc_id", F.coalesce("least", "node").alias("component")
-        )
-    )
+    ids = nodes.select("node", *_SET_DIGEST, "doc_key.doc_id")
+    members = materialize(_with_component(ids, linked).drop("node"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = salted_join(members, names, ["component"], _SET_DIGEST).drop("doc_id")
     doc_id = F.col("doc_key.doc_id")

@@ -2,70 +2,87 @@
 
 With all shingles in one order, the rarest one that two similar sets share must have their whole
 overlap at or after it, in both (Xiao et al., "Efficient Similarity Joins", 2008). That leaves each
-set a few shingles to look under, and none if too much of it is its own. Sets of one component are
-never compared, so a crowd that is already linked costs only its size.
+set a few shingles to be *posted* under, and none if too much of it is its own. Sets of one
+component are never compared, so a crowd that is already linked costs only its size.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewire.llm.shingles import Similarity, as_other
-from scorewire.operators.joins import salted_join
+from scorewire.operators.joins import find_hot_keys, salted_join, salted_sides
 from scorewire.storage.scratch import materialize
 
 _POSTING = ("node", "shingle")
 
 
-def possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of `node` and `other_node` that include all similar ones of different components.
+def prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` under its rarest shingles, with the `rest` of its set from each `shingle` on.
 
-    Takes stored sets with a `node`, its `component`, and their `size`, `shingles` and `bitmap`.
+    Takes stored sets with their `component`, `size` and `shingles`. Shingles within a single
+    component are in no overlap that matters, and count as the rarest.
     """
-    prefixes = materialize(_prefixes(sets, similarity))
-    contested = (
-        prefixes.groupBy("shingle", "component")
+    postings = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    spans_components = F.min("component") != F.max("component")
+    shared = (
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), spans_components.alias("spans_components"))
+        .where("spans_components")
+        .select("shingle", "holders")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    return (
+        salted_join(postings, shared, ["shingle"], ["node"])
+        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+        .where(F.col("rest") * 100 >= F.col("size") * similarity.percent)
+    )
+
+
+def contested(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings that could still link two components, with the `bitmap` of their set.
+
+    Each also tells how many are `listed` under its shingle, and the `largest` component there.
+    """
+    postings = materialize(postings.select(*_POSTING, "component", "size", "rest"))
+    lists = (
+        postings.groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
         .groupBy("shingle")
         .agg(
+            F.sum("members").alias("listed"),
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             F.min("size").alias("other_size"),
             F.count("*").alias("components"),
         )
         .where(F.col("components") > 1)
     )
-    postings = materialize(
-        salted_join(prefixes, contested, ["shingle"], _POSTING)
+    return materialize(
+        salted_join(postings, lists, ["shingle"], _POSTING)
         .where(similarity.is_reached(F.col("rest")))
         .drop("other_size", "components")
         .join(sets.select("node", "bitmap").hint("shuffle_hash"), "node")
     )
-    outsiders = as_other(postings.where(F.col("component") != F.col("largest")), "shingle")
-    component = F.col("component")
-    return (
-        salted_join(postings, outsiders, ["shingle"], _POSTING)
-        .where((component == F.col("largest")) | (component < F.col("other_component")))
-        .where(similarity.is_reached(F.least("rest", "other_rest")) & similarity.is_possible())
-        .select("node", "other_node")
-    )
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles to look under, each with the `rest` of its set from there to the commonest.
+def possible_links(postings: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
+    """The pairs of `node` and `other_node` among `contested` postings that no bound rules out.
 
-    Shingles within a single component are in no overlap that matters, and count as the rarest.
+    A posting meets about `partners` others of its list, chosen by lot. If no list is longer than
+    that, the pairs include all similar ones of different components.
     """
-    postings = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    spans_components = F.min("component") != F.max("component")
-    shared = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), spans_components.alias("spans_components"))
-        .where("spans_components")
-        .select("shingle", "holders")
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    component, largest = F.col("component"), F.col("largest")
+    outsiders = as_other(postings.where(component != largest), "shingle")
+    drawn = postings.where(F.pmod(F.xxhash64("shingle", "node"), "listed") < partners)
+
+    # Either side of a shingle can be long, so both are cut into pieces that meet pairwise.
+    on = ["shingle"]
+    hot_drawn = find_hot_keys(drawn, on, _POSTING)
+    hot_outsiders = find_hot_keys(outsiders, on, ["other_node", *on])
+    drawn, outsiders = salted_sides(drawn, outsiders, on, ["node"], hot_drawn, "piece")
+    outsiders, drawn = salted_sides(outsiders, drawn, on, ["other_node"], hot_outsiders, "part")
     return (
-        salted_join(postings, shared, ["shingle"], ["node"])
-        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
-        .where(F.col("rest") * 100 >= F.col("size") * similarity.percent)
-        .drop("holders")
+        outsiders.join(drawn.hint("merge"), [*on, "piece", "part"])
+        .where((component == largest) | (component < F.col("other_component")))
+        .where(similarity.is_reached(F.least("rest", "other_rest")) & similarity.is_possible())
+        .select("node", "other_node")
     )

@@ -47,7 +47,8 @@ def test_the_longest_copy_with_the_smallest_id_stays(spark, fan_in):
     rows = ODD_ROWS + varied + [(no, "hot copy") for no in range(3000, 4500)]
     found = exact_duplicates(cluttered(spark, rows).repartition(7), fan_in)
     assert_rows(found.drop("doc_key"), by_dictionary(rows))
-    assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
+    plan = plan_of(found)
+    assert "SortAggregate" in plan and "Python" not in plan and "Arrow" not in plan
 
 
 def test_runs_merge_in_rounds_and_only_where_the_digest_is_confirmed(spark):

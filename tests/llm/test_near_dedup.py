@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pyarrow as pa
 
+from scorewire.llm import near_dedup
 from scorewire.llm.lsh_forest import Forest
 from scorewire.llm.near_dedup import near_duplicates
 from scorewire.llm.shingles import Similarity
+from scorewire.settings import session_settings
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import as_utf8, cluttered, edited, frame, prose, words_of
 
@@ -54,13 +56,17 @@ def test_chains_crowds_and_odd_rows(spark):
     assert_rows(found.drop("doc_key"), by_all_pairs(rows, 85))
 
 
-def test_the_exact_search_finds_the_rare_links_in_a_crowd_of_look_alikes(spark, either_scale):
+def test_the_exact_search_finds_the_rare_links_in_a_crowd_of_look_alikes(spark, monkeypatch):
+    # With these limits, the crowd takes the steps that are meant for millions.
+    monkeypatch.setattr(near_dedup, "_FIRST_PARTNERS", 8)
+    monkeypatch.setattr(near_dedup, "_LINKS_PER_SHARE", 10)
     dice = random.Random(1)
     base = prose(dice, 150)
     rows = numbered(dice, [edited(dice, base, 2) for _ in range(150)])
     expected = by_all_pairs(rows, 85)
     assert 20 < sum(kept for *_, kept in expected) < 147
-    found = near_duplicates(frame(spark, rows), Similarity(85), Forest(trees=30, leaf_size=2))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        found = near_duplicates(frame(spark, rows), Similarity(85), Forest(trees=30, leaf_size=2))
     assert_rows(found.drop("doc_key"), expected)
 
 
