@@ -56,7 +56,8 @@ def _table_paths(spark: SparkSession, given: Namespace) -> None:
 def _compact_archive(spark: SparkSession, given: Namespace) -> None:
     """Merge the small files of a topic's archived days, and print the folders that can be deleted.
 
-    Stop the job that appends to the folder first.
+    Stop the job that appends to the folder first. A stream that follows the folder would take the
+    merged files for new ones.
     """
     archive = DailyArchive(spark, given.folder)
     for day in given.day or archive.days():

@@ -154,7 +154,8 @@ def start_respread_join(
     """Continue a stopped risk join under a new checkpoint, spread by who is busy now.
 
     Use it when a customer has become busy, or to change the partitions. No pair is published
-    again. The output topic can stay the same; an output folder or table has to be a new one.
+    again. The output topic can stay the same; an output folder or table has to be a new one. The
+    old join must have read each partition in order, as it does from Kafka, or else to its end.
     """
     scores = _Side(spark, "score", risk_topic, run)
     years = _Side(spark, "birthYear", change_topic, run)

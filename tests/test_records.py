@@ -8,8 +8,8 @@ from scorewire.plans.topics.decoding import parse_envelope, parse_risk
 from scorewire.records.changes import profiles
 from scorewire.records.risk import risk_records
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
-from tests.compare import assert_rows, rows_of
-from tests.inputs import Archive, at, b64, compact, envelope, profile, risk
+from tests.compare import assert_rows
+from tests.inputs import Archive, b64, compact, envelope, profile, risk
 
 NOTHING = (None, None, None)
 
