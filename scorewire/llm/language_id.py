@@ -31,6 +31,9 @@ _PADDING = 0xFF
 _MAX_ORDER = 6
 _LEADING_ONES = 1 << 8 * np.arange(_MAX_ORDER + 2)
 
+# Grams are pruned by levels of their counts, of which a language has a few hundred at most.
+_LEVELS_PER_DOUBLING = 4
+
 
 class ContextTree:
     """The frozen statistics of one language, as bits per gram and bits per escape."""
@@ -96,8 +99,9 @@ def train_language_model(
     """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`.
 
     The model has at most `max_grams` grams, of up to 32 bytes each. A language that outgrows its
-    equal share loses its rarest grams, all of one count together, and escapes to shorter contexts
-    there. Rows with a null language or a null or empty text teach nothing; repeated rows count.
+    equal share loses its rarest grams, those of like counts together, and escapes to shorter
+    contexts there. Rows with a null language or a null or empty text teach nothing, and repeated
+    rows count each time.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order lies between 1 and {_MAX_ORDER}")
@@ -134,17 +138,18 @@ def train_language_model(
 
 def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
     """No gram is more frequent than its suffix, so what remains is still a tree."""
-    histogram = materialize(grams.groupBy("lang", "count").agg(F.count("*").alias("n_grams")))
+    levelled = grams.withColumn("level", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
+    histogram = materialize(levelled.groupBy("lang", "level").agg(F.count("*").alias("n_grams")))
     share = max_grams // max(histogram.select("lang").distinct().count(), 1)
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"))
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("level"))
     floors = (
         histogram.withColumn("n_grams", F.sum("n_grams").over(commonest_first))
         .where(F.col("n_grams") <= share)
         .groupBy("lang")
-        .agg(F.min("count").alias("floor"))
+        .agg(F.min("level").alias("floor"))
     )
-    with_floor = lookup_join(grams, floors, ["lang"], ["gram"])
-    return with_floor.where(F.col("count") >= F.col("floor")).drop("floor")
+    with_floor = lookup_join(levelled, floors, ["lang"], ["gram"])
+    return with_floor.where(F.col("level") >= F.col("floor")).select(*grams.columns)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
