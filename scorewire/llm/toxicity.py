@@ -223,7 +223,7 @@ def _example_rows(examples: DataFrame, features: Shared[HashSet]) -> tuple[Spars
         return {"features": as_lists(*_known_features(features.get(), texts))}
 
     described = with_computed(examples, describe, "features array<bigint>", utf8())
-    table = described.groupBy("features", "toxic").count().toArrow()
+    table = _collected(described.groupBy("features", "toxic").count())
     rows, found = _cells(table["features"])
     matrix = SparseRows(rows, found, np.ones(len(rows), np.int8), table["count"].to_numpy())
     return matrix, table["toxic"].to_numpy().astype(float)
@@ -248,14 +248,13 @@ def _swap_rows(examples: DataFrame, features: Shared[HashSet], training: Trainin
     flagged = with_computed(examples.select("text"), find_mentions, "mentions boolean", utf8())
     pairs = counterfactuals(materialize(flagged.where("mentions")), training.identity_terms)
     schema = "before array<bigint>, after array<bigint>"
-    table = (
+    table = _collected(
         with_computed(pairs, describe, schema, utf8("sentence"), utf8("swapped"))
         .groupBy(
             F.array_except("after", "before").alias("gained"),
             F.array_except("before", "after").alias("lost"),
         )
-        .agg(F.sum("share").alias("share"))
-        .toArrow()
+        .agg(F.round(F.sum("share"), 6).alias("share"))
     )
     gained, lost = _cells(table["gained"]), _cells(table["lost"])
     signs = np.repeat([1, -1], [len(gained[0]), len(lost[0])])
@@ -263,6 +262,11 @@ def _swap_rows(examples: DataFrame, features: Shared[HashSet], training: Trainin
     return SparseRows(rows, changed, signs, training.fairness * table["share"].to_numpy())
 
 
+def _collected(rows: DataFrame) -> pa.Table:
+    """In a fixed order, so that the same examples give the same model however they are split."""
+    return rows.withColumn("order", F.xxhash64(*rows.columns)).toArrow().sort_by("order")
+
+
 def _cells(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = lists.combine_chunks()
     return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
