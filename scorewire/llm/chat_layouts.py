@@ -1,8 +1,8 @@
 """Turning prompt, instruction and message records of any known layout into canonical turns.
 
-A record is a JSON text. Its *fingerprint* is a hash of its nested field paths, such as
-`messages[].role`. Each distinct fingerprint is matched once with the declared layouts, and then
-selects the mapping for all its records. Everything here runs in built-in functions.
+A record is a JSON text, a variant or a nested column. Its *fingerprint* is a hash of its field
+paths, such as `messages[].role`. Each distinct fingerprint is matched once with the declared
+layouts, and then selects the mapping for all its records. All of it runs in built-in functions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -110,7 +110,8 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     """Each `fingerprint` in the column `record`, with its `paths`, `n_records` and `layout`.
 
     The layout is null where none fits, which shows what needs a new mapping. Null and malformed
-    records have no paths.
+    records have no paths, nor has a JSON text with a string that Spark's parser refuses for its
+    length of over 20 million characters. As a variant or nested column, a record can have 128 MB.
     """
     fitting = (
         F.when(F.size(F.array_except(F.lit(list(layout.required)), "paths")) == 0, layout.name)
@@ -127,7 +128,7 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The turns of each conversation: `conv_id`, `turn_no` from 0, `role`, `text` and `layout`.
 
-    Takes a `conv_id`, a JSON `record`, and a numeric `position` that orders the records of one
+    Takes a `conv_id`, a `record`, and a numeric `position` that orders the records of one
     conversation. Null positions come last, and ties are ordered by the MD5 of their turns.
     Repeated records all count, and those with a null `conv_id` form one conversation. A null role
     or text is empty. A record that fits no layout gives no turns, and shows in `layout_census`.
@@ -166,7 +167,9 @@ def _fingerprinted(records: DataFrame) -> DataFrame:
     """Add the parsed `value` of each record, its sorted `paths` and their `fingerprint`."""
     below_root = _paths_below(F.col("value"), F.lit(""), PATH_DEPTH)
     paths = F.transform(F.array_distinct(below_root), lambda path: F.ltrim(path, F.lit(".")))
-    parsed = records.withColumn("value", F.try_parse_json("record"))
+    readers = {"string": F.try_parse_json, "variant": F.col}
+    as_variant = readers.get(dict(records.dtypes)["record"], F.to_variant_object)
+    parsed = records.withColumn("value", as_variant("record"))
     return with_columns_once(
         parsed.withColumn("paths", F.sort_array(paths)), fingerprint=F.xxhash64("paths")
     )

@@ -126,8 +126,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each conversation as training text, with a loss mask over the assistant's words."""
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record")
-    position = F.col("turn").alias("position")
+    position, record = F.col("turn").alias("position"), F.struct("role", "text").alias("record")
     records = CONVERSATIONS.read(spark, data_dir).select("conv_id", position, record)
     return format_turns(canonical_turns(records))
 

@@ -108,5 +108,11 @@ def test_long_and_odd_conversations_keep_every_turn_in_order(spark, either_scale
     assert_rows(conversation_digests(parts), expected)
 
 
+def test_a_nested_record_may_hold_more_text_than_json_can(spark):
+    said = "named_struct('role', 'assistant', 'text', repeat('x', 21000000 + int(id))) AS record"
+    turns = canonical_turns(spark.range(1).selectExpr("id AS conv_id", "id AS position", said))
+    assert_rows(turns.selectExpr("role", "length(text)"), [("assistant", 21_000_000)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert conversation_digests(format_turns(canonical_turns(frame(spark, [], RECORDS)))).isEmpty()
