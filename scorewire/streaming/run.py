@@ -20,15 +20,17 @@ from scorewire.streaming.sinks import Sink
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# What a stream starts with, unless the session says otherwise. RocksDB lets state outgrow the
-# heap. No job here emits rows when the watermark moves, so state can wait for the next data to
-# be evicted.
-STREAM_DEFAULTS = {
-    **PARQUET_DEFAULTS,
+# What a stream starts with, unless the session says otherwise. No job here emits rows when the
+# watermark moves, so state can wait for the next data to be evicted.
+STREAM_DEFAULTS = {**PARQUET_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# Unless the session names a state store, it is RocksDB, which lets state outgrow the heap. Format
+# 3 keeps a partition of a join in one database instead of four.
+STATE_DEFAULTS = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Spark also drops the rows exactly at a watermark, so watermarks stay a little further behind.
@@ -82,8 +84,9 @@ def _start(
     elif run.interval:
         writer = writer.trigger(processingTime=run.interval)
     chosen = {SHUFFLE_PARTITIONS.key: run.partitions} if run.partitions else {}
+    defaults = STREAM_DEFAULTS | ({} if spark.conf.get(STATE_STORE, None) else STATE_DEFAULTS)
     # A stream copies the session's settings as it starts, so the caller's stay as they were.
-    with session_defaults(spark, STREAM_DEFAULTS), session_settings(spark, chosen):
+    with session_defaults(spark, defaults), session_settings(spark, chosen):
         return launch(writer)
 
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.default.parallelism", 2)
         .config("spark.sql.shuffle.partitions", 8)
+        .config("spark.sql.codegen.cache.maxEntries", 5000)
         .config("spark.checkpoint.dir", folder / "checkpoints")
         .config("spark.sql.warehouse.dir", folder / "warehouse")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import accumulate
 from statistics import fmean
@@ -153,7 +154,7 @@ def test_customers_busy_on_both_sides_get_each_pair_once(stored):
     scores = [(0, no, "ann" if no % 400 else "bob", str(no)) for no in range(4000)]
     years = [(0, no, "bob" if no % 400 else "ann", str(no)) for no in range(4000)]
     sides = stored(scores, f"{schema}, score string"), stored(years, f"{schema}, birthYear string")
-    measured = JoinSpread.measure(*sides, min_pieces=2)
+    measured = replace(JoinSpread.measure(*sides), min_pieces=2, min_profile_pieces=3)
     assert len(measured.busy_in_scores) == len(measured.busy_in_profiles) == 1
     assert JoinSpread.from_json(measured.to_json()) == measured
 
