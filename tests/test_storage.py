@@ -1,5 +1,7 @@
 """Stored tables survive failed and repeated writes, and scratch data stays in its place."""
 
+import zlib
+from collections import defaultdict
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -16,11 +18,12 @@ from scorewire.plans.topics.cleaning import load_validated
 from scorewire.plans.topics.daily import DailyRiskTable, risk_daily_incremental
 from scorewire.plans.topics.republishing import lost_scores_republish
 from scorewire.settings import SMALL_PART_BYTES, session_settings
-from scorewire.sources.archive import RISK_TOPIC
+from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.storage.daily_archive import DailyArchive
 from scorewire.storage.files import Location
 from scorewire.storage.outputs import BatchFolder, VersionedTable, read_table
 from scorewire.storage.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
+from scorewire.streaming.archiving import stream_topic_archive
 from scorewire.streaming.sinks import FolderSink
 from tests.compare import assert_rows, rows_of
 from tests.inputs import START, Archive, at, profile, risk
@@ -174,6 +177,22 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, mo
     assert len(second_run.replaced_paths()) == 2
 
 
+def test_the_manifest_of_a_compacted_archive_accounts_for_every_message(
+    spark, messy_dir, either_scale
+):
+    groups = defaultdict(list)
+    for table in (RISK_TOPIC, CHANGE_TOPIC):
+        for offset, partition, _, key, value, arrival, _ in rows_of(table.read(spark, messy_dir)):
+            groups[table.name, arrival.date(), partition].append((offset, key, value))
+    expected = []
+    for group, messages in groups.items():
+        offsets, keys, values = zip(*messages)
+        sums = (sum(map(measure, filter(None, keys + values))) for measure in (len, zlib.crc32))
+        counts = len(messages), min(offsets), max(offsets), values.count(None)
+        expected.append((*group, *counts, *sums))
+    assert_rows(stream_topic_archive(spark, messy_dir), expected)
+
+
 def test_a_purge_leaves_no_file_with_an_erased_row(spark, tmp_path):
     data_dir = (
         Archive()
