@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewire.records.pairs import JoinSpread
+from scorewire.records.pairs import PAIR_IDENTITY, JoinSpread
 from scorewire.sources.archive import CUSTOMER_EXPORT
 from scorewire.sources.folders import watch_lines, watch_server_lines
 from scorewire.sources.topics import KafkaTopic, Topic, TopicFolder
@@ -113,7 +113,7 @@ def _topic(name: str, given: Namespace) -> Topic:
 def _published(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.brokers:
         topic = KafkaSink(given.brokers, given.joined_topic, dict(given.kafka_option))
-        return topic.follow(spark, given.max_batch_messages)
+        return topic.follow(spark, PAIR_IDENTITY, given.max_batch_messages)
     return FolderSink(given.joined_topic).follow(spark, given.max_batch_bytes)
 
 

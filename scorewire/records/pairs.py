@@ -26,6 +26,7 @@ PAIR_KEY = ("customer", "score_piece", "profile_piece")
 # The columns that identify a pair, by the positions of its two messages.
 RISK_POSITION = ("risk_partition", "risk_offset")
 PROFILE_POSITION = ("profile_partition", "profile_offset")
+PAIR_IDENTITY = (*RISK_POSITION, *PROFILE_POSITION)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class JoinSpread:
 def published_records(pairs: DataFrame) -> DataFrame:
     """Pairs as JSON records keyed by customer, with the positions by which to tell redeliveries."""
     value = json_record(*JOINED_RISK.names).alias("value")
-    return pairs.select(*RISK_POSITION, *PROFILE_POSITION, F.col("customer").alias("key"), value)
+    return pairs.select(*PAIR_IDENTITY, F.col("customer").alias("key"), value)
 
 
 def archived_pairs(risk_messages: DataFrame, change_messages: DataFrame) -> DataFrame:

@@ -68,11 +68,15 @@ class KafkaTopic:
             **self.extra_options,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The stream with the columns of Spark's Kafka source."""
         reader = spark.readStream.format("kafka").options(**self.options())
         if self.max_batch_messages is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.max_batch_messages)
-        return from_kafka_records(reader.load())
+        return reader.load()
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(self.records(spark))
 
     def history(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.options()).load())

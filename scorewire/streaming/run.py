@@ -121,4 +121,12 @@ def start_appending_batches(
 
 def start_merging(stream: DataFrame, table: VersionedTable, run: RunOptions) -> StreamingQuery:
     """Merge each micro-batch into a table as the version of its number, so it counts only once."""
-    return start_per_batch(stream, table.merge, run)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.version() == batch_id:
+            # Any state of the stream is saved only as the batch is computed.
+            batch.write.save(format="noop", mode="append")
+        else:
+            table.merge(batch, batch_id)
+
+    return start_per_batch(stream, merge, run)

@@ -1,10 +1,10 @@
 """Where a job appends its rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -86,14 +86,37 @@ class KafkaSink(Sink):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self.prepare(rows).write.save(format="kafka", **self._options())
 
-    def follow(self, spark: SparkSession, max_batch_messages: int | None = None) -> DataFrame:
-        """The keyed records written here, as a stream."""
-        topic = KafkaTopic(self.brokers, self.topic, max_batch_messages, self.extra_options)
-        return topic.stream(spark).select(
-            utf8_text(F.col("msg_key")).alias("key"), utf8_text(F.col("msg_value")).alias("value")
+    def follow(
+        self, spark: SparkSession, identity: Sequence[str], max_batch_messages: int | None = None
+    ) -> DataFrame:
+        """The keyed records written here, as a stream without redeliveries.
+
+        Records are the same if they agree in all the headers that `identity` names. One that lacks
+        any of these always counts. A writer may repeat its last batch after a stop of any length,
+        so the stream's state keeps every identity for good.
+        """
+        if not identity:
+            raise ValueError("name at least one header that identifies a record")
+        options = {**self.extra_options, "includeHeaders": "true"}
+        records = KafkaTopic(self.brokers, self.topic, max_batch_messages, options).records(spark)
+        values = [_header(name) for name in identity]
+        lacks_any = F.isnull(F.concat(*values))
+        values += [F.when(lacks_any, F.col(name)) for name in ("partition", "offset")]
+        identifying = {f"identity{no}": value for no, value in enumerate(values)}
+        return (
+            records.withColumns(identifying)
+            .select(*identifying, "key", "value")
+            .dropDuplicates(list(identifying))
+            .select(*(utf8_text(F.col(name)).alias(name) for name in ("key", "value")))
         )
 
 
+def _header(name: str) -> Column:
+    """The value of a Kafka record's last header of a name, or null without one."""
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
 @dataclass(frozen=True)
 class TableSink(Sink):
     """A table of the session's catalog, which is created if need be."""

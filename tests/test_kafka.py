@@ -8,15 +8,18 @@ from pyspark.sql.types import StructType
 
 from scorewire.cli.main import build_parser, main
 from scorewire.cli.options import call_with_options
+from scorewire.records.pairs import PAIR_IDENTITY, published_records
 from scorewire.sources.topics import MESSAGE_SCHEMA, KafkaTopic, from_kafka_records
 from scorewire.streaming.sinks import KafkaSink
+from scorewire.streaming.totals import read_year_totals
 from tests.compare import assert_rows
-from tests.inputs import START, Archive, b64, profile
+from tests.inputs import START, Archive, b64, lose_last_commit, profile
 
 KAFKA_RECORD = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     "timestampType int"
 )
+KAFKA_HEADERS = "headers array<struct<key: string, value: binary>>"
 
 
 def test_kafka_records_become_messages(spark):
@@ -93,6 +96,37 @@ def test_a_published_topic_is_followed_in_limited_batches(spark):
     reader.option.assert_called_once_with("maxOffsetsPerTrigger", 9)
 
 
+def test_year_totals_count_a_redelivered_record_once(spark, tmp_path, monkeypatch):
+    topic, schema = str(tmp_path / "topic"), f"{KAFKA_RECORD}, {KAFKA_HEADERS}"
+
+    def from_folder(source: KafkaTopic, session):
+        assert source.options()["includeHeaders"] == "true"
+        return session.readStream.schema(schema).parquet(topic)
+
+    monkeypatch.setattr(KafkaTopic, "records", from_folder)
+    positions = [(1, 11, 0, 0), (11, 1, 0, 0), (1, 11, 0, 1)]
+    pairs = spark.createDataFrame(
+        [(*position, "ann", "2.0", "ann", "1950") for position in positions],
+        [*PAIR_IDENTITY, "customer", "score", "email", "birthYear"],
+    )
+    sent = KafkaSink("in.example:9092", "joined").prepare(published_records(pairs)).collect()
+    first, second, third = (record.headers for record in sent)
+    unidentified = [None, None, first[:1], first[:1]]
+    deliveries = [([first, second, first], 2), ([second, third, first], 3), (unidentified, 7)]
+    for partition, (all_headers, total) in enumerate(deliveries):
+        records = [
+            (b"ann", sent[0].value.encode(), "joined", partition, offset, START, 1, headers)
+            for offset, headers in enumerate(all_headers)
+        ]
+        spark.createDataFrame(records, schema).write.parquet(topic, mode="append")
+        lose_last_commit(tmp_path / "c")
+        main(
+            "--log-level ERROR stream birth_year_totals --brokers in.example:9092 --until-end "
+            f"--joined-topic joined --table-path {tmp_path}/t --checkpoint {tmp_path}/c".split()
+        )
+        assert_rows(read_year_totals(spark, f"{tmp_path}/t"), [("1950", total, total, 2.0)])
+
+
 def test_a_topic_can_be_read_from_a_time_on():
     options = KafkaTopic("broker.example:9092", "scores").since(START).options()
     assert options["startingTimestamp"] == "1709510400000"
