@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewire.functions.text import birth_year_text
 from scorewire.functions.times import micros, micros_between
 from scorewire.operators.asof import asof_join
+from scorewire.operators.joins import lookup_join, with_keys
 from scorewire.operators.rows import last_per_key, not_null
 from scorewire.records.changes import envelopes, payload_records
 from scorewire.records.risk import customer_scores
@@ -36,6 +38,20 @@ _NOT_STARTED = -(2**62)
 _ENDED = 2**62
 
 
+class _Progress(NamedTuple):
+    """Profiles have been read up to the `horizon`, and grace is over for scores before `expiry`.
+
+    Neither goes back, even if the job is resumed with a longer grace or skew.
+    """
+
+    horizon: int = _NOT_STARTED
+    expiry: int = _NOT_STARTED
+
+
+def _arrived_before(time_micros: int) -> Column:
+    return F.col("msg_ts") < F.timestamp_micros(F.lit(time_micros))
+
+
 class GraceJoin:
     """Writes each risk message once, with a birth year and how it was found, in `match_kind`.
 
@@ -48,6 +64,10 @@ class GraceJoin:
     message. The job carries the waiting messages and the profiles that can still be needed in two
     tables beside its checkpoint, and matches them with an as-of join, which spreads a busy
     customer over many tasks where per-key state could not.
+
+    A message is written once its grace is over, or the change topic has been read past both it and
+    any profile of its customer. A stored message is therefore never updated: a micro-batch adds its
+    own undecided ones, and matches only the stored ones for which that rule can have become true.
     """
 
     def __init__(
@@ -55,9 +75,10 @@ class GraceJoin:
     ):
         self._spark, self._sink, self._run = spark, sink, run
         self._grace, self._skew = micros(grace), micros(run.max_skew)
-        self._waiting = VersionedTable(spark, run.state_path("waiting"))
+        self._waiting = VersionedTable(spark, run.state_path("waiting"), self._within_grace)
         self._profiles = VersionedTable(spark, run.state_path("profiles"), self._needed_profiles)
         self._clocks = {"risk": _NOT_STARTED, "change": _NOT_STARTED}
+        self._progress = _Progress()
 
     def start(
         self, risk_topic: Topic, change_topic: Topic, end_of_input: bool = False
@@ -93,9 +114,9 @@ class GraceJoin:
         if not self._waiting.exists() or self._is_finished():
             return
         self._clocks = {"risk": _ENDED, "change": _ENDED}
-        scores = self._waiting.read()
+        no_scores, no_years = (table.read().limit(0) for table in (self._waiting, self._profiles))
         with scratch_scope():
-            self._settle(scores, self._stored_years(scores), self._waiting.version() + 1)
+            self._settle(no_scores, no_years, self._waiting.version() + 1)
 
     def _parse(self, risk_messages: DataFrame) -> DataFrame:
         """What the job reads of the risk topic."""
@@ -114,8 +135,8 @@ class GraceJoin:
 
     def _process(self, batch: DataFrame, batch_id: int, is_limited: bool) -> None:
         batch = materialize(batch)
-        self._clocks = {"risk": _NOT_STARTED, "change": _NOT_STARTED}
-        self._clocks.update(self._waiting.notes(before=batch_id))
+        noted = self._waiting.notes(before=batch_id)
+        self._clocks = {side: noted.get(side, _NOT_STARTED) for side in self._clocks}
         arrivals = dict(batch.groupBy("side").agg(F.max(F.unix_micros("msg_ts"))).collect())
         for side, latest in arrivals.items():
             self._clocks[side] = max(self._clocks[side], latest)
@@ -123,19 +144,46 @@ class GraceJoin:
             self._clocks["change"] = max(self._clocks.values())
 
         scores = self._events(batch.where("side = 'risk'").drop("side", "birthYear"), batch_id)
-        scores = scores.unionByName(self._waiting.read(scores.schema, before=batch_id))
         years = not_null(batch, "customer", "birthYear").select(*_PROFILE)
         self._profiles.merge(years, batch_id)
-        if batch_id > 0:
-            years = years.unionByName(self._stored_years(scores, before=batch_id))
         self._settle(scores, years, batch_id)
 
-    def _stored_years(self, scores: DataFrame, before: int | None = None) -> DataFrame:
-        customers = scores.select("customer")
-        return materialize(self._profiles.read(before=before, keys=customers, combined=False))
-
-    def _settle(self, scores: DataFrame, years: DataFrame, batch_id: int) -> None:
-        """Write the scores that can be decided, and keep the others waiting."""
+    def _settle(self, new_scores: DataFrame, years: DataFrame, batch_id: int) -> None:
+        """Write the scores that can now be decided, and store the new ones that cannot."""
+        earlier = _Progress(*self._waiting.notes(before=batch_id).get("progress", ()))
+        horizon = max(earlier.horizon, self._clocks["change"] - self._skew)
+        self._progress = _Progress(horizon, max(earlier.expiry, horizon - self._grace))
+        scores = new_scores.withColumn("is_new", F.lit(True))
+        if batch_id > 0:
+            scores, years = self._with_stored(scores, years, earlier, batch_id)
+        matched = materialize(self._matched(scores, years))
+        self._sink.append(self._records(not_null(matched, "match_kind").drop("is_new")), batch_id)
+        waiting = matched.where("is_new AND match_kind IS NULL").select(*new_scores.columns)
+        self._waiting.merge(waiting, batch_id, notes={**self._clocks, "progress": self._progress})
+
+    def _with_stored(
+        self, scores: DataFrame, years: DataFrame, earlier: _Progress, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the stored scores that may have become decidable, and everybody's profiles."""
+        was_passed, was_over = map(_arrived_before, earlier)
+        is_passed, is_over = map(_arrived_before, self._progress)
+        just_passed = is_passed & ~was_passed
+        stored = self._waiting.read(before=batch_id, combined=False).where(~was_over)
+        profiles = self._profiles.read(before=batch_id, combined=False)
+        just_saved = years.unionByName(profiles.where(just_passed)).select("customer")
+        woken = with_keys(stored.where(was_passed & ~is_over), just_saved)
+        due = stored.where(just_passed | is_over).unionByName(woken)
+        scores = scores.unionByName(due.withColumn("is_new", F.lit(False)))
+
+        profiles = materialize(with_keys(profiles, scores.select("customer")))
+        customers = profiles.groupBy("customer").agg(F.bool_or(was_passed).alias("had_profile"))
+        is_written = ~F.col("is_new") & was_passed & F.col("had_profile")
+        marked = lookup_join(scores, customers, ["customer"], POSITION, "left")
+        undecided = marked.where(~is_written.eqNullSafe(True)).select(*scores.columns)
+        return undecided, years.unionByName(profiles)
+
+    def _matched(self, scores: DataFrame, years: DataFrame) -> DataFrame:
+        """Add the `birthYear` and the `match_kind`, which is null while it could still change."""
         is_known = F.col("earlier").isNotNull()
         is_waited = micros_between(F.col("msg_ts"), F.col("later.msg_ts")) <= self._grace
         grace_end = F.unix_micros("msg_ts") + self._grace
@@ -146,16 +194,16 @@ class GraceJoin:
         )
         year = F.when(is_known, F.col("earlier")).when(is_waited, F.col("later"))["birthYear"]
         kind = F.when(is_known, "known").when(is_waited, "waited").otherwise("unmatched")
-        matched = materialize(
-            asof_join(scores, years, "customer", "msg_ts", POSITION, "both").select(
-                *scores.columns,
-                year.alias("birthYear"),
-                F.when(self._has_passed("change", decided_at), kind).alias("match_kind"),
-            )
+        is_decided = (decided_at < self._progress.horizon) | _arrived_before(self._progress.expiry)
+        return asof_join(scores, years, "customer", "msg_ts", POSITION, "both").select(
+            *scores.columns,
+            year.alias("birthYear"),
+            F.when(is_decided, kind).alias("match_kind"),
         )
-        self._sink.append(self._records(not_null(matched, "match_kind")), batch_id)
-        waiting = matched.where(F.isnull("match_kind")).select(*scores.columns)
-        self._waiting.replace(waiting, batch_id, notes=self._clocks)
+
+    def _within_grace(self, scores: DataFrame) -> DataFrame:
+        """In order of arrival, so that the search for those that are due skips the others."""
+        return scores.where(~_arrived_before(self._progress.expiry)).sortWithinPartitions("msg_ts")
 
     def _needed_profiles(self, years: DataFrame) -> DataFrame:
         """Of the profiles older than every undecided score, only a customer's last can match."""

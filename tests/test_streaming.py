@@ -1,6 +1,7 @@
 """Live jobs, stopped and resumed between deliveries: what they write, and when."""
 
 import os
+import random
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -264,6 +265,69 @@ def test_a_score_waits_an_hour_for_its_profile(spark, scores, changes, output, r
         start()
 
 
+def test_a_batch_stores_only_its_own_waiting_scores(spark, scores, changes, output, run):
+    job = grace.GraceJoin(spark, output, run)
+    with session_settings(spark, {SMALL_PART_BYTES.key: 0}):
+        for minute, customers in enumerate((range(2000), [7])):
+            scores.deliver(*(punctual(f"user{no}", minute, minutes=minute) for no in customers))
+            job.start(scores.source, changes.source).awaitTermination()
+    newest_part = max(Path(run.state_path("waiting")).glob("v*"))
+    assert_rows(spark.read.parquet(str(newest_part)).select("customer", "score"), [("user7", "1")])
+    job.finish()
+    assert output.read(spark, grace.ENRICHED).count() == 2001
+
+
+def test_another_grace_neither_repeats_nor_loses_a_score(spark, scores, changes, output, run):
+    with session_settings(spark, {SMALL_PART_BYTES.key: 0}):
+        for arrivals, minutes in ((range(30), 60), ([70], 60), ([5, 80], 600), ([90], 1)):
+            scores.deliver(*(punctual("ann", 1.0, minutes=minute) for minute in arrivals))
+            job = grace.GraceJoin(spark, output, run, timedelta(minutes=minutes))
+            job.start(scores.source, changes.source).awaitTermination()
+    job.finish()
+    assert_rows(output.read(spark, "msg_offset bigint"), [(offset,) for offset in range(34)])
+
+
+def test_each_score_is_written_once_by_the_first_batch_that_can_decide_it(
+    spark, scores, changes, output, run, resume
+):
+    dice = random.Random(0)
+    waiting, saved, expected, horizon = [], [], [], -100
+
+    def decision(customer: str, minute: int) -> tuple[int, str | None, str]:
+        own = sorted((time, year) for name, time, year in saved if name == customer)
+        if known := [year for time, year in own if time <= minute]:
+            return minute, known[-1], "known"
+        if own and own[0][0] <= minute + 60:
+            return *own[0], "waited"
+        return minute + 60, None, "unmatched"
+
+    # Profiles are read up to an hour late, and the allowed skew changes from run to run.
+    for batch, (now, skew) in enumerate([(20, 10), (40, 10), (60, 40), (90, 10), (120, 0)]):
+        arrived = [(f"user{dice.randrange(80)}", now - dice.randrange(20)) for _ in range(150)]
+        times = [now, *(now - dice.randrange(60) for _ in range(19))]
+        years = map(str, range(1900 + len(saved), 2100))
+        new = [(f"user{dice.randrange(80)}", time, year) for time, year in zip(times, years)]
+        scores.deliver(*(punctual(name, minute, minutes=minute) for name, minute in arrived))
+        changes.deliver(*((profile(name, year), at(minutes=time)) for name, time, year in new))
+        options = replace(run, max_skew=timedelta(minutes=skew))
+        job = grace.GraceJoin(spark, output, options)
+        resume(partial(job.start, scores.source, changes.source))
+
+        saved, horizon = saved + new, max(horizon, now - skew)
+        judged = [(*score, *decision(*score)) for score in waiting + arrived]
+        waiting = [(name, minute) for name, minute, due, *_ in judged if due >= horizon]
+        expected += [
+            (batch, name, str(minute), *match)
+            for name, minute, due, *match in judged
+            if due < horizon
+        ]
+    job.finish()
+    expected += [(5, name, str(minute), *decision(name, minute)[1:]) for name, minute in waiting]
+    assert {row[-1] for row in expected} == {"known", "waited", "unmatched"}
+    written = spark.read.parquet(output.path)
+    assert_rows(written.select("batch", "customer", "score", "birthYear", "match_kind"), expected)
+
+
 @pytest.mark.parametrize("max_batch_bytes", [None, 1])
 def test_scores_come_out_while_the_change_topic_is_quiet(
     spark, scores, changes, output, run, max_batch_bytes
