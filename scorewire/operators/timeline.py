@@ -109,13 +109,17 @@ def scan_in_order(
     key: Sequence[str],
     order: Sequence[str],
     row_id: Sequence[str] = (),
+    keys_only: DataFrame | None = None,
     **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan over each key's rows, sorted by non-null numbers or timestamps.
 
     Large keys are found by a probe. If `row_id` names columns that identify a row at its source,
-    the probe computes only the few rows that it picks. Otherwise all rows are stored first.
+    the probe computes only the few rows that it picks. Otherwise all rows are stored first, unless
+    `keys_only`, a cheaper way to read every row's key, shows that no key is large.
     """
+    if keys_only is not None and not Cuts.choose(keys_only, key, []).places:
+        return rows.withColumns(_in_slices(scans, key, order))
     if not row_id:
         rows = materialize(rows)
     cuts = Cuts.choose(rows, key, order, row_id)
