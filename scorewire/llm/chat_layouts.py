@@ -156,7 +156,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         .select("conv_id", "position", "layout", "turns")
         .withColumns(order)
     )
-    counted = scan_in_order(ordered, ["conv_id"], list(order), so_far=RunningTotal(F.size("turns")))
+    ids, so_far = records.select("conv_id"), RunningTotal(F.size("turns"))
+    counted = scan_in_order(ordered, ["conv_id"], list(order), keys_only=ids, so_far=so_far)
     first_no = (F.col("so_far") - F.size("turns")).alias("first_no")
     return counted.select("conv_id", "layout", first_no, F.posexplode("turns")).select(
         "conv_id", (F.col("first_no") + F.col("pos")).alias("turn_no"), "col.*", "layout"

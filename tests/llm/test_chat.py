@@ -108,6 +108,13 @@ def test_long_and_odd_conversations_keep_every_turn_in_order(spark, either_scale
     assert_rows(conversation_digests(parts), expected)
 
 
+def test_ordinary_conversations_are_numbered_without_a_stored_copy(spark, tmp_path):
+    records = [(no % 3, no, json.dumps({"role": "user", "text": "Q"})) for no in range(9)]
+    frame(spark, records, RECORDS).write.parquet(str(tmp_path / "records"))
+    stored = spark.read.parquet(str(tmp_path / "records"))
+    assert set(stored.inputFiles()) <= set(canonical_turns(stored).inputFiles())
+
+
 def test_a_nested_record_may_hold_more_text_than_json_can(spark):
     said = "named_struct('role', 'assistant', 'text', repeat('x', 21000000 + int(id))) AS record"
     turns = canonical_turns(spark.range(1).selectExpr("id AS conv_id", "id AS position", said))
