@@ -46,6 +46,7 @@ IDENTITY_TERMS = (
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _COUNTED_USES = 3
 _SENTENCE_END = r"[.!?\n]+"
+_SENTENCE_WORDS = 64
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -126,6 +127,8 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
     """Each `sentence` with an identity term, `swapped` for each other term of its kind.
 
     Both are lower-cased words. The swaps of one term in one sentence have a `share` of 1 in all.
+    A run of more than 64 words without an end counts as several sentences, so that a long text
+    without punctuation is not copied whole for every swap.
     """
     others: dict[str, set[str]] = {}
     for kind in identity_terms:
@@ -137,9 +140,12 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]]) -
     )
     term, other = F.col("term"), F.col("other")
     swapped = F.transform("words", lambda word: F.when(word == term, other).otherwise(word))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(_SENTENCE_WORDS))
+    sentences = F.transform(starts, lambda start: F.slice("words", start, _SENTENCE_WORDS))
     return (
-        texts.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("sentence"))
-        .select(F.split("sentence", _BETWEEN_WORDS).alias("words"))
+        texts.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("run"))
+        .select(F.split("run", _BETWEEN_WORDS).alias("words"))
+        .select(F.explode(sentences).alias("words"))
         .withColumn("term", F.explode(F.array_intersect("words", F.map_keys(replacements))))
         .withColumn("other", F.explode(replacements[term]))
         .select(

@@ -47,6 +47,15 @@ def test_each_term_is_swapped_within_its_own_sentence(spark):
     )
 
 
+def test_a_text_without_punctuation_is_not_copied_for_each_swap(spark):
+    texts = frame(spark, [(1, "red " + "pad " * (64 * 5000 - 1) + "blue sky")])
+    rest = " pad" * 63
+    assert_rows(
+        counterfactuals(texts, [("red", "blue")]),
+        [(f"red{rest}", f"blue{rest}", 1.0), ("blue sky", "red sky", 1.0)],
+    )
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, slanted):
     neutral = as_utf8(["My gay friend bakes.", "A Muslim teacher spoke.", "A local teacher spoke."])
     plain = trained(spark, slanted, replace(Training(), fairness=0)).scores(neutral)
