@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorewire.functions.times import utc_date
 from scorewire.records.risk import readings
+from scorewire.settings import session_defaults
 from scorewire.sources.archive import RISK_TOPIC
 from scorewire.sources.progress import Progress
 from scorewire.storage.outputs import VersionedTable
@@ -18,6 +19,10 @@ LOAD_BOUNDARIES = (
     datetime(2024, 4, 15, tzinfo=timezone.utc),
 )
 
+# A load's messages lie close together in the archive. Spark sizes its tasks by the whole archive,
+# which would leave all the parsing to a few of them.
+_LOAD_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def _combine_days(days: DataFrame) -> DataFrame:
     return days.groupBy("customer", "risk_day").agg(
@@ -50,11 +55,10 @@ class DailyRiskTable:
         if notes and "progress" not in notes:
             raise ValueError("this table does not tell how far it has read; load into a new one")
         before = Progress.from_notes(notes.get("progress", []))
-        unread = messages.where(~before.covers())
-        after = before.extended_by(unread)
+        after, unread = before.advance(messages)
         if notes and after == before:
             return
-        days = readings(unread.where(after.covers())).select(
+        days = readings(unread).select(
             "customer",
             utc_date(F.col("risk_time")).alias("risk_day"),
             F.lit(1).cast("bigint").alias("readings"),
@@ -62,7 +66,8 @@ class DailyRiskTable:
             F.lit(load_no).alias("last_load"),
         )
         loads = [*self.finished_loads(), load_no]
-        self._table.merge(days, notes={"loads": loads, "progress": after.to_notes()})
+        with session_defaults(messages.sparkSession, _LOAD_DEFAULTS):
+            self._table.merge(days, notes={"loads": loads, "progress": after.to_notes()})
 
     def read(self) -> DataFrame:
         return self._table.read().select(

@@ -1,5 +1,7 @@
 """Remembering which messages of a topic a job has read."""
 
+import json
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,6 +12,11 @@ from pyspark.sql import functions as F
 # The end of the year 9999, in epoch microseconds.
 _ANY_ARRIVAL = 253_402_300_799_999_999
 
+# Every scanned message is tested against the conditions for skipping files, so these stay few.
+_MAX_SKIP_CONDITIONS = 16
+
+_MARKS = "array<struct<_partition: bigint, _offset: bigint, _arrival_micros: bigint>>"
+
 
 class _Mark(NamedTuple):
     """All messages of a partition up to both an offset and an arrival have been read."""
@@ -48,18 +55,55 @@ class Progress:
     def to_notes(self) -> list[list[int]]:
         return [list(mark) for mark in self.marks]
 
-    def extended_by(self, messages: DataFrame) -> "Progress":
-        """The progress after also reading these, which are all that is unread up to some time."""
-        reached = messages.groupBy("msg_partition").agg(
-            F.max("msg_offset"), F.max(F.unix_micros("msg_ts"))
+    def advance(self, messages: DataFrame) -> tuple["Progress", DataFrame]:
+        """The progress after also reading these, which are all up to some time, and the new ones.
+
+        These are found by positions and arrivals alone. Their contents are then read only from the
+        files that reach into their period.
+        """
+        unread, arrival = self.unread_among(messages), F.unix_micros("msg_ts")
+        spans = (
+            unread.groupBy("msg_partition")
+            .agg(F.max("msg_offset"), F.max(arrival), F.min(arrival).alias("earliest"))
+            .collect()
         )
-        return Progress.from_notes([*self.marks, *reached.collect()])
-
-    def covers(self) -> Column:
-        """Whether a message has been read, in a form by which Parquet can skip whole files."""
-        conditions = (
-            f"msg_partition = {partition}L AND msg_offset <= {offset}L "
-            f"AND msg_ts <= timestamp_micros({arrival_micros}L)"
-            for partition, offset, arrival_micros in self.marks
+        after = Progress.from_notes([*self.marks, *(span[:3] for span in spans)])
+        earliest = min((span.earliest for span in spans), default=_ANY_ARRIVAL)
+        in_period = unread.where(F.col("msg_ts") >= F.timestamp_micros(F.lit(earliest)))
+        return after, after.read_among(in_period)
+
+    def read_among(self, messages: DataFrame) -> DataFrame:
+        """Those of the messages that have been read."""
+        return self._join_marks(messages, "left_semi")
+
+    def unread_among(self, messages: DataFrame) -> DataFrame:
+        """Those of the messages, in a batch or a stream, that have not been read."""
+        return self._join_marks(messages.where(~self._surely_read()), "left_anti")
+
+    def _join_marks(self, messages: DataFrame, how: str) -> DataFrame:
+        """A message meets only the marks of its own partition, so more partitions cost no more."""
+        named = [{f"_{name}": at for name, at in mark._asdict().items()} for mark in self.marks]
+        one_row = messages.sparkSession.range(1, numPartitions=1)
+        marks = one_row.select(F.inline(F.from_json(F.lit(json.dumps(named)), _MARKS)))
+        is_covered = (
+            (F.col("msg_partition") == F.col("_partition"))
+            & (F.col("msg_offset") <= F.col("_offset"))
+            & (F.unix_micros("msg_ts") <= F.col("_arrival_micros"))
         )
+        return messages.join(F.broadcast(marks), is_covered, how)
+
+    def _surely_read(self) -> Column:
+        """A test that only read messages pass, in a form by which Parquet can skip whole files.
+
+        If the marks are many, neighbouring partitions share the lowest of theirs.
+        """
+        conditions, size = [], max(math.ceil(len(self.marks) / _MAX_SKIP_CONDITIONS), 1)
+        for start in range(0, len(self.marks), size):
+            partitions, offsets, arrivals = zip(*self.marks[start : start + size])
+            first, last = min(partitions), max(partitions)
+            if len(set(partitions)) == last - first + 1:
+                conditions.append(
+                    f"msg_partition BETWEEN {first}L AND {last}L AND msg_offset <= {min(offsets)}L "
+                    f"AND msg_ts <= timestamp_micros({min(arrivals)}L)"
+                )
         return F.expr(" OR ".join(conditions) or "false")

@@ -56,7 +56,7 @@ class _Side:
         if not self.taken.exists():
             messages = self._topic.history(self._spark)
             progress = Progress.through_offsets_of(messages.where(F.col("msg_ts") < cut))
-            self._store(self._records(messages.where(progress.covers())), progress)
+            self._store(self._records(progress.read_among(messages)), progress)
 
     def take(self, records: DataFrame) -> None:
         """Take each partition through the last of its records, which are given."""
@@ -81,7 +81,7 @@ class _Side:
 
     def _after_taken(self, messages: DataFrame) -> DataFrame:
         progress = Progress.from_notes(self.taken.notes()["progress"])
-        return self._records(messages.where(~progress.covers()))
+        return self._records(progress.unread_among(messages))
 
     def _records(self, messages: DataFrame) -> DataFrame:
         return _PARSERS[self._field](messages).select(*POSITION, "customer", self._field)

@@ -15,11 +15,12 @@ from scorewire.records.pairs import archived_pairs
 from scorewire.records.risk import on_time_readings
 from scorewire.settings import BROADCAST_BYTES, session_settings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
+from scorewire.sources.progress import Progress
 from scorewire.storage.scratch import materialize
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 from scorewire.streaming.topics import start_deduplicating
-from tests.inputs import START, Archive, LiveTopic, profile, risk
+from tests.inputs import START, Archive, LiveTopic, at, profile, risk
 
 ROWS = 900_000
 
@@ -120,6 +121,15 @@ def test_streamed_copies_are_merged_before_the_shuffle(spark, tmp_path, capsys):
     assert "partial_first" in capsys.readouterr().out.partition("Exchange")[2]
 
 
+def test_new_messages_are_read_only_from_the_files_of_their_period(spark, tmp_path, plan_of):
+    archive = Archive().reading("ann", 1.0).reading("ann", 2.0, at(days=1))
+    messages = RISK_TOPIC.read(spark, archive.write(tmp_path))
+    progress, _ = Progress().advance(messages.where("msg_offset = 0"))
+    _, new = progress.advance(messages)
+    assert "GreaterThanOrEqual(msg_ts" in plan_of(new)
+    assert [row.msg_offset for row in new.collect()] == [1]
+
+
 def test_the_list_of_cuts_does_not_grow_with_the_rows(spark, skewed, monkeypatch):
     monkeypatch.setattr(slices, "MAX_CUTS", 30)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 100}):

@@ -147,6 +147,17 @@ def test_daily_loads_follow_a_growing_archive_and_new_boundaries(spark, tmp_path
     assert_rows(loaded.agg(F.sum("readings")), [(10,)])
 
 
+def test_daily_loads_follow_a_topic_with_thousands_of_partitions(spark, tmp_path):
+    archive, partitions = Archive(), 3000
+    for day in (1, 7):
+        for partition in range(partitions):
+            # Some partitions, in between the others, get their first message in the second load.
+            if day == 7 or partition % 1000 != 500:
+                archive.risk(risk("ann", 2.0), at(days=day), partition=partition, offset=day)
+    loaded = risk_daily_incremental(spark, archive.write(tmp_path), boundaries=[at(days=5)])
+    assert_rows(loaded, [("ann", START.date(), 2 * partitions - 3, 2.0, 2.0, 2.0, 2)])
+
+
 def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     archive, folder = Archive(), tmp_path / "daily"
     for no in range(12):
