@@ -5,6 +5,7 @@ second is cut as evenly as a steady year. They only ever decide balance, never a
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, TimestampType
 
 from scorewire.operators.rows import probe
-from scorewire.settings import LARGE_GROUP_ROWS, SHUFFLE_PARTITIONS
+from scorewire.settings import LARGE_GROUP_ROWS, SHUFFLE_PARTITIONS, SORT_TASK_ROWS
 from scorewire.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -31,12 +32,14 @@ _PROBES_PER_LARGE_KEY = 256
 class Cuts:
     """Sorted places in the histories of the large keys.
 
-    A row's *place* is a struct of numbers: the hash of its key, then its order columns.
+    A row's *place* is a struct of numbers: the hash of its key, then its order columns. `tasks`
+    is how many it takes to sort all rows, of any key, with at most `SORT_TASK_ROWS` on average.
     """
 
     place: Column
     place_type: DataType
     places: Sequence[Row]
+    tasks: int
 
     @classmethod
     def choose(
@@ -55,7 +58,17 @@ class Cuts:
             places = materialize(picked.hint("rebalance"))
         else:
             share, places = 1.0, rows.select(place.alias("place"))
-        return cls(place, places.schema[0].dataType, _quantiles_of_large_keys(places, share))
+        count = places.count()
+        tasks = math.ceil(count / share / SORT_TASK_ROWS.of(rows.sparkSession))
+        quantiles = _quantiles_of_large_keys(places, count, share, tasks)
+        return cls(place, places.schema[0].dataType, quantiles, tasks)
+
+    def shuffle(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Shuffle the rows into enough partitions that no sort grows with the input."""
+        if self.tasks <= 1:
+            return rows.repartition(*by)
+        # Left to itself, Spark would merge partitions by their compressed size.
+        return rows.repartition(max(self.tasks, SHUFFLE_PARTITIONS.of(rows.sparkSession)), *by)
 
     def is_large_key(self) -> Column:
         """Whether a row's key has been cut."""
@@ -90,13 +103,13 @@ def is_on_cut() -> Column:
     return (F.col(SLICE) > 0) & (F.col(SLICE) % 2 == 0)
 
 
-def _quantiles_of_large_keys(places: DataFrame, share: float) -> list[Row]:
+def _quantiles_of_large_keys(places: DataFrame, count: int, share: float, tasks: int) -> list[Row]:
     """The cuts, from the places of a share of the rows. These are thinned to a bounded number."""
     spark = places.sparkSession
-    count, large = places.count(), LARGE_GROUP_ROWS.of(spark) * share
+    large = LARGE_GROUP_ROWS.of(spark) * share
     if count <= large:
         return []
-    most_cuts = min(_CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), MAX_CUTS)
+    most_cuts = min(_CUTS_PER_PARTITION * max(tasks, SHUFFLE_PARTITIONS.of(spark)), MAX_CUTS)
     fraction = min(_PROBES_PER_CUT * most_cuts / count, _PROBES_PER_LARGE_KEY / large, 1.0)
     of_key = Window.partitionBy("place.key_hash")
     cuts = (

@@ -3,7 +3,7 @@
 A plain window sorts all rows of a key in a single task. `scan_in_order` cuts large keys into
 consecutive slices and runs the window inside each. Every slice is also reduced to one summary
 row, and the summaries of the other slices supply what the window cannot see. Without a large
-key, the plan is just the plain window.
+key, the plan is just the plain window. Either way, more rows get more tasks, not larger ones.
 """
 
 from abc import ABC, abstractmethod
@@ -118,17 +118,18 @@ def scan_in_order(
     the probe computes only the few rows that it picks. Otherwise all rows are stored first, unless
     `keys_only`, a cheaper way to read every row's key, shows that no key is large.
     """
-    if keys_only is not None and not Cuts.choose(keys_only, key, []).places:
-        return rows.withColumns(_in_slices(scans, key, order))
-    if not row_id:
-        rows = materialize(rows)
-    cuts = Cuts.choose(rows, key, order, row_id)
+    cuts = None if keys_only is None else Cuts.choose(keys_only, key, [])
+    if cuts is None or cuts.places:
+        if not row_id:
+            rows = materialize(rows)
+        cuts = Cuts.choose(rows, key, order, row_id)
     if not cuts.places:
-        return rows.withColumns(_in_slices(scans, key, order))
+        by_key = cuts.shuffle(rows, *key) if cuts.tasks > 1 else rows
+        return by_key.withColumns(_in_slices(scans, key, order))
 
     # Rows on a cut need nothing but the summaries, so a mass of ties is scattered.
     group = F.xxhash64(*key, SLICE, F.when(is_on_cut(), F.hash(*rows.columns)))
-    shuffled = cuts.number_slices(rows).withColumn("_group", group).repartition("_group")
+    shuffled = cuts.shuffle(cuts.number_slices(rows).withColumn("_group", group), "_group")
     # Spark shares this shuffle between the windows and the summaries only as long as neither
     # pushes its own filters or choice of columns into it.
     sliced = with_columns_once(shuffled, **{name: F.col(name) for name in (*rows.columns, SLICE)})

@@ -6,17 +6,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewire.functions.times import micros
+from scorewire.functions.times import micros, whole_spans
+from scorewire.operators.joins import lookup_join
 from scorewire.operators.timeline import RunningTotal, Total, scan_in_order
 from scorewire.records.customers import customer_years
 from scorewire.records.risk import customer_scores
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
+from scorewire.sources.topics import POSITION
 from scorewire.storage.scratch import materialize
 
 BOUND_HOURS = (1, 24, 168, 672)
 
 _HOUR = micros(timedelta(hours=1))
 
+# Peaks are first narrowed down to such periods. Any span that divides an hour gives the same peaks.
+_PERIOD = timedelta(minutes=5)
+
 
 def _steps(*changes: tuple[Column, int]) -> Column:
     """One row per change, with its `time` and the `step` by which a running count moves."""
@@ -25,19 +30,36 @@ def _steps(*changes: tuple[Column, int]) -> Column:
     )
 
 
-def _pair_counts(scores: DataFrame, saves: DataFrame) -> DataFrame:
-    """Counts the profiles within reach of each score by a running sum, without forming pairs."""
+def _for_each_bound(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    return rows.withColumn("bound_hours", F.explode(F.lit(bounds).cast("array<int>")))
+
+
+def _pair_counts(scores: DataFrame, saves: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Counts the profiles within reach of each score by running sums, without forming pairs.
+
+    All bounds share one timeline, with a sum for each, so a score is sorted only once.
+    """
     arrival, bound, step = F.col("arrival"), F.col("bound_hours") * _HOUR, F.col("step")
-    key = ["bound_hours", "customer"]
-    timeline = scores.select(*key, _steps((arrival, 0))).union(
-        saves.select(*key, _steps((arrival - bound, 1), (arrival + bound + 1, -1)))
+    reaches = _for_each_bound(saves, bounds).select(
+        "customer", "bound_hours", _steps((arrival - bound, 1), (arrival + bound + 1, -1))
+    )
+    timeline = reaches.unionByName(
+        scores.select("customer", _steps((arrival, 0))), allowMissingColumns=True
     )
+    in_reach = {
+        f"near{no}": RunningTotal(F.when(F.col("bound_hours") == hours, step).otherwise(0))
+        for no, hours in enumerate(bounds)
+    }
     counted = scan_in_order(
-        timeline, key, ["time"], near=RunningTotal(step), saves=Total(F.greatest(step, F.lit(0)))
+        timeline, ["customer"], ["time"], reaches=Total(F.greatest(step, F.lit(0))), **in_reach
     )
-    near, saves = F.col("near"), F.col("saves")
+    near_by_bound = F.map_from_arrays(
+        F.lit(bounds).cast("array<int>"), F.array(*in_reach).cast("array<bigint>")
+    )
+    near, saves = F.col("near"), F.call_function("div", F.col("reaches"), F.lit(len(bounds)))
     return (
         counted.where(step == 0)
+        .select("reaches", F.explode(near_by_bound).alias("bound_hours", "near"))
         .groupBy("bound_hours")
         .agg(
             F.sum(near).alias("pairs_kept"),
@@ -47,13 +69,58 @@ def _pair_counts(scores: DataFrame, saves: DataFrame) -> DataFrame:
     )
 
 
-def _peaks(records: DataFrame) -> DataFrame:
+def _possible_peak_periods(records: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Each bound's periods in which the peak can lie, with the records `held_before` each.
+
+    A period is ruled out only if all its arrivals, without any release, would not reach the number
+    that is held at the end of some period.
+    """
+    counts = records.groupBy(whole_spans(F.col("arrival"), _PERIOD).alias("period")).count()
+    period, step = F.col("period"), F.col("step")
+    last_period = period + F.col("bound_hours").cast("bigint") * (_HOUR // micros(_PERIOD))
+    changes = (
+        _for_each_bound(counts, bounds)
+        .select("bound_hours", "count", _steps((period, 1), (last_period, -1)))
+        .groupBy("bound_hours", F.col("time").alias("period"))
+        .agg(
+            F.sum(step * F.col("count")).alias("change"),
+            F.sum(F.when(step == 1, F.col("count"))).alias("arrivals"),
+        )
+    )
+    held = materialize(
+        scan_in_order(changes, ["bound_hours"], ["period"], held=RunningTotal(F.col("change")))
+    )
+    reached = held.groupBy("bound_hours").agg(F.max("held").alias("reached"))
+    return (
+        held.join(F.broadcast(reached), "bound_hours")
+        .withColumn("held_before", F.col("held") - F.col("change"))
+        .where(F.col("held_before") + F.col("arrivals") >= F.col("reached"))
+        .select("bound_hours", "period", "held_before")
+    )
+
+
+def _peaks(records: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Follows every arrival and release through the periods in which a peak can lie."""
     arrival, bound = F.col("arrival"), F.col("bound_hours") * _HOUR
-    timeline = records.select("bound_hours", _steps((arrival, 1), (arrival + bound + 1, -1)))
-    held = scan_in_order(timeline, ["bound_hours"], ["time"], held=RunningTotal(F.col("step")))
-    peak = F.max(F.struct("held", (-F.col("time")).alias("earliness")))
-    return held.groupBy("bound_hours").agg(
-        peak["held"].alias("peak_records"), F.timestamp_micros(-peak["earliness"]).alias("peak_at")
+    time, is_arrival, key = F.col("time"), F.col("step") == 1, ["bound_hours", "period"]
+    # A release takes effect just after the last instant held, but counts in that instant's period.
+    timeline = (
+        _for_each_bound(records, bounds)
+        .select("bound_hours", "record", _steps((arrival, 1), (arrival + bound, -1)))
+        .withColumn("period", whole_spans(time, _PERIOD))
+        .withColumn("time", F.when(is_arrival, time).otherwise(time + 1))
+    )
+    possible = lookup_join(timeline, _possible_peak_periods(records, bounds), key, ["record"])
+    gains = scan_in_order(possible.drop("record"), key, ["time"], gain=RunningTotal(F.col("step")))
+    held = F.col("held_before") + F.col("gain")
+    peak = F.max(F.struct(held.alias("held"), (-time).alias("earliness")))
+    return (
+        gains.where(is_arrival)
+        .groupBy("bound_hours")
+        .agg(
+            peak["held"].alias("peak_records"),
+            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+        )
     )
 
 
@@ -65,18 +132,20 @@ def join_state_sizing(
     One row per bound: the `pairs_kept` and `pairs_lost` if arrivals may differ by that many hours,
     the `scores_lost` altogether, and the `peak_records` held at once, first reached at `peak_at`.
     """
-    each_bound = F.explode(F.lit(sorted(set(bound_hours))).cast("array<int>")).alias("bound_hours")
+    bounds = sorted(set(bound_hours))
 
-    def for_each_bound(records: DataFrame) -> DataFrame:
-        narrow = materialize(records.select("customer", F.unix_micros("msg_ts").alias("arrival")))
-        return narrow.select("*", each_bound)
+    def stored(records: DataFrame) -> DataFrame:
+        arrival, record = F.unix_micros("msg_ts"), F.hash(*POSITION)
+        return materialize(
+            records.select("customer", arrival.alias("arrival"), record.alias("record"))
+        )
 
-    scores = for_each_bound(customer_scores(RISK_TOPIC.read(spark, data_dir)))
-    saves = for_each_bound(customer_years(CHANGE_TOPIC.read(spark, data_dir)))
+    scores = stored(customer_scores(RISK_TOPIC.read(spark, data_dir)))
+    saves = stored(customer_years(CHANGE_TOPIC.read(spark, data_dir)))
     return (
-        spark.range(1)
-        .select(each_bound)
-        .join(_pair_counts(scores, saves), "bound_hours", "left")
-        .join(_peaks(scores.union(saves)), "bound_hours", "left")
+        _for_each_bound(spark.range(1), bounds)
+        .select("bound_hours")
+        .join(_pair_counts(scores, saves, bounds), "bound_hours", "left")
+        .join(_peaks(scores.union(saves), bounds), "bound_hours", "left")
         .fillna(0)
     )

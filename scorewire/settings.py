@@ -21,6 +21,9 @@ class Setting:
 # A key with more rows than this is cut into slices if it would unbalance a sort.
 LARGE_GROUP_ROWS = Setting("spark.scorewire.largeGroupRows", 50_000)
 
+# An ordered scan takes as many tasks as it needs to sort about this many rows in each.
+SORT_TASK_ROWS = Setting("spark.scorewire.sortTaskRows", 1_000_000)
+
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.scorewire.broadcastBytes", 64 * 2**20)
 

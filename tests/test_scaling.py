@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from scorewire.operators import slices
 from scorewire.operators.joins import StoredLookup, find_hot_keys, lookup_join
 from scorewire.operators.smoothing import exponential_mean, trailing_mean
 from scorewire.operators.timeline import Previous, scan_in_order
+from scorewire.plans.audits import join_state
 from scorewire.records.pairs import archived_pairs
 from scorewire.records.risk import on_time_readings
 from scorewire.settings import BROADCAST_BYTES, session_settings
@@ -20,6 +22,7 @@ from scorewire.storage.scratch import materialize
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 from scorewire.streaming.topics import start_deduplicating
+from tests.compare import assert_rows
 from tests.inputs import START, Archive, LiveTopic, at, profile, risk
 
 ROWS = 900_000
@@ -78,6 +81,30 @@ def test_no_task_gets_much_of_a_hot_key(spark, skewed, operator):
     assert max(loads) < ROWS / 10
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["one_large_key", "small_keys"])
+def test_an_ordered_scan_takes_more_tasks_for_more_rows(spark, skewed, key):
+    settings = {"spark.sql.shuffle.partitions": 2, "spark.scorewire.sortTaskRows": 50_000}
+    with session_settings(spark, settings):
+        scanned = scan_in_order(skewed, [key], ["time", "id"], result=Previous(F.col("value")))
+        tasks = scanned.groupBy(F.spark_partition_id())
+        loads = [row[1] for row in tasks.agg(F.count("*"), F.max("result")).collect()]
+    assert sum(loads) == ROWS
+    assert max(loads) < 100_000
+
+
+def test_join_sizing_does_not_sort_the_scores_once_per_bound(spark, tmp_path, monkeypatch):
+    archive = Archive().change(profile("ann", "1950"))
+    for second in range(3000):
+        archive.reading("ann", 1.0, at(seconds=second))
+    scan = Mock(wraps=scan_in_order)
+    monkeypatch.setattr(join_state, "scan_in_order", scan)
+    assert_rows(
+        join_state.join_state_sizing(spark, archive.write(tmp_path)),
+        [(hours, 3000, 0, 0, 3001, at(seconds=2999)) for hours in join_state.BOUND_HOURS],
+    )
+    assert sum(call.args[0].count() for call in scan.call_args_list) < 2 * 3001
+
+
 def test_the_pairs_of_a_customer_busy_on_both_topics_are_spread(spark, tmp_path):
     archive = Archive()
     for _ in range(2000):
