@@ -1,11 +1,14 @@
 """Starting the live risk join where something else left off, without gap or overlap.
 
 That is a batch backfill, or an earlier join whose state is spread badly. The scores and profiles
-that it took are stored beside the new checkpoint, with its last offsets. They enter the new join's
-state in the first micro-batch, and only pairs with a later message are published.
+that it took are stored beside the new checkpoint, with its last offsets, and only pairs with a
+later message are published. The stored records enter the new join's state in the first micro-batch,
+except for the scores of a backfill. Those are most of the history, and putting one into the state
+costs far more than scanning it, so new profiles are joined with them where they lie.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewire.records.customers import customer_years
 from scorewire.records.pairs import (
+    PAIR_IDENTITY,
     PROFILE_POSITION,
     RISK_POSITION,
     JoinSpread,
@@ -21,6 +25,7 @@ from scorewire.records.pairs import (
     published_records,
 )
 from scorewire.records.risk import customer_scores
+from scorewire.schemas import JOINED_RISK
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.folders import watch_parquet
 from scorewire.sources.progress import Progress
@@ -67,14 +72,21 @@ class _Side:
         """All records that have arrived, including those that the topic no longer holds."""
         return self.taken.read().unionByName(self._after_taken(self._topic.history(self._spark)))
 
-    def stream(self, since: datetime | None) -> DataFrame:
-        """All records, with a column `new_FIELD` that is false for those taken over."""
+    def taken_stream(self) -> DataFrame:
+        """The records that were taken over, as a stream."""
         (path,) = self.taken.current_paths()
-        taken = watch_parquet(self._spark, path, self.taken.read().schema.toDDL())
+        return watch_parquet(self._spark, path, self.taken.read().schema.toDDL())
+
+    def later_stream(self, since: datetime | None = None) -> DataFrame:
+        """The records after those that were taken over."""
         topic = self._topic if since is None else self._topic.since(since)
+        return self._after_taken(topic.stream(self._spark))
+
+    def stream(self) -> DataFrame:
+        """All records, with a column `new_FIELD` that is false for those taken over."""
         is_new = f"new_{self._field}"
-        later = self._after_taken(topic.stream(self._spark)).withColumn(is_new, F.lit(True))
-        return later.unionByName(taken.withColumn(is_new, F.lit(False)))
+        later = self.later_stream().withColumn(is_new, F.lit(True))
+        return later.unionByName(self.taken_stream().withColumn(is_new, F.lit(False)))
 
     def _store(self, records: DataFrame, progress: Progress) -> None:
         self.taken.replace(records, notes={"progress": progress.to_notes()})
@@ -87,12 +99,26 @@ class _Side:
         return _PARSERS[self._field](messages).select(*POSITION, "customer", self._field)
 
 
-def _new_records(
-    scores: _Side, years: _Side, run: RunOptions, spread: JoinSpread, since: datetime | None = None
-) -> DataFrame:
+def _start_after_backfill(
+    scores: _Side, years: _Side, sink: Sink, run: RunOptions, spread: JoinSpread, cut: datetime
+) -> StreamingQuery:
+    """Join later scores with all profiles in the state, and later profiles with stored scores."""
     spread = checkpointed_spread(scores.so_far(), years.so_far(), run, spread)
-    pairs = spread.pairs(scores.stream(since), years.stream(since))
-    return published_records(pairs.where("new_score OR new_birthYear"))
+    stored_scores, later_years = scores.taken.read(), years.later_stream(cut)
+    pairs = spread.pairs(scores.later_stream(cut), later_years.unionByName(years.taken_stream()))
+    pairs = pairs.select(*PAIR_IDENTITY, *JOINED_RISK.names, F.lit(True).alias("is_pair"))
+    profiles = later_years.withColumn("is_pair", F.lit(False))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Spark commits the join's state only when a batch is read, even one that the sink has.
+        batch = materialize(batch)
+        records = published_records(batch.where("is_pair"))
+        new_years = batch.where("NOT is_pair").select(*later_years.columns)
+        if not new_years.isEmpty():
+            records = records.union(published_records(batch_pairs(stored_scores, new_years)))
+        sink.append(records.withColumn("phase", F.lit("live")), batch_id + 1)
+
+    return start_per_batch(pairs.unionByName(profiles, allowMissingColumns=True), append, run)
 
 
 def start_handover(
@@ -120,13 +146,8 @@ def start_handover(
         backfill = published_records(batch_pairs(scores.taken.read(), years.taken.read()))
         sink.append(backfill.withColumn("phase", F.lit("backfill")), 0)
         receipt.publish_text(cut.isoformat())
-
-    def append(records: DataFrame, batch_id: int) -> None:
-        # Spark commits the join's state only when a batch is read, even one that the sink has.
-        sink.append(materialize(records), batch_id + 1)
-
-    live = _new_records(scores, years, run, spread, datetime.fromisoformat(receipt.read_text()))
-    return start_per_batch(live.withColumn("phase", F.lit("live")), append, run)
+    first_cut = datetime.fromisoformat(receipt.read_text())
+    return _start_after_backfill(scores, years, sink, run, spread, first_cut)
 
 
 def risk_join_handover(
@@ -166,6 +187,13 @@ def start_respread_join(
         return once.select(*POSITION, "customer", field)
 
     if not years.taken.exists():
-        scores.take(held("left", "profile_piece", dict(zip(RISK_POSITION, POSITION)), "score"))
+        known = held("left", "profile_piece", dict(zip(RISK_POSITION, POSITION)), "score")
+        beside_state = _Side(spark, "score", risk_topic, replace(run, checkpoint=old_checkpoint))
+        if beside_state.taken.exists():
+            stored = beside_state.taken.read()
+            known = stored.unionByName(known.join(stored, list(POSITION), "left_anti"))
+        scores.take(known)
         years.take(held("right", "score_piece", dict(zip(PROFILE_POSITION, POSITION)), "birthYear"))
-    return start_appending(_new_records(scores, years, run, spread), sink, run)
+    spread = checkpointed_spread(scores.so_far(), years.so_far(), run, spread)
+    pairs = spread.pairs(scores.stream(), years.stream()).where("new_score OR new_birthYear")
+    return start_appending(published_records(pairs), sink, run)

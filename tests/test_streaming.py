@@ -220,6 +220,23 @@ def test_the_live_join_takes_over_from_a_backfill_published_once(
     assert [call.args[1] for call in sink.append.call_args_list] == [0, 1, 1, 2]
 
 
+def test_backfilled_scores_meet_new_profiles_without_entering_the_state(
+    spark, tmp_path, scores, changes, output, run
+):
+    sources, positions = (scores.source, changes.source), "risk_offset long, profile_offset long"
+    scores.deliver(*(punctual("ann", 1.0, days=day) for day in (1, 2, 6)))
+    changes.deliver((profile("ann", "1950"), at(days=7)))
+    start_handover(spark, *sources, output, run, at(days=5)).awaitTermination()
+    assert_rows(output.read(spark, positions), [(0, 0), (1, 0), (2, 0)])
+    assert_rows(state_of(spark, run, joinSide="left").select("value.risk_offset"), [(2,)])
+
+    new_run = replace(run, checkpoint=str(tmp_path / "new-checkpoint"))
+    new_output = FolderSink(str(tmp_path / "new-output"))
+    changes.deliver((profile("ann", "1951"), at(days=8)))
+    start_respread_join(spark, *sources, new_output, new_run, run.checkpoint).awaitTermination()
+    assert_rows(new_output.read(spark, positions), [(0, 1), (1, 1), (2, 1)])
+
+
 def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, output, run):
     job = partial(topics.start_deduplicating, spark, scores.source, output, run)
     early = risk("bob", 0.0, at(hours=24, minutes=5)), at(hours=24)
