@@ -30,6 +30,10 @@ _CLOCK_CHANGE = timedelta(hours=2)
 LIVE_SPREAD = JoinSpread(min_pieces=8)
 
 
+def _spread_file(spark: SparkSession, run: RunOptions) -> Location:
+    return Location(spark, run.state_path("join-spread.json"))
+
+
 def checkpointed_spread(
     past_scores: DataFrame, past_years: DataFrame, run: RunOptions, least: JoinSpread
 ) -> JoinSpread:
@@ -39,7 +43,7 @@ def checkpointed_spread(
     other: the `least` one, and the customers that are busy in the past records at that time.
     `handover.start_respread_join` moves the state to a new spread.
     """
-    stored = Location(past_scores.sparkSession, run.state_path("join-spread.json"))
+    stored = _spread_file(past_scores.sparkSession, run)
     if not stored.exists():
         measured = JoinSpread.measure(past_scores, past_years, run.partitions)
         spread = replace(
@@ -121,6 +125,8 @@ def stream_risk_join_restart(
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
     spread = archive_spread(spark, data_dir, replay.run)
+    # It covers the messages of both runs, so the first run need not measure its own again.
+    _spread_file(spark, replay.run).publish_text(spread.to_json())
     for run_no, topics in enumerate(replay.periods_between([stop]), start=1):
         pairs = joined_stream(spark, *topics, replay.run, spread)
         numbered = pairs.select(*JOINED_RISK.names, F.lit(run_no).alias("run_no"))

@@ -1,7 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 from datetime import timedelta
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,12 +13,13 @@ from scorewire.operators.joins import StoredLookup, find_hot_keys, lookup_join
 from scorewire.operators.smoothing import exponential_mean, trailing_mean
 from scorewire.operators.timeline import Previous, scan_in_order
 from scorewire.plans.audits import join_state
-from scorewire.records.pairs import archived_pairs
+from scorewire.records.pairs import JoinSpread, archived_pairs
 from scorewire.records.risk import on_time_readings
 from scorewire.settings import BROADCAST_BYTES, session_settings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
 from scorewire.sources.progress import Progress
 from scorewire.storage.scratch import materialize
+from scorewire.streaming.joins import stream_risk_join_restart
 from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 from scorewire.streaming.topics import start_deduplicating
@@ -116,6 +117,29 @@ def test_the_pairs_of_a_customer_busy_on_both_topics_are_spread(spark, tmp_path)
     assert max(loads) < sum(loads) / 3
 
 
+def test_a_restarted_join_measures_its_spread_once_for_both_runs(spark, tmp_path, monkeypatch):
+    archive, stop = Archive(), at(days=5)
+    # The null, empty, broken and repeated messages are made up for the test.
+    for value in (None, "", b"\xff{", risk(None, 1.0), risk("ann", None)):
+        archive.risk(value).change(value)
+    archive.risk(risk("ann", None), offset=4).change(profile(None, "1940"))
+    archive.change(profile("ann", "1950")).change(profile("ann", "1951"), stop)
+    archive.change(profile("bob", "1960"))
+    for _ in range(2000):
+        archive.reading("bob", 2.0, stop)
+    measure = Mock(wraps=JoinSpread.measure)
+    pairs = create_autospec(JoinSpread.pairs, side_effect=JoinSpread.pairs)
+    monkeypatch.setattr(JoinSpread, "measure", measure)
+    monkeypatch.setattr(JoinSpread, "pairs", pairs)
+    assert_rows(
+        stream_risk_join_restart(spark, archive.write(tmp_path), stop),
+        [("ann", None, "ann", "1950", 1), ("ann", None, "ann", "1951", 2)] * 2
+        + [("bob", "2.0", "bob", "1960", 2)] * 2000,
+    )
+    assert [len(call.args[0].busy_in_scores) for call in pairs.call_args_list] == [1, 1]
+    assert measure.call_count == 1
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark):
     rows = spark.range(2_000_000).withColumn("key", F.col("id") % 600)
     assert len(find_hot_keys(rows, ["key"], ["id"], partitions=2000)) == 600
