@@ -56,12 +56,13 @@ class _Side:
         self._spark, self._field, self._topic = spark, field, topic
         self.taken = VersionedTable(spark, run.state_path(f"taken-{field}"))
 
-    def take_before(self, cut: datetime) -> None:
+    def take_before(self, cut: datetime, end_of_input: bool) -> None:
         """Take each partition through its last message that arrived before the cut."""
         if not self.taken.exists():
             messages = self._topic.history(self._spark)
             progress = Progress.through_offsets_of(messages.where(F.col("msg_ts") < cut))
-            self._store(self._records(progress.read_among(messages)), progress)
+            notes = {"all_before": cut.isoformat()} if end_of_input else {}
+            self._store(self._records(progress.read_among(messages)), progress, **notes)
 
     def take(self, records: DataFrame) -> None:
         """Take each partition through the last of its records, which are given."""
@@ -70,7 +71,11 @@ class _Side:
 
     def so_far(self) -> DataFrame:
         """All records that have arrived, including those that the topic no longer holds."""
-        return self.taken.read().unionByName(self._after_taken(self._topic.history(self._spark)))
+        return self.taken.read().unionByName(self.later_so_far())
+
+    def later_so_far(self) -> DataFrame:
+        """The records that have arrived after those that were taken over."""
+        return self._after_taken(self._topic.history(self._spark))
 
     def taken_stream(self) -> DataFrame:
         """The records that were taken over, as a stream."""
@@ -88,12 +93,16 @@ class _Side:
         later = self.later_stream().withColumn(is_new, F.lit(True))
         return later.unionByName(self.taken_stream().withColumn(is_new, F.lit(False)))
 
-    def _store(self, records: DataFrame, progress: Progress) -> None:
-        self.taken.replace(records, notes={"progress": progress.to_notes()})
+    def _store(self, records: DataFrame, progress: Progress, **notes: str) -> None:
+        self.taken.replace(records, notes={"progress": progress.to_notes(), **notes})
 
     def _after_taken(self, messages: DataFrame) -> DataFrame:
-        progress = Progress.from_notes(self.taken.notes()["progress"])
-        return self._records(progress.unread_among(messages))
+        notes = self.taken.notes()
+        if "all_before" in notes:
+            # Parquet can skip files that mix partitions by arrival, but hardly ever by offset.
+            is_later = F.col("msg_ts") >= datetime.fromisoformat(notes["all_before"])
+            messages = messages.where(is_later | F.isnull("msg_ts") | F.isnull("msg_offset"))
+        return self._records(Progress.from_notes(notes["progress"]).unread_among(messages))
 
     def _records(self, messages: DataFrame) -> DataFrame:
         return _PARSERS[self._field](messages).select(*POSITION, "customer", self._field)
@@ -103,7 +112,6 @@ def _start_after_backfill(
     scores: _Side, years: _Side, sink: Sink, run: RunOptions, spread: JoinSpread, cut: datetime
 ) -> StreamingQuery:
     """Join later scores with all profiles in the state, and later profiles with stored scores."""
-    spread = checkpointed_spread(scores.so_far(), years.so_far(), run, spread)
     stored_scores, later_years = scores.taken.read(), years.later_stream(cut)
     pairs = spread.pairs(scores.later_stream(cut), later_years.unionByName(years.taken_stream()))
     pairs = pairs.select(*PAIR_IDENTITY, *JOINED_RISK.names, F.lit(True).alias("is_pair"))
@@ -129,24 +137,33 @@ def start_handover(
     run: RunOptions,
     cut: datetime = HANDOVER_TIME,
     spread: JoinSpread = LIVE_SPREAD,
+    end_of_input: bool = False,
 ) -> StreamingQuery:
     """Publish the pairs from before the `cut` in one batch, then go on as the live join.
 
     Each record has the positions of its two messages and its `phase`, 'backfill' or 'live'. A job
     that is resumed keeps its first cut, and does not publish a finished backfill again.
+
+    `end_of_input` says that the topics are complete at the first start, as in an archive. The live
+    join then skips what arrived before the cut, instead of searching it for messages added since.
     """
+    if end_of_input and not run.until_end:
+        raise ValueError("only a run until the end can reach the end of the input")
     if cut > datetime.now(timezone.utc):
         raise ValueError("the cut must lie in the past, or messages could still arrive before it")
     scores = _Side(spark, "score", risk_topic, run)
     years = _Side(spark, "birthYear", change_topic, run)
     receipt = Location(spark, run.state_path("backfill-published"))
     if not receipt.exists():
-        scores.take_before(cut)
-        years.take_before(cut)
+        scores.take_before(cut, end_of_input)
+        years.take_before(cut, end_of_input)
         backfill = published_records(batch_pairs(scores.taken.read(), years.taken.read()))
         sink.append(backfill.withColumn("phase", F.lit("backfill")), 0)
         receipt.publish_text(cut.isoformat())
     first_cut = datetime.fromisoformat(receipt.read_text())
+    # The backfill's scores stay out of the state; they only hint at who will be busy in future.
+    past_scores = scores.later_so_far() if end_of_input else scores.so_far()
+    spread = checkpointed_spread(past_scores, years.so_far(), run, spread)
     return _start_after_backfill(scores, years, sink, run, spread, first_cut)
 
 
@@ -159,7 +176,7 @@ def risk_join_handover(
     with the `phase` that published it: 'backfill' if it took both messages, otherwise 'live'.
     """
     replay = Replay(spark, data_dir, RISK_TOPIC, CHANGE_TOPIC)
-    replay.through(start_handover, replay.output, cut=cut, spread=JoinSpread())
+    replay.through(start_handover, replay.output, cut=cut, spread=JoinSpread(), end_of_input=True)
     return replay.output.read(spark, HANDED_OVER)
 
 

@@ -17,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewire.records.pairs import JoinSpread
 from scorewire.settings import SMALL_PART_BYTES, session_settings
 from scorewire.sources.folders import watch_lines, watch_server_lines
+from scorewire.sources.topics import TopicFolder
 from scorewire.streaming import grace, joins, logs, sessions, topics, totals, transitions, windows
 from scorewire.streaming.alert_feed import start_alert_feed
 from scorewire.streaming.handover import start_handover, start_respread_join
 from scorewire.streaming.run import STATE_STORE, RunOptions
 from scorewire.streaming.sinks import KEYED_RECORD, FolderSink
 from tests.compare import assert_rows
-from tests.inputs import START, LiveTopic, at, compact, lose_last_commit, profile, risk
+from tests.inputs import START, Archive, LiveTopic, at, compact, lose_last_commit, profile, risk
 
 
 @pytest.fixture
@@ -237,6 +238,53 @@ def test_backfilled_scores_meet_new_profiles_without_entering_the_state(
     assert_rows(new_output.read(spark, positions), [(0, 1), (1, 1), (2, 1)])
 
 
+def test_a_handover_of_complete_topics_does_not_read_the_history_again(
+    spark, scores, changes, output, run, monkeypatch
+):
+    old, new = Archive(), Archive()
+    for no in range(100):
+        old.risk(risk("ann", 1.0), partition=no % 2)
+    # The mistimed, null, empty and repeated messages are made up for the test.
+    for arrival in (at(days=6), at(days=4), at(days=5), None):
+        new.risk(risk("ann", None), arrival, offset=100 + len(new.rows["risk_topic"]))
+    new.risk(None, at(days=6), offset=104).risk("", at(days=6), offset=105)
+    new.risk(risk("ann", None), at(days=5), offset=102)
+    for name, archive in (("old", old), ("new", new)):
+        archive.write(Path(scores.source.path) / name)
+    source = TopicFolder(f"{scores.source.path}/*/risk_topic.parquet")
+    changes.deliver((profile("ann", "1950"), START))
+    changes.deliver((profile("ann", "1951"), at(days=5)))
+    measure = Mock(wraps=JoinSpread.measure)
+    monkeypatch.setattr(JoinSpread, "measure", measure)
+
+    job = partial(start_handover, spark, source, changes.source, output, run, at(days=5))
+    query = job(end_of_input=True)
+    query.awaitTermination()
+    assert_rows(
+        output.read(spark, "risk_offset bigint, profile_offset bigint, phase string"),
+        [(offset, 0, "backfill") for offset in range(102)]
+        + [(offset, 0, "live") for offset in (102, 102, 103)]
+        + [(offset, 1, "live") for offset in (*range(104), 102)],
+    )
+    (read,) = (one for one in query.lastProgress.sources if "risk_topic" in one.description)
+    assert read.numInputRows == len(new.rows["risk_topic"])
+    assert measure.call_args.args[0].count() == 3
+
+
+def test_a_live_handover_publishes_messages_that_land_late_from_before_the_cut(
+    spark, scores, changes, output, run
+):
+    job = partial(start_handover, spark, scores.source, changes.source, output, cut=at(days=5))
+    with pytest.raises(ValueError, match="until the end"):
+        job(replace(run, until_end=False), end_of_input=True)
+    changes.deliver((profile("ann", "1950"), START))
+    for day in (1, 2):
+        scores.deliver(punctual("ann", 1.0, days=day))
+        job(run).awaitTermination()
+    published = output.read(spark, "risk_offset bigint, phase string")
+    assert_rows(published, [(0, "backfill"), (1, "live")])
+
+
 def test_deduplication_forgets_only_what_cannot_come_on_time(spark, scores, output, run):
     job = partial(topics.start_deduplicating, spark, scores.source, output, run)
     early = risk("bob", 0.0, at(hours=24, minutes=5)), at(hours=24)
