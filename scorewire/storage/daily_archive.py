stream_topic_archive: shuffle messages once, by day

Symptom: Every micro-batch was read twice, and days that had just been written were read and shuffled again to merge their files.
Evidence: On 2,301,312 messages, range partitioning took an extra scan of each topic to find its bounds. Those bounds cut ten days in two, and merging these took 10 scans and 20 stages.
Fix: A batch is rebalanced by day, so only large days are split, and its shuffle files are freed once it is written. A split day that fits one file is merged without a second shuffle.
Effect: at 1 GB of input CPU 455 -> 341 s, shuffle 2.16 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.08 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1858 -> 1451 s, shuffle 18.08 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 18.17 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 480 -> 386 s, shuffle 2.16 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.08 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewire.functions.times import utc_date
+from scorewire.settings import SHUFFLE_PARTITIONS, session_defaults
 from scorewire.sources.folders import read_parquet
-from scorewire.sources.topics import ARRIVAL_ORDER, MESSAGE_SCHEMA, POSITION
+from scorewire.sources.topics import MESSAGE_SCHEMA, POSITION
 from scorewire.storage.files import Location
 from scorewire.storage.outputs import BatchFolder, publish
 
@@ -21,6 +22,12 @@ FILE_BYTES = 256 * 2**20
 
 _DAY = "arrival_day"
 
+# With fewer, small days would share a partition and be split with it. Spark merges the empty ones.
+_MIN_DAY_PARTITIONS = SHUFFLE_PARTITIONS.default
+
+# Spark would keep the shuffle files of a written batch until its next garbage collection.
+_APPEND_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _day_folders(parent: Location) -> list[str]:
     return [name for name in parent.names() if name.startswith(f"{_DAY}=")]
@@ -46,11 +53,16 @@ class DailyArchive:
         return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
-        """Write a batch aside, then move its files in. Repeating it moves only what is left."""
+        """Write a batch aside, then move its files in. Repeating it moves only what is left.
+
+        A day gets one file, unless Spark splits it for being above the advisory partition size.
+        """
         self._finish_compactions()
-        in_ranges = messages.repartitionByRange(*ARRIVAL_ORDER)
-        dated = in_ranges.withColumn(_DAY, utc_date(F.col("msg_ts")))
-        BatchFolder(self._spark, self._incoming.path).append(dated, batch_id, [_DAY])
+        partitions = max(SHUFFLE_PARTITIONS.of(messages.sparkSession), _MIN_DAY_PARTITIONS)
+        dated = messages.withColumn(_DAY, utc_date(F.col("msg_ts")))
+        by_day = dated.hint("rebalance", partitions, _DAY)
+        with session_defaults(messages.sparkSession, _APPEND_DEFAULTS):
+            BatchFolder(self._spark, self._incoming.path).append(by_day, batch_id, [_DAY])
         batch = self._incoming / f"batch={batch_id}"
         for day in _day_folders(batch):
             if not (self._root / day).exists():
@@ -70,8 +82,11 @@ class DailyArchive:
         files = math.ceil(folder.size() / file_bytes)
         if len(_data_files(folder)) > files:
             messages = read_parquet(self._spark, folder.path, MESSAGE_SCHEMA)
-            in_order = messages.repartitionByRange(files, *POSITION).sortWithinPartitions(*POSITION)
-            publish(in_order, self._compacted, name)
+            if files == 1:
+                per_file = messages.coalesce(1)
+            else:
+                per_file = messages.repartitionByRange(files, *POSITION)
+            publish(per_file.sortWithinPartitions(*POSITION), self._compacted, name)
             self._finish_compactions()
 
     def replaced_paths(self) -> list[str]:

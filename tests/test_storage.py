@@ -19,11 +19,14 @@ from scorewire.plans.topics.daily import DailyRiskTable, risk_daily_incremental
 from scorewire.plans.topics.republishing import lost_scores_republish
 from scorewire.settings import SMALL_PART_BYTES, session_settings
 from scorewire.sources.archive import CHANGE_TOPIC, RISK_TOPIC
+from scorewire.sources.topics import TopicFolder
+from scorewire.storage import daily_archive
 from scorewire.storage.daily_archive import DailyArchive
 from scorewire.storage.files import Location
 from scorewire.storage.outputs import BatchFolder, VersionedTable, read_table
 from scorewire.storage.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_root
-from scorewire.streaming.archiving import stream_topic_archive
+from scorewire.streaming.archiving import start_topic_archive, stream_topic_archive
+from scorewire.streaming.run import RunOptions
 from scorewire.streaming.sinks import FolderSink
 from tests.compare import assert_rows, rows_of
 from tests.inputs import START, Archive, at, profile, risk
@@ -188,6 +191,61 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, mo
     assert len(second_run.replaced_paths()) == 2
 
 
+def test_archiving_reads_a_batch_once_and_gives_each_day_one_file(spark, tmp_path):
+    archive, folder = Archive(), tmp_path / "daily"
+    # The null, empty, broken and repeated messages are made up for the test.
+    for no, value in enumerate([None, "", b"\xff{", risk("ann", 1.0)] * 21):
+        archive.risk(value, at(days=no % 3), offset=no % 48, key=value)
+    topic = TopicFolder(RISK_TOPIC.path(archive.write(tmp_path, files=4)))
+    run = RunOptions(str(tmp_path / "checkpoint"), until_end=True, partitions=2)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        query = start_topic_archive(spark, topic, str(folder), run)
+    query.awaitTermination()
+    assert_rows(pq.read_table(folder).drop_columns("arrival_day"), rows_of(topic.history(spark)))
+    assert query.lastProgress.numInputRows == len(archive.rows["risk_topic"])
+    assert len(list(folder.glob("arrival_day=*/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_busy_day_is_archived_by_several_tasks(spark, tmp_path, adaptive):
+    archive, folder = Archive(), tmp_path / "daily"
+    for no in range(4000):
+        archive.reading("ann", no)
+    topic = TopicFolder(RISK_TOPIC.path(archive.write(tmp_path, files=8)))
+    run = RunOptions(str(tmp_path / "checkpoint"), until_end=True)
+    settings = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        "spark.sql.files.maxPartitionBytes": "64k",
+    }
+    with session_settings(spark, settings):
+        start_topic_archive(spark, topic, str(folder), run).awaitTermination()
+    loads = [pq.read_metadata(file).num_rows for file in folder.glob("arrival_day=*/*.parquet")]
+    assert sum(loads) == 4000
+    assert max(loads) <= 1000
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_compaction_sorts_a_day_and_shuffles_only_for_several_files(
+    spark, tmp_path, monkeypatch, capsys, files
+):
+    archive, folder = Archive(), tmp_path / "daily" / "arrival_day=2024-03-04"
+    for no in range(40):
+        archive.reading("ann", no)
+    messages = RISK_TOPIC.read(spark, archive.write(tmp_path))
+    daily = DailyArchive(spark, str(folder.parent))
+    for no in range(3):
+        daily.append(messages.where(F.col("msg_offset") % 3 == no), no)
+    publish = Mock(wraps=daily_archive.publish)
+    monkeypatch.setattr(daily_archive, "publish", publish)
+    daily.compact(START.date(), Location(spark, str(folder)).size() // files + 1)
+    offsets = [pq.read_table(file)["msg_offset"].to_pylist() for file in folder.glob("*.parquet")]
+    assert len(offsets) == files and sum(sorted(offsets), []) == list(range(40))
+    publish.call_args.args[0].explain()
+    assert ("Exchange" in capsys.readouterr().out) == (files > 1)
+
+
 def test_the_manifest_of_a_compacted_archive_accounts_for_every_message(
     spark, messy_dir, either_scale
 ):
